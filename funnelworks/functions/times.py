@@ -25,9 +25,19 @@ def week_start(time: ColumnOrName) -> Column:
     return F.trunc(F.to_date(time), "week")
 
 
-def arrived_in_week(time: ColumnOrName = "updated_at_dt", arrival: ColumnOrName = "ts_captured") -> Column:
+def is_new_lead() -> Column:
+    """Whether a log row's lead was created in the week of the change."""
+    return week_start("created_at_dt") == week_start("updated_at_dt")
+
+
+def is_older_lead() -> Column:
+    """Whether a log row's lead was created before the week of the change."""
+    return week_start("created_at_dt") < week_start("updated_at_dt")
+
+
+def arrived_in_week() -> Column:
     """Whether a log row arrived before the week of its change was over, in time for that week's report."""
-    return F.to_date(arrival) < F.next_day(F.to_date(time), "Monday")
+    return F.to_date("ts_captured") < F.next_day(F.to_date("updated_at_dt"), "Monday")
 
 
 def midnight(day: ColumnOrName | date) -> Column:

@@ -1,4 +1,6 @@
-"""The time that a log spans, as scalar subqueries that any row can use without a join."""
+"""The time that a log spans. Rows get at it through scalar subqueries, so no join is needed."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +8,11 @@ from pyspark.sql import functions as F
 from funnelworks.functions.times import week_start
 
 
+def logged_weeks(log: DataFrame) -> list[date]:
+    """The Mondays of the weeks in which the log has changes, in order."""
+    return sorted(week for (week,) in log.select(week_start("updated_at_dt")).distinct().collect())
+
+
 def log_end(log: DataFrame) -> Column:
     """The log's latest change time, which stands in for "now" so that results don't depend on the wall clock."""
     return log.agg(F.max("updated_at_dt")).scalar()

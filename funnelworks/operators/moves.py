@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
 from funnelworks.functions.statuses import is_lost
-from funnelworks.functions.times import midnight, week_start
+from funnelworks.functions.times import is_older_lead, week_start
 from funnelworks.operators.ladders import STAGE_KEY, ladders
 
 MOVE_KEY = ["id", "pipeline_id", "updated_at_dt", "old_status_id", "status_id"]
@@ -36,10 +36,9 @@ def weekly_advances(transitions: DataFrame, stages: DataFrame) -> DataFrame:
     reached = ladder.selectExpr("pipeline_id", "status_id", "position")
     left = ladder.selectExpr("pipeline_id", "status_id AS old_status_id", "position", "stages_passed")
     latest = (
-        transitions.withColumn("dt", week_start("updated_at_dt"))
-        .where((F.col("created_at_dt") < midnight("dt")) & ~is_lost())
+        transitions.where(is_older_lead() & ~is_lost())
         .join(reached, STAGE_KEY, "left")
-        .groupBy("dt", "id", "pipeline_id", "old_status_id")
+        .groupBy(week_start("updated_at_dt").alias("dt"), "id", "pipeline_id", "old_status_id")
         .agg(*named(move="max(struct(updated_at_dt, position, created_at_dt, status_id))"))
     )
     return (

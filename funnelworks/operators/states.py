@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelworks.functions.columns import named
 from funnelworks.functions.statuses import is_lost
 from funnelworks.functions.text import as_number
-from funnelworks.functions.times import epoch_seconds, week_start
+from funnelworks.functions.times import epoch_seconds, is_new_lead, week_start
 from funnelworks.operators.ladders import on_ladder, progress_sorts
 from funnelworks.operators.timelines import runs
 
@@ -73,10 +73,9 @@ def first_week_states(changes: DataFrame, stages: DataFrame) -> DataFrame:
     A lead lost later that week still shows the last stage that it had before.
     """
     return (
-        changes.withColumn("dt", week_start("updated_at_dt"))
-        .where((week_start("created_at_dt") == F.col("dt")) & F.isnotnull("pipeline_id") & ~is_lost())
+        changes.where(is_new_lead() & F.isnotnull("pipeline_id") & ~is_lost())
         .join(progress_sorts(stages), "status_id")
-        .groupBy("id", "pipeline_id", "dt")
+        .groupBy("id", "pipeline_id", week_start("updated_at_dt").alias("dt"))
         .agg(*named(latest="max(struct(updated_at_dt AS upd, sort, status_id, created_at_dt))"))
         .selectExpr("id", "pipeline_id", "dt", "latest.status_id", "latest.created_at_dt", "latest.upd")
     )

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.plans.audits import consistency, deliveries, field_checks, sampling, snapshot_checks
 from funnelworks.plans.snapshot.movements import MAIN_FUNNEL
-from funnelworks.sources.crm import Crm, read_table, read_tables
-
-_LOGS = ("lead_changes", "status_transitions")
+from funnelworks.sources.crm import LOGS, Crm, read_table, read_tables
 
 
 def snapshot_double_counts(spark: SparkSession, source: str, *, funnel_id: int = MAIN_FUNNEL) -> DataFrame:
@@ -26,17 +24,17 @@ def tag_rule_impact(spark: SparkSession, source: str, *, funnel_id: int = MAIN_F
 
 def card_lookup_audit(spark: SparkSession, source: str) -> DataFrame:
     """List leads whose card is missing, repeated or in another funnel, which blanks or multiplies snapshot rows."""
-    return snapshot_checks.card_problems(*read_tables(spark, source, *_LOGS, "lead_cards"))
+    return snapshot_checks.card_problems(*read_tables(spark, source, *LOGS, "lead_cards"))
 
 
 def unknown_status_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count the log rows whose stage isn't on their funnel's ladder, which the funnel silently drops."""
-    return consistency.off_ladder_rows(*read_tables(spark, source, *_LOGS, "funnel_stages"))
+    return consistency.off_ladder_rows(*read_tables(spark, source, *LOGS, "funnel_stages"))
 
 
 def log_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Find the stage changes that one log shows and the other lacks."""
-    return consistency.unmatched_events(*read_tables(spark, source, *_LOGS))
+    return consistency.unmatched_events(*read_tables(spark, source, *LOGS))
 
 
 def transition_chain_breaks(spark: SparkSession, source: str) -> DataFrame:
@@ -46,7 +44,7 @@ def transition_chain_breaks(spark: SparkSession, source: str) -> DataFrame:
 
 def capture_delay_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile how late and how often rows arrive, per log and day, to decide when a week is safe to report."""
-    return deliveries.delay_profile(*read_tables(spark, source, *_LOGS))
+    return deliveries.delay_profile(*read_tables(spark, source, *LOGS))
 
 
 def approx_noisy_leads(spark: SparkSession, source: str, *, min_percent: float = 1.0) -> DataFrame:

@@ -18,7 +18,7 @@ from funnelworks.functions.columns import named
 from funnelworks.functions.statuses import LOST, is_lost
 from funnelworks.functions.tags import TagRule
 from funnelworks.functions.text import as_number
-from funnelworks.functions.times import in_weeks, week_start
+from funnelworks.functions.times import in_weeks, is_new_lead, is_older_lead, week_start
 from funnelworks.operators.ladders import on_ladder, stage_names
 from funnelworks.operators.moves import start_position, weekly_advances
 from funnelworks.operators.states import first_week_states
@@ -58,13 +58,13 @@ class Scope:
 
 def movements(crm: Crm, scope: Scope) -> DataFrame:
     """The movements in scope, with `lead_id`, the id as a number. All weeks and funnels are found in one pass."""
-    changes = _in_scope(crm.changes, crm.stages, scope)
-    transitions = _in_scope(crm.transitions, crm.stages, scope)
+    changes = in_scope(crm.changes, crm.stages, scope)
+    transitions = in_scope(crm.transitions, crm.stages, scope)
     builders = {
         Kind.NEW_STAGES: lambda: _new_stages(changes, crm.stages),
-        Kind.NEW_LOSS: lambda: _losses(changes, week_start("created_at_dt") == F.col("dt")),
+        Kind.NEW_LOSS: lambda: _losses(changes.where(is_new_lead())),
         Kind.OLDER_STAGES: lambda: _older_stages(transitions, crm.stages),
-        Kind.OLDER_LOSS: lambda: _losses(transitions, week_start("created_at_dt") < F.col("dt")),
+        Kind.OLDER_LOSS: lambda: _losses(transitions.where(is_older_lead())),
     }
     parts = [builders[kind]().withColumn("kind", F.lit(kind.value)) for kind in scope.kinds]
     return (
@@ -74,7 +74,8 @@ def movements(crm: Crm, scope: Scope) -> DataFrame:
     )
 
 
-def _in_scope(log: DataFrame, stages: DataFrame, scope: Scope) -> DataFrame:
+def in_scope(log: DataFrame, stages: DataFrame, scope: Scope) -> DataFrame:
+    """The log rows of the scope's weeks and funnels."""
     if scope.weeks is not None:
         log = log.where(in_weeks("updated_at_dt", scope.weeks))
     if scope.funnel_id is None:
@@ -99,13 +100,12 @@ def _older_stages(transitions: DataFrame, stages: DataFrame) -> DataFrame:
     )
 
 
-def _losses(log: DataFrame, is_of_age: Column) -> DataFrame:
+def _losses(log: DataFrame) -> DataFrame:
     """A lead is lost once per title and text of custom fields with which it was saved as lost."""
     return (
-        log.withColumn("dt", week_start("updated_at_dt"))
-        .where(is_lost() & is_of_age)
+        log.where(is_lost())
         .fillna("", ["name", "custom_fields"])
-        .groupBy("id", "pipeline_id", "dt", "name", "custom_fields")
+        .groupBy("id", "pipeline_id", week_start("updated_at_dt").alias("dt"), "name", "custom_fields")
         .agg(*named(latest="max(struct(updated_at_dt AS upd, created_at_dt))"))
         .select(
             *["id", "pipeline_id", "dt", "latest.upd", "latest.created_at_dt", "custom_fields"],

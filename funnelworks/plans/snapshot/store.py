@@ -1,15 +1,14 @@
 """Writing the snapshot table, which is divided by week."""
 
-from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from funnelworks.functions.times import week_start
+from funnelworks.operators.calendars import logged_weeks
 from funnelworks.plans.snapshot.movements import Scope
 from funnelworks.plans.snapshot.rows import SNAPSHOT_COLUMNS, snapshot_rows
-from funnelworks.sources.crm import Crm
+from funnelworks.sources.crm import Crm, both_logs
 from funnelworks.sources.folders import fresh_path
 from funnelworks.sources.table import Table
 
@@ -31,20 +30,11 @@ def backfill(table: Table, crm: Crm, scope: Scope, weeks_per_write: int) -> list
     Each write takes one pass over the logs and records its weeks, empty ones included, so a stop loses
     at most `weeks_per_write` weeks of work. The logs' latest week may still grow and never counts as finished.
     """
-    logged = _weeks_of(crm.changes, crm.transitions)
+    logged = logged_weeks(both_logs(crm.changes, crm.transitions))
     finished = {date.fromisoformat(week) for week in table.progress or []}
     missing = [week for week in logged if week not in finished and (scope.weeks is None or week in scope.weeks)]
     for start in range(0, len(missing), weeks_per_write):
         weeks = missing[start : start + weeks_per_write]
         finished.update(week for week in weeks if week != logged[-1])
-        table.replace(snapshot_rows(crm, replace(scope, weeks=weeks)), weeks, progress=_as_texts(finished))
+        table.replace(snapshot_rows(crm, replace(scope, weeks=weeks)), weeks, progress=sorted(map(str, finished)))
     return missing
-
-
-def _weeks_of(changes: DataFrame, transitions: DataFrame) -> list[date]:
-    times = changes.select("updated_at_dt").union(transitions.select("updated_at_dt"))
-    return sorted(row.dt for row in times.select(week_start("updated_at_dt").alias("dt")).distinct().collect())
-
-
-def _as_texts(weeks: Collection[date]) -> list[str]:
-    return sorted(week.isoformat() for week in weeks)

@@ -4,8 +4,12 @@ A source is a folder that holds each table as a Parquet file or folder named `<t
 """
 
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOGS = ("lead_changes", "status_transitions")
 
 SCHEMAS = {
     # A copy of the lead each time it is saved, whether or not its stage changed.
@@ -41,11 +45,15 @@ def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame
     return [read_table(spark, source, name) for name in names]
 
 
+def stack_logs(logs: dict[str, DataFrame]) -> DataFrame:
+    """The rows of several logs, batch or streaming, each with its log's name in `log_name`."""
+    labelled = [rows.withColumn("log_name", F.lit(name)) for name, rows in logs.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
 def both_logs(changes: DataFrame, transitions: DataFrame) -> DataFrame:
-    """The rows of both logs, batch or streaming, with the name of their table in `log_name`."""
-    return changes.selectExpr("*", "'lead_changes' AS log_name").unionByName(
-        transitions.selectExpr("*", "'status_transitions' AS log_name"), allowMissingColumns=True
-    )
+    """`stack_logs` for the two logs under the names of their tables."""
+    return stack_logs({"lead_changes": changes, "status_transitions": transitions})
 
 
 @dataclass(frozen=True)

@@ -12,12 +12,12 @@ def shared_root(spark: SparkSession) -> str:
     Only a session on a single machine may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="funnelworks-"))
-    return configured or context.getCheckpointDir()
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="funnelworks-"))
+    return context.getCheckpointDir()
 
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:
@@ -26,9 +26,13 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, so that reusing them survives the loss of executors."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Write rows to the shared folder and read them back, to use them several times or to cut a long lineage.
+
+    The copy survives the loss of executors. Unlike a checkpoint, it also tells the planner its true size.
+    """
+    path = fresh_path(rows.sparkSession, "intermediate")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class Folder:
@@ -76,3 +80,7 @@ class Folder:
             raise FileExistsError(f"{self.path}/{new_name}")
         if not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def make(self, subfolder: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._files.mkdirs(self._at(subfolder))

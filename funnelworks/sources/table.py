@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Container
+from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
@@ -12,6 +13,16 @@ from pyspark.sql.types import StructType
 from funnelworks.sources.folders import Folder
 
 
+@dataclass(frozen=True)
+class Since:
+    """All partitions from a date on."""
+
+    first: date
+
+    def __contains__(self, partition: date) -> bool:
+        return partition >= self.first
+
+
 class Table:
     """Parquet folders, optionally divided by a date column, and a list of those that are current.
 
@@ -33,27 +44,29 @@ class Table:
         """What the last write that gave a `progress` recorded, None before that."""
         return self._current()["progress"]
 
+    def folders(self) -> list[str]:
+        """The paths of the folders that hold the current rows."""
+        return [f"{self._root.path}/{folder}" for folder in self._current()["folders"]]
+
     def partitions(self) -> list[date]:
         """The partition of each current folder; a partition appended to n times is listed n times."""
-        return [_partition_of(folder) for folder in self._current()["folders"]]
+        return [_partition_of(folder) for folder in self.folders()]
 
-    def read(self, partitions: Collection[date] | None = None) -> DataFrame:
+    def read(self, partitions: Container[date] | None = None) -> DataFrame:
         """The rows of the whole table or of some partitions. Later writes don't change the result."""
-        folders = self._current()["folders"]
-        paths = [f"{self._root.path}/{f}" for f in folders if partitions is None or _partition_of(f) in partitions]
+        paths = [path for path in self.folders() if partitions is None or _partition_of(path) in partitions]
         if not paths:
             return self._spark.createDataFrame([], self.schema).limit(0)
         rows = self._spark.read.schema(self.schema).option("basePath", self._root.path).parquet(*paths)
         return rows.selectExpr(*self.schema.names)
 
-    def append(self, rows: DataFrame, progress: Any = None) -> list[date]:
-        """Add rows, and return the partitions that they went to."""
+    def append(self, rows: DataFrame, progress: Any = None) -> None:
+        """Add rows, leaving the stored ones untouched."""
         added = self._write(rows)
         current = self._current()
         self._publish(current, current["folders"], added, progress)
-        return self.last_written()
 
-    def replace(self, rows: DataFrame, partitions: Collection[date] | None = None, progress: Any = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Container[date] | None = None, progress: Any = None) -> None:
         """Put rows in the place of the whole table or of some partitions. A partition without new rows ends empty."""
         added = self._write(rows)
         current = self._current()

@@ -1,4 +1,10 @@
-"""Reading the JSON text in which the CRM stores a lead's custom fields."""
+"""Reading the JSON text in which the CRM stores a lead's custom fields.
+
+The text is readable if it is an array of entries with an integer `id`, a `name` and a list of `values`, each
+an object with a `value`. Parsing it for every log row would be most of the work of the jobs that need it.
+They therefore go through `compact_fields`, which brings all readable texts into one spelling. Nearly all texts
+have that spelling already, and checking it and picking values out of it is several times cheaper than parsing.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,7 +14,6 @@ from funnelworks.functions.text import as_label
 
 # Ids of the account's custom fields.
 CHANNEL = 501
-REGION = 502
 STAFF_SIZE = 503
 REFUSAL_REASON = 504
 PHONES = 505
@@ -19,44 +24,51 @@ BUDGET = 507
 REASON_PIECE = 54
 
 _ENTRIES = "array<struct<id: bigint, name: string, values: array<struct<value: string>>>>"
-_JSON_SPACE = " \t\r\n"
-
-
-def parse_fields(text: ColumnOrName = "custom_fields") -> Column:
-    """The array of entries `(id, name, values)`, or null if the text is unreadable.
 
-    Readable text is a JSON array in which every entry has all three members and no value is missing.
-    """
-    text = F.btrim(text, F.lit(_JSON_SPACE))
+# The compact spelling: no white space, members in order, and no other member than a numeric `enum`.
+# All repetitions are possessive, so matching takes linear time and no stack however long the text is.
+_PLAIN = r'[^"\\\x00-\x1f]*+'
+_STRING = rf'"{_PLAIN}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_PLAIN})*+"'
+_INTEGER = "(?:0|[1-9][0-9]{0,17})"
+_VALUE = rf'\{{"value":{_STRING}(?:,"enum":{_INTEGER})?+\}}'
+_AFTER_ID = rf',"name":{_STRING},"values":\[(?:{_VALUE}(?:,{_VALUE})*+)?+\]\}}'
+_ENTRY = rf'\{{"id":{_INTEGER}{_AFTER_ID}'
+_COMPACT = rf"^\[(?:{_ENTRY}(?:,{_ENTRY})*+)?+\]\z"
+
+
+def compact_fields(text: ColumnOrName = "custom_fields") -> Column:
+    """The same fields in the compact spelling, or null if the text is unreadable."""
+    text = as_column(text)
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
     # On its own, `from_json` would take a lone object for an array and overlook what follows the array.
-    bracketed = F.when(text.like("[%]"), text)
-    entries = F.from_json(bracketed, _ENTRIES, {"allowSingleQuotes": "false"})
-    # Filtering a one-element array tests and returns the entries with a single parse.
-    return F.get(F.filter(F.array(entries), lambda parsed: F.forall(parsed, _is_complete)), 0)
+    respelled = F.to_json(field_entries(F.when(trimmed.like("[%]"), trimmed)))
+    # What was missing or of the wrong type is missing from the respelled text too, which then doesn't match.
+    return F.when(text.rlike(_COMPACT), text).otherwise(F.get(F.regexp_extract_all(respelled, F.lit(_COMPACT), 0), 0))
 
 
-def _is_complete(entry: Column) -> Column:
-    has_values = F.forall(entry["values"], lambda item: item["value"].isNotNull())
-    return entry["id"].isNotNull() & entry["name"].isNotNull() & has_values
+def field_entries(text: ColumnOrName) -> Column:
+    """The array of entries `(id, name, values)` of a readable text."""
+    return F.from_json(text, _ENTRIES, {"allowSingleQuotes": "false"})
 
 
-def field_value(entries: ColumnOrName, field_id: int | Column) -> Column:
-    """The first value of the first entry with this id, null if there is none."""
-    first_entry = F.get(F.filter(entries, lambda entry: entry["id"] == field_id), 0)
-    return F.get(first_entry["values"], 0)["value"]
+def field_value(compact: ColumnOrName, field_id: int) -> Column:
+    """The first value of the first entry with this id in a compact text, null if there is none."""
+    first_value = rf'\{{"id":{field_id},"name":{_STRING},"values":\[(?:\{{"value":({_STRING}))?'
+    return F.get_json_object(F.regexp_extract(compact, first_value, 1), "$")
 
 
-def field_values(entries: ColumnOrName, field_id: int) -> Column:
-    """Every value of every entry with this id."""
-    return F.flatten(F.filter(entries, lambda entry: entry["id"] == field_id)["values"])["value"]
+def only_fields(compact: ColumnOrName, *field_ids: int) -> Column:
+    """A compact text with just the entries that have one of the ids."""
+    wanted = rf'\{{"id":(?:{"|".join(map(str, field_ids))}){_AFTER_ID}'
+    return F.concat(F.lit("["), F.array_join(F.regexp_extract_all(compact, F.lit(wanted), 0), ","), F.lit("]"))
 
 
-def stated_reason(entries: ColumnOrName) -> Column:
-    """The refusal reason as a label, null if it is absent or blank."""
-    labels = F.array(as_label(field_value(entries, REFUSAL_REASON)))
-    return F.get(F.array_remove(labels, ""), 0)
+def stated_reason(compact: ColumnOrName) -> Column:
+    """The refusal reason in a compact text as a label, '' if there is none."""
+    return F.coalesce(as_label(field_value(compact, REFUSAL_REASON)), F.lit(""))
 
 
 def cut_reason(text: ColumnOrName = "custom_fields") -> Column:
     """The refusal reason as the snapshot reports it: a fixed piece of the raw text, '' if that is too short."""
-    return F.split_part(as_column(text), F.lit('"'), F.lit(REASON_PIECE))
+    # Skipping to the piece is several times faster than `split_part`, which cuts out all of them.
+    return F.regexp_extract(text, f'^(?:[^"]*+"){{{REASON_PIECE - 1}}}+([^"]*+)', 1)

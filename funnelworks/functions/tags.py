@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import ColumnOrName, as_column
-from funnelworks.functions.text import as_label
 
 # The tags that the website puts on its leads: "landing page" and "request from the site".
 WEBSITE_TAGS = ("Лендинг", "Заявка с сайта")
@@ -24,8 +23,3 @@ def website_tag_count(tags: ColumnOrName = "tags") -> Column:
     """How many of the website tags occur in the text, as case-sensitive substrings; 0 for null."""
     text = F.coalesce(as_column(tags), F.lit(""))
     return sum(text.contains(tag).cast("int") for tag in WEBSITE_TAGS)
-
-
-def tag_labels(tags: ColumnOrName = "tags") -> Column:
-    """The distinct non-empty tags in the text, as labels; null for null."""
-    return F.array_except(F.transform(F.split(tags, ","), as_label), F.array(F.lit("")))

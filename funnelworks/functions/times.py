@@ -5,7 +5,6 @@ and shift it around daylight-saving changes. The expressions here give the same
 """
 
 import re
-from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -25,16 +24,6 @@ def week_start(time: ColumnOrName) -> Column:
     return F.trunc(F.to_date(time), "week")
 
 
-def is_new_lead() -> Column:
-    """Whether a log row's lead was created in the week of the change."""
-    return week_start("created_at_dt") == week_start("updated_at_dt")
-
-
-def is_older_lead() -> Column:
-    """Whether a log row's lead was created before the week of the change."""
-    return week_start("created_at_dt") < week_start("updated_at_dt")
-
-
 def arrived_in_week() -> Column:
     """Whether a log row arrived before the week of its change was over, in time for that week's report."""
     return F.to_date("ts_captured") < F.next_day(F.to_date("updated_at_dt"), "Monday")
@@ -60,17 +49,6 @@ def epoch_seconds(time: ColumnOrName) -> Column:
     return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
 
 
-def in_weeks(time: ColumnOrName, mondays: Collection[date]) -> Column:
-    """Whether a time lies in one of the weeks, with bounds on the bare column so that scans can skip files."""
-    if not mondays:
-        return F.lit(False)
-    time = as_column(time)
-    first, end = min(mondays), max(mondays) + WEEK
-    bounded = (time >= midnight(first)) & (time < midnight(end))
-    gapless = len(set(mondays)) == (end - first) // WEEK
-    return bounded if gapless else bounded & week_start(time).isin(sorted(mondays))
-
-
 def monday_of(day: date) -> date:
     """The Monday of the week that holds a date."""
     return day - timedelta(days=day.weekday())

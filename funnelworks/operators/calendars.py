@@ -1,11 +1,12 @@
 """The time that a log spans. Rows get at it through scalar subqueries, so no join is needed."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.functions.times import week_start
+from funnelworks.functions.times import WEEK, week_start
 
 
 def logged_weeks(log: DataFrame) -> list[date]:
@@ -13,6 +14,22 @@ def logged_weeks(log: DataFrame) -> list[date]:
     return sorted(week for (week,) in log.select(week_start("updated_at_dt")).distinct().collect())
 
 
+def in_weeks(log: DataFrame, mondays: Collection[date]) -> DataFrame:
+    """The log rows changed in one of the weeks.
+
+    Spark doesn't hand filters on zoneless times to Parquet, so only a log that is divided by `change_date`
+    is spared from being scanned whole.
+    """
+    if not mondays:
+        return log.where("false")
+    first, end = min(mondays), max(mondays) + WEEK
+    if "change_date" in log.columns:
+        log = log.where(f"change_date IS NULL OR change_date >= DATE '{first}' AND change_date < DATE '{end}'")
+    log = log.where(f"updated_at_dt >= TIMESTAMP_NTZ '{first}' AND updated_at_dt < TIMESTAMP_NTZ '{end}'")
+    has_gaps = len(set(mondays)) < (end - first) // WEEK
+    return log.where(week_start("updated_at_dt").isin(sorted(mondays))) if has_gaps else log
+
+
 def log_end(log: DataFrame) -> Column:
     """The log's latest change time, which stands in for "now" so that results don't depend on the wall clock."""
     return log.agg(F.max("updated_at_dt")).scalar()

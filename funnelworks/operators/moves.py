@@ -1,66 +1,20 @@
 """How leads moved along the ladder, as told by the transition log."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from funnelworks.functions.columns import named
-from funnelworks.functions.statuses import is_lost
-from funnelworks.functions.times import is_older_lead, week_start
 from funnelworks.operators.ladders import STAGE_KEY, ladders
 
 MOVE_KEY = ["id", "pipeline_id", "updated_at_dt", "old_status_id", "status_id"]
+OLD_STAGE_KEY = ["pipeline_id", "old_status_id"]
 
-_OLD_STAGE_KEY = ["pipeline_id", "old_status_id"]
 
-
-def with_positions(transitions: DataFrame, stages: DataFrame) -> DataFrame:
+def with_positions(moves: DataFrame, stages: DataFrame) -> DataFrame:
     """Add `old_position` and `position`, the places of both statuses on the row's own ladder, null if off it."""
     ladder = ladders(stages).select(*STAGE_KEY, "position")
-    old_ladder = ladder.toDF(*_OLD_STAGE_KEY, "old_position")
-    return transitions.join(old_ladder, _OLD_STAGE_KEY, "left").join(ladder, STAGE_KEY, "left")
+    old_ladder = ladder.toDF(*OLD_STAGE_KEY, "old_position")
+    return moves.join(old_ladder, OLD_STAGE_KEY, "left").join(ladder, STAGE_KEY, "left")
 
 
 def ladder_moves(transitions: DataFrame, stages: DataFrame) -> DataFrame:
     """The distinct moves between two different stages of one ladder, with the columns of `MOVE_KEY`."""
     return with_positions(transitions, stages).where("old_position <> position").select(*MOVE_KEY).distinct()
-
-
-def weekly_advances(transitions: DataFrame, stages: DataFrame) -> DataFrame:
-    """Older leads' last move out of each stage in each week `dt`, where it was an advance or a reopening.
-
-    A lead is older if it was created before the week. Moves into lost don't compete. `ind_old` and
-    `ind_new` are the ladder positions left and reached, 0 for a status off the ladder, and `stages_before`
-    lists the statuses up to the one left. A null `old_status_id` is a stage of its own.
-    """
-    ladder = ladders(stages)
-    reached = ladder.selectExpr("pipeline_id", "status_id", "position")
-    left = ladder.selectExpr("pipeline_id", "status_id AS old_status_id", "position", "stages_passed")
-    latest = (
-        transitions.where(is_older_lead() & ~is_lost())
-        .join(reached, STAGE_KEY, "left")
-        .groupBy(week_start("updated_at_dt").alias("dt"), "id", "pipeline_id", "old_status_id")
-        .agg(*named(move="max(struct(updated_at_dt, position, created_at_dt, status_id))"))
-    )
-    return (
-        latest.join(left, _OLD_STAGE_KEY, "left")
-        .select(
-            "dt",
-            "id",
-            "pipeline_id",
-            "old_status_id",
-            *named(
-                new_status_id="move.status_id",
-                upd="move.updated_at_dt",
-                ind_old="coalesce(position, 0)",
-                ind_new="coalesce(move.position, 0)",
-                stages_before="coalesce(stages_passed, '')",
-                created_at_dt="move.created_at_dt",
-            ),
-        )
-        .where(F.col("ind_new") > start_position())
-    )
-
-
-def start_position() -> Column:
-    """The position above which a row of `weekly_advances` reaches new stages. A reopened lead starts afresh."""
-    return F.when(is_lost("old_status_id"), 0).otherwise(F.col("ind_old"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
-from funnelworks.functions.custom_fields import REFUSAL_REASON, cut_reason, field_value, parse_fields
+from funnelworks.functions.custom_fields import REFUSAL_REASON, compact_fields, cut_reason, field_entries, field_value
 from funnelworks.functions.statuses import is_lost
 from funnelworks.functions.times import week_start
 from funnelworks.operators.timelines import with_neighbours
@@ -24,11 +24,11 @@ def reason_verdicts(transitions: DataFrame) -> DataFrame:
         transitions.where(is_lost())
         .selectExpr("id", "updated_at_dt", "coalesce(custom_fields, '') AS custom_fields")
         .distinct()
-        .withColumn("entries", parse_fields())
+        .withColumn("fields", compact_fields())
         .select(
             week_start("updated_at_dt").alias("dt"),
-            F.isnotnull("entries").alias("readable"),
-            F.coalesce(field_value("entries", REFUSAL_REASON), F.lit("")).alias("stated"),
+            F.isnotnull("fields").alias("readable"),
+            F.coalesce(field_value("fields", REFUSAL_REASON), F.lit("")).alias("stated"),
             cut_reason().alias("cut"),
         )
         .groupBy("dt", *named(verdict=verdict))
@@ -43,7 +43,7 @@ def field_edits(changes: DataFrame) -> DataFrame:
     Of several copies in one second the greatest text counts. Only copies whose text changed are compared by field.
     """
     versions = (
-        changes.where(parse_fields().isNotNull())
+        changes.where(compact_fields().isNotNull())
         .groupBy("id", "updated_at_dt")
         .agg(*named(custom_fields="max(custom_fields)"))
     )
@@ -51,13 +51,13 @@ def field_edits(changes: DataFrame) -> DataFrame:
     edit_kind = "CASE WHEN old_value IS NULL THEN 'set' WHEN new_value IS NULL THEN 'cleared' ELSE 'changed' END"
     return (
         with_neighbours(versions, ["id"], "updated_at_dt", ["custom_fields"], keep=text_changed)
-        .withColumns({"old": parse_fields("previous.custom_fields"), "new": parse_fields()})
+        .withColumns({"old": field_entries("previous.custom_fields"), "new": field_entries("custom_fields")})
         .selectExpr("id", "updated_at_dt", "old", "new", "explode(array_union(old.id, new.id)) AS field_id")
-        .select(
-            *["id", "updated_at_dt", "field_id"],
-            field_value("old", F.col("field_id")).alias("old_value"),
-            field_value("new", F.col("field_id")).alias("new_value"),
-        )
+        .select("id", "updated_at_dt", "field_id", *named(old_value=_value_in("old"), new_value=_value_in("new")))
         .where("NOT old_value <=> new_value")
         .select("*", *named(edit_kind=edit_kind))
     )
+
+
+def _value_in(entries: str) -> str:
+    return f"get(get({entries}, CAST(array_position({entries}.id, field_id) AS int) - 1).values, 0).value"

@@ -1,5 +1,7 @@
 """Why the snapshot's totals are what they are: repeats, late rows, the tag rule and faulty cards."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from funnelworks.functions.columns import named
 from funnelworks.functions.tags import TagRule
 from funnelworks.functions.times import arrived_in_week
 from funnelworks.plans.snapshot.movements import Scope
-from funnelworks.plans.snapshot.rows import snapshot_leads, snapshot_tally
+from funnelworks.plans.snapshot.rows import snapshot_tally
 from funnelworks.sources.crm import Crm
 
 _CELL = ["dt", "type_funnel", "voronka"]
@@ -33,10 +35,10 @@ def double_counts(crm: Crm, funnel_id: int) -> DataFrame:
 
 def restatement(crm: Crm, funnel_id: int) -> DataFrame:
     """Leads per week and stage by the rows that arrived within their week and by all rows, and the difference."""
-    final = snapshot_leads(crm, Scope(funnel_id)).withColumn("is_final", F.lit(True))
-    on_time = snapshot_leads(crm.where_logged(arrived_in_week()), Scope(funnel_id)).withColumn("is_final", F.lit(False))
+    versions = F.when(arrived_in_week(), F.lit([True, False])).otherwise(F.lit([True]))
+    both_versions = replace(crm, logs=crm.logs.withColumn("is_final", F.explode(versions)))
     return (
-        final.union(on_time)
+        snapshot_tally(both_versions, Scope(funnel_id), with_texts=False, per=["is_final"])
         .dropna(subset=["lead_id", "voronka"])
         .groupBy(*_CELL, "lead_id")
         .agg(*named(on_time="bool_or(NOT is_final)", final="bool_or(is_final)"))
@@ -57,7 +59,7 @@ def tag_rule_counts(crm: Crm, funnel_id: int) -> DataFrame:
     rules = {"leads_no_rule": TagRule.NEVER, "leads_both_rule": TagRule.BOTH, "leads_either_rule": TagRule.EITHER}
     counts = {name: f"count(lead_id) FILTER (WHERE website_tags < {rule.value})" for name, rule in rules.items()}
     return (
-        snapshot_leads(crm, Scope(funnel_id, tag_rule=TagRule.NEVER))
+        snapshot_tally(crm, Scope(funnel_id, tag_rule=TagRule.NEVER), with_texts=False)
         .groupBy(*_CELL, "lead_id")
         .agg(*named(website_tags="min(website_tags)"))
         .groupBy(*_CELL)

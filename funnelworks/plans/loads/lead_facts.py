@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
-from funnelworks.functions.custom_fields import parse_fields
+from funnelworks.functions.custom_fields import compact_fields, field_entries
 from funnelworks.functions.statuses import first_time, is_lost, is_won
 from funnelworks.functions.times import seconds_between
 from funnelworks.operators.ladders import ladders
@@ -59,10 +59,10 @@ def milestones(changes: DataFrame, transitions: DataFrame) -> DataFrame:
 def latest_field_values(changes: DataFrame) -> DataFrame:
     """One row per value in each lead's latest readable custom fields, with its place in them, from 1."""
     return (
-        changes.where(parse_fields().isNotNull())
+        changes.where(compact_fields().isNotNull())
         .groupBy("id")
         .agg(*named(latest="max(struct(updated_at_dt, custom_fields))"))
-        .select("id", "latest.updated_at_dt", F.posexplode(parse_fields("latest.custom_fields")).alias("at", "entry"))
+        .select("id", "latest.updated_at_dt", F.posexplode(field_entries("latest.custom_fields")).alias("at", "entry"))
         .select("*", F.posexplode("entry.values").alias("value_at", "item"))
         .select(
             "id",

@@ -4,24 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
-from funnelworks.functions.custom_fields import MAIL, PHONES, field_values, parse_fields
+from funnelworks.functions.custom_fields import MAIL, PHONES, compact_fields, field_entries, only_fields
 from funnelworks.functions.text import as_label, as_number
 from funnelworks.operators.components import SINGLE_TASK_EDGES, connected_components
 from funnelworks.sources.folders import materialise
 
 
 def lead_contacts(changes: DataFrame) -> DataFrame:
-    """Each numeric `lead_id` with every `contact` that it ever had, and with null if it was ever saved without one.
+    """Each numeric `lead_id` with every `contact` that it ever had, or with null. Rows may repeat.
 
     A phone is its digits and a mail address a label with '@', so the two kinds can't be confused.
     """
-    phones = F.transform(field_values("entries", PHONES), lambda phone: F.regexp_replace(phone, "[^0-9]", ""))
-    mails = F.transform(F.filter(field_values("entries", MAIL), lambda mail: mail.contains("@")), as_label)
+    value = F.col("item.value")
+    is_phone = F.col("entry.id") == PHONES
+    digits = F.nullif(F.regexp_replace(value, "[^0-9]", ""), F.lit(""))
     return (
-        changes.select(as_number("id").alias("lead_id"), parse_fields().alias("entries"))
+        changes.select(as_number("id").alias("lead_id"), only_fields(compact_fields(), PHONES, MAIL).alias("fields"))
         .where("lead_id IS NOT NULL")
-        .select("lead_id", F.explode_outer(F.concat(F.array_remove(phones, ""), mails)).alias("contact"))
+        # Most saves leave a lead's contacts as they were, so few texts are left to be parsed.
         .distinct()
+        .select("lead_id", F.explode_outer(field_entries("fields")).alias("entry"))
+        .select("*", F.explode_outer("entry.values").alias("item"))
+        .select("lead_id", F.when(is_phone, digits).when(value.contains("@"), as_label(value)).alias("contact"))
     )
 
 
@@ -33,7 +37,7 @@ def lead_groups(changes: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES)
     """
     contacts = materialise(lead_contacts(changes))
     shared = materialise(
-        contacts.dropna().groupBy("contact").agg(*named(a="min(lead_id)", n_leads="count(*)")).where("n_leads > 1")
+        contacts.dropna().groupBy("contact").agg(*named(a="min(lead_id)", last="max(lead_id)")).where("a < last")
     )
     links = contacts.join(shared, "contact").selectExpr("a", "lead_id AS b")
     members = connected_components(links, single_task_edges).withColumnRenamed("node", "lead_id")

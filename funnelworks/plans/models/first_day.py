@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
-from funnelworks.functions.custom_fields import parse_fields
+from funnelworks.functions.custom_fields import compact_fields
 from funnelworks.functions.statuses import first_time, is_closed, is_won
-from funnelworks.functions.tags import tag_labels
 from funnelworks.functions.times import DAY_SECONDS, midnight, seconds_between
 from funnelworks.operators.ladders import STAGE_KEY, ladders
+from funnelworks.operators.tags import card_tags
 from funnelworks.plans.models.traits import category_traits, level_traits, profile_fields, trait_hasher
 
 _FEATURES = 2**13
@@ -40,12 +40,11 @@ def first_day_leads(changes: DataFrame, cards: DataFrame, stages: DataFrame) ->
         .withColumn("day", F.expr("explode(array(to_date(started_at), to_date(started_at) + 1))"))
     )
     first_days = (
-        changes.withColumn("day", F.to_date("updated_at_dt"))
+        changes.withColumn("fields", compact_fields())
+        .withColumns({"day": F.to_date("updated_at_dt"), **profile_fields("fields")})
         .join(lives, ["id", "day"])
         .where("updated_at_dt <= started_at + INTERVAL 1 DAY")
         .join(ladders(stages), STAGE_KEY, "left")
-        .withColumn("entries", parse_fields())
-        .withColumns(profile_fields("entries"))
         .groupBy("id", "started_at", "won_at", "closed_at")
         .agg(
             *named(funnel="max(pipeline_id)", channel="max(channel)", staff_size="max(staff_size)"),
@@ -55,8 +54,8 @@ def first_day_leads(changes: DataFrame, cards: DataFrame, stages: DataFrame) ->
     )
     # Tags are hashed before they are gathered, which bounds the set however many cards a lead has.
     tags = (
-        cards.select(F.col("id").cast("string"), F.explode(tag_labels()).alias("tag"))
-        .groupBy("id")
+        card_tags(cards)
+        .groupBy(*named(id="CAST(id AS string)"))
         .agg(*named(tags=f"collect_set(concat('tag=', pmod(hash(tag), {_FEATURES})))"))
     )
     traits = F.concat(

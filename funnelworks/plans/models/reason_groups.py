@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
-from funnelworks.functions.custom_fields import REFUSAL_REASON, parse_fields, stated_reason
+from funnelworks.functions.custom_fields import REFUSAL_REASON, compact_fields, stated_reason
 from funnelworks.functions.statuses import is_lost
 from funnelworks.plans.models.traits import category_traits, profile_fields
 from funnelworks.sources.crm import both_logs
@@ -39,7 +39,7 @@ def group_reasons(
     every wording is compared with at most 100 / `standard_percent` others. Below `min_confidence` a wording
     stays 'unmatched', without a standard reason.
     """
-    usage = materialise(_usage(changes, transitions))
+    usage = materialise(_usage(changes, transitions)).where("reason <> ''")
     wordings = usage.where("trait IS NULL").select("reason", "n_leads", *named(grams=_GRAMS))
     standards = materialise(_standards(wordings, standard_percent))
     candidates = (
@@ -84,10 +84,8 @@ def _usage(changes: DataFrame, transitions: DataFrame) -> DataFrame:
     return (
         both_logs(changes, transitions)
         .where(F.col("custom_fields").contains(str(REFUSAL_REASON)))
-        .withColumns({"entries": parse_fields(), "lost_from": F.when(is_lost(), F.col("old_status_id"))})
-        .withColumns(profile_fields("entries"))
-        .withColumn("reason", F.explode(F.array(stated_reason("entries"))))
-        .where("reason IS NOT NULL")
+        .withColumns({"fields": compact_fields(), "lost_from": F.when(is_lost(), F.col("old_status_id"))})
+        .withColumns({"reason": stated_reason("fields"), **profile_fields("fields")})
         .groupBy("id", "reason")
         .agg(*named(lost_from="max(lost_from)", channel="max(channel)", staff_size="max(staff_size)"))
         .select("reason", F.explode(traits).alias("trait"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
-from funnelworks.functions.custom_fields import parse_fields, stated_reason
+from funnelworks.functions.custom_fields import compact_fields, stated_reason
 from funnelworks.functions.statuses import is_lost
 from funnelworks.functions.times import midnight
 from funnelworks.operators.ladders import ladders
@@ -46,11 +46,11 @@ def _losses(transitions: DataFrame, stages: DataFrame) -> DataFrame:
     return (
         transitions.where(is_lost())
         .join(stage_left, ["pipeline_id", "old_status_id"], "left")
-        .withColumn("entries", parse_fields())
-        .withColumns({"reason": stated_reason("entries"), **profile_fields("entries")})
+        .withColumn("fields", compact_fields())
+        .withColumns({"reason": stated_reason("fields"), **profile_fields("fields")})
         .groupBy("id", "updated_at_dt")
         .agg(
-            *named(stated_reason="max(reason)", channel="max(channel)", staff_size="max(staff_size)"),
+            *named(stated_reason="nullif(max(reason), '')", channel="max(channel)", staff_size="max(staff_size)"),
             *named(position="max(position)", tenth="max(10 * (position - 1) DIV ladder_size)"),
         )
         .select("id", "updated_at_dt", "stated_reason", traits.alias("traits"))

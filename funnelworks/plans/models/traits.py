@@ -16,9 +16,9 @@ def trait_hasher(size: int) -> HashingTF:
     return HashingTF(inputCol="traits", outputCol="features", numFeatures=size, binary=True)
 
 
-def profile_fields(entries: str) -> dict[str, Column]:
-    """The custom fields that describe the customer, by name."""
-    return {"channel": field_value(entries, CHANNEL), "staff_size": field_value(entries, STAFF_SIZE)}
+def profile_fields(compact: str) -> dict[str, Column]:
+    """The custom fields that describe the customer, by name, from a column of compact text."""
+    return {"channel": field_value(compact, CHANNEL), "staff_size": field_value(compact, STAFF_SIZE)}
 
 
 def category_traits(*columns: str) -> Column:

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.plans.reports import conversion, durations, flow, losses, outcomes, routes, stock, tagging
-from funnelworks.plans.snapshot.movements import LOSS_KINDS, MAIN_FUNNEL, Scope
-from funnelworks.plans.snapshot.rows import snapshot_leads, snapshot_tally
+from funnelworks.plans.snapshot.movements import MAIN_FUNNEL, Scope
+from funnelworks.plans.snapshot.rows import snapshot_tally
 from funnelworks.sources.crm import Crm, read_table, read_tables
 
 
 def weekly_stage_conversion(spark: SparkSession, source: str, *, funnel_id: int = MAIN_FUNNEL) -> DataFrame:
     """Count new and older leads per stage and week, with the conversion from the stage before: the funnel report."""
     crm = Crm.read(spark, source)
-    return conversion.stage_conversion(snapshot_leads(crm, Scope(funnel_id)), crm.stages, funnel_id)
+    return conversion.stage_conversion(snapshot_tally(crm, Scope(funnel_id), with_texts=False), crm.stages, funnel_id)
 
 
 def snapshot_rollup(spark: SparkSession, source: str, *, funnel_id: int = MAIN_FUNNEL) -> DataFrame:
@@ -23,7 +23,7 @@ def refusal_reason_ranking(
     spark: SparkSession, source: str, *, funnel_id: int = MAIN_FUNNEL, top: int = 5
 ) -> DataFrame:
     """Rank each week's commonest refusal reasons, as the snapshot reports them, for new and older leads."""
-    return losses.reason_ranking(snapshot_tally(Crm.read(spark, source), Scope(funnel_id, kinds=LOSS_KINDS)), top)
+    return losses.reason_ranking(snapshot_tally(Crm.read(spark, source), Scope(funnel_id, is_loss=True)), top)
 
 
 def loss_stage_breakdown(spark: SparkSession, source: str) -> DataFrame:

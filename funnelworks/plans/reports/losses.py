@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
-from funnelworks.functions.custom_fields import parse_fields, stated_reason
+from funnelworks.functions.custom_fields import compact_fields, stated_reason
 from funnelworks.functions.statuses import is_lost
 from funnelworks.functions.text import as_label
 from funnelworks.operators.ladders import stage_names
@@ -24,7 +24,7 @@ def losses_by_stage(transitions: DataFrame, stages: DataFrame) -> DataFrame:
     by_reason = (
         transitions.fillna("", stage)
         .where(is_lost() & ~is_lost("old_status_id"))
-        .withColumn("reason", F.coalesce(stated_reason(parse_fields()), F.lit("")))
+        .withColumn("reason", stated_reason(compact_fields()))
         .groupBy(*stage, "id", "updated_at_dt")
         .agg(*named(reason="max(reason)"))
         .groupBy(*stage, "reason")

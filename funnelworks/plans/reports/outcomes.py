@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
-from funnelworks.functions.custom_fields import CHANNEL, field_value, parse_fields
+from funnelworks.functions.custom_fields import CHANNEL, compact_fields, field_value
 from funnelworks.functions.statuses import first_time, is_lost, is_won
 from funnelworks.functions.times import DAY_SECONDS, epoch_seconds, seconds_between, week_start
 from funnelworks.operators.calendars import log_end
@@ -61,7 +61,7 @@ def attribution(changes: DataFrame) -> DataFrame:
     Of several channels in one second the greatest counts; a lead without any has the channel ''.
     """
     seconds = (
-        changes.withColumn("channel", field_value(parse_fields(), CHANNEL))
+        changes.withColumn("channel", field_value(compact_fields(), CHANNEL))
         .groupBy("id", "updated_at_dt")
         .agg(*named(channel="nullif(max(channel), '')"), first_time(is_won()).alias("won_at"))
         .withColumns({"second": epoch_seconds("updated_at_dt"), "week": week_start("updated_at_dt")})

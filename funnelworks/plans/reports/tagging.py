@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
 from funnelworks.functions.statuses import is_lost, is_won
-from funnelworks.functions.tags import tag_labels
-
-
-def lead_tags(cards: DataFrame) -> DataFrame:
-    """Each distinct `id` and `tag` over all cards."""
-    return cards.select("id", F.explode(tag_labels()).alias("tag")).distinct()
+from funnelworks.operators.tags import card_tags
+from funnelworks.sources.folders import materialise
 
 
 def outcomes_by_tag(cards: DataFrame, changes: DataFrame) -> DataFrame:
@@ -24,7 +20,8 @@ def outcomes_by_tag(cards: DataFrame, changes: DataFrame) -> DataFrame:
         F.max(F.when(is_won(), time)).eqNullSafe(F.max(time)).alias("won"),
     )
     return (
-        lead_tags(cards)
+        card_tags(cards)
+        .distinct()
         .withColumn("id", F.col("id").cast("string"))
         .join(latest, "id", "left")
         .groupBy("tag")
@@ -49,13 +46,13 @@ def frequent_sets(cards: DataFrame, min_percent: float, min_leads: int) -> DataF
     """
     n_all = cards.select("id").distinct().count()
     threshold = max(math.ceil(n_all * min_percent / 100), min_leads, 1)
-    tags = lead_tags(cards)
+    tags = materialise(card_tags(cards).distinct())
     frequent = tags.groupBy("tag").count().where(F.col("count") >= threshold)
     baskets = tags.join(frequent, "tag", "left_semi").groupBy("id").agg(*named(items="collect_list(tag)"))
     # The miner takes its share of the tagged leads only, so it errs on the low side; the exact bound follows.
     miner = FPGrowth(minSupport=min((threshold - 0.5) / max(n_all, 1), 1.0))
     return (
-        miner.fit(baskets)
+        miner.fit(materialise(baskets))
         .freqItemsets.where(F.col("freq") >= threshold)
         .withColumn("singles", frequent.agg(F.expr("map_from_entries(collect_list(struct(tag, count)))")).scalar())
         .select(

@@ -2,23 +2,26 @@
 
 Cards aren't unique, and the snapshot repeats a row for each card that it could have been given:
 
-| kind         | named by                        | tagged by  | admitted by                        |
-| ------------ | ------------------------------- | ---------- | ---------------------------------- |
-| new stages   | each card                       | that card  | that card                          |
-| older stages | each card in the lead's funnel  | no card    | each distinct name among the cards |
-| losses       | each card                       | each card  | the card that tags it              |
+| movement           | named by                       | tagged by | admitted by                        |
+| ------------------ | ------------------------------ | --------- | ---------------------------------- |
+| new lead's stages  | each card                      | that card | that card                          |
+| older lead's       | each card in the lead's funnel | no card   | each distinct name among the cards |
+| loss               | each card                      | each card | the card that tags it              |
 
 A card admits a movement unless the tag rule excludes it. Where no card matches, the movement stays, once,
-with empty texts. Stage rows find the cards that name them by the id as a number, so '007' finds card 7;
+with empty texts. Stages find the cards that name them by the id as a number, so '007' finds card 7;
 every other match is by the id as text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
 from funnelworks.functions.tags import TagRule, website_tag_count
-from funnelworks.plans.snapshot.movements import LOSS_KINDS, Kind, is_kind
+
+# The id without leading zeros. Ids that aren't numbers keep their text, so they don't pile up on a null key.
+_PLAIN_ID = "coalesce(CAST(lead_id AS string), id)"
+_IS_NEW_STAGES = "(is_new AND NOT is_loss)"
 
 
 def with_card_texts(movements: DataFrame, cards: DataFrame, rule: TagRule) -> DataFrame:
@@ -27,37 +30,29 @@ def with_card_texts(movements: DataFrame, cards: DataFrame, rule: TagRule) -> Da
     Equal cards are counted before they are joined. Both sides of each join come straight from a shuffle,
     which lets adaptive execution split a lead with very many movements.
     """
-    cards = _judged(cards, rule)
-    naming = cards.groupBy("card_id", "card_funnel", "card_name", "card_tags", "excluded").count().alias("naming")
-    by_tags = cards.groupBy("card_id", "card_tags", "excluded").agg(*named(count="count(*)", for_loss="true"))
-    by_name = (
-        cards.dropDuplicates(["card_id", "card_name", "excluded"])
-        .select("card_id", "excluded", *named(card_tags="''", count="1", for_loss="false"))
-    )
-    admitting = by_tags.unionByName(by_name).alias("admitting")
-
-    is_loss, is_new_stages = is_kind(*LOSS_KINDS), is_kind(Kind.NEW_STAGES)
-    names_it = (F.when(is_loss, F.col("id")).otherwise(_plain_id()) == F.col("naming.card_id").cast("string")) & (
-        ~is_kind(Kind.OLDER_STAGES) | F.expr("funnel_id = naming.card_funnel")
+    cards = _with_blanks(cards)
+    naming = cards.groupBy("card_id", "card_funnel", "card_name", "card_tags", "website_tags").count()
+    admitting = (
+        cards.selectExpr("card_id", "website_tags", "stack(2, true, card_tags, false, card_name) AS (for_loss, text)")
+        .groupBy("card_id", "for_loss", "text")
+        .agg(*named(website_tags="min(website_tags)", count="IF(for_loss, count(*), 1)"))
     )
-    admits_it = F.expr("id = CAST(admitting.card_id AS string)") & (is_loss == F.col("for_loss")) & ~is_new_stages
-
-    def deciding(column: str) -> Column:
-        return F.when(is_new_stages, F.col(f"naming.{column}")).otherwise(F.col(f"admitting.{column}"))
-
+    names_it = f"""
+        IF(is_loss, id, {_PLAIN_ID}) = CAST(naming.card_id AS string)
+        AND (is_new OR is_loss OR pipeline_id = CAST(card_funnel AS string))
+    """
+    admits_it = f"id = CAST(admitting.card_id AS string) AND is_loss = for_loss AND NOT {_IS_NEW_STAGES}"
     return (
         movements.alias("movement")
-        .join(naming, names_it, "left")
-        .join(admitting, admits_it, "left")
-        .where(~deciding("excluded").eqNullSafe(True))
-        .select(
+        .join(naming.alias("naming"), F.expr(names_it), "left")
+        .join(admitting.alias("admitting"), F.expr(admits_it), "left")
+        .where(f"coalesce(IF({_IS_NEW_STAGES}, naming.website_tags, admitting.website_tags), 0) < {rule.value}")
+        .selectExpr(
             "movement.*",
-            F.coalesce(deciding("card_tags"), F.lit("")).alias("tags"),
-            *named(
-                name_lead="coalesce(naming.card_name, '')",
-                name_copies="coalesce(naming.count, 1)",
-                admitted_copies="coalesce(admitting.count, 1)",
-            ),
+            "coalesce(card_name, '') AS name_lead",
+            "coalesce(CASE WHEN is_loss THEN admitting.text WHEN is_new THEN card_tags END, '') AS tags",
+            "coalesce(naming.count, 1) AS name_copies",
+            "coalesce(admitting.count, 1) AS admitted_copies",
         )
     )
 
@@ -68,47 +63,41 @@ def with_card_counts(movements: DataFrame, cards: DataFrame, rule: TagRule, funn
     `n_rows` is how often the snapshot repeats each of the movement's rows, `n_cards` the lead's number of
     cards, and `website_tags` the fewest website tags on a card that could admit it, 0 without one.
     """
+    admits = f"website_tags < {rule.value}"
     counts = (
-        _judged(cards, rule)
+        _with_blanks(cards)
         .groupBy("card_id")
         .agg(
-            F.count_if(F.col("card_funnel") == funnel_id).alias("in_funnel"),
             *named(
                 cards="count(*)",
-                admitting_cards="count_if(NOT excluded)",
-                admitting_names="count(DISTINCT CASE WHEN NOT excluded THEN card_name END)",
+                cards_in_funnel=f"count_if(card_funnel = {funnel_id:d})",
+                admitting_cards=f"count_if({admits})",
+                admitting_names=f"count(DISTINCT CASE WHEN {admits} THEN card_name END)",
                 fewest_tags="min(website_tags)",
-            ),
+            )
         )
     )
-    matches_as_text = F.expr("id = CAST(card_id AS string)")
-    admissions = F.when(matches_as_text, F.col("admitting_names")).otherwise(1)
-    n_rows = (
-        F.when(is_kind(Kind.NEW_STAGES), F.col("admitting_cards"))
-        .when(is_kind(Kind.OLDER_STAGES), admissions * F.expr("greatest(in_funnel, 1)"))
-        .when(matches_as_text, F.expr("cards * admitting_cards"))
-    )
-    website_tags = F.when(is_kind(Kind.NEW_STAGES) | matches_as_text, F.col("fewest_tags"))
+    matches_as_text = "id = CAST(card_id AS string)"
+    n_rows = f"""
+        CASE WHEN is_loss THEN IF({matches_as_text}, cards * admitting_cards, 1)
+             WHEN is_new THEN coalesce(admitting_cards, 1)
+             ELSE IF({matches_as_text}, admitting_names, 1) * greatest(cards_in_funnel, 1) END
+    """
     return (
         movements.alias("movement")
-        .join(counts, _plain_id() == F.col("card_id").cast("string"), "left")
-        .select(
+        .join(counts, F.expr(f"{_PLAIN_ID} = CAST(card_id AS string)"), "left")
+        .selectExpr(
             "movement.*",
-            F.coalesce(n_rows, F.lit(1)).alias("n_rows"),
-            F.coalesce(website_tags, F.lit(0)).alias("website_tags"),
-            *named(n_cards="coalesce(cards, 0)"),
+            f"{n_rows} AS n_rows",
+            "coalesce(cards, 0) AS n_cards",
+            f"coalesce(IF({_IS_NEW_STAGES} OR {matches_as_text}, fewest_tags, 0), 0) AS website_tags",
         )
-        .where(F.col("website_tags") < rule.value)
+        .where(admits)
     )
 
 
-def _judged(cards: DataFrame, rule: TagRule) -> DataFrame:
+def _with_blanks(cards: DataFrame) -> DataFrame:
     return cards.select(
         website_tag_count().alias("website_tags"),
         *named(card_id="id", card_funnel="pipeline_id", card_name="coalesce(name, '')", card_tags="coalesce(tags, '')"),
-    ).withColumn("excluded", F.col("website_tags") >= rule.value)
-
-
-def _plain_id() -> Column:
-    """The id without leading zeros. Ids that aren't numbers keep their text, so they don't pile up on a null key."""
-    return F.expr("coalesce(CAST(lead_id AS string), id)")
+    )

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelworks.functions.tags import TagRule
 from funnelworks.functions.times import WEEK, arrived_in_week, reported_week
 from funnelworks.operators.ladders import ladders
-from funnelworks.operators.moves import weekly_advances
-from funnelworks.operators.states import collapse_seconds, first_week_states
-from funnelworks.plans.snapshot.movements import MAIN_FUNNEL, Kind, Scope
+from funnelworks.operators.states import collapse_seconds
+from funnelworks.plans.snapshot.movements import MAIN_FUNNEL, Scope, first_week_states, weekly_advances
 from funnelworks.plans.snapshot.rows import snapshot_rows
 from funnelworks.plans.snapshot.schedule import append_runs, run_weeks
 from funnelworks.plans.snapshot.store import backfill, replace_weeks, snapshot_table
@@ -87,28 +86,28 @@ def new_lead_stages(
     spark: SparkSession, source: str, *, run_date: str = DEFAULT_RUN_DATE, funnel_id: int = MAIN_FUNNEL
 ) -> DataFrame:
     """Expand each lead created in the reported week to every stage up to its latest that isn't lost."""
-    return _rows_of_kind(spark, source, run_date, funnel_id, Kind.NEW_STAGES)
+    return _rows_of_kind(spark, source, Scope(funnel_id, [reported_week(run_date)], is_new=True, is_loss=False))
 
 
 def new_lead_losses(
     spark: SparkSession, source: str, *, run_date: str = DEFAULT_RUN_DATE, funnel_id: int = MAIN_FUNNEL
 ) -> DataFrame:
     """List the leads both created and lost in the reported week, with the fields that hold the reason."""
-    return _rows_of_kind(spark, source, run_date, funnel_id, Kind.NEW_LOSS)
+    return _rows_of_kind(spark, source, Scope(funnel_id, [reported_week(run_date)], is_new=True, is_loss=True))
 
 
 def older_lead_stages(
     spark: SparkSession, source: str, *, run_date: str = DEFAULT_RUN_DATE, funnel_id: int = MAIN_FUNNEL
 ) -> DataFrame:
     """Expand each older lead that advanced or was reopened in the reported week to the stages it newly reached."""
-    return _rows_of_kind(spark, source, run_date, funnel_id, Kind.OLDER_STAGES)
+    return _rows_of_kind(spark, source, Scope(funnel_id, [reported_week(run_date)], is_new=False, is_loss=False))
 
 
 def older_lead_losses(
     spark: SparkSession, source: str, *, run_date: str = DEFAULT_RUN_DATE, funnel_id: int = MAIN_FUNNEL
 ) -> DataFrame:
     """List the leads created before the reported week and lost in it, with the fields that hold the reason."""
-    return _rows_of_kind(spark, source, run_date, funnel_id, Kind.OLDER_LOSS)
+    return _rows_of_kind(spark, source, Scope(funnel_id, [reported_week(run_date)], is_new=False, is_loss=True))
 
 
 def run_week_bounds(spark: SparkSession, source: str) -> DataFrame:
@@ -135,10 +134,8 @@ def latest_open_state(spark: SparkSession, source: str) -> DataFrame:
 
 def latest_transitions(spark: SparkSession, source: str) -> DataFrame:
     """Give older leads' last move out of each stage in each week, keeping advances and reopenings."""
-    transitions, stages = read_tables(spark, source, "status_transitions", "funnel_stages")
-    return weekly_advances(transitions.fillna("", "old_status_id"), stages).drop("created_at_dt")
+    return weekly_advances(*read_tables(spark, source, "status_transitions", "funnel_stages"))
 
 
-def _rows_of_kind(spark: SparkSession, source: str, run_date: str, funnel_id: int, kind: Kind) -> DataFrame:
-    scope = Scope(funnel_id, [reported_week(run_date)], [kind])
+def _rows_of_kind(spark: SparkSession, source: str, scope: Scope) -> DataFrame:
     return snapshot_rows(Crm.read(spark, source), scope).drop("type_funnel", "reson_refuse", "dt")

@@ -1,114 +1,133 @@
 """Reducing the logs to movements: what one lead did in one funnel and week.
 
-A movement has the lead's `id`, its `funnel_id`, the week `dt` and its `kind`; `old_status_id`, `upd`,
-`created_at_dt` and `custom_fields` as the snapshot shows them; and the ladder positions that it covers,
-those above `above` through `through`. A loss covers no positions.
+A lead is new in the week of its creation and older afterwards. There are four kinds of movement:
+
+- A new lead has passed every stage up to its latest that isn't lost, even those that it skipped.
+- An older lead has newly reached the stages above the one that it left, up to where its last move out of that
+  stage took it. A lead reopened from lost starts afresh.
+- A new lead is lost, once for each title and text of custom fields with which it was saved as lost.
+- An older lead is lost likewise.
+
+New leads are read from the change log and older ones from the transition log. All kinds, funnels and weeks
+are found with one scan of each log and one aggregation.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
-from enum import IntEnum
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from funnelworks.functions.columns import named
-from funnelworks.functions.statuses import LOST, is_lost
+from funnelworks.functions.statuses import LOST
 from funnelworks.functions.tags import TagRule
 from funnelworks.functions.text import as_number
-from funnelworks.functions.times import in_weeks, is_new_lead, is_older_lead, week_start
-from funnelworks.operators.ladders import on_ladder, stage_names
-from funnelworks.operators.moves import start_position, weekly_advances
-from funnelworks.operators.states import first_week_states
-from funnelworks.sources.crm import Crm
+from funnelworks.functions.times import week_start
+from funnelworks.operators.calendars import in_weeks
+from funnelworks.operators.ladders import ladders, progress_sorts, stage_names
+from funnelworks.operators.moves import OLD_STAGE_KEY, with_positions
+from funnelworks.sources.crm import stack_logs
 
 # The account's main sales funnel.
 MAIN_FUNNEL = 2289430
 
 
-class Kind(IntEnum):
-    """The four kinds of movement. A lead is new in the week of its creation and older afterwards."""
-
-    NEW_STAGES = 1
-    NEW_LOSS = 2
-    OLDER_STAGES = 3
-    OLDER_LOSS = 4
-
-
-LOSS_KINDS = (Kind.NEW_LOSS, Kind.OLDER_LOSS)
-NEW_KINDS = (Kind.NEW_STAGES, Kind.NEW_LOSS)
-
-
-def is_kind(*kinds: Kind) -> Column:
-    """Whether a movement is of one of the kinds."""
-    return F.col("kind").isin([kind.value for kind in kinds])
-
-
 @dataclass(frozen=True)
 class Scope:
-    """Which snapshot rows to make. `None` stands for every funnel of the stage table, or for every week."""
+    """Which snapshot rows to make. `None` stands for every funnel of the stage table, every week, or both kinds."""
 
     funnel_id: int | None = MAIN_FUNNEL
     weeks: Collection[date] | None = None
-    kinds: Collection[Kind] = tuple(Kind)
+    is_new: bool | None = None
+    is_loss: bool | None = None
     tag_rule: TagRule = TagRule.BOTH
 
 
-def movements(crm: Crm, scope: Scope) -> DataFrame:
-    """The movements in scope, with `lead_id`, the id as a number. All weeks and funnels are found in one pass."""
-    changes = in_scope(crm.changes, crm.stages, scope)
-    transitions = in_scope(crm.transitions, crm.stages, scope)
-    builders = {
-        Kind.NEW_STAGES: lambda: _new_stages(changes, crm.stages),
-        Kind.NEW_LOSS: lambda: _losses(changes.where(is_new_lead())),
-        Kind.OLDER_STAGES: lambda: _older_stages(transitions, crm.stages),
-        Kind.OLDER_LOSS: lambda: _losses(transitions.where(is_older_lead())),
-    }
-    parts = [builders[kind]().withColumn("kind", F.lit(kind.value)) for kind in scope.kinds]
+def candidates(logs: DataFrame, with_texts: bool, per: Sequence[str] = ()) -> DataFrame:
+    """The rows of stacked logs that may decide a movement, with their week `dt` and the flags `is_new` and `is_loss`.
+
+    Titles and custom fields make up most of the logs' bytes. They are kept for losses only, and without
+    `with_texts` they aren't read at all, which leaves one loss per lead and week. The columns
+    named in `per` are kept too.
+    """
+    is_loss = f"status_id = '{LOST}'"
+    stage_left = "old_status_id" if "old_status_id" in logs.columns else "NULL"
+    texts = {text: f"IF({is_loss} AND {with_texts}, coalesce({text}, ''), '')" for text in ("name", "custom_fields")}
     return (
-        reduce(DataFrame.unionByName, parts)
-        .withColumns({"lead_id": as_number("id"), "funnel_id": F.col("pipeline_id").try_cast("bigint")})
-        .drop("pipeline_id")
+        logs.select(
+            *["id", "pipeline_id", "status_id", "created_at_dt", *per],
+            week_start("updated_at_dt").alias("dt"),
+            week_start("created_at_dt").alias("first_week"),
+            *named(upd="updated_at_dt", is_new="log_name = 'lead_changes'", is_loss=is_loss, **texts),
+            *named(old_status_id=f"IF({is_loss}, status_id, {stage_left})"),
+        )
+        .where("IF(is_new, first_week = dt, first_week < dt)")
+        .drop("first_week")
     )
 
 
-def in_scope(log: DataFrame, stages: DataFrame, scope: Scope) -> DataFrame:
-    """The log rows of the scope's weeks and funnels."""
+def candidates_in_scope(
+    logs: DataFrame, stages: DataFrame, scope: Scope, with_texts: bool = True, per: Sequence[str] = ()
+) -> DataFrame:
+    """The `candidates` of the scope's weeks, funnels and kinds. The logs may be streaming."""
     if scope.weeks is not None:
-        log = log.where(in_weeks("updated_at_dt", scope.weeks))
+        logs = in_weeks(logs, scope.weeks)
+    rows = candidates(logs, with_texts and scope.is_loss is not False, per)
     if scope.funnel_id is None:
-        return log.join(stage_names(stages), "pipeline_id", "left_semi")
-    return log.where(F.col("pipeline_id") == str(scope.funnel_id))
+        rows = rows.join(stage_names(stages), "pipeline_id", "left_semi")
+    else:
+        rows = rows.where(f"pipeline_id = '{scope.funnel_id:d}'")
+    for flag, wanted in (("is_new", scope.is_new), ("is_loss", scope.is_loss)):
+        if wanted is not None:
+            rows = rows.where(flag if wanted else f"NOT {flag}")
+    return rows
+
+
+def deciding_rows(rows: DataFrame, stages: DataFrame) -> DataFrame:
+    """Of the candidates for each movement the latest, and the ladder positions it covers: `above` < n <= `through`.
+
+    Candidates compete if they agree in all columns but their status and times. Within one second the stage
+    that is further on wins. For a new lead that is judged in any funnel, and statuses that are progress in none
+    don't compete; for an older lead it is judged on its own ladder, off which the position is 0.
+    """
+    movement = [name for name in rows.columns if name not in ("status_id", "upd", "created_at_dt")]
+    return (
+        with_positions(rows, stages)
+        .join(progress_sorts(stages), "status_id", "left")
+        .where("is_loss OR NOT is_new OR sort IS NOT NULL")
+        .groupBy(*movement, *named(old_position="coalesce(old_position, 0)"))
+        .agg(*named(latest="max(struct(upd, IF(is_new, sort, position), status_id, created_at_dt, position))"))
+        .selectExpr(
+            *movement,
+            *["latest.status_id", "latest.upd", "latest.created_at_dt", "old_position"],
+            f"IF(old_status_id = '{LOST}', 0, old_position) AS above",
+            "IF(is_loss, 0, coalesce(latest.position, 0)) AS through",
+        )
+    )
 
 
-def _new_stages(changes: DataFrame, stages: DataFrame) -> DataFrame:
-    """A new lead has passed every stage up to its latest, even those that it skipped."""
-    return on_ladder(first_week_states(changes, stages), stages, "position").select(
-        *["id", "pipeline_id", "dt", "upd", "created_at_dt"],
-        *named(old_status_id="status_id", custom_fields="''", above="0", through="position"),
-    )
+def movements(rows: DataFrame, stages: DataFrame) -> DataFrame:
+    """The `deciding_rows` that are losses or cover a stage, with `lead_id`, the id as a number."""
+    return deciding_rows(rows, stages).where("is_loss OR through > above").withColumn("lead_id", as_number("id"))
 
 
-def _older_stages(transitions: DataFrame, stages: DataFrame) -> DataFrame:
-    """An older lead counts only for the stages that it newly reached, once per stage that it left."""
-    return weekly_advances(transitions, stages).select(
-        *["id", "pipeline_id", "dt", "upd", "created_at_dt", "old_status_id"],
-        start_position().alias("above"),
-        *named(custom_fields="''", through="ind_new"),
+def first_week_states(changes: DataFrame, stages: DataFrame) -> DataFrame:
+    """The stage up to which each new lead counts, in any funnel and week, even where that is off its ladder."""
+    rows = candidates(stack_logs({"lead_changes": changes}), with_texts=False)
+    return deciding_rows(rows.where("NOT is_loss AND pipeline_id IS NOT NULL"), stages).select(
+        "id", "pipeline_id", "dt", "status_id", "created_at_dt", "upd"
     )
 
 
-def _losses(log: DataFrame) -> DataFrame:
-    """A lead is lost once per title and text of custom fields with which it was saved as lost."""
+def weekly_advances(transitions: DataFrame, stages: DataFrame) -> DataFrame:
+    """The moves for which older leads count, in any funnel and week, with both positions and the stages held before."""
+    rows = candidates(stack_logs({"status_transitions": transitions}), with_texts=False)
+    held = ladders(stages).selectExpr("pipeline_id", "status_id AS old_status_id", "stages_passed")
     return (
-        log.where(is_lost())
-        .fillna("", ["name", "custom_fields"])
-        .groupBy("id", "pipeline_id", week_start("updated_at_dt").alias("dt"), "name", "custom_fields")
-        .agg(*named(latest="max(struct(updated_at_dt AS upd, created_at_dt))"))
-        .select(
-            *["id", "pipeline_id", "dt", "latest.upd", "latest.created_at_dt", "custom_fields"],
-            *named(old_status_id=f"'{LOST}'", above="0", through="0"),
+        movements(rows.where("NOT is_loss").fillna("", "old_status_id"), stages)
+        .join(held, OLD_STAGE_KEY, "left")
+        .selectExpr(
+            *["dt", "id", "pipeline_id", "old_status_id", "status_id AS new_status_id", "upd"],
+            *["old_position AS ind_old", "through AS ind_new", "coalesce(stages_passed, '') AS stages_before"],
         )
     )

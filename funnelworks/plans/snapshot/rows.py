@@ -1,16 +1,17 @@
 """Expanding movements into snapshot rows."""
 
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelworks.functions.columns import named
 from funnelworks.functions.custom_fields import cut_reason
 from funnelworks.functions.statuses import LOST
 from funnelworks.functions.text import as_number
 from funnelworks.operators.ladders import ladders
 from funnelworks.plans.snapshot.cards import with_card_counts, with_card_texts
-from funnelworks.plans.snapshot.movements import LOSS_KINDS, NEW_KINDS, Scope, is_kind, movements
+from funnelworks.plans.snapshot.movements import Scope, candidates_in_scope, movements
 from funnelworks.sources.crm import Crm
 
 # The names are those that the dashboards read: `voronka` is the stage and `reson_refuse` the refusal reason.
@@ -37,56 +38,50 @@ OLDER_LEADS = "up_funnel"
 
 
 def snapshot_rows(crm: Crm, scope: Scope) -> DataFrame:
-    """The snapshot, with `SNAPSHOT_COLUMNS`.
+    """The snapshot of the scope's funnels and weeks, with `SNAPSHOT_COLUMNS`."""
+    return rows_of_candidates(candidates_in_scope(crm.logs, crm.stages, scope), crm.cards, crm.stages, scope)
 
-    Rows are multiplied by stages and by repeated cards only after the last shuffle.
-    """
-    named_movements = with_card_texts(movements(crm, scope), crm.cards, scope.tag_rule)
+
+def rows_of_candidates(candidates: DataFrame, cards: DataFrame, stages: DataFrame, scope: Scope) -> DataFrame:
+    """The snapshot rows that candidates give. They multiply by stages and by equal cards only after the last join."""
+    named_movements = with_card_texts(movements(candidates, stages), cards, scope.tag_rule)
     return (
-        _per_stage(named_movements, crm.stages)
-        .selectExpr("*", "explode(sequence(1, name_copies)) AS name_copy", "funnel_id AS pipeline_id")
+        _per_stage(named_movements, stages)
+        .selectExpr("*", "explode(sequence(1, name_copies)) AS name_copy")
         .selectExpr("*", "explode(sequence(1, admitted_copies)) AS admitted_copy")
         .selectExpr(*SNAPSHOT_COLUMNS)
     )
 
 
-def snapshot_tally(crm: Crm, scope: Scope) -> DataFrame:
+def snapshot_tally(crm: Crm, scope: Scope, with_texts: bool = True, per: Sequence[str] = ()) -> DataFrame:
     """One funnel's snapshot for reports that only count: repeats are a number, and card texts are left out.
 
-    See `cards.with_card_counts` for the columns `n_rows`, `n_cards` and `website_tags`.
+    See `cards.with_card_counts` for the columns `n_rows`, `n_cards` and `website_tags`. Reports that count
+    distinct leads should turn `with_texts` off. `per` names further columns of the logs; a separate
+    snapshot is tallied for each of their values.
     """
     if scope.funnel_id is None:
         raise ValueError("a tally covers one funnel; the scope must name it")
-    counted = with_card_counts(movements(crm, scope), crm.cards, scope.tag_rule, scope.funnel_id)
-    return _per_stage(counted, crm.stages).selectExpr(
+    moved = movements(candidates_in_scope(crm.logs, crm.stages, scope, with_texts, per), crm.stages)
+    return _per_stage(with_card_counts(moved, crm.cards, scope.tag_rule, scope.funnel_id), crm.stages).selectExpr(
         *["dt", "type_funnel", "voronka", "lead_id", "old_status_id", "custom_fields", "reson_refuse"],
-        *["n_rows", "n_cards", "website_tags"],
+        *["n_rows", "n_cards", "website_tags", *per],
     )
 
 
-def snapshot_leads(crm: Crm, scope: Scope) -> DataFrame:
-    """Which leads one funnel's snapshot shows at which stage, for reports that count distinct leads.
-
-    Titles and custom fields make up most of the logs' bytes and only decide how often a lead is shown,
-    so they aren't read. A lead may still occur more than once at a stage.
-    """
-    blank = {"name": F.lit(""), "custom_fields": F.lit("")}
-    narrow = replace(crm, changes=crm.changes.withColumns(blank), transitions=crm.transitions.withColumns(blank))
-    return snapshot_tally(narrow, scope).select("dt", "type_funnel", "voronka", "lead_id", "website_tags")
-
-
 def _per_stage(moved: DataFrame, stages: DataFrame) -> DataFrame:
     """One row per ladder position that a movement covers, and one for a loss, with the snapshot's labels."""
     rungs = ladders(stages).select(
-        F.col("funnel_id").alias("rung_funnel"), "position", "status_name", as_number("status_id").alias("voronka")
+        *named(rung_funnel="pipeline_id"), as_number("status_id").alias("voronka"), "position", "status_name"
     )
-    is_loss = is_kind(*LOSS_KINDS)
-    covered = F.expr("funnel_id = rung_funnel AND position > above AND position <= through")
+    covered = F.expr("pipeline_id = rung_funnel AND position > above AND position <= through")
     return moved.join(rungs, covered, "left").withColumns(
         {
-            "voronka": F.when(is_loss, int(LOST)).otherwise(F.col("voronka")),
-            "status_name": F.when(is_loss, LOSS_NAME).otherwise(F.col("status_name")),
-            "type_funnel": F.when(is_kind(*NEW_KINDS), NEW_LEADS).otherwise(OLDER_LEADS),
+            "old_status_id": F.expr("IF(is_new, status_id, old_status_id)"),
+            "pipeline_id": F.expr("try_cast(pipeline_id AS bigint)"),
+            "voronka": F.expr(f"IF(is_loss, {LOST}, voronka)"),
+            "status_name": F.expr(f"IF(is_loss, '{LOSS_NAME}', status_name)"),
+            "type_funnel": F.expr(f"IF(is_new, '{NEW_LEADS}', '{OLDER_LEADS}')"),
             "reson_refuse": cut_reason(),
         }
     )

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from funnelworks.operators.calendars import logged_weeks
 from funnelworks.plans.snapshot.movements import Scope
 from funnelworks.plans.snapshot.rows import SNAPSHOT_COLUMNS, snapshot_rows
-from funnelworks.sources.crm import Crm, both_logs
+from funnelworks.sources.crm import Crm
 from funnelworks.sources.folders import fresh_path
 from funnelworks.sources.table import Table
 
@@ -30,7 +30,7 @@ def backfill(table: Table, crm: Crm, scope: Scope, weeks_per_write: int) -> list
     Each write takes one pass over the logs and records its weeks, empty ones included, so a stop loses
     at most `weeks_per_write` weeks of work. The logs' latest week may still grow and never counts as finished.
     """
-    logged = logged_weeks(both_logs(crm.changes, crm.transitions))
+    logged = logged_weeks(crm.logs)
     finished = {date.fromisoformat(week) for week in table.progress or []}
     missing = [week for week in logged if week not in finished and (scope.weeks is None or week in scope.weeks)]
     for start in range(0, len(missing), weeks_per_write):

@@ -1,6 +1,8 @@
 """The five CRM tables: their declared schemas and their readers.
 
-A source is a folder that holds each table as a Parquet file or folder named `<table>.parquet`.
+A source is a folder that holds each table as a Parquet file or folder named `<table>.parquet`. A log's
+folder may be divided by the date of the change, as in `change_date=2024-01-08`; jobs for some weeks then
+read only those days.
 """
 
 from dataclasses import dataclass, replace
@@ -58,18 +60,18 @@ def both_logs(changes: DataFrame, transitions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Crm:
-    """The four tables that a funnel snapshot is made from."""
+    """What a funnel snapshot is made from: `both_logs`, the lead cards and the stage table."""
 
-    changes: DataFrame
-    transitions: DataFrame
+    logs: DataFrame
     cards: DataFrame
     stages: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> "Crm":
         """Read the four tables from a source folder."""
-        return cls(*read_tables(spark, source, "lead_changes", "status_transitions", "lead_cards", "funnel_stages"))
+        changes, transitions, cards, stages = read_tables(spark, source, *LOGS, "lead_cards", "funnel_stages")
+        return cls(both_logs(changes, transitions), cards, stages)
 
     def where_logged(self, condition: Column) -> "Crm":
-        """The same cards and stages with only those rows of both logs that meet a condition."""
-        return replace(self, changes=self.changes.where(condition), transitions=self.transitions.where(condition))
+        """The same cards and stages with only those log rows that meet a condition."""
+        return replace(self, logs=self.logs.where(condition))

@@ -1,21 +1,17 @@
 """The weekly snapshot table, kept current."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from funnelworks.functions.statuses import is_lost
-from funnelworks.functions.times import is_new_lead, is_older_lead, week_start
-from funnelworks.plans.snapshot.movements import Scope, in_scope
-from funnelworks.plans.snapshot.store import replace_weeks, snapshot_table
-from funnelworks.sources.crm import LOGS, Crm
+from funnelworks.plans.snapshot.movements import Scope, candidates_in_scope
+from funnelworks.plans.snapshot.rows import rows_of_candidates
+from funnelworks.plans.snapshot.store import snapshot_table
+from funnelworks.sources.crm import LOGS
 from funnelworks.sources.table import Table
 from funnelworks.streaming.live_table import LiveTable, record
 
 _JOURNAL_SCHEMA = """
-    is_change boolean, id string, pipeline_id string, status_id string, old_status_id string,
-    updated_at_dt timestamp_ntz, created_at_dt timestamp_ntz, name string, custom_fields string, week date
+    id string, pipeline_id string, is_new boolean, is_loss boolean, old_status_id string, status_id string,
+    upd timestamp_ntz, created_at_dt timestamp_ntz, name string, custom_fields string, dt date
 """
 
 
@@ -31,24 +27,16 @@ class LiveSnapshot(LiveTable):
     def __init__(self, spark: SparkSession, target: str, cards: DataFrame, stages: DataFrame, scope: Scope):
         super().__init__(target)
         self.cards, self.stages, self.scope = cards, stages, scope
-        self.journal = Table(spark, f"{target}/journal", _JOURNAL_SCHEMA, partition_by="week")
+        self.journal = Table(spark, f"{target}/journal", _JOURNAL_SCHEMA, partition_by="dt")
         self.snapshot = snapshot_table(spark, f"{target}/snapshot")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        is_change = F.col("log_name") == "lead_changes"
-        loss_texts = {text: F.when(is_lost(), F.col(text)) for text in ("name", "custom_fields")}
-        return (
-            in_scope(rows, self.stages, self.scope)
-            .where(F.when(is_change, is_new_lead()).otherwise(is_older_lead()))
-            .withColumns({"is_change": is_change, "week": week_start("updated_at_dt"), **loss_texts})
-            .to(self.journal.schema)
-        )
+        return candidates_in_scope(rows, self.stages, self.scope)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if weeks := record(self.journal, batch.distinct(), batch_id):
-            rows = self.journal.read(weeks)
-            crm = Crm(rows.where("is_change"), rows.where("NOT is_change"), self.cards, self.stages)
-            replace_weeks(self.snapshot, crm, replace(self.scope, weeks=weeks))
+            rows = rows_of_candidates(self.journal.read(weeks), self.cards, self.stages, self.scope)
+            self.snapshot.replace(rows, weeks)
 
     def result(self) -> DataFrame:
         return self.snapshot.read()

@@ -10,17 +10,20 @@ from typing import get_args
 from funnelworks.catalog import JOBS
 from funnelworks.functions.times import parse_run_date
 from funnelworks.session import build_session
+from funnelworks.sources.folders import scratch_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and write its result as Parquet or show its first rows."""
     options = vars(_parser().parse_args(arguments))
     name, source, output = options.pop("job"), options.pop("source"), options.pop("output")
-    result = JOBS[name](build_session(f"funnelworks {name}"), source, **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=40)
+    spark = build_session(f"funnelworks {name}")
+    with scratch_folder(spark):
+        result = JOBS[name](spark, source, **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,66 +1,65 @@
 """Ordering each funnel's stages.
 
-The stage table holds the account's settings and doesn't grow with the logs. It is ranked without a
-shuffle, and joins with it carry no hint: Spark broadcasts it after checking its size.
+The stage table holds the account's settings and doesn't grow with the logs, so it is ranked in the task that
+reads it, without a shuffle.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
 from funnelworks.functions.text import as_number
+from funnelworks.operators.joins import broadcast_if_small
 
 # The sort value of the won stage. Whatever sorts after it isn't progress.
 LAST_PROGRESS_SORT = 10_000
 
 STAGE_KEY = ["pipeline_id", "status_id"]
 
-_UP_THE_LADDER = "PARTITION BY funnel_id ORDER BY sort, status_id"
+_UP_THE_LADDER = "PARTITION BY id ORDER BY sort, status_id"
+_DERIVED = {
+    "funnel_id": "id",
+    "pipeline_id": "CAST(id AS string)",
+    "position": f"row_number() OVER ({_UP_THE_LADDER})",
+    "ladder_size": "CAST(count(*) OVER (PARTITION BY id) AS int)",
+    "stages_passed": f"array_join(collect_list(status_id) OVER ({_UP_THE_LADDER}), ',')",
+    "stage_no": "row_number() OVER (ORDER BY sort, CAST(id AS string), status_id)",
+}
 
 
-def stage_names(stages: DataFrame) -> DataFrame:
-    """Every stage's `funnel_id` and `status_name` under the text keys that the logs use."""
-    return stages.selectExpr("CAST(id AS string) AS pipeline_id", "status_id", "id AS funnel_id", "status_name")
-
-
-def ladders(stages: DataFrame) -> DataFrame:
-    """One row per stage that has a numeric sort value, with the columns of `stage_names` and:
+def ladders(stages: DataFrame, *columns: str) -> DataFrame:
+    """One row per stage that has a numeric sort value, with the chosen columns:
 
-    - `sort`: that value;
+    - `funnel_id`, and `pipeline_id`, the same as text, as the logs have it;
+    - `status_id`, `status_name` and `sort`;
     - `position`: its place in its funnel, from 1, by sort value and then status id;
     - `ladder_size`: the number of such stages in its funnel;
     - `stages_passed`: the status ids from the first position through its own, joined by commas;
     - `stage_no`: a number, from 1, that identifies it across funnels. Where a lead shows several stages
       at one time, the one with the greatest number counts.
     """
-    ranked = (
-        stages.coalesce(1)
-        .select(F.col("id").alias("funnel_id"), "status_id", "status_name", as_number("status_sort").alias("sort"))
-        .where("sort IS NOT NULL")
-    )
-    return ranked.select(
-        "*",
-        *named(
-            pipeline_id="CAST(funnel_id AS string)",
-            position=f"row_number() OVER ({_UP_THE_LADDER})",
-            ladder_size="CAST(count(*) OVER (PARTITION BY funnel_id) AS int)",
-            stages_passed=f"array_join(collect_list(status_id) OVER ({_UP_THE_LADDER}), ',')",
-            stage_no="row_number() OVER (ORDER BY sort, CAST(funnel_id AS string), status_id)",
-        ),
-    )
-
-
-def on_ladder(log: DataFrame, stages: DataFrame, *columns: str) -> DataFrame:
-    """The log rows whose status is on their own funnel's ladder, with the named columns of `ladders` added."""
-    return log.join(ladders(stages).select(*STAGE_KEY, *columns), STAGE_KEY)
-
-
-def progress_sorts(stages: DataFrame) -> DataFrame:
-    """Each status that marks progress in some funnel, with the highest `sort` at which it does."""
-    return (
-        stages.coalesce(1)
-        .select("status_id", as_number("status_sort").alias("sort"))
-        .where(F.col("sort") <= LAST_PROGRESS_SORT)
-        .groupBy("status_id")
-        .agg(F.max("sort").alias("sort"))
-    )
+    return _with_sorts(stages).selectExpr(*[f"{_DERIVED.get(column, column)} AS {column}" for column in columns])
+
+
+def on_ladder(log: DataFrame, stages: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    """Join log rows to the stage on their own funnel's ladder, adding the chosen columns of `ladders`."""
+    return log.join(broadcast_if_small(ladders(stages, *STAGE_KEY, *columns)), STAGE_KEY, how)
+
+
+def with_stage(rows: DataFrame, stages: DataFrame, *columns: str) -> DataFrame:
+    """Add the `funnel_id`, `status_id` and further chosen columns of `ladders` to rows that have a `stage_no`."""
+    return rows.join(broadcast_if_small(ladders(stages, "stage_no", "funnel_id", "status_id", *columns)), "stage_no")
+
+
+def stage_names(stages: DataFrame) -> DataFrame:
+    """Every stage's `funnel_id` and `status_name` under the text keys that the logs use, on a ladder or not."""
+    return stages.selectExpr("CAST(id AS string) AS pipeline_id", "status_id", "id AS funnel_id", "status_name")
+
+
+def with_progress_sort(log: DataFrame, stages: DataFrame, how: str = "inner") -> DataFrame:
+    """Join log rows to the highest `sort` at which their status marks progress in any funnel."""
+    sorts = _with_sorts(stages).where(f"sort <= {LAST_PROGRESS_SORT}").groupBy("status_id").agg(*named(sort="max(sort)"))
+    return log.join(broadcast_if_small(sorts), "status_id", how)
+
+
+def _with_sorts(stages: DataFrame) -> DataFrame:
+    return stages.coalesce(1).withColumn("sort", as_number("status_sort")).where("sort IS NOT NULL")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from funnelworks.operators.joins import broadcast_if_small
 from funnelworks.operators.ladders import STAGE_KEY, ladders
 
 MOVE_KEY = ["id", "pipeline_id", "updated_at_dt", "old_status_id", "status_id"]
@@ -10,7 +11,7 @@ OLD_STAGE_KEY = ["pipeline_id", "old_status_id"]
 
 def with_positions(moves: DataFrame, stages: DataFrame) -> DataFrame:
     """Add `old_position` and `position`, the places of both statuses on the row's own ladder, null if off it."""
-    ladder = ladders(stages).select(*STAGE_KEY, "position")
+    ladder = broadcast_if_small(ladders(stages, *STAGE_KEY, "position"))
     old_ladder = ladder.toDF(*OLD_STAGE_KEY, "old_position")
     return moves.join(old_ladder, OLD_STAGE_KEY, "left").join(ladder, STAGE_KEY, "left")
 

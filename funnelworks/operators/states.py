@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelworks.functions.columns import named
 from funnelworks.functions.text import as_number
 from funnelworks.functions.times import epoch_seconds
-from funnelworks.operators.ladders import on_ladder, progress_sorts
+from funnelworks.operators.ladders import on_ladder, with_progress_sort
 from funnelworks.operators.timelines import runs
 
 # Leaves room for 16 million stages, and for every second up to the year 9999 above them.
@@ -53,7 +53,7 @@ def collapse_seconds(changes: DataFrame, stages: DataFrame) -> DataFrame:
     """
     second = ["id", "pipeline_id", "updated_at", "updated_at_dt", "created_at_dt"]
     return (
-        changes.join(progress_sorts(stages), "status_id")
+        with_progress_sort(changes, stages)
         .groupBy(*second)
         .agg(*named(competing="collect_set(struct(sort, status_id))"))
         .select("*", *named(winner="array_max(competing)"))

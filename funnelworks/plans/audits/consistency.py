@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
-from funnelworks.operators.ladders import STAGE_KEY, ladders, stage_names
+from funnelworks.operators.ladders import STAGE_KEY, on_ladder, stage_names
 from funnelworks.operators.timelines import with_neighbours
 from funnelworks.sources.crm import both_logs
 
@@ -15,23 +15,23 @@ from funnelworks.sources.crm import both_logs
 def off_ladder_rows(changes: DataFrame, transitions: DataFrame, stages: DataFrame) -> DataFrame:
     """Per log, funnel and status that isn't on that funnel's ladder: what is wrong, how often and when."""
     known = stage_names(stages)
-    problem = (
-        F.when(~F.col("pipeline_id").isin(known.select("pipeline_id")), "unknown_funnel")
-        .when(~F.col("status_id").isin(known.select("status_id")), "unknown_status")
-        .when(F.isnull("funnel_id"), "foreign_status")
-        .otherwise("unsorted_stage")
-    )
+    known_ids = known.agg(F.expr("struct(collect_set(pipeline_id) AS funnels, collect_set(status_id) AS statuses)"))
+    problem = """
+        CASE WHEN NOT array_contains(known.funnels, pipeline_id) THEN 'unknown_funnel'
+             WHEN NOT array_contains(known.statuses, status_id) THEN 'unknown_status'
+             WHEN funnel_id IS NULL THEN 'foreign_status'
+             ELSE 'unsorted_stage' END
+    """
     return (
-        both_logs(changes, transitions)
-        .fillna("", "pipeline_id")
-        .join(ladders(stages), STAGE_KEY, "left_anti")
+        on_ladder(both_logs(changes, transitions).fillna("", "pipeline_id"), stages, how="left_anti")
         .groupBy("log_name", *STAGE_KEY)
         .agg(
             *named(n_rows="count(*)", n_leads="count(DISTINCT id)"),
             *named(first_at="min(updated_at_dt)", last_at="max(updated_at_dt)"),
         )
         .join(known, STAGE_KEY, "left")
-        .select("log_name", *STAGE_KEY, problem.alias("problem"), "n_rows", "n_leads", "first_at", "last_at")
+        .withColumn("known", known_ids.scalar())
+        .select("log_name", *STAGE_KEY, *named(problem=problem), "n_rows", "n_leads", "first_at", "last_at")
     )
 
 

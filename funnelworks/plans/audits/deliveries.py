@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
 from funnelworks.functions.times import arrived_in_week, seconds_between, week_start
+from funnelworks.operators.joins import broadcast_if_small
 from funnelworks.operators.percentiles import histogram_percentiles
+from funnelworks.plans.snapshot.schedule import run_weeks
 from funnelworks.sources.crm import both_logs
 from funnelworks.sources.folders import materialise
 
@@ -35,12 +37,28 @@ def delay_profile(changes: DataFrame, transitions: DataFrame) -> DataFrame:
     )
 
 
+def run_coverage(changes: DataFrame, transitions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per logged week: its valid runs, when the last of them began, and the log rows that had not arrived by then."""
+    reported = run_weeks(runs).groupBy(*named(dt="week_start")).agg(*named(n="count(*)", last_run_at="max(started_at)"))
+    return (
+        both_logs(changes, transitions)
+        .withColumn("dt", week_start("updated_at_dt"))
+        .join(broadcast_if_small(reported), "dt", "left")
+        .groupBy("dt", *named(n_runs="coalesce(n, 0)"), "last_run_at")
+        .agg(*named(n_rows="count(*)", n_rows_missed="count_if(last_run_at IS NULL OR ts_captured > last_run_at)"))
+    )
+
+
 def noisy_leads(changes: DataFrame, min_percent: float) -> DataFrame:
-    """The leads that hold at least this share of a week's rows, with their rows and the week's."""
-    per_lead = changes.groupBy(week_start("updated_at_dt").alias("dt"), "id").agg(*named(est_rows="count(*)"))
-    per_week = changes.groupBy(week_start("updated_at_dt").alias("dt")).agg(*named(week_rows="count(*)"))
+    """The leads that hold at least this share of a week's rows, with their rows and the week's.
+
+    The counts are exact. A flood folds into one row per task before the shuffle, so it needs no sketch.
+    """
+    rows = changes.select(week_start("updated_at_dt").alias("dt"), "id")
+    totals = rows.groupBy("dt").count().agg(F.expr("map_from_entries(collect_list(struct(dt, count)))")).scalar()
     return (
-        per_lead.join(per_week, "dt")
+        rows.groupBy("dt", "id")
+        .agg(*named(est_rows="count(*)"))
+        .select("dt", "id", F.element_at(totals, F.col("dt")).alias("week_rows"), "est_rows")
         .where(F.col("est_rows") * 100 >= F.col("week_rows") * min_percent)
-        .select("dt", "id", "week_rows", "est_rows")
     )

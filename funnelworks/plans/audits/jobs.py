@@ -47,6 +47,11 @@ def capture_delay_profile(spark: SparkSession, source: str) -> DataFrame:
     return deliveries.delay_profile(*read_tables(spark, source, *LOGS))
 
 
+def week_run_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """Show which weeks the scheduler never reported, or last reported before all their log rows had arrived."""
+    return deliveries.run_coverage(*read_tables(spark, source, *LOGS, "job_runs"))
+
+
 def approx_noisy_leads(spark: SparkSession, source: str, *, min_percent: float = 1.0) -> DataFrame:
     """Spot the leads that flood the change log in a week, such as those saved by a runaway integration."""
     return deliveries.noisy_leads(read_table(spark, source, "lead_changes"), min_percent)

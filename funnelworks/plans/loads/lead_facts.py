@@ -7,7 +7,7 @@ from funnelworks.functions.columns import named
 from funnelworks.functions.custom_fields import compact_fields, field_entries
 from funnelworks.functions.statuses import first_time, is_lost, is_won
 from funnelworks.functions.times import seconds_between
-from funnelworks.operators.ladders import ladders
+from funnelworks.operators.ladders import with_stage
 from funnelworks.operators.states import stays
 
 HISTORY_SCHEMA = """
@@ -23,16 +23,15 @@ MILESTONE_SCHEMA = """
 
 def stage_history(changes: DataFrame, stages: DataFrame) -> DataFrame:
     """One validity interval per stay of a lead in a stage. A lead's intervals neither overlap nor leave gaps."""
-    return (
-        stays(changes, stages)
-        .join(ladders(stages), "stage_no")
-        .select(
-            "id",
-            *named(stay_no="run_no"),
-            "funnel_id",
-            "status_id",
-            *named(valid_from="first_at", valid_to="next_at", is_current="next_at IS NULL", n_states="n_events"),
-        )
+    return with_stage(stays(changes, stages), stages).selectExpr(
+        "id",
+        "run_no AS stay_no",
+        "funnel_id",
+        "status_id",
+        "first_at AS valid_from",
+        "next_at AS valid_to",
+        "next_at IS NULL AS is_current",
+        "n_events AS n_states",
     )
 
 

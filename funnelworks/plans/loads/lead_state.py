@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.times import midnight
-from funnelworks.operators.ladders import STAGE_KEY, ladders
+from funnelworks.operators.ladders import on_ladder
 from funnelworks.sources.table import Table
 
 # `sort` and `ts_captured` are stored because a late row of the same second must be weighed against them.
@@ -18,7 +18,7 @@ _PRECEDENCE = ["updated_at_dt", "sort", "ts_captured", "status_id", "pipeline_id
 
 def as_states(changes: DataFrame, stages: DataFrame) -> DataFrame:
     """Each change as the state that its lead would have if this were its only one."""
-    return changes.join(ladders(stages).select(*STAGE_KEY, "sort"), STAGE_KEY, "left").selectExpr(
+    return on_ladder(changes, stages, "sort", how="left").selectExpr(
         "id", *_PRECEDENCE, "updated_at_dt AS first_change_at"
     )
 

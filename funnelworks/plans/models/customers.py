@@ -48,3 +48,16 @@ def lead_groups(changes: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES)
         .join(members.join(groups, "component"), "lead_id", "left")
         .select("lead_id", *named(group_id="coalesce(first_lead, lead_id)", group_size="coalesce(n_leads, 1)"))
     )
+
+
+def customers_per_stage(snapshot: DataFrame, groups: DataFrame) -> DataFrame:
+    """Distinct leads and customers per week, funnel type and stage. A lead without a group is its own customer."""
+    cell = ["dt", "type_funnel", "voronka"]
+    return (
+        snapshot.select(*cell, "lead_id")
+        .dropna()
+        .distinct()
+        .join(groups, "lead_id", "left")
+        .groupBy(*cell)
+        .agg(*named(n_leads="count(*)", n_customers="count(DISTINCT coalesce(group_id, lead_id))"))
+    )

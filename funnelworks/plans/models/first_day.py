@@ -13,12 +13,15 @@ from funnelworks.functions.columns import named
 from funnelworks.functions.custom_fields import compact_fields
 from funnelworks.functions.statuses import first_time, is_closed, is_won
 from funnelworks.functions.times import DAY_SECONDS, midnight, seconds_between
-from funnelworks.operators.ladders import STAGE_KEY, ladders
+from funnelworks.operators.ladders import on_ladder
 from funnelworks.operators.tags import card_tags
 from funnelworks.plans.models.traits import category_traits, level_traits, profile_fields, trait_hasher
 
 _FEATURES = 2**13
 
+# Each iteration is a pass over the history. More than this didn't improve the predictions for held-out leads.
+_ITERATIONS = 15
+
 # Parallel sums differ in their last bits from run to run. Predictions are cut off well above that.
 _DECIMALS = 6
 
@@ -40,11 +43,11 @@ def first_day_leads(changes: DataFrame, cards: DataFrame, stages: DataFrame) ->
         .withColumn("day", F.expr("explode(array(to_date(started_at), to_date(started_at) + 1))"))
     )
     first_days = (
-        changes.withColumn("fields", compact_fields())
+        on_ladder(changes, stages, "position", "ladder_size", how="left")
+        .withColumn("fields", compact_fields())
         .withColumns({"day": F.to_date("updated_at_dt"), **profile_fields("fields")})
         .join(lives, ["id", "day"])
         .where("updated_at_dt <= started_at + INTERVAL 1 DAY")
-        .join(ladders(stages), STAGE_KEY, "left")
         .groupBy("id", "started_at", "won_at", "closed_at")
         .agg(
             *named(funnel="max(pipeline_id)", channel="max(channel)", staff_size="max(staff_size)"),
@@ -71,7 +74,7 @@ def train_win_model(leads: DataFrame, cutoff: date, days: int) -> PipelineModel:
     """A logistic regression for winning within `days`, from the leads for which that time was up before the cut-off."""
     deadline = _deadline(days)
     history = leads.where(deadline < midnight(cutoff)).select("traits", _won_by(deadline).cast("double").alias("label"))
-    regression = LogisticRegression(regParam=0.005, standardization=False, tol=1e-4, family="binomial")
+    regression = LogisticRegression(regParam=0.005, standardization=False, maxIter=_ITERATIONS, family="binomial")
     return Pipeline(stages=[trait_hasher(_FEATURES), regression]).fit(_with_prior(history))
 
 
@@ -92,7 +95,7 @@ def train_duration_model(leads: DataFrame, cutoff: date) -> PipelineModel:
     Durations have a long tail. Fitting their logarithm aims at the typical lead, and so at a small absolute error.
     """
     history = leads.where(F.col("closed_at") < midnight(cutoff)).select("traits", F.log(_days_open()).alias("label"))
-    regression = LinearRegression(regParam=0.01, standardization=False, tol=1e-4)
+    regression = LinearRegression(regParam=0.01, standardization=False, maxIter=_ITERATIONS)
     return Pipeline(stages=[trait_hasher(_FEATURES), regression]).fit(_with_prior(history))
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.operators.calendars import log_end
 from funnelworks.plans.models import customers, first_day, markov, reason_groups, refusals, segments
-from funnelworks.sources.crm import LOGS, read_table, read_tables
+from funnelworks.plans.snapshot.movements import MAIN_FUNNEL, Scope
+from funnelworks.plans.snapshot.rows import snapshot_tally
+from funnelworks.sources.crm import LOGS, Crm, read_table, read_tables
 from funnelworks.sources.folders import fresh_path, materialise
 
 DEFAULT_CUTOFF = date(2024, 1, 1)
@@ -18,11 +20,22 @@ def duplicate_lead_groups(spark: SparkSession, source: str) -> DataFrame:
     return customers.lead_groups(read_table(spark, source, "lead_changes"))
 
 
+def weekly_stage_customers(spark: SparkSession, source: str, *, funnel_id: int = MAIN_FUNNEL) -> DataFrame:
+    """Count each week's funnel in customers beside leads, to show how far duplicate leads inflate it."""
+    snapshot = snapshot_tally(Crm.read(spark, source), Scope(funnel_id), with_texts=False)
+    return customers.customers_per_stage(snapshot, duplicate_lead_groups(spark, source))
+
+
 def stage_win_probability(spark: SparkSession, source: str) -> DataFrame:
     """Work out each stage's chance of ending won or lost if leads keep moving as they have, loops included."""
     return markov.win_probabilities(*read_tables(spark, source, "status_transitions", "funnel_stages"))
 
 
+def open_funnel_value(spark: SparkSession, source: str) -> DataFrame:
+    """Sum the budgets of the leads now open in each stage, and what they are worth at the stage's chance of winning."""
+    return markov.open_value(*read_tables(spark, source, *LOGS, "funnel_stages"))
+
+
 def stage_stock_forecast(spark: SparkSession, source: str, *, weeks: int = 8) -> DataFrame:
     """Project where today's leads will lie in each of the next weeks, from past week-to-week movement."""
     return markov.stock_forecast(*read_tables(spark, source, "lead_changes", "funnel_stages"), weeks)

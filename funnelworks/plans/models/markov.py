@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
+from funnelworks.functions.custom_fields import BUDGET, compact_fields, field_value
 from funnelworks.functions.statuses import LOST, WON, is_closed
+from funnelworks.functions.text import as_number
 from funnelworks.functions.times import week_start
-from funnelworks.operators.ladders import STAGE_KEY, ladders
+from funnelworks.operators.ladders import STAGE_KEY, ladders, on_ladder, with_stage
 from funnelworks.operators.moves import ladder_moves
-from funnelworks.operators.states import closing_states
+from funnelworks.operators.states import closing_states, stage_of, state_order
 
 # Tasks are sent this module's code, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,7 +37,7 @@ def win_probabilities(transitions: DataFrame, stages: DataFrame) -> DataFrame:
         .toDF(*STAGE_KEY, "next_status_id", "n_moves")
     )
     return (
-        ladders(stages)
+        ladders(stages, *STAGE_KEY, "funnel_id")
         .join(moves_out, STAGE_KEY, "left")
         .select("funnel_id", "status_id", "next_status_id", "n_moves")
         .groupBy("funnel_id")
@@ -43,6 +45,28 @@ def win_probabilities(transitions: DataFrame, stages: DataFrame) -> DataFrame:
     )
 
 
+def open_value(changes: DataFrame, transitions: DataFrame, stages: DataFrame) -> DataFrame:
+    """Per open stage that holds leads: their latest budgets in sum, and that sum weighted by the chance of winning."""
+    leads = (
+        on_ladder(changes, stages, "stage_no")
+        .withColumn("budget_text", field_value(compact_fields(), BUDGET))
+        .withColumn("budget", as_number("budget_text"))
+        .groupBy("id")
+        .agg(
+            stage_of(F.max(state_order())).alias("stage_no"),
+            *named(latest="max(struct(updated_at_dt, budget)) FILTER (WHERE budget IS NOT NULL)"),
+        )
+    )
+    return (
+        with_stage(leads, stages)
+        .where(~is_closed())
+        .groupBy("funnel_id", "status_id")
+        .agg(*named(n_leads="count(*)", n_budgets="count(latest)", budget="coalesce(sum(double(latest.budget)), 0)"))
+        .join(win_probabilities(transitions, stages), ["funnel_id", "status_id"])
+        .select("funnel_id", "status_id", "n_leads", "n_budgets", "budget", "p_win", *named(expected="budget * p_win"))
+    )
+
+
 def stock_forecast(changes: DataFrame, stages: DataFrame, weeks: int) -> DataFrame:
     """The expected leads in each stage 0 to `weeks` weeks after the log's last, at past week-to-week rates."""
     # A lead has at most one row per week here, and the weeks in which it lay still are counted, not listed.
@@ -58,8 +82,7 @@ def stock_forecast(changes: DataFrame, stages: DataFrame, weeks: int) -> DataFra
         return _project_stock(counts, weeks)
 
     return (
-        ladders(stages)
-        .select("stage_no", "funnel_id", "status_id")
+        ladders(stages, "stage_no", "funnel_id", "status_id")
         .join(steps, "stage_no", "left")
         .groupBy()
         .applyInPandas(project, "funnel_id long, status_id string, weeks_ahead int, expected_leads double")

@@ -11,7 +11,7 @@ from funnelworks.functions.columns import named
 from funnelworks.functions.custom_fields import compact_fields, stated_reason
 from funnelworks.functions.statuses import is_lost
 from funnelworks.functions.times import midnight
-from funnelworks.operators.ladders import ladders
+from funnelworks.operators.ladders import on_ladder
 from funnelworks.plans.models.traits import category_traits, level_traits, profile_fields, trait_hasher
 from funnelworks.sources.folders import materialise
 
@@ -32,7 +32,7 @@ def predict_reasons(transitions: DataFrame, stages: DataFrame, cutoff: date) ->
     reasons = _common_reasons(history)
     if len(reasons) > 1:
         labelled = history.withColumn("label", F.array_position(F.lit(reasons), F.col("stated_reason")) - 1)
-        regression = LogisticRegression(regParam=0.003, standardization=False, tol=1e-3, family="multinomial")
+        regression = LogisticRegression(regParam=0.003, standardization=False, maxIter=20, family="multinomial")
         model = Pipeline(stages=[trait_hasher(_FEATURES), regression]).fit(labelled.where("label >= 0"))
         recent, predicted = model.transform(recent), F.get(F.lit(reasons), F.col("prediction").cast("int"))
     else:
@@ -41,11 +41,10 @@ def predict_reasons(transitions: DataFrame, stages: DataFrame, cutoff: date) ->
 
 
 def _losses(transitions: DataFrame, stages: DataFrame) -> DataFrame:
-    stage_left = ladders(stages).withColumnRenamed("status_id", "old_status_id")
+    at_stage_left = transitions.where(is_lost()).withColumn("status_id", F.col("old_status_id"))
     traits = F.concat(category_traits("channel", "staff_size"), level_traits("position"), level_traits("tenth"))
     return (
-        transitions.where(is_lost())
-        .join(stage_left, ["pipeline_id", "old_status_id"], "left")
+        on_ladder(at_stage_left, stages, "position", "ladder_size", how="left")
         .withColumn("fields", compact_fields())
         .withColumns({"reason": stated_reason("fields"), **profile_fields("fields")})
         .groupBy("id", "updated_at_dt")

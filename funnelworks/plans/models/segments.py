@@ -56,10 +56,13 @@ def activity_segments(changes: DataFrame, n_segments: int) -> DataFrame:
 
 
 def _cluster(points: DataFrame, n_segments: int, total_variance: float) -> KMeansModel:
+    def flaws(model: KMeansModel) -> tuple[int, float]:
+        return n_segments - np.count_nonzero(model.summary.clusterSizes), model.summary.trainingCost / total_variance
+
     models = []
     for seed in range(_MAX_STARTS):
         models.append(KMeans(k=n_segments, weightCol="count", seed=seed, maxIter=100, tol=0.01).fit(points))
-        is_complete = len(models[-1].clusterCenters()) == n_segments
-        if is_complete and models[-1].summary.trainingCost <= _GOOD_ENOUGH * total_variance:
+        unused_segments, variance_left = flaws(models[-1])
+        if not unused_segments and variance_left <= _GOOD_ENOUGH:
             break
-    return min(models, key=lambda model: (-len(model.clusterCenters()), model.summary.trainingCost))
+    return min(models, key=flaws)

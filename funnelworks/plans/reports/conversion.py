@@ -13,7 +13,7 @@ from funnelworks.operators.ladders import ladders
 
 def stage_conversion(snapshot: DataFrame, stages: DataFrame, funnel_id: int) -> DataFrame:
     """Distinct leads at every stage of the ladder per week and funnel type, and their ratio to the stage before."""
-    ladder = ladders(stages).where(F.col("funnel_id") == funnel_id)
+    ladder = ladders(stages, "funnel_id", "status_id", "status_name", "position").where(F.col("funnel_id") == funnel_id)
     rungs = ladder.agg(F.expr("collect_list(struct(status_id, status_name, position AS ladder_position))")).scalar()
     before = F.lag("n_leads").over(Window.partitionBy("dt", "type_funnel").orderBy("ladder_position"))
     return (

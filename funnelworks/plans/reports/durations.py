@@ -7,7 +7,7 @@ from funnelworks.functions.columns import named
 from funnelworks.functions.statuses import is_closed, is_lost, is_won
 from funnelworks.functions.times import DAY_SECONDS, seconds_between
 from funnelworks.operators.calendars import log_end
-from funnelworks.operators.ladders import STAGE_KEY, ladders
+from funnelworks.operators.ladders import STAGE_KEY, with_stage
 from funnelworks.operators.percentiles import histogram_percentiles
 from funnelworks.operators.states import lead_states, stays
 from funnelworks.operators.timelines import with_neighbours
@@ -32,8 +32,8 @@ def dwell_times(changes: DataFrame, stages: DataFrame) -> DataFrame:
         )
     )
     return (
-        totals.join(histogram_percentiles(lengths, ["stage_no"], "seconds", "n", [50, 90]), "stage_no", "left")
-        .join(ladders(stages), "stage_no")
+        with_stage(totals, stages)
+        .join(histogram_percentiles(lengths, ["stage_no"], "seconds", "n", [50, 90]), "stage_no", "left")
         .select(
             *["funnel_id", "status_id", "n_finished", "n_unfinished"],
             *named(mean_seconds="try_divide(all_seconds, n_finished)", p50_seconds="p50", p90_seconds="p90"),
@@ -45,9 +45,8 @@ def stalled(changes: DataFrame, stages: DataFrame, cards: DataFrame, days: int)
     """Open leads whose present stay began more than `days` before the end of the log, with a name from their cards."""
     names = cards.groupBy(*named(id="CAST(id AS string)")).agg(*named(name_lead="max(name)"))
     return (
-        stays(changes, stages)
-        .where("next_at IS NULL")
-        .join(ladders(stages).where(~is_closed()), "stage_no")
+        with_stage(stays(changes, stages).where("next_at IS NULL"), stages, "status_name")
+        .where(~is_closed())
         .withColumn("seconds", seconds_between("first_at", log_end(changes)))
         .where(F.col("seconds") > days * DAY_SECONDS)
         .join(names, "id", "left")
@@ -66,8 +65,7 @@ def stalled(changes: DataFrame, stages: DataFrame, cards: DataFrame, days: int)
 def reopenings(changes: DataFrame, stages: DataFrame) -> DataFrame:
     """Every time a lost lead was put into another stage: since when it was lost, and how it next closed."""
     phase = F.when(is_lost(), "lost").when(is_won(), "won").otherwise("open")
-    ladder = ladders(stages).select("stage_no", "funnel_id", "status_id", phase.alias("phase"))
-    states = lead_states(changes, stages).join(ladder, "stage_no")
+    states = with_stage(lead_states(changes, stages), stages).withColumn("phase", phase)
     phase_begins = F.expr("NOT phase <=> previous.phase AND (phase <> 'open' OR previous.phase = 'lost')")
     phases = with_neighbours(states, ["id"], "updated_at_dt", ["phase"], keep=phase_begins)
     return (

@@ -7,7 +7,7 @@ from funnelworks.functions.columns import named
 from funnelworks.functions.statuses import is_lost, is_won
 from funnelworks.functions.times import week_start
 from funnelworks.operators.calendars import per_week
-from funnelworks.operators.ladders import STAGE_KEY, ladders, stage_names
+from funnelworks.operators.ladders import STAGE_KEY, stage_names, with_stage
 from funnelworks.operators.moves import MOVE_KEY, ladder_moves, with_positions
 from funnelworks.operators.states import lead_states
 from funnelworks.operators.timelines import with_neighbours
@@ -71,11 +71,7 @@ def move_kinds(transitions: DataFrame, stages: DataFrame) -> DataFrame:
 
 def transfers(changes: DataFrame, stages: DataFrame) -> DataFrame:
     """Transfers between funnels per week, their leads, and how many of those were won afterwards where they went."""
-    states = (
-        lead_states(changes, stages)
-        .join(ladders(stages), "stage_no")
-        .select("id", "updated_at_dt", "funnel_id", is_won().alias("won"))
-    )
+    states = with_stage(lead_states(changes, stages), stages).withColumn("won", is_won())
     won_or_transferred = F.expr("won OR funnel_id <> previous.funnel_id")
     route = ["dt", "from_funnel", "to_funnel"]
     return (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
 from funnelworks.functions.statuses import is_lost
+from funnelworks.operators.joins import broadcast_if_small
 from funnelworks.operators.ladders import STAGE_KEY, ladders, on_ladder
 from funnelworks.operators.rankings import top_shares
 
@@ -30,13 +31,13 @@ def funnel_depth(changes: DataFrame, stages: DataFrame) -> DataFrame:
     for each step awaited in the morning, how deep the lead is by night. The days' maps are then chained.
     """
     steps = (
-        ladders(stages)
+        ladders(stages, *STAGE_KEY, "funnel_id", "position")
         .where(~is_lost())
         .select(*STAGE_KEY, "funnel_id", *named(step_no="row_number() OVER (PARTITION BY funnel_id ORDER BY position)"))
     )
     climb = "awaited -> aggregate(visits, awaited - 1, (depth, step) -> IF(step = depth + 1, step, depth))"
     days = (
-        changes.join(steps, STAGE_KEY)
+        changes.join(broadcast_if_small(steps), STAGE_KEY)
         .groupBy("id", "funnel_id", F.to_date("updated_at_dt").alias("day"))
         .agg(*named(visits="sort_array(collect_set(struct(updated_at_dt, step_no))).step_no"))
         .withColumn("steps", F.array_distinct("visits"))

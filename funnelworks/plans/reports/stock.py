@@ -1,11 +1,14 @@
 """How many leads lie in each stage, or are being worked on, over time."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
 from funnelworks.operators.calendars import per_day
-from funnelworks.operators.ladders import ladders, on_ladder
+from funnelworks.operators.joins import broadcast_if_small
+from funnelworks.operators.ladders import ladders, on_ladder, with_stage
 from funnelworks.operators.states import closing_states, stage_of, state_order
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
@@ -27,7 +30,7 @@ def daily_stock(changes: DataFrame, stages: DataFrame) -> DataFrame:
         .agg(*named(n_in="count_if(came)", n_out="count_if(NOT came)"))
     )
     return (
-        per_day(ladders(stages), changes, "stock_date")
+        per_day(ladders(stages, "stage_no", "funnel_id", "status_id"), changes, "stock_date")
         .join(flows, ["stage_no", "stock_date"], "left")
         .fillna(0, ["n_in", "n_out"])
         .withColumn("n_leads", F.expr("sum(n_in - n_out) OVER (PARTITION BY stage_no ORDER BY stock_date)"))
@@ -40,36 +43,37 @@ def stock_at_runs(changes: DataFrame, stages: DataFrame, runs: DataFrame) -> Dat
 
     Log rows aren't repeated per run. Each is filed under the first start at which it had happened and the
     first at which it had also arrived; what a lead shows at one start then holds until its next filed one.
+    The starts, about one a week, become constants in the plan.
     """
-    starts = runs.agg(F.sort_array(F.collect_set("started_at"))).scalar()
+    starts = sorted(row.started_at for row in runs.select("started_at").collect())
     filed = (
         on_ladder(changes, stages, "stage_no")
-        .withColumns({"starts": starts, "state": state_order()})
-        .withColumn("later_starts", F.expr("filter(starts, start -> start >= updated_at_dt)"))
-        .withColumn("known_at", F.expr("get(filter(later_starts, start -> start >= ts_captured), 0)"))
-        .withColumn("since", F.expr("explode(array(get(later_starts, 0), known_at))"))
-        .where("since IS NOT NULL")
+        .select(
+            "id",
+            state_order().alias("state"),
+            _first_start_from("updated_at_dt", starts).alias("happened"),
+            _first_start_from("greatest(updated_at_dt, ts_captured)", starts).alias("known"),
+        )
+        .withColumn("since", F.explode(F.array("happened", "known")))
         .groupBy("id", "since")
-        .agg(*named(true_state="max(state)", known_state="max(state) FILTER (WHERE since = known_at)"))
+        .agg(*named(true_state="max(state)", known_state="max(state) FILTER (WHERE since = known)"))
     )
     over_starts = Window.partitionBy("id").orderBy("since")
     spans = (
-        filed.withColumns(
-            {
-                "until": F.lead("since").over(over_starts),
-                "true_stage": stage_of(F.max("true_state").over(over_starts)),
-                "known_stage": stage_of(F.max("known_state").over(over_starts)),
-            }
+        filed.select(
+            "since",
+            F.lead("since", default=len(starts)).over(over_starts).alias("until"),
+            stage_of(F.max("true_state").over(over_starts)).alias("true_stage"),
+            stage_of(F.max("known_state").over(over_starts)).alias("known_stage"),
         )
+        .where("since < until")
         .groupBy("since", "until", "true_stage", "known_stage")
         .agg(*named(n="count(*)"))
     )
-    return (
-        spans.withColumn("starts", starts)
-        .withColumn("started_at", F.explode("starts"))
-        .where("started_at >= since AND (until IS NULL OR started_at < until)")
+    counts = (
+        spans.withColumn("start_no", F.expr("explode(sequence(since, until - 1))"))
         .withColumn("stage_no", F.expr("explode(array_distinct(array(true_stage, known_stage)))"))
-        .groupBy("started_at", "stage_no")
+        .groupBy("start_no", "stage_no")
         .agg(
             *named(
                 n_true="sum(IF(stage_no = true_stage, n, 0))",
@@ -77,12 +81,27 @@ def stock_at_runs(changes: DataFrame, stages: DataFrame, runs: DataFrame) -> Dat
                 n_both="sum(IF(true_stage = known_stage, n, 0))",
             )
         )
-        .join(runs, "started_at")
-        .join(ladders(stages), "stage_no")
+    )
+    numbered_runs = runs.withColumn("start_no", _first_start_from("started_at", starts))
+    return (
+        with_stage(counts, stages)
+        .join(broadcast_if_small(numbered_runs), "start_no")
         .select("run_id", "funnel_id", "status_id", "n_true", "n_known", "n_both")
     )
 
 
+def _first_start_from(time: str, starts: list[datetime]) -> Column:
+    """The index of the first of the sorted starts that isn't before a time, as a binary search that Spark compiles."""
+
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        return f"IF({time} <= TIMESTAMP_NTZ '{starts[middle]}', {search(low, middle)}, {search(middle + 1, high)})"
+
+    return F.expr(search(0, len(starts)))
+
+
 def active_leads(changes: DataFrame) -> DataFrame:
     """Rows per funnel and day, and estimates of the distinct leads in the last 1, 7 and 28 days.
 

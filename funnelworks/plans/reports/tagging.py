@@ -1,5 +1,6 @@
 """What the tags on lead cards tell."""
 
+import json
 import math
 
 from pyspark.ml.fpm import FPGrowth
@@ -46,22 +47,21 @@ def frequent_sets(cards: DataFrame, min_percent: float, min_leads: int) -> DataF
     """
     n_all = cards.select("id").distinct().count()
     threshold = max(math.ceil(n_all * min_percent / 100), min_leads, 1)
-    tags = materialise(card_tags(cards).distinct())
-    frequent = tags.groupBy("tag").count().where(F.col("count") >= threshold)
-    baskets = tags.join(frequent, "tag", "left_semi").groupBy("id").agg(*named(items="collect_list(tag)"))
+    tags = card_tags(cards)
+    singles = dict(tags.groupBy("tag").agg(*named(n="count(DISTINCT id)")).where(F.col("n") >= threshold).collect())
+    baskets = tags.where(F.col("tag").isin(list(singles))).groupBy("id").agg(*named(items="collect_set(tag)"))
     # The miner takes its share of the tagged leads only, so it errs on the low side; the exact bound follows.
     miner = FPGrowth(minSupport=min((threshold - 0.5) / max(n_all, 1), 1.0))
+    supports = F.from_json(F.lit(json.dumps({tag: n / n_all for tag, n in singles.items()})), "map<string, double>")
     return (
-        miner.fit(materialise(baskets))
+        miner.fit(materialise(baskets.select("items")))
         .freqItemsets.where(F.col("freq") >= threshold)
-        .withColumn("singles", frequent.agg(F.expr("map_from_entries(collect_list(struct(tag, count)))")).scalar())
-        .select(
-            *named(
-                tag_set="array_join(sort_array(items), ',')",
-                n_tags="size(items)",
-                n_leads="freq",
-                support=f"freq / {n_all}",
-                lift=f"aggregate(sort_array(items), freq / {n_all}, (lift, tag) -> lift / (singles[tag] / {n_all}))",
-            )
+        .withColumns({"items": F.sort_array("items"), "support": F.col("freq") / n_all, "supports": supports})
+        .selectExpr(
+            "array_join(items, ',') AS tag_set",
+            "size(items) AS n_tags",
+            "freq AS n_leads",
+            "support",
+            "aggregate(items, support, (lift, tag) -> lift / supports[tag]) AS lift",
         )
     )

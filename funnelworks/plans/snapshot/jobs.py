@@ -112,14 +112,14 @@ def older_lead_losses(
 
 def run_week_bounds(spark: SparkSession, source: str) -> DataFrame:
     """Check each scheduled run date and turn it into the Monday and Sunday of the week that it reports."""
-    return run_weeks(read_table(spark, source, "job_runs"))
+    return run_weeks(read_table(spark, source, "job_runs")).drop("started_at")
 
 
 def stage_ladders(spark: SparkSession, source: str) -> DataFrame:
     """Rank every funnel's stages from 0, each with the stages passed on the way to it."""
-    return ladders(read_table(spark, source, "funnel_stages")).selectExpr(
-        "funnel_id", "status_id", "status_name", "position - 1 AS rn", "ladder_size", "stages_passed"
-    )
+    stage, ladder = ["funnel_id", "status_id", "status_name"], ["ladder_size", "stages_passed"]
+    ranked = ladders(read_table(spark, source, "funnel_stages"), *stage, "position", *ladder)
+    return ranked.selectExpr(*stage, "position - 1 AS rn", *ladder)
 
 
 def same_second_collapse(spark: SparkSession, source: str) -> DataFrame:

@@ -24,7 +24,8 @@ from funnelworks.functions.tags import TagRule
 from funnelworks.functions.text import as_number
 from funnelworks.functions.times import week_start
 from funnelworks.operators.calendars import in_weeks
-from funnelworks.operators.ladders import ladders, progress_sorts, stage_names
+from funnelworks.operators.joins import broadcast_if_small
+from funnelworks.operators.ladders import STAGE_KEY, ladders, stage_names, with_progress_sort
 from funnelworks.operators.moves import OLD_STAGE_KEY, with_positions
 from funnelworks.sources.crm import stack_logs
 
@@ -74,7 +75,7 @@ def candidates_in_scope(
         logs = in_weeks(logs, scope.weeks)
     rows = candidates(logs, with_texts and scope.is_loss is not False, per)
     if scope.funnel_id is None:
-        rows = rows.join(stage_names(stages), "pipeline_id", "left_semi")
+        rows = rows.join(broadcast_if_small(stage_names(stages)), "pipeline_id", "left_semi")
     else:
         rows = rows.where(f"pipeline_id = '{scope.funnel_id:d}'")
     for flag, wanted in (("is_new", scope.is_new), ("is_loss", scope.is_loss)):
@@ -92,8 +93,7 @@ def deciding_rows(rows: DataFrame, stages: DataFrame) -> DataFrame:
     """
     movement = [name for name in rows.columns if name not in ("status_id", "upd", "created_at_dt")]
     return (
-        with_positions(rows, stages)
-        .join(progress_sorts(stages), "status_id", "left")
+        with_progress_sort(with_positions(rows, stages), stages, "left")
         .where("is_loss OR NOT is_new OR sort IS NOT NULL")
         .groupBy(*movement, *named(old_position="coalesce(old_position, 0)"))
         .agg(*named(latest="max(struct(upd, IF(is_new, sort, position), status_id, created_at_dt, position))"))
@@ -122,10 +122,10 @@ def first_week_states(changes: DataFrame, stages: DataFrame) -> DataFrame:
 def weekly_advances(transitions: DataFrame, stages: DataFrame) -> DataFrame:
     """The moves for which older leads count, in any funnel and week, with both positions and the stages held before."""
     rows = candidates(stack_logs({"status_transitions": transitions}), with_texts=False)
-    held = ladders(stages).selectExpr("pipeline_id", "status_id AS old_status_id", "stages_passed")
+    held = ladders(stages, *STAGE_KEY, "stages_passed").toDF(*OLD_STAGE_KEY, "stages_passed")
     return (
         movements(rows.where("NOT is_loss").fillna("", "old_status_id"), stages)
-        .join(held, OLD_STAGE_KEY, "left")
+        .join(broadcast_if_small(held), OLD_STAGE_KEY, "left")
         .selectExpr(
             *["dt", "id", "pipeline_id", "old_status_id", "status_id AS new_status_id", "upd"],
             *["old_position AS ind_old", "through AS ind_new", "coalesce(stages_passed, '') AS stages_before"],

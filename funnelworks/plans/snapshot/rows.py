@@ -9,7 +9,8 @@ from funnelworks.functions.columns import named
 from funnelworks.functions.custom_fields import cut_reason
 from funnelworks.functions.statuses import LOST
 from funnelworks.functions.text import as_number
-from funnelworks.operators.ladders import ladders
+from funnelworks.operators.joins import broadcast_if_small
+from funnelworks.operators.ladders import STAGE_KEY, ladders
 from funnelworks.plans.snapshot.cards import with_card_counts, with_card_texts
 from funnelworks.plans.snapshot.movements import Scope, candidates_in_scope, movements
 from funnelworks.sources.crm import Crm
@@ -71,11 +72,11 @@ def snapshot_tally(crm: Crm, scope: Scope, with_texts: bool = True, per: Sequenc
 
 def _per_stage(moved: DataFrame, stages: DataFrame) -> DataFrame:
     """One row per ladder position that a movement covers, and one for a loss, with the snapshot's labels."""
-    rungs = ladders(stages).select(
+    rungs = ladders(stages, *STAGE_KEY, "position", "status_name").select(
         *named(rung_funnel="pipeline_id"), as_number("status_id").alias("voronka"), "position", "status_name"
     )
     covered = F.expr("pipeline_id = rung_funnel AND position > above AND position <= through")
-    return moved.join(rungs, covered, "left").withColumns(
+    return moved.join(broadcast_if_small(rungs), covered, "left").withColumns(
         {
             "old_status_id": F.expr("IF(is_new, status_id, old_status_id)"),
             "pipeline_id": F.expr("try_cast(pipeline_id AS bigint)"),

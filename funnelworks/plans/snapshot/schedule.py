@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
 from funnelworks.functions.times import as_run_date, week_start
+from funnelworks.operators.joins import broadcast_if_small
 from funnelworks.plans.snapshot.movements import Scope
 from funnelworks.plans.snapshot.rows import snapshot_rows
 from funnelworks.sources.crm import Crm
@@ -18,6 +19,7 @@ def run_weeks(runs: DataFrame) -> DataFrame:
     """Each run's reported Monday and Sunday, null unless its date is `valid`, and whether an earlier run had them."""
     return runs.withColumn("week_start", F.date_sub(week_start(as_run_date("ds")), 7)).selectExpr(
         "run_id",
+        "started_at",
         "week_start IS NOT NULL AS valid",
         "week_start",
         "date_add(week_start, 6) AS week_end",
@@ -33,7 +35,7 @@ def append_runs(table: Table, crm: Crm, runs: DataFrame, scope: Scope) -> DataFr
     reported = run_weeks(runs).selectExpr("run_id", "week_start AS dt")
     weeks = [row.dt for row in reported.select("dt").dropna().distinct().collect()]
     rows = materialise(snapshot_rows(crm, replace(scope, weeks=weeks)))
-    table.append(rows.join(reported, "dt"))
+    table.append(rows.join(broadcast_if_small(reported), "dt"))
     return (
         reported.join(rows.groupBy("dt").agg(*named(written="count(*)")), "dt", "left")
         .join(table.read(weeks).groupBy("dt").agg(*named(stored="count(*)")), "dt", "left")

@@ -2,9 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`, which every executor can reach.
@@ -21,8 +27,25 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, inside the current `scratch_folder` if there is one."""
+    return f"{_scratch.get() or shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's intermediate results in a new folder, and remove that folder when the block ends.
+
+    Results are read lazily, so they must be written out or consumed within the block.
+    """
+    path = fresh_path(spark, "scratch")
+    files, location = _open(spark, path)
+    files.mkdirs(location)
+    token = _scratch.set(path)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        files.delete(location, True)
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -40,11 +63,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._location = _open(spark, self.path)
 
-    def _at(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+    def _at(self, name: str) -> JavaObject:
+        return self._location.suffix(f"/{name}")
 
     def has(self, name: str) -> bool:
         """Whether a file or subfolder exists."""
@@ -84,3 +106,9 @@ class Folder:
     def make(self, subfolder: str) -> None:
         """Create a subfolder unless it exists."""
         self._files.mkdirs(self._at(subfolder))
+
+
+def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path in Hadoop's form."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

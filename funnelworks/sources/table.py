@@ -37,7 +37,8 @@ class Table:
         self.partition_by = partition_by
         self._spark = spark
         self._root = Folder(spark, path)
-        self._version = sum(name.endswith(".json") for name in self._root.names("_versions"))
+        versions = [name.removesuffix(".json") for name in self._root.names("_versions") if name.endswith(".json")]
+        self._version = max(map(int, versions), default=0)
 
     @property
     def progress(self) -> Any:

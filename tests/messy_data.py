@@ -29,6 +29,7 @@ _FIELDS = [
     fields((501, "web"))[:-5],
     fields((501, "web"))[1:-1],
     "[1, 2]",
+    ' [ {"values": [{"enum": "x", "value": "sp\\u0061ced"}], "name": "", "id": 501} ]\n',
     '[{"id": 501, "values": [{"value": "nameless"}]}]',
     fields((501, "web"), (502, "north"), (503, "10"), (504, " Too Dear ")),
     fields((501, "call"), (502, "north"), (503, "10"), (504, "too dear"), (505, "+0 (11) 22")),

@@ -58,6 +58,7 @@ def fields(*entries: tuple) -> str:
             for field, *values in entries
         ],
         ensure_ascii=False,
+        separators=(",", ":"),
     )
 
 

@@ -57,8 +57,8 @@ def stage_names(stages: DataFrame) -> DataFrame:
 
 def with_progress_sort(log: DataFrame, stages: DataFrame, how: str = "inner") -> DataFrame:
     """Join log rows to the highest `sort` at which their status marks progress in any funnel."""
-    sorts = _with_sorts(stages).where(f"sort <= {LAST_PROGRESS_SORT}").groupBy("status_id").agg(*named(sort="max(sort)"))
-    return log.join(broadcast_if_small(sorts), "status_id", how)
+    progress = _with_sorts(stages).where(f"sort <= {LAST_PROGRESS_SORT}")
+    return log.join(broadcast_if_small(progress.groupBy("status_id").agg(*named(sort="max(sort)"))), "status_id", how)
 
 
 def _with_sorts(stages: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""The batch jobs, by subject. Each package has its transforms, and a `jobs` module that runs them on a source folder."""
+"""The batch jobs, by subject. Each package has transforms, and a `jobs` module that runs them on a source."""

@@ -8,65 +8,104 @@ from funnelworks.sources.crm import LOGS, Crm, read_table, read_tables
 
 
 def snapshot_double_counts(spark: SparkSession, source: str, *, funnel_id: int = MAIN_FUNNEL) -> DataFrame:
-    """Find the leads that the snapshot counts more than once at a stage in a week, to explain inflated totals."""
+    """Trace inflated snapshot totals back to the leads that cause them.
+
+    One row per week, funnel type, stage and lead that has several snapshot rows.
+    """
     return snapshot_checks.double_counts(Crm.read(spark, source), funnel_id)
 
 
 def late_row_restatement(spark: SparkSession, source: str, *, funnel_id: int = MAIN_FUNNEL) -> DataFrame:
-    """Show how late log rows change each week's funnel, and so which weeks need another run."""
+    """Measure how wrong each week's funnel was on Monday morning for want of late rows.
+
+    One row per week, funnel type and stage, with the leads that the late rows add and take away.
+    """
     return snapshot_checks.restatement(Crm.read(spark, source), funnel_id)
 
 
 def tag_rule_impact(spark: SparkSession, source: str, *, funnel_id: int = MAIN_FUNNEL) -> DataFrame:
-    """Compare the funnel when website leads are never excluded, excluded by both tags, or by either."""
+    """Show what leaving out website leads costs the funnel, and what a stricter rule would.
+
+    One row per week, funnel type and stage, with its leads under each of the three tag rules.
+    """
     return snapshot_checks.tag_rule_counts(Crm.read(spark, source), funnel_id)
 
 
 def card_lookup_audit(spark: SparkSession, source: str) -> DataFrame:
-    """List leads whose card is missing, repeated or in another funnel, which blanks or multiplies snapshot rows."""
+    """Find the leads whose cards will blank or multiply their snapshot rows.
+
+    One row per logged lead and funnel with no card, several, or one that lies in another funnel.
+    """
     return snapshot_checks.card_problems(*read_tables(spark, source, *LOGS, "lead_cards"))
 
 
 def unknown_status_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Count the log rows whose stage isn't on their funnel's ladder, which the funnel silently drops."""
+    """Bring to light the log rows that no ladder has a place for.
+
+    One row per log, funnel and status, with the reason why it isn't on the ladder.
+    """
     return consistency.off_ladder_rows(*read_tables(spark, source, *LOGS, "funnel_stages"))
 
 
 def log_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Find the stage changes that one log shows and the other lacks."""
+    """Hold the two logs against each other to see what each has lost.
+
+    One row per lead, second and status that only one of them knows as a change of stage.
+    """
     return consistency.unmatched_events(*read_tables(spark, source, *LOGS))
 
 
 def transition_chain_breaks(spark: SparkSession, source: str) -> DataFrame:
-    """Find transitions out of a stage that the lead wasn't last seen in, a sign of lost or damaged rows."""
+    """Detect gaps in the transition log from moves that don't begin where the last one ended.
+
+    One row per such move, with what came before it.
+    """
     return consistency.chain_breaks(read_table(spark, source, "status_transitions"))
 
 
 def capture_delay_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Profile how late and how often rows arrive, per log and day, to decide when a week is safe to report."""
+    """Tell how long to wait before a day's log rows are all in.
+
+    One row per log and date, with its repeats and exact percentiles of its delays.
+    """
     return deliveries.delay_profile(*read_tables(spark, source, *LOGS))
 
 
 def week_run_coverage(spark: SparkSession, source: str) -> DataFrame:
-    """Show which weeks the scheduler never reported, or last reported before all their log rows had arrived."""
+    """Show which weeks the scheduler never reported, or last reported before all their rows were in.
+
+    One row per week of the logs; any `n_rows_missed` calls for another run.
+    """
     return deliveries.run_coverage(*read_tables(spark, source, *LOGS, "job_runs"))
 
 
 def approx_noisy_leads(spark: SparkSession, source: str, *, min_percent: float = 1.0) -> DataFrame:
-    """Spot the leads that flood the change log in a week, such as those saved by a runaway integration."""
+    """Catch integrations that save one lead over and over.
+
+    One row per week and lead with at least `min_percent` of that week's changes.
+    """
     return deliveries.noisy_leads(read_table(spark, source, "lead_changes"), min_percent)
 
 
 def refusal_reason_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how often the refusal reason cut out by position isn't the one stated in the custom fields."""
+    """Check the snapshot's way of cutting out the refusal reason against the field itself.
+
+    One row per week and verdict, with its share of the week's losses.
+    """
     return field_checks.reason_verdicts(read_table(spark, source, "status_transitions"))
 
 
 def custom_field_edits(spark: SparkSession, source: str) -> DataFrame:
-    """Derive an audit trail of the custom fields set, changed or cleared between a lead's saved copies."""
+    """Reconstruct the edit history of custom fields, which the CRM only logs as whole copies.
+
+    One row per lead, second and field whose value was set, changed or cleared.
+    """
     return field_checks.field_edits(read_table(spark, source, "lead_changes"))
 
 
 def lead_trace_sample(spark: SparkSession, source: str, *, per_stratum: int = 5) -> DataFrame:
-    """Draw a repeatable sample of leads for each week, funnel and stage, for checking the report by hand."""
+    """Pick a few leads behind every figure of the report, to follow up in the CRM.
+
+    `per_stratum` rows per week, funnel and stage entered; the same logs always give the same leads.
+    """
     return sampling.trace_sample(read_table(spark, source, "status_transitions"), per_stratum)

@@ -10,7 +10,11 @@ from funnelworks.sources.table import Table
 
 
 def change_log_validated_load(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
-    """Load the change log into `accepted`, by change date, and `quarantine`, and report the rows per verdict."""
+    """Type and clean the change log, so that its readers needn't.
+
+    Good changes are stored once each in `accepted`, divided by date, and bad rows as they came in `quarantine`.
+    Returns the rows and leads per date and verdict.
+    """
     target = target or fresh_path(spark, "change-log")
     accepted = Table(spark, f"{target}/accepted", change_log.ACCEPTED_SCHEMA, partition_by="change_date")
     quarantine = Table(spark, f"{target}/quarantine", change_log.QUARANTINE_SCHEMA)
@@ -21,9 +25,10 @@ def change_log_validated_load(spark: SparkSession, source: str, *, target: str |
 def transition_export_load(
     spark: SparkSession, source: str, *, export: str | None = None, target: str | None = None
 ) -> DataFrame:
-    """Load a delimited export of the transition log into `typed` and `quarantine`, and return the typed rows.
+    """Take in the transition log from a database's text export, with every name and JSON text intact.
 
-    Without the path of an `export`, the source's transition log is exported first.
+    Good rows go to `typed`, which is returned, and the others to `quarantine`. Without the path of an `export`, the
+    source's transition log is exported first.
     """
     target = target or fresh_path(spark, "transition-log")
     if export is None:
@@ -36,14 +41,20 @@ def transition_export_load(
 
 
 def lead_state_upsert(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
-    """Merge the change log, a month of arrivals at a time, into a table of each lead's current state."""
+    """Maintain a table with the present state of every lead.
+
+    The change log is merged in a month of arrivals at a time, skipping the months that the table already has.
+    """
     table = Table(spark, target or fresh_path(spark, "lead-state"), lead_state.STATE_SCHEMA)
     lead_state.merge_by_month(table, *read_tables(spark, source, "lead_changes", "funnel_stages"))
     return table.read().drop("sort", "ts_captured")
 
 
 def lead_card_merge(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
-    """Store one card per lead, then update names and funnels from the change log and insert missing leads."""
+    """Build a set of cards that can be joined safely: one per lead, and as fresh as the change log.
+
+    The source's cards stay as they are. `action` tells whether a card was kept, updated or inserted.
+    """
     cards, changes = read_tables(spark, source, "lead_cards", "lead_changes")
     table = Table(spark, target or fresh_path(spark, "lead-cards"), card_merge.CARD_SCHEMA)
     table.replace(card_merge.single_cards(cards))
@@ -52,19 +63,28 @@ def lead_card_merge(spark: SparkSession, source: str, *, target: str | None = No
 
 
 def lead_stage_history(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
-    """Store the change log as a history with one validity interval per stay of a lead in a stage."""
+    """Store from when to when each lead lay in each stage, for questions about any past moment.
+
+    One row per stay, numbered per lead.
+    """
     table = Table(spark, target or fresh_path(spark, "stage-history"), lead_facts.HISTORY_SCHEMA)
     table.replace(lead_facts.stage_history(*read_tables(spark, source, "lead_changes", "funnel_stages")))
     return table.read()
 
 
 def lead_milestones(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
-    """Store one fact row per lead: its milestones, its time to the first move and the length of its sales cycle."""
+    """Store the key dates of every lead, for measuring response times and sales cycles.
+
+    One row per lead of either log.
+    """
     table = Table(spark, target or fresh_path(spark, "lead-milestones"), lead_facts.MILESTONE_SCHEMA)
     table.replace(lead_facts.milestones(*read_tables(spark, source, "lead_changes", "status_transitions")))
     return table.read()
 
 
 def custom_field_values(spark: SparkSession, source: str) -> DataFrame:
-    """Unpack each lead's latest custom fields into one row per value, so that reports needn't cut up the text."""
+    """Turn each lead's present custom fields into plain rows that reports can filter and join.
+
+    One row per value in the lead's latest readable copy.
+    """
     return lead_facts.latest_field_values(read_table(spark, source, "lead_changes"))

@@ -8,7 +8,8 @@ WITH RECURSIVE saved AS (
     FROM saved JOIN field_values USING (custom_fields)
     WHERE field_id = 505 AND contact <> '' OR field_id = 506 AND contains(field_value, '@')
 ), links AS (
-    SELECT DISTINCT one.lead_id, other.lead_id AS partner FROM contacts one JOIN contacts other USING (field_id, contact)
+    SELECT DISTINCT one.lead_id, other.lead_id AS partner
+    FROM contacts one JOIN contacts other USING (field_id, contact)
 ), smallest(lead_id, group_id) USING KEY (lead_id) AS (
     SELECT DISTINCT lead_id, lead_id FROM saved
     UNION ALL

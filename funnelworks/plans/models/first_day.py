@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
 from funnelworks.functions.custom_fields import compact_fields
-from funnelworks.functions.statuses import first_time, is_closed, is_won
+from funnelworks.functions.statuses import is_closed, is_won
 from funnelworks.functions.times import DAY_SECONDS, midnight, seconds_between
 from funnelworks.operators.ladders import on_ladder
 from funnelworks.operators.tags import card_tags
@@ -19,7 +19,7 @@ from funnelworks.plans.models.traits import category_traits, level_traits, profi
 
 _FEATURES = 2**13
 
-# Each iteration is a pass over the history. More than this didn't improve the predictions for held-out leads.
+# More iterations than this didn't improve the predictions for held-out leads.
 _ITERATIONS = 15
 
 # Parallel sums differ in their last bits from run to run. Predictions are cut off well above that.
@@ -31,38 +31,40 @@ def first_day_leads(changes: DataFrame, cards: DataFrame, stages: DataFrame) ->
 
     Traits come only from the lead's rows of that day and from its cards' tags, so later rows can't leak in.
     """
-    lives = (
-        changes.groupBy("id")
-        .agg(
-            F.min("updated_at_dt").alias("started_at"),
-            first_time(is_won()).alias("won_at"),
-            first_time(is_closed()).alias("closed_at"),
-        )
-        .where("closed_at IS NULL OR closed_at > started_at + INTERVAL 1 DAY")
-        # Joining by date as well spreads a busy lead's rows, and all but two days of them find no partner.
-        .withColumn("day", F.expr("explode(array(to_date(started_at), to_date(started_at) + 1))"))
-    )
+    look = ["pipeline_id", "position", "ladder_size", "channel", "staff_size", "won", "closed"]
     first_days = (
         on_ladder(changes, stages, "position", "ladder_size", how="left")
         .withColumn("fields", compact_fields())
-        .withColumns({"day": F.to_date("updated_at_dt"), **profile_fields("fields")})
-        .join(lives, ["id", "day"])
-        .where("updated_at_dt <= started_at + INTERVAL 1 DAY")
-        .groupBy("id", "started_at", "won_at", "closed_at")
+        .withColumns({"won": is_won(), "closed": is_closed(), **profile_fields("fields")})
+        # However often a lead is saved, it shows only a few combinations of stage and pick-list values.
+        .groupBy("id", *look)
+        .agg(*named(seen_at="min(updated_at_dt)"))
+        .select(
+            "*",
+            *named(
+                started_at="min(seen_at) OVER (PARTITION BY id)",
+                won_at="min(IF(won, seen_at, NULL)) OVER (PARTITION BY id)",
+                closed_at="min(IF(closed, seen_at, NULL)) OVER (PARTITION BY id)",
+            ),
+        )
+        .where("seen_at <= started_at + INTERVAL 1 DAY")
+        .groupBy("id")
         .agg(
+            *named(started_at="min(started_at)", won_at="min(won_at)", closed_at="min(closed_at)"),
             *named(funnel="max(pipeline_id)", channel="max(channel)", staff_size="max(staff_size)"),
             *named(position="max(position)", stages_left="min(ladder_size - position)"),
-            *named(saved_again="max(updated_at_dt) > started_at"),
+            *named(changed="count(*) > 1", closed="bool_or(closed)"),
         )
+        .where("NOT closed")
     )
     # Tags are hashed before they are gathered, which bounds the set however many cards a lead has.
     tags = (
         card_tags(cards)
         .groupBy(*named(id="CAST(id AS string)"))
-        .agg(*named(tags=f"collect_set(concat('tag=', pmod(hash(tag), {_FEATURES})))"))
+        .agg(*named(tags=f"sort_array(collect_set(concat('tag=', pmod(hash(tag), {_FEATURES}))))"))
     )
     traits = F.concat(
-        category_traits("funnel", "channel", "staff_size", "saved_again"),
+        category_traits("funnel", "channel", "staff_size", "changed"),
         level_traits("position"),
         level_traits("stages_left"),
         F.coalesce("tags", F.array()),
@@ -73,13 +75,13 @@ def first_day_leads(changes: DataFrame, cards: DataFrame, stages: DataFrame) ->
 def train_win_model(leads: DataFrame, cutoff: date, days: int) -> PipelineModel:
     """A logistic regression for winning within `days`, from the leads for which that time was up before the cut-off."""
     deadline = _deadline(days)
-    history = leads.where(deadline < midnight(cutoff)).select("traits", _won_by(deadline).cast("double").alias("label"))
-    regression = LogisticRegression(regParam=0.005, standardization=False, maxIter=_ITERATIONS, family="binomial")
-    return Pipeline(stages=[trait_hasher(_FEATURES), regression]).fit(_with_prior(history))
+    history = leads.where(deadline < midnight(cutoff))
+    cases = history.groupBy("traits", _won_by(deadline).cast("double").alias("label")).count()
+    return _fit(LogisticRegression(regParam=0.005, family="binomial"), cases)
 
 
 def score_wins(model: PipelineModel, leads: DataFrame, cutoff: date, days: int, now: Column) -> DataFrame:
-    """The `win_score` of each lead started since the cut-off, beside whether it `won`, null while that is still open."""
+    """The `win_score` of each lead started since the cut-off, and whether it `won`, null until its time is up."""
     deadline = _deadline(days)
     return model.transform(leads.where(F.col("started_at") >= midnight(cutoff))).select(
         "id",
@@ -94,9 +96,9 @@ def train_duration_model(leads: DataFrame, cutoff: date) -> PipelineModel:
 
     Durations have a long tail. Fitting their logarithm aims at the typical lead, and so at a small absolute error.
     """
-    history = leads.where(F.col("closed_at") < midnight(cutoff)).select("traits", F.log(_days_open()).alias("label"))
-    regression = LinearRegression(regParam=0.01, standardization=False, maxIter=_ITERATIONS)
-    return Pipeline(stages=[trait_hasher(_FEATURES), regression]).fit(_with_prior(history))
+    history = leads.where(F.col("closed_at") < midnight(cutoff))
+    cases = history.groupBy("traits").agg(F.avg(F.log(_days_open())).alias("label"), F.count("*").alias("count"))
+    return _fit(LinearRegression(regParam=0.01), cases)
 
 
 def estimate_durations(model: PipelineModel, leads: DataFrame, cutoff: date) -> DataFrame:
@@ -120,7 +122,9 @@ def _days_open() -> Column:
     return seconds_between("started_at", "closed_at") / DAY_SECONDS
 
 
-def _with_prior(history: DataFrame) -> DataFrame:
-    """Add-one smoothing: a traitless case of label 0 and one of 1 keep the fit defined for a short or empty history."""
-    prior = history.sparkSession.range(2, numPartitions=1).selectExpr("array() AS traits", "double(id) AS label")
-    return history.union(prior)
+def _fit(regression: LogisticRegression | LinearRegression, cases: DataFrame) -> PipelineModel:
+    """Fit to cases that each stand for a `count` of like leads, so that iterations don't grow with the history."""
+    # Add-one smoothing: a traitless case of label 0 and one of 1 keep the fit defined for a short or empty history.
+    prior = cases.sparkSession.range(2, numPartitions=1).selectExpr("array() AS traits", "id AS label", "1 AS count")
+    regression.setParams(weightCol="count", standardization=False, maxIter=_ITERATIONS)
+    return Pipeline(stages=[trait_hasher(_FEATURES), regression]).fit(cases.unionByName(prior))

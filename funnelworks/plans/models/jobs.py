@@ -16,35 +16,54 @@ DEFAULT_CUTOFF = date(2024, 1, 1)
 
 
 def duplicate_lead_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Group the leads that belong to one customer through shared phones or mails, so that customers can be counted."""
+    """Recognise one customer behind several leads by the phones and mail addresses that they share.
+
+    One row per lead with a numeric id, with the smallest id and the size of its group.
+    """
     return customers.lead_groups(read_table(spark, source, "lead_changes"))
 
 
 def weekly_stage_customers(spark: SparkSession, source: str, *, funnel_id: int = MAIN_FUNNEL) -> DataFrame:
-    """Count each week's funnel in customers beside leads, to show how far duplicate leads inflate it."""
+    """Count the funnel in customers, to show how far duplicate leads inflate it.
+
+    One row per week, funnel type and stage of the snapshot.
+    """
     snapshot = snapshot_tally(Crm.read(spark, source), Scope(funnel_id), with_texts=False)
     return customers.customers_per_stage(snapshot, duplicate_lead_groups(spark, source))
 
 
 def stage_win_probability(spark: SparkSession, source: str) -> DataFrame:
-    """Work out each stage's chance of ending won or lost if leads keep moving as they have, loops included."""
+    """Put a figure on how promising a lead in each stage is, from where leads have gone from there.
+
+    One row per stage, with the chances of ending won and lost after any number of moves.
+    """
     return markov.win_probabilities(*read_tables(spark, source, "status_transitions", "funnel_stages"))
 
 
 def open_funnel_value(spark: SparkSession, source: str) -> DataFrame:
-    """Sum the budgets of the leads now open in each stage, and what they are worth at the stage's chance of winning."""
+    """Value the open leads: their budgets, weighted by their stage's chance of winning.
+
+    One row per open stage that holds leads.
+    """
     return markov.open_value(*read_tables(spark, source, *LOGS, "funnel_stages"))
 
 
 def stage_stock_forecast(spark: SparkSession, source: str, *, weeks: int = 8) -> DataFrame:
-    """Project where today's leads will lie in each of the next weeks, from past week-to-week movement."""
+    """Foresee the load on each stage if today's leads move on as leads have so far.
+
+    One row per stage and week ahead, from 0 to `weeks`. No new leads are assumed.
+    """
     return markov.stock_forecast(*read_tables(spark, source, "lead_changes", "funnel_stages"), weeks)
 
 
 def lead_win_scoring(
     spark: SparkSession, source: str, *, cutoff: date = DEFAULT_CUTOFF, days: int = 21, target: str | None = None
 ) -> DataFrame:
-    """Score each new lead, after its first day, by its chance of being won soon. The model is saved at `target`."""
+    """Tell staff, a day into each lead, how likely it is to be won within `days`.
+
+    One row per lead started since `cutoff` and still open after a day. The model is saved at `target`, which must
+    not exist yet, and the saved model does the scoring.
+    """
     changes, cards, stages = read_tables(spark, source, "lead_changes", "lead_cards", "funnel_stages")
     leads = materialise(first_day.first_day_leads(changes, cards, stages))
     target = target or fresh_path(spark, "win-model")
@@ -53,24 +72,36 @@ def lead_win_scoring(
 
 
 def days_to_close_estimate(spark: SparkSession, source: str, *, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Estimate for each new lead, after its first day, how long it will take to be won or lost."""
+    """Tell staff, a day into each lead, when to expect its decision.
+
+    One row per lead started since `cutoff` and still open after a day.
+    """
     changes, cards, stages = read_tables(spark, source, "lead_changes", "lead_cards", "funnel_stages")
     leads = materialise(first_day.first_day_leads(changes, cards, stages))
     return first_day.estimate_durations(first_day.train_duration_model(leads, cutoff), leads, cutoff)
 
 
 def refusal_reason_prediction(spark: SparkSession, source: str, *, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Suggest a refusal reason for each lost lead, to fill in those that staff left blank."""
+    """Guess why leads were lost, for the losses that were closed without a reason.
+
+    One row per loss since `cutoff`, with the stated reason, if any, for comparison.
+    """
     return refusals.predict_reasons(*read_tables(spark, source, "status_transitions", "funnel_stages"), cutoff)
 
 
 def refusal_reason_grouping(
     spark: SparkSession, source: str, *, standard_percent: float = 2.5, min_confidence: float = 0.5
 ) -> DataFrame:
-    """Group freely typed refusal reasons, typos and paraphrases alike, under the standard reason that each means."""
+    """Map what staff typed as a refusal reason to the standard reason that they meant.
+
+    One row per distinct wording, with how it was matched and how sure that is.
+    """
     return reason_groups.group_reasons(*read_tables(spark, source, *LOGS), standard_percent, min_confidence)
 
 
 def lead_activity_segments(spark: SparkSession, source: str, *, n_segments: int = 5) -> DataFrame:
-    """Sort leads into segments by how much and how long they were worked on."""
+    """Divide the leads into a few kinds, from touched once to worked on for weeks.
+
+    One row per lead, with four measures of its activity and its segment.
+    """
     return segments.activity_segments(read_table(spark, source, "lead_changes"), n_segments)

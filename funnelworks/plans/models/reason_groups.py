@@ -7,7 +7,7 @@ from which they were lost, their channel and their size) fit those of that reaso
 are what tells that "spam" means "mistaken enquiry" though the two have no letters in common.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
@@ -97,9 +97,9 @@ def _usage(changes: DataFrame, transitions: DataFrame) -> DataFrame:
 def _standards(wordings: DataFrame, percent: float) -> DataFrame:
     mentions = wordings.agg(F.sum("n_leads")).scalar()
     common = wordings.withColumn("mentions", mentions).where(F.col("n_leads") * 100 >= F.col("mentions") * percent)
-    commoner = "collect_list(reason) OVER (ORDER BY n_leads DESC, reason ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    commoner = Window.orderBy(F.desc("n_leads"), "reason").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        common.withColumn("commoner", F.expr(commoner))
+        common.withColumn("commoner", F.collect_list("reason").over(commoner))
         .where(f"NOT exists(commoner, other -> {_is_typo('reason', 'other')})")
         .select("mentions", *named(standard="reason", standard_leads="n_leads", standard_grams="grams"))
     )
@@ -109,9 +109,8 @@ def _circumstance_fit(usage: DataFrame, standards: DataFrame) -> DataFrame:
     """Per wording and standard reason, the log of how much likelier the wording's traits are under it than overall."""
     traits = usage.dropna(subset="trait")
     overall = traits.groupBy("trait").agg(*named(trait_leads="sum(n_leads)"))
-    lift = f"""
-        (coalesce(n_with_trait, 0) * mentions / trait_leads + {_SMOOTHING_LEADS}) / (standard_leads + {_SMOOTHING_LEADS})
-    """
+    implied_leads = "coalesce(n_with_trait, 0) / trait_leads * mentions"
+    lift = f"({implied_leads} + {_SMOOTHING_LEADS}) / (standard_leads + {_SMOOTHING_LEADS})"
     lifts = (
         overall.withColumn("standards", standards.agg(F.collect_list(F.struct("*"))).scalar())
         .selectExpr("trait", "trait_leads", "inline(standards)")

@@ -31,9 +31,10 @@ def predict_reasons(transitions: DataFrame, stages: DataFrame, cutoff: date) ->
     history, recent = losses.where(is_history).dropna(subset="stated_reason"), losses.where(~is_history)
     reasons = _common_reasons(history)
     if len(reasons) > 1:
-        labelled = history.withColumn("label", F.array_position(F.lit(reasons), F.col("stated_reason")) - 1)
-        regression = LogisticRegression(regParam=0.003, standardization=False, maxIter=20, family="multinomial")
-        model = Pipeline(stages=[trait_hasher(_FEATURES), regression]).fit(labelled.where("label >= 0"))
+        label = F.array_position(F.lit(reasons), F.col("stated_reason")) - 1
+        cases = history.groupBy("traits", label.alias("label")).count().where("label >= 0")
+        regression = LogisticRegression(weightCol="count", regParam=0.003, standardization=False, maxIter=20)
+        model = Pipeline(stages=[trait_hasher(_FEATURES), regression]).fit(cases)
         recent, predicted = model.transform(recent), F.get(F.lit(reasons), F.col("prediction").cast("int"))
     else:
         predicted = F.lit(reasons[0] if reasons else None).cast("string")

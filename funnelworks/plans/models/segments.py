@@ -59,9 +59,11 @@ def _cluster(points: DataFrame, n_segments: int, total_variance: float) -> KMean
     def flaws(model: KMeansModel) -> tuple[int, float]:
         return n_segments - np.count_nonzero(model.summary.clusterSizes), model.summary.trainingCost / total_variance
 
+    # The row solver also copes with fewer points than segments.
+    k_means = KMeans(k=n_segments, weightCol="count", solver="row", maxIter=100, tol=0.01)
     models = []
     for seed in range(_MAX_STARTS):
-        models.append(KMeans(k=n_segments, weightCol="count", seed=seed, maxIter=100, tol=0.01).fit(points))
+        models.append(k_means.setSeed(seed).fit(points))
         unused_segments, variance_left = flaws(models[-1])
         if not unused_segments and variance_left <= _GOOD_ENOUGH:
             break

@@ -1,10 +1,12 @@
 -- The chances of ending won and lost, read off the matrix of moves after squaring it thirty times.
 -- uses: ladder, ladder_moves
 WITH RECURSIVE pairs AS (
-    SELECT ladder.funnel_id, ladder.status_id AS origin, coalesce(m.status_id, ladder.status_id) AS goal, count(m.id) AS n
+    SELECT ladder.funnel_id, ladder.status_id AS origin, coalesce(m.status_id, ladder.status_id) AS goal,
+           count(m.id) AS n
     FROM ladder
     LEFT JOIN ladder_moves m
-           ON m.funnel_id = ladder.funnel_id AND old_status_id = ladder.status_id AND old_status_id NOT IN ('142', '143')
+           ON m.funnel_id = ladder.funnel_id AND old_status_id = ladder.status_id
+          AND old_status_id NOT IN ('142', '143')
     GROUP BY ALL
 ), walks AS (
     SELECT 0 AS squarings, funnel_id, origin, goal,

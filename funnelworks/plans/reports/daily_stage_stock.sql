@@ -1,7 +1,8 @@
 -- Leads in each stage at each day's end, found by listing every lead on every day.
 -- uses: ladder, states
 WITH calendar AS (
-    SELECT generate_series(min(updated_at_dt)::DATE, max(updated_at_dt)::DATE, INTERVAL 1 DAY) AS dates FROM lead_changes
+    SELECT generate_series(min(updated_at_dt)::DATE, max(updated_at_dt)::DATE, INTERVAL 1 DAY) AS dates
+    FROM lead_changes
 ), lying AS (
     SELECT d.id, stock_date, funnel_id, status_id
     FROM (SELECT id, unnest((FROM calendar))::DATE AS stock_date FROM (SELECT DISTINCT id FROM states)) d

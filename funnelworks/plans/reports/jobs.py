@@ -9,113 +9,179 @@ from funnelworks.sources.crm import Crm, read_table, read_tables
 
 
 def weekly_stage_conversion(spark: SparkSession, source: str, *, funnel_id: int = MAIN_FUNNEL) -> DataFrame:
-    """Count new and older leads per stage and week, with the conversion from the stage before: the funnel report."""
+    """Report the funnel: how many leads reach each stage, and what share of the stage before that is.
+
+    One row per week, funnel type and stage of the ladder, empty stages included.
+    """
     crm = Crm.read(spark, source)
     return conversion.stage_conversion(snapshot_tally(crm, Scope(funnel_id), with_texts=False), crm.stages, funnel_id)
 
 
 def snapshot_rollup(spark: SparkSession, source: str, *, funnel_id: int = MAIN_FUNNEL) -> DataFrame:
-    """Total the snapshot by month, funnel type and stage for dashboards, each subtotal counting a lead once."""
+    """Precompute a dashboard's totals, which can't be added up because leads recur.
+
+    One row per combination of month, funnel type and stage, each of which may be 'all'.
+    """
     return conversion.dashboard_totals(snapshot_tally(Crm.read(spark, source), Scope(funnel_id)))
 
 
 def refusal_reason_ranking(
     spark: SparkSession, source: str, *, funnel_id: int = MAIN_FUNNEL, top: int = 5
 ) -> DataFrame:
-    """Rank each week's commonest refusal reasons, as the snapshot reports them, for new and older leads."""
+    """Tell the sales team what it heard most often from lost leads.
+
+    The `top` reasons on the snapshot's losses per week and funnel type.
+    """
     return losses.reason_ranking(snapshot_tally(Crm.read(spark, source), Scope(funnel_id, is_loss=True)), top)
 
 
 def loss_stage_breakdown(spark: SparkSession, source: str) -> DataFrame:
-    """Show from which stage leads are lost and for what stated reason, in every funnel."""
+    """Locate where each funnel leaks, and why.
+
+    One row per funnel, stage left for lost and stated reason.
+    """
     return losses.losses_by_stage(*read_tables(spark, source, "status_transitions", "funnel_stages"))
 
 
 def stage_entry_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Follow how many leads enter each stage week by week, with the weekly change and a four-week mean."""
+    """Show whether the inflow into each stage is growing or shrinking.
+
+    One row per stage and week, with the change on the week before and a four-week mean.
+    """
     return flow.entry_trend(*read_tables(spark, source, "status_transitions", "funnel_stages"))
 
 
 def stage_transition_matrix(spark: SparkSession, source: str) -> DataFrame:
-    """Count the moves between each pair of stages, to show where leads go next from a stage."""
+    """Show what usually follows each stage.
+
+    One row per pair of a funnel's stages between which leads moved.
+    """
     return flow.transition_matrix(*read_tables(spark, source, "status_transitions", "funnel_stages"))
 
 
 def weekly_move_kinds(spark: SparkSession, source: str) -> DataFrame:
-    """Count steps, skips, fallbacks, wins, losses and reopenings per funnel and week."""
+    """Show how orderly leads move: by steps, or by skipping, falling back and being reopened.
+
+    One row per week, funnel and kind of move.
+    """
     return flow.move_kinds(*read_tables(spark, source, "status_transitions", "funnel_stages"))
 
 
 def funnel_transfers(spark: SparkSession, source: str) -> DataFrame:
-    """Count the leads moved from one funnel to another each week, and how many are won where they went."""
+    """Show whether handing leads over to another funnel pays off.
+
+    One row per week and pair of funnels, with the leads later won where they went.
+    """
     return flow.transfers(*read_tables(spark, source, "lead_changes", "funnel_stages"))
 
 
 def stage_dwell_times(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how long leads stay in each stage, to find a funnel's bottlenecks."""
+    """Find the stages in which leads wait longest.
+
+    One row per stage, with the exact mean, median and 90th percentile of its finished stays.
+    """
     return durations.dwell_times(*read_tables(spark, source, "lead_changes", "funnel_stages"))
 
 
 def stalled_leads(spark: SparkSession, source: str, *, days: int = 14) -> DataFrame:
-    """List the open leads that have lain in their present stage for too long, as a work list for sales staff."""
+    """Give sales staff the open leads that need a push.
+
+    One row per lead that entered its present stage more than `days` before the log ends.
+    """
     return durations.stalled(*read_tables(spark, source, "lead_changes", "funnel_stages", "lead_cards"), days)
 
 
 def reopened_leads(spark: SparkSession, source: str) -> DataFrame:
-    """List every reopening of a lost lead, how long it had lain lost, and how that attempt ended."""
+    """Show whether taking up lost leads again is worth it.
+
+    One row per reopening, with the time spent lost and what came of it.
+    """
     return durations.reopenings(*read_tables(spark, source, "lead_changes", "funnel_stages"))
 
 
 def approx_stage_age_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate how old leads are when they enter each stage: the median and the slow tail."""
+    """Tell at what age a typical lead, and a slow one, gets to each stage.
+
+    One row per funnel and status. The quantiles come from a sketch; the count and range are exact.
+    """
     return durations.entry_ages(read_table(spark, source, "status_transitions"))
 
 
 def daily_stage_stock(spark: SparkSession, source: str) -> DataFrame:
-    """Count the leads lying in each stage at the end of every day, with the day's inflow and outflow."""
+    """Follow the load on each stage from day to day.
+
+    One row per stage and date, with the leads there at midnight and those that came and went.
+    """
     return stock.daily_stock(*read_tables(spark, source, "lead_changes", "funnel_stages"))
 
 
 def known_stock_at_runs(spark: SparkSession, source: str) -> DataFrame:
-    """Rebuild for each scheduled run where leads stood as far as was known then, beside where they really stood."""
+    """Show how far the picture that each scheduled run had differed from the truth.
+
+    One row per run and stage, with its leads by all log rows and by those that had arrived.
+    """
     return stock.stock_at_runs(*read_tables(spark, source, "lead_changes", "funnel_stages", "job_runs"))
 
 
 def approx_active_leads(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate how many different leads were worked on in each funnel per day and in the last 7 and 28 days."""
+    """Gauge how many leads the team has in hand: daily, weekly and four-weekly active leads.
+
+    One row per funnel and date. The lead counts come from sketches, with a typical error below 1 in 100.
+    """
     return stock.active_leads(read_table(spark, source, "lead_changes"))
 
 
 def cohort_outcomes(spark: SparkSession, source: str) -> DataFrame:
-    """Follow each creation week's leads as they age: how many have been won or lost after each further week."""
+    """Compare the leads of different weeks at the same age.
+
+    One row per week of creation and age in weeks, with the leads won and lost by then.
+    """
     return outcomes.cohorts(read_table(spark, source, "lead_changes"))
 
 
 def lead_survival_curve(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate the shares of leads still open and won by age in days, allowing for those not closed yet."""
+    """Show how quickly leads close, without being misled by those that are still young.
+
+    One row per age in days, with the shares still open and won.
+    """
     return outcomes.survival_curve(read_table(spark, source, "lead_changes"))
 
 
 def channel_attribution(spark: SparkSession, source: str) -> DataFrame:
-    """Credit won leads to the channel that they first came from and to the last one recorded before the win."""
+    """Tell marketing which channels bring in the leads that are won, and which close them.
+
+    One row per channel, with its wins by first and by last touch.
+    """
     return outcomes.attribution(read_table(spark, source, "lead_changes"))
 
 
 def top_lead_paths(spark: SparkSession, source: str, *, top: int = 20) -> DataFrame:
-    """Find the commonest routes that leads take through each funnel."""
+    """Show the ways that leads really take, which needn't be the ladder's.
+
+    The `top` sequences of stages per funnel.
+    """
     return routes.top_paths(*read_tables(spark, source, "lead_changes", "funnel_stages"), top)
 
 
 def ordered_funnel_depth(spark: SparkSession, source: str) -> DataFrame:
-    """Compare the stages that leads are credited with against those they visited, and visited in order."""
+    """Show how much of the funnel's credit for passed stages rests on stages that were skipped.
+
+    One row per funnel and step, with the leads credited, seen there, and seen at every step so far in order.
+    """
     return routes.funnel_depth(*read_tables(spark, source, "lead_changes", "funnel_stages"))
 
 
 def tag_outcomes(spark: SparkSession, source: str) -> DataFrame:
-    """Compare leads' present outcomes and win rates across the tags on their cards."""
+    """Show which tags mark promising leads.
+
+    One row per tag, with its leads by present outcome and their win rate.
+    """
     return tagging.outcomes_by_tag(*read_tables(spark, source, "lead_cards", "lead_changes"))
 
 
 def frequent_tag_sets(spark: SparkSession, source: str, *, min_percent: float = 0.5, min_leads: int = 5) -> DataFrame:
-    """Find the tags that often occur together on leads, as candidates for segments and exclusion rules."""
+    """Discover tags that go together, as a start for segments and exclusion rules.
+
+    One row per set of tags that enough leads have, with its support and lift.
+    """
     return tagging.frequent_sets(read_table(spark, source, "lead_cards"), min_percent, min_leads)

@@ -1,14 +1,15 @@
 -- The Kaplan-Meier curve of leads staying open, and the cumulative incidence of winning.
 WITH leads AS (
     SELECT min(created_at_dt) AS started_at,
-           coalesce(min(updated_at_dt) FILTER (status_id IN ('142', '143')), (SELECT max(updated_at_dt) FROM lead_changes))
-               AS ended_at,
+           coalesce(min(updated_at_dt) FILTER (status_id IN ('142', '143')),
+                    (SELECT max(updated_at_dt) FROM lead_changes)) AS ended_at,
            first(status_id ORDER BY updated_at_dt, status_id DESC) FILTER (status_id IN ('142', '143')) AS ending
     FROM lead_changes
     GROUP BY id
 ), ages AS (
     SELECT (date_diff('second', started_at, ended_at) // 86400)::INT AS age_days,
-           (sum(count(*)) OVER (ORDER BY age_days DESC))::BIGINT AS n_at_risk, count(*) FILTER (ending = '142') AS n_won,
+           (sum(count(*)) OVER (ORDER BY age_days DESC))::BIGINT AS n_at_risk,
+           count(*) FILTER (ending = '142') AS n_won,
            count(*) FILTER (ending = '143') AS n_lost, count(*) FILTER (ending IS NULL) AS n_censored
     FROM leads
     WHERE started_at <= ended_at

@@ -35,5 +35,5 @@ def losses_by_stage(transitions: DataFrame, stages: DataFrame) -> DataFrame:
         by_reason.join(by_stage, stage)
         .join(stage_names(stages).withColumnRenamed("status_id", "old_status_id"), stage, "left")
         .fillna("", "status_name")
-        .select(*stage, "reason", "status_name", "n_losses", "n_leads", *named(share_of_stage="n_losses / stage_losses"))
+        .selectExpr(*stage, "reason", "status_name", "n_losses", "n_leads", "n_losses / stage_losses AS share_of_stage")
     )

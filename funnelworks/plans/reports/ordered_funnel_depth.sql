@@ -14,7 +14,9 @@ WITH RECURSIVE steps AS (
     GROUP BY ALL
 )
 SELECT funnel_id, step_no, status_id,
-       (SELECT count(DISTINCT id) FROM visits v WHERE v.funnel_id = s.funnel_id AND v.step_no >= s.step_no) AS n_credited,
-       (SELECT count(DISTINCT id) FROM visits v WHERE v.funnel_id = s.funnel_id AND v.step_no = s.step_no) AS n_visited,
+       (SELECT count(DISTINCT id) FROM visits v WHERE v.funnel_id = s.funnel_id AND v.step_no >= s.step_no)
+           AS n_credited,
+       (SELECT count(DISTINCT id) FROM visits v WHERE v.funnel_id = s.funnel_id AND v.step_no = s.step_no)
+           AS n_visited,
        (SELECT count(*) FROM in_order o WHERE o.funnel_id = s.funnel_id AND o.step_no = s.step_no) AS n_in_order
 FROM steps s

@@ -3,7 +3,8 @@
 WITH counted AS (
     SELECT dt, type_funnel, status_id, ladder.status_name, pos AS ladder_position,
            count(DISTINCT lead_id)
-               FILTER (regexp_full_match(status_id, '[0-9]{1,18}') AND voronka = try_cast(status_id AS BIGINT)) AS n_leads
+               FILTER (regexp_full_match(status_id, '[0-9]{1,18}') AND voronka = try_cast(status_id AS BIGINT))
+               AS n_leads
     FROM snapshot_backfill snapshot JOIN ladder ON ladder.funnel_id = snapshot.pipeline_id
     GROUP BY ALL
 )

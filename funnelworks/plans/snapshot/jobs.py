@@ -24,7 +24,11 @@ def weekly_funnel_snapshot(
     tag_rule: TagRule = TagRule.BOTH,
     target: str | None = None,
 ) -> DataFrame:
-    """Append the funnel rows of the week before the run date to the snapshot table, and return the table."""
+    """Append last week's funnel rows to the snapshot table; this is the job that the scheduler runs.
+
+    The week is the Monday to Sunday before that of `run_date`. Returns the whole table. Running a week twice stores
+    it twice; `snapshot_week_replace` swaps a week instead.
+    """
     scope = Scope(funnel_id, [reported_week(run_date)], tag_rule=tag_rule)
     table = snapshot_table(spark, target)
     table.append(snapshot_rows(Crm.read(spark, source), scope))
@@ -34,7 +38,10 @@ def weekly_funnel_snapshot(
 def snapshot_all_funnels(
     spark: SparkSession, source: str, *, run_date: str = DEFAULT_RUN_DATE, target: str | None = None
 ) -> DataFrame:
-    """Run the weekly snapshot for every funnel of the account at once, each along its own ladder."""
+    """Append last week's rows of all the account's funnels in one go.
+
+    Each funnel follows its own ladder, and a lead seen in two funnels is treated in each.
+    """
     return weekly_funnel_snapshot(spark, source, run_date=run_date, funnel_id=None, target=target)
 
 
@@ -46,10 +53,10 @@ def snapshot_week_replace(
     funnel_id: int = MAIN_FUNNEL,
     target: str | None = None,
 ) -> DataFrame:
-    """Run a reported week again, late rows included, replacing that week in the snapshot table and no other.
+    """Correct one stored week for the log rows that came after it was reported.
 
-    An empty table is first given that week and the one before as they were first reported, from the log
-    rows that had arrived when each week closed.
+    The week is swapped whole or not at all, and no other is touched. An empty table is first given that week and
+    the one before as they were first reported, from the log rows that had arrived when each closed.
     """
     week = reported_week(run_date)
     crm = Crm.read(spark, source)
@@ -68,7 +75,10 @@ def snapshot_backfill(
     weeks_per_write: int = 26,
     target: str | None = None,
 ) -> DataFrame:
-    """Fill the snapshot table with every week of the logs, carrying on where an earlier backfill stopped."""
+    """Fill the snapshot table with the logs' entire history.
+
+    Given the `target` of a backfill that was stopped, it does only the weeks that are left.
+    """
     table = snapshot_table(spark, target)
     backfill(table, Crm.read(spark, source), Scope(funnel_id), weeks_per_write)
     return table.read()
@@ -77,7 +87,11 @@ def snapshot_backfill(
 def snapshot_scheduled_appends(
     spark: SparkSession, source: str, *, funnel_id: int = MAIN_FUNNEL, target: str | None = None
 ) -> DataFrame:
-    """Append the week of every valid start in the scheduler's list, and report what each run wrote."""
+    """Carry out all the starts in the scheduler's list against one snapshot table.
+
+    One row per run, with the rows that it wrote and those that its week holds in the end. A run with a malformed
+    date writes nothing.
+    """
     runs = read_table(spark, source, "job_runs")
     return append_runs(snapshot_table(spark, target), Crm.read(spark, source), runs, Scope(funnel_id))
 
@@ -85,55 +99,82 @@ def snapshot_scheduled_appends(
 def new_lead_stages(
     spark: SparkSession, source: str, *, run_date: str = DEFAULT_RUN_DATE, funnel_id: int = MAIN_FUNNEL
 ) -> DataFrame:
-    """Expand each lead created in the reported week to every stage up to its latest that isn't lost."""
+    """The part of a week's snapshot that shows how far the leads created that week got.
+
+    One row per stage up to the lead's latest other than lost, and per card.
+    """
     return _rows_of_kind(spark, source, Scope(funnel_id, [reported_week(run_date)], is_new=True, is_loss=False))
 
 
 def new_lead_losses(
     spark: SparkSession, source: str, *, run_date: str = DEFAULT_RUN_DATE, funnel_id: int = MAIN_FUNNEL
 ) -> DataFrame:
-    """List the leads both created and lost in the reported week, with the fields that hold the reason."""
+    """The part of a week's snapshot that shows leads lost in the week of their creation.
+
+    The rows carry the custom fields, in which the reason stands.
+    """
     return _rows_of_kind(spark, source, Scope(funnel_id, [reported_week(run_date)], is_new=True, is_loss=True))
 
 
 def older_lead_stages(
     spark: SparkSession, source: str, *, run_date: str = DEFAULT_RUN_DATE, funnel_id: int = MAIN_FUNNEL
 ) -> DataFrame:
-    """Expand each older lead that advanced or was reopened in the reported week to the stages it newly reached."""
+    """The part of a week's snapshot that shows the ground gained by leads from earlier weeks.
+
+    One row per stage newly reached by an advance or a reopening, and per card.
+    """
     return _rows_of_kind(spark, source, Scope(funnel_id, [reported_week(run_date)], is_new=False, is_loss=False))
 
 
 def older_lead_losses(
     spark: SparkSession, source: str, *, run_date: str = DEFAULT_RUN_DATE, funnel_id: int = MAIN_FUNNEL
 ) -> DataFrame:
-    """List the leads created before the reported week and lost in it, with the fields that hold the reason."""
+    """The part of a week's snapshot that shows the losses of leads from earlier weeks.
+
+    The rows carry the custom fields, in which the reason stands.
+    """
     return _rows_of_kind(spark, source, Scope(funnel_id, [reported_week(run_date)], is_new=False, is_loss=True))
 
 
 def run_week_bounds(spark: SparkSession, source: str) -> DataFrame:
-    """Check each scheduled run date and turn it into the Monday and Sunday of the week that it reports."""
+    """Tell which week each of the scheduler's starts stands for.
+
+    One row per run, flagging malformed dates and weeks that an earlier run already had.
+    """
     return run_weeks(read_table(spark, source, "job_runs")).drop("started_at")
 
 
 def stage_ladders(spark: SparkSession, source: str) -> DataFrame:
-    """Rank every funnel's stages from 0, each with the stages passed on the way to it."""
+    """List the order of stages on which every other job relies.
+
+    One row per stage with a numeric sort value: its rank `rn` from 0, and the way up to it.
+    """
     stage, ladder = ["funnel_id", "status_id", "status_name"], ["ladder_size", "stages_passed"]
     ranked = ladders(read_table(spark, source, "funnel_stages"), *stage, "position", *ladder)
     return ranked.selectExpr(*stage, "position - 1 AS rn", *ladder)
 
 
 def same_second_collapse(spark: SparkSession, source: str) -> DataFrame:
-    """Reduce each lead's changes within one second to the one highest on the ladder."""
+    """Settle which stage counts where a lead was saved several times in a second.
+
+    One row per lead, funnel and second, with the stage that is furthest on.
+    """
     return collapse_seconds(*read_tables(spark, source, "lead_changes", "funnel_stages"))
 
 
 def latest_open_state(spark: SparkSession, source: str) -> DataFrame:
-    """Find each lead's latest stage that isn't lost within its first week, for all weeks and funnels."""
+    """Show the stage up to which each new lead is credited, before cards and tags have a say.
+
+    One row per lead, funnel and week of creation.
+    """
     return first_week_states(*read_tables(spark, source, "lead_changes", "funnel_stages"))
 
 
 def latest_transitions(spark: SparkSession, source: str) -> DataFrame:
-    """Give older leads' last move out of each stage in each week, keeping advances and reopenings."""
+    """Show the moves for which older leads are credited, before cards and tags have a say.
+
+    One row per week, lead, funnel and stage left, with both ladder positions.
+    """
     return weekly_advances(*read_tables(spark, source, "status_transitions", "funnel_stages"))
 
 

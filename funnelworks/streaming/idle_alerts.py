@@ -34,8 +34,8 @@ class IdleAlerts(LiveTable):
         self.spells = Table(spark, f"{target}/spells", _SPELL_SCHEMA, partition_by="settled_week")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        closed_at = F.when(is_closed(), F.col("updated_at_dt"))
-        return rows.select("id", *named(first_at="updated_at_dt", last_at="updated_at_dt"), closed_at.alias("closed_at"))
+        closed_at = F.when(is_closed(), F.col("updated_at_dt")).alias("closed_at")
+        return rows.select("id", *named(first_at="updated_at_dt", last_at="updated_at_dt"), closed_at)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         first_week, latest = batch.agg(week_start(F.min("first_at")), epoch_seconds(F.max("last_at"))).first()

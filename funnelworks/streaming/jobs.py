@@ -29,7 +29,10 @@ def stream_funnel_snapshot(
     target: str | None = None,
     replay_batches: int = 3,
 ) -> DataFrame:
-    """Keep the weekly snapshot table current while both logs stream in, correcting past weeks for late rows."""
+    """Maintain the snapshot table continuously instead of once a week.
+
+    A late row corrects its week however old that is. The result equals a backfill of the rows read so far.
+    """
     cards, stages = read_tables(spark, source, "lead_cards", "funnel_stages")
     table = LiveSnapshot(spark, target or fresh_path(spark, "live-snapshot"), cards, stages, Scope(funnel_id))
     return _feed(spark, source, table, replay_batches)
@@ -38,14 +41,20 @@ def stream_funnel_snapshot(
 def stream_change_dedup(
     spark: SparkSession, source: str, *, target: str | None = None, replay_batches: int = 3
 ) -> DataFrame:
-    """Land the streamed change log with every change exactly once, though the source delivers some again."""
+    """Turn a change feed that delivers at least once into a table that has each change exactly once.
+
+    Deliveries are of one change if they differ in nothing but their time of arrival.
+    """
     return _feed(spark, source, LandedChanges(spark, target or fresh_path(spark, "landed-changes")), replay_batches)
 
 
 def stream_lead_progress(
     spark: SparkSession, source: str, *, target: str | None = None, replay_batches: int = 3
 ) -> DataFrame:
-    """Track each lead's present stage and the furthest that it has reached in each funnel."""
+    """Tell other systems where each lead stands as soon as that changes.
+
+    One row per lead and funnel, with its present stage, its furthest, and whether it was ever lost.
+    """
     stages = read_table(spark, source, "funnel_stages")
     table = LeadProgress(spark, target or fresh_path(spark, "lead-progress"), stages)
     return _feed(spark, source, table, replay_batches)
@@ -54,7 +63,10 @@ def stream_lead_progress(
 def stream_hourly_stage_entries(
     spark: SparkSession, source: str, *, late_hours: int = 24, target: str | None = None, replay_batches: int = 3
 ) -> DataFrame:
-    """Count the entries into each stage per hour, setting aside those that arrive late."""
+    """Feed a live chart of the entries into each stage.
+
+    One row per hour, funnel and status. Entries more than `late_hours` late are counted and stored apart.
+    """
     stages = read_table(spark, source, "funnel_stages")
     table = HourlyEntries(spark, target or fresh_path(spark, "hourly-entries"), stages, late_hours * 3600)
     return _feed(spark, source, table, replay_batches)
@@ -68,7 +80,10 @@ def stream_log_matching(
     target: str | None = None,
     replay_batches: int = 3,
 ) -> DataFrame:
-    """Match the two feeds against each other, flagging transitions that the change feed doesn't confirm in time."""
+    """Notice when the change feed falls behind the transition feed or drops rows.
+
+    One row per delivered transition, confirmed if the same change came within `tolerance_seconds`.
+    """
     table = LogMatching(spark, target or fresh_path(spark, "log-matching"), tolerance_seconds)
     return _feed(spark, source, table, replay_batches)
 
@@ -76,7 +91,10 @@ def stream_log_matching(
 def stream_edit_sessions(
     spark: SparkSession, source: str, *, gap_minutes: int = 30, target: str | None = None, replay_batches: int = 3
 ) -> DataFrame:
-    """Group each lead's changes into working sessions, so that a burst of saves counts as one contact."""
+    """Count contacts with a lead rather than saves.
+
+    One row per session: a lead's changes with no pause of more than `gap_minutes` between them.
+    """
     table = EditSessions(spark, target or fresh_path(spark, "edit-sessions"), gap_minutes * 60)
     return _feed(spark, source, table, replay_batches)
 
@@ -84,7 +102,10 @@ def stream_edit_sessions(
 def stream_idle_alerts(
     spark: SparkSession, source: str, *, idle_days: int = 7, target: str | None = None, replay_batches: int = 3
 ) -> DataFrame:
-    """Raise an alert when an open lead goes too long without a change, and close it when work resumes."""
+    """Warn of open leads that everyone has forgotten.
+
+    One row per pause of more than `idle_days`, with the time at which work resumed, if it has.
+    """
     table = IdleAlerts(spark, target or fresh_path(spark, "idle-alerts"), idle_days)
     return _feed(spark, source, table, replay_batches)
 

@@ -21,7 +21,8 @@ _LEADS = [*map(str, range(1, 26)), "007", "03", "", "tmp-1", " 4", "5\n", "12345
 _FUNNELS = [MAIN] * 12 + ["987"] * 4 + ["55", "404", "", None, f"0{MAIN}"]
 _STATUSES = ["1", "1", "1", "2", "2", "10", "x", "3", "4", "5", "6", "9", "77", "", "142", "143", "143", "143"]
 _NAMES = [None, "", "plain", "plain", ' "quoted", tab\t\\n \\', "line\r\nbreak 🚀", "\\N", "Ёлка", "ёлка", "￮"]
-_TAGS = [None, "", BOTH_TAGS, "Лендинг", "Заявка с сайта (чат), VIP", "лендинг,Заявка с сайта", " vip,,VIP ,demo", "demo"]
+_TAGS = [None, "", BOTH_TAGS, "Лендинг", "Заявка с сайта (чат), VIP", "лендинг,Заявка с сайта"]
+_TAGS += [" vip,,VIP ,demo", "demo"]
 _FIELDS = [
     None,
     "",
@@ -51,15 +52,10 @@ _SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30)
 def messy_tables(seed: int, n_rows: int = 900) -> dict[str, list[dict]]:
     """The rows of all five tables."""
     draw = random.Random(seed)
-    names = ["a", "a", "b", "", None]
     return {
         "lead_changes": _log(draw, n_rows),
         "status_transitions": _log(draw, n_rows),
-        "lead_cards": [
-            card(draw.randint(1, 30), draw.choice(names), draw.choice(_TAGS), draw.choice([int(MAIN)] * 3 + [987, None]))
-            for _ in range(40)
-        ]
-        + [card(7, "twin", "demo")] * 2,
+        "lead_cards": [_card(draw) for _ in range(40)] + [card(7, "twin", "demo")] * 2,
         "funnel_stages": [
             {"id": funnel, "status_id": status, "status_name": f"{status} of {funnel}", "status_sort": sort}
             for funnel, ladder in _LADDERS.items()
@@ -77,6 +73,11 @@ def write_messy_source(folder: Path, seed: int, n_rows: int = 900) -> str:
     return write_source(folder, **messy_tables(seed, n_rows))
 
 
+def _card(draw: random.Random) -> dict:
+    names, funnels = ["a", "a", "b", "", None], [int(MAIN)] * 3 + [987, None]
+    return card(draw.randint(1, 30), draw.choice(names), draw.choice(_TAGS), draw.choice(funnels))
+
+
 def _time(draw: random.Random) -> datetime:
     return _SKIPPED_HOUR if draw.random() < 0.01 else at(draw.choice(_DAYS), draw.choice(_SECONDS))
 

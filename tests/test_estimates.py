@@ -29,7 +29,8 @@ def test_active_leads_are_within_five_percent(spark, source):
         WHERE seen.day BETWEEN days.day - 27 AND days.day
         GROUP BY ALL
     """
-    for estimated, exact in zip(rows_of(approx_active_leads(spark, source)), rows_of(run_sql(source, sql)), strict=True):
+    estimates = rows_of(approx_active_leads(spark, source))
+    for estimated, exact in zip(estimates, rows_of(run_sql(source, sql)), strict=True):
         assert estimated[:3] == exact[:3]
         assert estimated[3:] == pytest.approx(exact[3:], rel=0.05, abs=2)
 

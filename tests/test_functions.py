@@ -80,12 +80,12 @@ def test_fields_read_the_same_in_every_spelling(spark):
     cases = [random_entries(draw) for _ in range(600)]
     texts = [json.dumps(entries, sort_keys=draw.random() < 0.2, **draw.choice(spellings)) for entries in cases]
     compact = custom_fields.compact_fields("x")
-    results = evaluate(spark, F.array(custom_fields.field_value(compact, 504), custom_fields.only_fields(compact, 504)), texts)
+    readings = F.array(custom_fields.field_value(compact, 504), custom_fields.only_fields(compact, 504))
 
     def values_of(entries):
         return [[item["value"] for item in entry["values"]] for entry in entries]
 
-    for entries, (value, kept) in zip(cases, results):
+    for entries, (value, kept) in zip(cases, evaluate(spark, readings, texts)):
         wanted = values_of(entry for entry in entries if entry["id"] == 504)
         assert value == (wanted[0][0] if wanted and wanted[0] else None)
         assert values_of(json.loads(kept)) == wanted

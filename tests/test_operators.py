@@ -68,7 +68,8 @@ def test_spans_merge_up_to_and_including_the_gap(spark):
         [("a", at(seconds=first), at(seconds=last), 1) for first, last in seconds],
         "id string, first_at timestamp_ntz, last_at timestamp_ntz, n long",
     )
-    merged = [("a", at(seconds=first), at(seconds=last), n) for first, last, n in [(0, 10, 2), (21, 110, 3), (121, 121, 1)]]
+    expected = [(0, 10, 2), (21, 110, 3), (121, 121, 1)]
+    merged = [("a", at(seconds=first), at(seconds=last), n) for first, last, n in expected]
     assert rows_of(merge_spans(spans, 10, F.sum("n").alias("n"))) == merged
 
 

@@ -44,7 +44,9 @@ def test_reports_use_neither_cross_joins_nor_python(spark, messy_source, plan_of
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(JOBS[name](spark, messy_source)))
 
 
-@pytest.mark.parametrize("name", ["new_lead_stages", "latest_transitions", "weekly_stage_conversion", "tag_rule_impact"])
+@pytest.mark.parametrize(
+    "name", ["new_lead_stages", "latest_transitions", "weekly_stage_conversion", "tag_rule_impact"]
+)
 def test_the_wide_texts_are_read_only_where_they_matter(spark, messy_source, plan_of, name):
     read_schemas = re.findall("ReadSchema: .*", plan_of(JOBS[name](spark, messy_source)))
     assert read_schemas and not any("custom_fields" in schema for schema in read_schemas)
@@ -67,12 +69,13 @@ def test_top_lists_are_cut_before_and_after_their_shuffle(spark, messy_source, p
     assert len(re.findall(r"\) WindowGroupLimit", plan_of(JOBS[name](spark, messy_source)))) == 2
 
 
-@pytest.mark.parametrize("operator", [lambda e: with_neighbours(e, ["k"], "t", ["v"]), lambda e: runs(e, "k", "t", "v")])
-def test_one_busy_key_is_spread_over_tasks(spark, operator):
+@pytest.mark.parametrize(("operator", "columns"), [(with_neighbours, (["k"], "t", ["v"])), (runs, ("k", "t", "v"))])
+def test_one_busy_key_is_spread_over_tasks(spark, operator, columns):
     time = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, int(id)) AS t"
     events = spark.range(20_000).selectExpr("'busy' AS k", time, "id % 2 AS v")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        per_task = Counter(row.task for row in operator(events).withColumn("task", F.spark_partition_id()).collect())
+        rows = operator(events, *columns).withColumn("task", F.spark_partition_id()).collect()
+    per_task = Counter(row.task for row in rows)
     assert max(per_task.values()) < 0.25 * per_task.total()
 
 

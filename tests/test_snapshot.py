@@ -53,7 +53,8 @@ def test_the_week_runs_from_monday_midnight_through_sunday(snapshot):
 def test_a_lead_lost_in_its_first_week_has_its_stages_and_a_loss_with_the_reason(snapshot):
     text = fields((501, "web"), (502, "north"), (503, "10"), (504, "too dear"))
     changes = [log_row("1", "1", at(1), custom_fields=text), log_row("1", "143", at(2), custom_fields=text)]
-    assert rows_of(snapshot(lead_changes=changes), "voronka", "status_name", "upd", "custom_fields", "reson_refuse") == [
+    rows = snapshot(lead_changes=changes)
+    assert rows_of(rows, "voronka", "status_name", "upd", "custom_fields", "reson_refuse") == [
         (1, "stage 1", at(1), "", ""),
         (143, LOSS_NAME, at(2), text, "too dear"),
     ]

@@ -11,7 +11,17 @@ from funnelworks.sources.folders import Folder
 from funnelworks.streaming import jobs, lead_progress, live_table
 from funnelworks.streaming.hourly_entries import HourlyEntries
 from tests.messy_data import messy_tables
-from tests.support import STAGES, assert_as_defined, assert_same, at, log_row, rows_of, run_sql, write_source, write_table
+from tests.support import (
+    STAGES,
+    assert_as_defined,
+    assert_same,
+    at,
+    log_row,
+    rows_of,
+    run_sql,
+    write_source,
+    write_table,
+)
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 

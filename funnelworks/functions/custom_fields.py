@@ -51,10 +51,12 @@ def field_entries(text: ColumnOrName) -> Column:
     return F.from_json(text, _ENTRIES, {"allowSingleQuotes": "false"})
 
 
-def field_value(compact: ColumnOrName, field_id: int) -> Column:
-    """The first value of the first entry with this id in a compact text, null if there is none."""
+def field_value(compact: str, field_id: int) -> Column:
+    """The first value of the first entry with this id in a column of compact text, null if there is none."""
     first_value = rf'\{{"id":{field_id},"name":{_STRING},"values":\[(?:\{{"value":({_STRING}))?'
-    return F.get_json_object(F.regexp_extract(compact, first_value, 1), "$")
+    quoted = F.regexp_extract(compact, first_value, 1)
+    has_escapes = F.col(compact).contains("\\")
+    return F.when(has_escapes, F.get_json_object(quoted, "$")).otherwise(F.get(F.split(quoted, '"'), 1))
 
 
 def only_fields(compact: ColumnOrName, *field_ids: int) -> Column:
@@ -63,12 +65,13 @@ def only_fields(compact: ColumnOrName, *field_ids: int) -> Column:
     return F.concat(F.lit("["), F.array_join(F.regexp_extract_all(compact, F.lit(wanted), 0), ","), F.lit("]"))
 
 
-def stated_reason(compact: ColumnOrName) -> Column:
-    """The refusal reason in a compact text as a label, '' if there is none."""
+def stated_reason(compact: str) -> Column:
+    """The refusal reason in a column of compact text as a label, '' if there is none."""
     return F.coalesce(as_label(field_value(compact, REFUSAL_REASON)), F.lit(""))
 
 
 def cut_reason(text: ColumnOrName = "custom_fields") -> Column:
     """The refusal reason as the snapshot reports it: a fixed piece of the raw text, '' if that is too short."""
-    # Skipping to the piece is several times faster than `split_part`, which cuts out all of them.
-    return F.regexp_extract(text, f'^(?:[^"]*+"){{{REASON_PIECE - 1}}}+([^"]*+)', 1)
+    # Cheaper than `split_part`, which cuts out every piece. The added quotes supply the missing, empty ones.
+    padded = F.concat(text, F.lit('"' * REASON_PIECE))
+    return F.substring_index(F.substring_index(padded, '"', REASON_PIECE), '"', -1)

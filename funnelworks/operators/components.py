@@ -13,8 +13,8 @@ from funnelworks.sources.folders import materialise
 # Tasks are sent this module's code, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# This many edges take 16 MB.
-SINGLE_TASK_EDGES = 1_000_000
+# This many edges take 4 MB.
+SINGLE_TASK_EDGES = 250_000
 
 
 def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) -> DataFrame:
@@ -54,10 +54,12 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    # The first pass goes by the ids themselves, which at once collapses any star around its smallest node.
+    rank = F.xxhash64("candidate", F.lit(seed)) if seed else F.col("candidate")
     return (
         edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
         .groupBy("node")
-        .agg(F.min_by("candidate", F.xxhash64("candidate", F.lit(seed))).alias("leader"))
+        .agg(F.min_by("candidate", rank).alias("leader"))
     )
 
 

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelworks.sources.folders import materialise
+
 MAX_BROADCAST_BYTES = 8 * 2**20
+HOT_KEYS = 10_000
 
 
 def broadcast_if_small(settings: DataFrame) -> DataFrame:
@@ -14,3 +17,14 @@ def broadcast_if_small(settings: DataFrame) -> DataFrame:
     """
     estimated_bytes = int(str(settings._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     return F.broadcast(settings) if estimated_bytes <= MAX_BROADCAST_BYTES else settings
+
+
+def join_hot_keys_apart(rows: DataFrame, entries: DataFrame, key: str, n_rows: str) -> DataFrame:
+    """Join rows to the one entry of their key, where an entry's column `n_rows` tells how many rows that is.
+
+    The entries of the `HOT_KEYS` largest keys are broadcast, so their rows stay where they are. Every key
+    that is shuffled then holds less than one part in `HOT_KEYS` of the rows.
+    """
+    entries = materialise(entries)
+    hot = F.broadcast(entries.orderBy(F.desc(n_rows), key).limit(HOT_KEYS))
+    return rows.join(hot, key).union(rows.join(hot, key, "left_anti").join(entries, key))

@@ -33,7 +33,7 @@ def transition_export_load(
     target = target or fresh_path(spark, "transition-log")
     if export is None:
         export = fresh_path(spark, "transition-export")
-        write_delimited(read_table(spark, source, "status_transitions"), export)
+        write_delimited(read_table(spark, source, "status_transitions").drop("change_date"), export)
     typed = Table(spark, f"{target}/typed", transition_export.TYPED_SCHEMA)
     quarantine = Table(spark, f"{target}/quarantine", transition_export.QUARANTINE_SCHEMA)
     transition_export.load_transitions(read_delimited(spark, export, SCHEMAS["status_transitions"]), typed, quarantine)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.functions.times import midnight
+from funnelworks.functions.columns import named
 from funnelworks.operators.ladders import on_ladder
+from funnelworks.sources.folders import materialise
 from funnelworks.sources.table import Table
 
 # `sort` and `ts_captured` are stored because a late row of the same second must be weighed against them.
@@ -16,21 +17,16 @@ STATE_SCHEMA = """
 _PRECEDENCE = ["updated_at_dt", "sort", "ts_captured", "status_id", "pipeline_id", "name", "custom_fields"]
 
 
-def as_states(changes: DataFrame, stages: DataFrame) -> DataFrame:
-    """Each change as the state that its lead would have if this were its only one."""
+def as_states(changes: DataFrame, stages: DataFrame, *kept: str) -> DataFrame:
+    """Each change as the state that its lead would have if this were its only one, with any `kept` columns."""
     return on_ladder(changes, stages, "sort", how="left").selectExpr(
-        "id", *_PRECEDENCE, "updated_at_dt AS first_change_at"
+        "id", *_PRECEDENCE, "updated_at_dt AS first_change_at", *kept
     )
 
 
 def merge_states(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """One state per lead. Only maxima and minima are taken, so the order and repetition of merges don't matter."""
-    return (
-        stored.unionByName(arriving)
-        .groupBy("id")
-        .agg(F.max(F.struct(*_PRECEDENCE)).alias("latest"), F.min("first_change_at").alias("first_change_at"))
-        .select("id", "latest.*", "first_change_at")
-    )
+    return _reduce(stored.unionByName(arriving), "id")
 
 
 def merge_by_month(table: Table, changes: DataFrame, stages: DataFrame) -> list[str]:
@@ -39,13 +35,22 @@ def merge_by_month(table: Table, changes: DataFrame, stages: DataFrame) -> list[
     Each merge records its month's row count. A month is skipped if it still has that count, so a stopped
     load carries on where it was, and a month that was merged before it was over is merged again.
     """
-    month = F.trunc(F.to_date("ts_captured"), "month")
-    batches = changes.groupBy(month.alias("start"), F.add_months(month, 1).alias("end")).count().collect()
-    states = as_states(changes, stages)
+    changes = changes.withColumn("month", F.trunc(F.to_date("ts_captured"), "month"))
     merged = dict(table.progress or {})
-    due = [(start, end, n_rows) for start, end, n_rows in sorted(batches) if merged.get(f"{start:%Y-%m}") != n_rows]
-    for start, end, n_rows in due:
-        arriving = states.where((F.col("ts_captured") >= midnight(start)) & (F.col("ts_captured") < midnight(end)))
-        merged[f"{start:%Y-%m}"] = n_rows
-        table.replace(merge_states(table.read(), arriving), progress=merged)
-    return [f"{start:%Y-%m}" for start, _, _ in due]
+    sizes = dict(changes.groupBy("month").count().collect())
+    due = sorted(month for month, n_rows in sizes.items() if merged.get(f"{month:%Y-%m}") != n_rows)
+    # One scan of the log cuts all the batches, each already reduced to a row per lead.
+    states = as_states(changes.where(F.col("month").isin(due)), stages, "month")
+    batches = materialise(_reduce(states, "month", "id"), partition_by="month")
+    for month in due:
+        merged[f"{month:%Y-%m}"] = sizes[month]
+        table.replace(merge_states(table.read(), batches.where(F.col("month") == month).drop("month")), progress=merged)
+    return [f"{month:%Y-%m}" for month in due]
+
+
+def _reduce(states: DataFrame, *keys: str) -> DataFrame:
+    return (
+        states.groupBy(*keys)
+        .agg(*named(latest=f"max(struct({', '.join(_PRECEDENCE)}))", first_change_at="min(first_change_at)"))
+        .select(*keys, "latest.*", "first_change_at")
+    )

@@ -7,6 +7,7 @@ from funnelworks.functions.columns import named
 from funnelworks.functions.custom_fields import MAIL, PHONES, compact_fields, field_entries, only_fields
 from funnelworks.functions.text import as_label, as_number
 from funnelworks.operators.components import SINGLE_TASK_EDGES, connected_components
+from funnelworks.operators.joins import join_hot_keys_apart
 from funnelworks.sources.folders import materialise
 
 
@@ -36,16 +37,15 @@ def lead_groups(changes: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES)
     millions share makes one link for each of them.
     """
     contacts = materialise(lead_contacts(changes))
-    shared = materialise(
-        contacts.dropna().groupBy("contact").agg(*named(a="min(lead_id)", last="max(lead_id)")).where("a < last")
-    )
-    links = contacts.join(shared, "contact").selectExpr("a", "lead_id AS b")
-    members = connected_components(links, single_task_edges).withColumnRenamed("node", "lead_id")
-    groups = materialise(members.groupBy("component").agg(*named(first_lead="min(lead_id)", n_leads="count(*)")))
+    usage = contacts.dropna().groupBy("contact").agg(*named(a="min(lead_id)", n_rows="count(*)"))
+    links = join_hot_keys_apart(contacts, usage.where("n_rows > 1"), "contact", "n_rows")
+    members = connected_components(links.selectExpr("a", "lead_id AS b"), single_task_edges)
+    groups = members.groupBy("component").agg(*named(first_lead="min(node)", n_leads="count(*)"))
+    grouped = join_hot_keys_apart(members, groups, "component", "n_leads").withColumnRenamed("node", "lead_id")
     return (
         contacts.select("lead_id")
         .distinct()
-        .join(members.join(groups, "component"), "lead_id", "left")
+        .join(grouped, "lead_id", "left")
         .select("lead_id", *named(group_id="coalesce(first_lead, lead_id)", group_size="coalesce(n_leads, 1)"))
     )
 

@@ -49,7 +49,8 @@ def open_value(changes: DataFrame, transitions: DataFrame, stages: DataFrame) ->
     """Per open stage that holds leads: their latest budgets in sum, and that sum weighted by the chance of winning."""
     leads = (
         on_ladder(changes, stages, "stage_no")
-        .withColumn("budget_text", field_value(compact_fields(), BUDGET))
+        .withColumn("fields", compact_fields())
+        .withColumn("budget_text", field_value("fields", BUDGET))
         .withColumn("budget", as_number("budget_text"))
         .groupBy("id")
         .agg(

@@ -47,7 +47,9 @@ def group_reasons(
         .selectExpr("reason", "n_leads", "grams", "inline_outer(standards)")
         .join(_circumstance_fit(usage, standards), ["reason", "standard"], "left")
         .select(
-            *["reason", "n_leads", "standard"],
+            "reason",
+            "n_leads",
+            "standard",
             *named(
                 edits=f"CASE WHEN {_is_typo('reason', 'standard')} THEN levenshtein(reason, standard) END",
                 shared_grams="size(array_intersect(grams, standard_grams))",

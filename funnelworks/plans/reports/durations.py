@@ -35,7 +35,10 @@ def dwell_times(changes: DataFrame, stages: DataFrame) -> DataFrame:
         with_stage(totals, stages)
         .join(histogram_percentiles(lengths, ["stage_no"], "seconds", "n", [50, 90]), "stage_no", "left")
         .select(
-            *["funnel_id", "status_id", "n_finished", "n_unfinished"],
+            "funnel_id",
+            "status_id",
+            "n_finished",
+            "n_unfinished",
             *named(mean_seconds="try_divide(all_seconds, n_finished)", p50_seconds="p50", p90_seconds="p90"),
         )
     )
@@ -51,7 +54,10 @@ def stalled(changes: DataFrame, stages: DataFrame, cards: DataFrame, days: int)
         .where(F.col("seconds") > days * DAY_SECONDS)
         .join(names, "id", "left")
         .select(
-            *["id", "funnel_id", "status_id", "status_name"],
+            "id",
+            "funnel_id",
+            "status_id",
+            "status_name",
             *named(
                 entered_at="first_at",
                 last_saved_at="last_at",

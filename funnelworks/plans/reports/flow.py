@@ -27,7 +27,10 @@ def entry_trend(transitions: DataFrame, stages: DataFrame) -> DataFrame:
         .fillna(0, "n_leads")
         .withColumn("before", F.expr(f"lag(n_leads) OVER ({by_week})"))
         .select(
-            *["funnel_id", "status_id", "dt", "n_leads"],
+            "funnel_id",
+            "status_id",
+            "dt",
+            "n_leads",
             *named(
                 week_change="n_leads - before",
                 growth="try_divide(n_leads - before, before)",

@@ -24,7 +24,8 @@ def losses_by_stage(transitions: DataFrame, stages: DataFrame) -> DataFrame:
     by_reason = (
         transitions.fillna("", stage)
         .where(is_lost() & ~is_lost("old_status_id"))
-        .withColumn("reason", stated_reason(compact_fields()))
+        .withColumn("fields", compact_fields())
+        .withColumn("reason", stated_reason("fields"))
         .groupBy(*stage, "id", "updated_at_dt")
         .agg(*named(reason="max(reason)"))
         .groupBy(*stage, "reason")

@@ -61,16 +61,18 @@ def attribution(changes: DataFrame) -> DataFrame:
     Of several channels in one second the greatest counts; a lead without any has the channel ''.
     """
     seconds = (
-        changes.withColumn("channel", field_value(compact_fields(), CHANNEL))
-        .groupBy("id", "updated_at_dt")
-        .agg(*named(channel="nullif(max(channel), '')"), first_time(is_won()).alias("won_at"))
+        changes.withColumn("fields", compact_fields())
+        .select("id", "updated_at_dt", field_value("fields", CHANNEL).alias("channel"), is_won().alias("won"))
+        .distinct()
         .withColumns({"second": epoch_seconds("updated_at_dt"), "week": week_start("updated_at_dt")})
         .select(
-            *["id", "week", "won_at"],
+            "id",
+            "week",
             *named(
                 begins_at="updated_at_dt",
-                first_touch="IF(channel IS NULL, NULL, struct(-second AS precedence, channel))",
-                last_touch="IF(channel IS NULL, NULL, struct(second AS precedence, channel))",
+                won_at="IF(won, updated_at_dt, NULL)",
+                first_touch="IF(channel <> '', struct(-second AS precedence, channel), NULL)",
+                last_touch="IF(channel <> '', struct(second AS precedence, channel), NULL)",
             ),
         )
     )

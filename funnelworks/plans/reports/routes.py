@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
 from funnelworks.functions.statuses import is_lost
+from funnelworks.functions.times import hour_start
 from funnelworks.operators.joins import broadcast_if_small
 from funnelworks.operators.ladders import STAGE_KEY, ladders, on_ladder
 from funnelworks.operators.rankings import top_shares
@@ -27,8 +28,8 @@ def funnel_depth(changes: DataFrame, stages: DataFrame) -> DataFrame:
     """Per step of a ladder without lost: leads that got at least there, visited it, and visited all up to it in order.
 
     Depth in order is found by going through a lead's visits and climbing whenever the next step comes up.
-    So that no lead's whole history is gathered, each day is first reduced to a small map that tells,
-    for each step awaited in the morning, how deep the lead is by night. The days' maps are then chained.
+    So that no lead's whole history is gathered, each hour is first reduced to a small map that tells, for
+    each step awaited at its start, how deep the lead is by its end. The hours' maps are then chained.
     """
     steps = (
         ladders(stages, *STAGE_KEY, "funnel_id", "position")
@@ -36,18 +37,18 @@ def funnel_depth(changes: DataFrame, stages: DataFrame) -> DataFrame:
         .select(*STAGE_KEY, "funnel_id", *named(step_no="row_number() OVER (PARTITION BY funnel_id ORDER BY position)"))
     )
     climb = "awaited -> aggregate(visits, awaited - 1, (depth, step) -> IF(step = depth + 1, step, depth))"
-    days = (
+    hours = (
         changes.join(broadcast_if_small(steps), STAGE_KEY)
-        .groupBy("id", "funnel_id", F.to_date("updated_at_dt").alias("day"))
+        .groupBy("id", "funnel_id", hour_start("updated_at_dt").alias("hour"))
         .agg(*named(visits="sort_array(collect_set(struct(updated_at_dt, step_no))).step_no"))
         .withColumn("steps", F.array_distinct("visits"))
         .withColumn("depths", F.expr(f"transform(steps, {climb})"))
     )
-    chain = "(depth, day) -> coalesce(try_element_at(map_from_arrays(day.steps, day.depths), depth + 1), depth)"
+    chain = "(depth, hour) -> coalesce(try_element_at(map_from_arrays(hour.steps, hour.depths), depth + 1), depth)"
     counts = (
-        days.groupBy("id", "funnel_id")
-        .agg(*named(days="sort_array(collect_list(struct(day, steps, depths)))"))
-        .select("funnel_id", *named(visited="flatten(days.steps)", depth=f"aggregate(days, 0, {chain})"))
+        hours.groupBy("id", "funnel_id")
+        .agg(*named(hours="sort_array(collect_list(struct(hour, steps, depths)))"))
+        .select("funnel_id", *named(visited="flatten(hours.steps)", depth=f"aggregate(hours, 0, {chain})"))
         .withColumn("step_no", F.expr("explode(sequence(1, array_max(visited)))"))
         .groupBy("funnel_id", "step_no")
         .agg(

@@ -2,11 +2,11 @@
 
 Cards aren't unique, and the snapshot repeats a row for each card that it could have been given:
 
-| movement           | named by                       | tagged by | admitted by                        |
-| ------------------ | ------------------------------ | --------- | ---------------------------------- |
-| new lead's stages  | each card                      | that card | that card                          |
-| older lead's       | each card in the lead's funnel | no card   | each distinct name among the cards |
-| loss               | each card                      | each card | the card that tags it              |
+| movement            | named by                       | tagged by | admitted by                        |
+| ------------------- | ------------------------------ | --------- | ---------------------------------- |
+| new lead's stages   | each card                      | that card | that card                          |
+| older lead's stages | each card in the lead's funnel | no card   | each distinct name among the cards |
+| loss                | each card                      | each card | the card that tags it              |
 
 A card admits a movement unless the tag rule excludes it. Where no card matches, the movement stays, once,
 with empty texts. Stages find the cards that name them by the id as a number, so '007' finds card 7;
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from funnelworks.functions.columns import named
 from funnelworks.functions.tags import TagRule, website_tag_count
 
-# The id without leading zeros. Ids that aren't numbers keep their text, so they don't pile up on a null key.
-_PLAIN_ID = "coalesce(CAST(lead_id AS string), id)"
+# The lead's id for matching as text: null unless the logs spell it just as the number is written.
+_EXACT_ID = "IF(id = CAST(lead_id AS string), lead_id, NULL)"
 _IS_NEW_STAGES = "(is_new AND NOT is_loss)"
 
 
@@ -38,10 +38,10 @@ def with_card_texts(movements: DataFrame, cards: DataFrame, rule: TagRule) -> Da
         .agg(*named(website_tags="min(website_tags)", count="IF(for_loss, count(*), 1)"))
     )
     names_it = f"""
-        IF(is_loss, id, {_PLAIN_ID}) = CAST(naming.card_id AS string)
+        {_finds(f"IF(is_loss, {_EXACT_ID}, lead_id)", "naming")}
         AND (is_new OR is_loss OR pipeline_id = CAST(card_funnel AS string))
     """
-    admits_it = f"id = CAST(admitting.card_id AS string) AND is_loss = for_loss AND NOT {_IS_NEW_STAGES}"
+    admits_it = f"{_finds(_EXACT_ID, 'admitting')} AND IF(is_loss, for_loss, NOT for_loss AND NOT is_new)"
     return (
         movements.alias("movement")
         .join(naming.alias("naming"), F.expr(names_it), "left")
@@ -85,7 +85,8 @@ def with_card_counts(movements: DataFrame, cards: DataFrame, rule: TagRule, funn
     """
     return (
         movements.alias("movement")
-        .join(counts, F.expr(f"{_PLAIN_ID} = CAST(card_id AS string)"), "left")
+        # Matching as text gives the counts a shuffle of their own, without which a hot lead couldn't be split.
+        .join(counts, F.expr("coalesce(CAST(lead_id AS string), id) = CAST(card_id AS string)"), "left")
         .selectExpr(
             "movement.*",
             f"{n_rows} AS n_rows",
@@ -96,6 +97,11 @@ def with_card_counts(movements: DataFrame, cards: DataFrame, rule: TagRule, funn
     )
 
 
+def _finds(number: str, cards: str) -> str:
+    """The condition that a card has this id. Where that is null, a hash stands in, so null isn't a hot key."""
+    return f"coalesce({number}, xxhash64(id)) = {cards}.card_id AND {number} IS NOT NULL"
+
+
 def _with_blanks(cards: DataFrame) -> DataFrame:
     return cards.select(
         website_tag_count().alias("website_tags"),

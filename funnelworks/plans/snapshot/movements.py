@@ -48,15 +48,19 @@ def candidates(logs: DataFrame, with_texts: bool, per: Sequence[str] = ()) -> Da
     """The rows of stacked logs that may decide a movement, with their week `dt` and the flags `is_new` and `is_loss`.
 
     Titles and custom fields make up most of the logs' bytes. They are kept for losses only, and without
-    `with_texts` they aren't read at all, which leaves one loss per lead and week. The columns
-    named in `per` are kept too.
+    `with_texts` they aren't read at all, which leaves one loss per lead and week. The columns named in `per`
+    are kept too.
     """
     is_loss = f"status_id = '{LOST}'"
     stage_left = "old_status_id" if "old_status_id" in logs.columns else "NULL"
     texts = {text: f"IF({is_loss} AND {with_texts}, coalesce({text}, ''), '')" for text in ("name", "custom_fields")}
     return (
         logs.select(
-            *["id", "pipeline_id", "status_id", "created_at_dt", *per],
+            "id",
+            "pipeline_id",
+            "status_id",
+            "created_at_dt",
+            *per,
             week_start("updated_at_dt").alias("dt"),
             week_start("created_at_dt").alias("first_week"),
             *named(upd="updated_at_dt", is_new="log_name = 'lead_changes'", is_loss=is_loss, **texts),
@@ -99,7 +103,10 @@ def deciding_rows(rows: DataFrame, stages: DataFrame) -> DataFrame:
         .agg(*named(latest="max(struct(upd, IF(is_new, sort, position), status_id, created_at_dt, position))"))
         .selectExpr(
             *movement,
-            *["latest.status_id", "latest.upd", "latest.created_at_dt", "old_position"],
+            "latest.status_id",
+            "latest.upd",
+            "latest.created_at_dt",
+            "old_position",
             f"IF(old_status_id = '{LOST}', 0, old_position) AS above",
             "IF(is_loss, 0, coalesce(latest.position, 0)) AS through",
         )
@@ -127,7 +134,14 @@ def weekly_advances(transitions: DataFrame, stages: DataFrame) -> DataFrame:
         movements(rows.where("NOT is_loss").fillna("", "old_status_id"), stages)
         .join(broadcast_if_small(held), OLD_STAGE_KEY, "left")
         .selectExpr(
-            *["dt", "id", "pipeline_id", "old_status_id", "status_id AS new_status_id", "upd"],
-            *["old_position AS ind_old", "through AS ind_new", "coalesce(stages_passed, '') AS stages_before"],
+            "dt",
+            "id",
+            "pipeline_id",
+            "old_status_id",
+            "status_id AS new_status_id",
+            "upd",
+            "old_position AS ind_old",
+            "through AS ind_new",
+            "coalesce(stages_passed, '') AS stages_before",
         )
     )

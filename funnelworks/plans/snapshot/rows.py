@@ -65,8 +65,17 @@ def snapshot_tally(crm: Crm, scope: Scope, with_texts: bool = True, per: Sequenc
         raise ValueError("a tally covers one funnel; the scope must name it")
     moved = movements(candidates_in_scope(crm.logs, crm.stages, scope, with_texts, per), crm.stages)
     return _per_stage(with_card_counts(moved, crm.cards, scope.tag_rule, scope.funnel_id), crm.stages).selectExpr(
-        *["dt", "type_funnel", "voronka", "lead_id", "old_status_id", "custom_fields", "reson_refuse"],
-        *["n_rows", "n_cards", "website_tags", *per],
+        "dt",
+        "type_funnel",
+        "voronka",
+        "lead_id",
+        "old_status_id",
+        "custom_fields",
+        "reson_refuse",
+        "n_rows",
+        "n_cards",
+        "website_tags",
+        *per,
     )
 
 

@@ -48,13 +48,13 @@ def scratch_folder(spark: SparkSession) -> Iterator[None]:
         files.delete(location, True)
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write rows to the shared folder and read them back, to use them several times or to cut a long lineage.
 
     The copy survives the loss of executors. Unlike a checkpoint, it also tells the planner its true size.
     """
     path = fresh_path(rows.sparkSession, "intermediate")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

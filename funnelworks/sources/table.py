@@ -90,7 +90,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"
-        rows = rows.to(self.schema)
+        rows = rows.selectExpr(*self.schema.names).to(self.schema)
         if self.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)

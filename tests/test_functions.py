@@ -14,8 +14,9 @@ from tests.support import BOTH_TAGS, fields
 
 
 def evaluate(spark, column, values):
-    """The column's result for each value of a text column `x`."""
-    return [row[0] for row in spark.createDataFrame([(v,) for v in values], "x string").select(column).collect()]
+    """The column's result for each value of a text column `x`, which is also there as `compact` custom fields."""
+    rows = spark.createDataFrame([(value,) for value in values], "x string")
+    return [row[0] for row in rows.withColumn("compact", custom_fields.compact_fields("x")).select(column).collect()]
 
 
 def test_only_plain_digits_are_numbers(spark):
@@ -79,8 +80,7 @@ def test_fields_read_the_same_in_every_spelling(spark):
     spellings = [{"separators": (",", ":"), "ensure_ascii": False}, {"separators": (",", ":")}, {"indent": 1}]
     cases = [random_entries(draw) for _ in range(600)]
     texts = [json.dumps(entries, sort_keys=draw.random() < 0.2, **draw.choice(spellings)) for entries in cases]
-    compact = custom_fields.compact_fields("x")
-    readings = F.array(custom_fields.field_value(compact, 504), custom_fields.only_fields(compact, 504))
+    readings = F.array(custom_fields.field_value("compact", 504), custom_fields.only_fields("compact", 504))
 
     def values_of(entries):
         return [[item["value"] for item in entry["values"]] for entry in entries]
@@ -101,4 +101,4 @@ def test_anything_but_a_whole_array_of_entries_is_unreadable(spark):
 def test_very_long_fields_are_read_whole(spark):
     note = 'a "quoted" \\ note\n' * 20_000
     text = fields(*[(508, "x", "y")] * 5_000, (504, note))
-    assert evaluate(spark, custom_fields.field_value(custom_fields.compact_fields("x"), 504), [text]) == [note]
+    assert evaluate(spark, custom_fields.field_value("compact", 504), [text]) == [note]

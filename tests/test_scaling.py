@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelworks.catalog import JOBS
-from funnelworks.operators.joins import broadcast_if_small
+from funnelworks.operators import joins
 from funnelworks.operators.timelines import runs, with_neighbours
 from funnelworks.plans.snapshot.movements import Scope
 from funnelworks.plans.snapshot.rows import snapshot_rows, snapshot_tally
@@ -61,7 +61,17 @@ def test_the_snapshot_scans_each_log_once_for_its_funnel(spark, messy_source, pl
 @pytest.mark.parametrize(("n_rows", "join"), [(100, "BroadcastHashJoin"), (100_000_000, "SortMergeJoin")])
 def test_settings_are_broadcast_only_while_they_are_small(spark, plan_of, n_rows, join):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert join in plan_of(spark.range(10).join(broadcast_if_small(spark.range(n_rows)), "id"))
+        assert join in plan_of(spark.range(10).join(joins.broadcast_if_small(spark.range(n_rows)), "id"))
+
+
+def test_the_rows_of_a_hot_key_are_joined_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    rows = spark.range(9_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, id % 100, -1) AS k")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = joins.join_hot_keys_apart(rows, rows.groupBy("k").count(), "k", "count")
+        assert rows_of(joined) == rows_of(rows.join(rows.groupBy("k").count(), "k"))
+        tasks = {row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.k == -1}
+    assert len(tasks) == 8
 
 
 @pytest.mark.parametrize("name", ["lead_trace_sample", "top_lead_paths", "refusal_reason_ranking"])

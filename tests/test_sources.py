@@ -7,6 +7,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from funnelworks.sources.delimited import BROKEN_LINE, read_delimited, write_delimited
 from funnelworks.sources.folders import materialise, scratch_folder, shared_root
@@ -53,6 +54,11 @@ def test_rows_for_other_partitions_are_refused(table, frame):
     assert rows_of(table.read()) == [(1, FIRST), (2, SECOND)]
 
 
+def test_rows_that_lack_a_column_are_refused(table, frame):
+    with pytest.raises(AnalysisException, match="UNRESOLVED_COLUMN"):
+        table.append(frame((3, FIRST)).drop("n"))
+
+
 def test_a_failed_write_changes_nothing(table, frame):
     with pytest.raises(Exception, match="out of order"):
         table.replace(frame((3, SECOND)).where("raise_error('out of order') IS NULL"), [SECOND], progress="later")

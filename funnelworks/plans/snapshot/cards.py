@@ -13,11 +13,12 @@ with empty texts. Stages find the cards that name them by the id as a number, so
 every other match is by the id as text.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
 from funnelworks.functions.tags import TagRule, website_tag_count
+from funnelworks.operators.joins import crowded_keys, left_join_crowds_apart
 
 # The lead's id for matching as text: null unless the logs spell it just as the number is written.
 _EXACT_ID = "IF(id = CAST(lead_id AS string), lead_id, NULL)"
@@ -27,32 +28,30 @@ _IS_NEW_STAGES = "(is_new AND NOT is_loss)"
 def with_card_texts(movements: DataFrame, cards: DataFrame, rule: TagRule) -> DataFrame:
     """The admitted movements with `name_lead` and `tags`, each standing for `name_copies` × `admitted_copies` rows.
 
-    Equal cards are counted before they are joined. Both sides of each join come straight from a shuffle,
-    which lets adaptive execution split a lead with very many movements.
+    Equal cards are counted before they are joined, and a lead with very many cards is salted. Both sides of each
+    join come straight from a shuffle, which lets adaptive execution split a lead with very many movements.
     """
+    crowded = crowded_keys(cards, "id")
     cards = _with_blanks(cards)
-    naming = cards.groupBy("card_id", "card_funnel", "card_name", "card_tags", "website_tags").count()
+    naming = cards.groupBy(cards.columns).agg(*named(n_naming="count(*)"))
     admitting = (
-        cards.selectExpr("card_id", "website_tags", "stack(2, true, card_tags, false, card_name) AS (for_loss, text)")
-        .groupBy("card_id", "for_loss", "text")
-        .agg(*named(website_tags="min(website_tags)", count="IF(for_loss, count(*), 1)"))
+        cards.selectExpr("*", "stack(2, true, card_tags, false, card_name) AS (for_loss, admitting_text)")
+        .groupBy(*named(admitting_id="card_id"), "for_loss", "admitting_text")
+        .agg(*named(fewest_tags="min(website_tags)", n_admitting="IF(for_loss, count(*), 1)"))
     )
-    names_it = f"""
-        {_finds(f"IF(is_loss, {_EXACT_ID}, lead_id)", "naming")}
-        AND (is_new OR is_loss OR pipeline_id = CAST(card_funnel AS string))
-    """
-    admits_it = f"{_finds(_EXACT_ID, 'admitting')} AND IF(is_loss, for_loss, NOT for_loss AND NOT is_new)"
+    in_funnel = "is_new OR is_loss OR pipeline_id = CAST(card_funnel AS string)"
+    names_it = _finds(f"IF(is_loss, {_EXACT_ID}, lead_id)", "card_id", in_funnel)
+    admits_it = _finds(_EXACT_ID, "admitting_id", "IF(is_loss, for_loss, NOT for_loss AND NOT is_new)")
+    with_names = left_join_crowds_apart(movements, naming, names_it, ("lead_id", "card_id"), crowded)
     return (
-        movements.alias("movement")
-        .join(naming.alias("naming"), F.expr(names_it), "left")
-        .join(admitting.alias("admitting"), F.expr(admits_it), "left")
-        .where(f"coalesce(IF({_IS_NEW_STAGES}, naming.website_tags, admitting.website_tags), 0) < {rule.value}")
+        left_join_crowds_apart(with_names, admitting, admits_it, ("lead_id", "admitting_id"), crowded)
+        .where(f"coalesce(IF({_IS_NEW_STAGES}, website_tags, fewest_tags), 0) < {rule.value}")
         .selectExpr(
-            "movement.*",
+            *movements.columns,
             "coalesce(card_name, '') AS name_lead",
-            "coalesce(CASE WHEN is_loss THEN admitting.text WHEN is_new THEN card_tags END, '') AS tags",
-            "coalesce(naming.count, 1) AS name_copies",
-            "coalesce(admitting.count, 1) AS admitted_copies",
+            "coalesce(CASE WHEN is_loss THEN admitting_text WHEN is_new THEN card_tags END, '') AS tags",
+            "coalesce(n_naming, 1) AS name_copies",
+            "coalesce(n_admitting, 1) AS admitted_copies",
         )
     )
 
@@ -97,9 +96,9 @@ def with_card_counts(movements: DataFrame, cards: DataFrame, rule: TagRule, funn
     )
 
 
-def _finds(number: str, cards: str) -> str:
-    """The condition that a card has this id. Where that is null, a hash stands in, so null isn't a hot key."""
-    return f"coalesce({number}, xxhash64(id)) = {cards}.card_id AND {number} IS NOT NULL"
+def _finds(number: str, card_id: str, condition: str) -> Column:
+    """Whether a card has this id and meets the condition. A hash stands in for a null id, which would be a hot key."""
+    return F.expr(f"coalesce({number}, xxhash64(id)) = {card_id} AND {number} IS NOT NULL AND ({condition})")
 
 
 def _with_blanks(cards: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from funnelworks.operators.timelines import runs, with_neighbours
 from funnelworks.plans.snapshot.movements import Scope
 from funnelworks.plans.snapshot.rows import snapshot_rows, snapshot_tally
 from funnelworks.sources.crm import Crm
-from tests.support import at, card, log_row, rows_of, write_source
+from tests.support import assert_as_defined, at, card, log_row, rows_of, write_source
 
 REPORTS = [name for name, job in JOBS.items() if job.__module__.split(".")[-2] in ("audits", "reports")]
 
@@ -107,6 +107,14 @@ def test_card_joins_split_a_lead_with_very_many_losses(spark, tmp_path, plan_of,
         assert len(re.findall(r"\) SortMergeJoin\(skew=true\)", plan_of(rows))) == n_joins
 
 
+def test_salting_leads_with_many_cards_changes_no_snapshot_row(spark, messy_source, monkeypatch, plan_of):
+    monkeypatch.setattr(joins, "SMALL_BYTES", 0)
+    monkeypatch.setattr(joins, "CROWD", 1)
+    rows = snapshot_rows(Crm.read(spark, messy_source), Scope())
+    assert "salt" in plan_of(rows)
+    assert_as_defined(rows, "snapshot_backfill", messy_source)
+
+
 def test_counting_reports_never_pair_the_cards_of_a_lead(spark, tmp_path):
     cards = [card(1, f"name {n}", f"tag {n}") for n in range(100_000)]
     source = write_source(tmp_path, lead_changes=[log_row("1", "143", at(1))], lead_cards=cards)

@@ -72,6 +72,14 @@ class Folder:
         """Whether a file or subfolder exists."""
         return self._files.exists(self._at(name))
 
+    def is_folder(self, name: str) -> bool:
+        """Whether a name is that of a subfolder."""
+        return self.has(name) and self._files.getFileStatus(self._at(name)).isDirectory()
+
+    def count_files(self, subfolder: str) -> int:
+        """The number of files at any depth in a subfolder."""
+        return self._files.getContentSummary(self._at(subfolder)).getFileCount()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in a subfolder; none if it doesn't exist."""
         if not self.has(subfolder):

@@ -1,31 +1,43 @@
 """The two ways of feeding a live table: from folders in which log files land, or by replaying stored logs."""
 
+import math
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from funnelworks.sources.crm import SCHEMAS, read_table, stack_logs
 from funnelworks.sources.folders import Folder
 from funnelworks.streaming.live_table import LiveTable
 
 
-def read_feeds(spark: SparkSession, paths: dict[str, str], **options) -> DataFrame:
-    """One stream of the Parquet files that land at each named log's path, with the name in `log_name`."""
-    readers = {log: spark.readStream.schema(SCHEMAS[log]).options(**options) for log in paths}
-    return stack_logs({log: readers[log].parquet(path) for log, path in paths.items()})
+def feed(spark: SparkSession, source: str, table: LiveTable, n_batches: int) -> DataFrame:
+    """Stream the source's logs into the table until they are exhausted, and return its result.
+
+    Logs that are folders are read where they lie. A single file can't be streamed in parts, so it is replayed.
+    """
+    if all(Folder(spark, source).is_folder(f"{log}.parquet") for log in table.logs):
+        catch_up(spark, source, table, n_batches)
+    else:
+        replay(spark, source, table, n_batches)
+    return table.result()
+
+
+def read_feed(spark: SparkSession, log: str, path: str, **options) -> DataFrame:
+    """A stream of the Parquet files of one log that land at a path. `options` go to Spark's file source."""
+    return spark.readStream.schema(SCHEMAS[log]).options(**options).parquet(path)
 
 
-def catch_up(spark: SparkSession, source: str, table: LiveTable, **options) -> None:
-    """Apply the files that have landed in the source's log folders since the last run, then stop.
+def catch_up(spark: SparkSession, source: str, table: LiveTable, n_batches: int) -> None:
+    """Apply the files that have landed in the source's log folders since the last run, oldest first.
 
-    `options` go to the file source, as `maxBytesPerTrigger` does to bound the size of a batch.
+    A batch takes at most one part in `n_batches` of a log's files.
     """
-    rows = read_feeds(spark, {log: f"{source}/{log}.parquet" for log in table.logs}, **options)
-    table.writer(rows).trigger(availableNow=True).start().awaitTermination()
+    folder, feeds = Folder(spark, source), {}
+    for log in table.logs:
+        per_batch = max(math.ceil(folder.count_files(f"{log}.parquet") / n_batches), 1)
+        feeds[log] = read_feed(spark, log, f"{source}/{log}.parquet", maxFilesPerTrigger=per_batch)
+    table.writer(stack_logs(feeds)).trigger(availableNow=True).start().awaitTermination()
 
 
 def replay(spark: SparkSession, source: str, table: LiveTable, n_batches: int) -> None:
@@ -42,25 +54,19 @@ def replay(spark: SparkSession, source: str, table: LiveTable, n_batches: int) -
         batches.write.partitionBy("batch", "log_name").parquet(f"{folder.path}/{draft}")
         folder.make("arrived")
         folder.rename(draft, "waiting")
-    rows = read_feeds(spark, {log: f"{folder.path}/arrived/*/log_name={log}" for log in table.logs})
-    with _running(table, rows) as query:
+    feeds = {log: read_feed(spark, log, f"{folder.path}/arrived/*/log_name={log}") for log in table.logs}
+    query = table.writer(stack_logs(feeds)).start()
+    try:
+        query.processAllAvailable()
         for batch in folder.names("waiting"):
             if batch.startswith("batch="):
                 folder.rename(f"waiting/{batch}", f"arrived/{batch}")
                 query.processAllAvailable()
-        query.processAllAvailable()
+    finally:
+        query.stop()
 
 
 def _with_batch_numbers(logs: DataFrame, n_batches: int) -> DataFrame:
     ends = F.percentile_approx("ts_captured", [(batch + 1) / n_batches for batch in range(n_batches)], 100)
     number = "lpad(size(filter(batch_ends, batch_end -> batch_end < ts_captured)), 6, '0')"
     return logs.withColumn("batch_ends", logs.agg(ends).scalar()).withColumn("batch", F.expr(number))
-
-
-@contextmanager
-def _running(table: LiveTable, rows: DataFrame) -> Iterator[StreamingQuery]:
-    query = table.writer(rows).start()
-    try:
-        yield query
-    finally:
-        query.stop()

@@ -1,8 +1,8 @@
 """Streaming jobs on a source folder.
 
 Each keeps its tables and its checkpoint at `target`, by default a new place in the shared folder, runs until its
-input is exhausted and returns the result. With `replay_batches` it streams the stored logs in that many batches.
-With 0 it reads the source's log folders directly, taking the files that have landed since its last run.
+input is exhausted, in about `batches` batches, and returns the result. Given the same `target` again, it carries
+on where it stopped and takes only the files that have landed in the source's log folders since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,22 +12,16 @@ from funnelworks.sources.crm import read_table, read_tables
 from funnelworks.sources.folders import fresh_path
 from funnelworks.streaming.change_dedup import LandedChanges
 from funnelworks.streaming.edit_sessions import EditSessions
-from funnelworks.streaming.feeds import catch_up, replay
+from funnelworks.streaming.feeds import feed
 from funnelworks.streaming.funnel_snapshot import LiveSnapshot
 from funnelworks.streaming.hourly_entries import HourlyEntries
 from funnelworks.streaming.idle_alerts import IdleAlerts
 from funnelworks.streaming.lead_progress import LeadProgress
-from funnelworks.streaming.live_table import LiveTable
 from funnelworks.streaming.log_matching import LogMatching
 
 
 def stream_funnel_snapshot(
-    spark: SparkSession,
-    source: str,
-    *,
-    funnel_id: int = MAIN_FUNNEL,
-    target: str | None = None,
-    replay_batches: int = 3,
+    spark: SparkSession, source: str, *, funnel_id: int = MAIN_FUNNEL, target: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Maintain the snapshot table continuously instead of once a week.
 
@@ -35,33 +29,29 @@ def stream_funnel_snapshot(
     """
     cards, stages = read_tables(spark, source, "lead_cards", "funnel_stages")
     table = LiveSnapshot(spark, target or fresh_path(spark, "live-snapshot"), cards, stages, Scope(funnel_id))
-    return _feed(spark, source, table, replay_batches)
+    return feed(spark, source, table, batches)
 
 
-def stream_change_dedup(
-    spark: SparkSession, source: str, *, target: str | None = None, replay_batches: int = 3
-) -> DataFrame:
+def stream_change_dedup(spark: SparkSession, source: str, *, target: str | None = None, batches: int = 3) -> DataFrame:
     """Turn a change feed that delivers at least once into a table that has each change exactly once.
 
     Deliveries are of one change if they differ in nothing but their time of arrival.
     """
-    return _feed(spark, source, LandedChanges(spark, target or fresh_path(spark, "landed-changes")), replay_batches)
+    return feed(spark, source, LandedChanges(spark, target or fresh_path(spark, "landed-changes")), batches)
 
 
-def stream_lead_progress(
-    spark: SparkSession, source: str, *, target: str | None = None, replay_batches: int = 3
-) -> DataFrame:
+def stream_lead_progress(spark: SparkSession, source: str, *, target: str | None = None, batches: int = 3) -> DataFrame:
     """Tell other systems where each lead stands as soon as that changes.
 
     One row per lead and funnel, with its present stage, its furthest, and whether it was ever lost.
     """
     stages = read_table(spark, source, "funnel_stages")
     table = LeadProgress(spark, target or fresh_path(spark, "lead-progress"), stages)
-    return _feed(spark, source, table, replay_batches)
+    return feed(spark, source, table, batches)
 
 
 def stream_hourly_stage_entries(
-    spark: SparkSession, source: str, *, late_hours: int = 24, target: str | None = None, replay_batches: int = 3
+    spark: SparkSession, source: str, *, late_hours: int = 24, target: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Feed a live chart of the entries into each stage.
 
@@ -69,50 +59,37 @@ def stream_hourly_stage_entries(
     """
     stages = read_table(spark, source, "funnel_stages")
     table = HourlyEntries(spark, target or fresh_path(spark, "hourly-entries"), stages, late_hours * 3600)
-    return _feed(spark, source, table, replay_batches)
+    return feed(spark, source, table, batches)
 
 
 def stream_log_matching(
-    spark: SparkSession,
-    source: str,
-    *,
-    tolerance_seconds: int = 3600,
-    target: str | None = None,
-    replay_batches: int = 3,
+    spark: SparkSession, source: str, *, tolerance_seconds: int = 3600, target: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Notice when the change feed falls behind the transition feed or drops rows.
 
     One row per delivered transition, confirmed if the same change came within `tolerance_seconds`.
     """
     table = LogMatching(spark, target or fresh_path(spark, "log-matching"), tolerance_seconds)
-    return _feed(spark, source, table, replay_batches)
+    return feed(spark, source, table, batches)
 
 
 def stream_edit_sessions(
-    spark: SparkSession, source: str, *, gap_minutes: int = 30, target: str | None = None, replay_batches: int = 3
+    spark: SparkSession, source: str, *, gap_minutes: int = 30, target: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Count contacts with a lead rather than saves.
 
     One row per session: a lead's changes with no pause of more than `gap_minutes` between them.
     """
     table = EditSessions(spark, target or fresh_path(spark, "edit-sessions"), gap_minutes * 60)
-    return _feed(spark, source, table, replay_batches)
+    return feed(spark, source, table, batches)
 
 
 def stream_idle_alerts(
-    spark: SparkSession, source: str, *, idle_days: int = 7, target: str | None = None, replay_batches: int = 3
+    spark: SparkSession, source: str, *, idle_days: int = 7, target: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Warn of open leads that everyone has forgotten.
 
     One row per pause of more than `idle_days`, with the time at which work resumed, if it has.
     """
     table = IdleAlerts(spark, target or fresh_path(spark, "idle-alerts"), idle_days)
-    return _feed(spark, source, table, replay_batches)
-
-
-def _feed(spark: SparkSession, source: str, table: LiveTable, replay_batches: int) -> DataFrame:
-    if replay_batches:
-        replay(spark, source, table, replay_batches)
-    else:
-        catch_up(spark, source, table)
-    return table.result()
+    return feed(spark, source, table, batches)

@@ -9,6 +9,8 @@ from funnelworks.definitions import definition
 from funnelworks.sources.crm import LOGS, read_table
 from funnelworks.sources.folders import Folder
 from funnelworks.streaming import jobs, lead_progress, live_table
+from funnelworks.streaming.edit_sessions import EditSessions
+from funnelworks.streaming.feeds import feed
 from funnelworks.streaming.hourly_entries import HourlyEntries
 from tests.messy_data import messy_tables
 from tests.support import (
@@ -40,7 +42,7 @@ class Landing:
         number = next(self.numbers)
         for log in LOGS:
             write_table(self.source / f"{log}.parquet" / f"{number}.parquet", log, logs.get(log, []))
-        return self.job(self.spark, str(self.source), target=self.target, replay_batches=0)
+        return self.job(self.spark, str(self.source), target=self.target, batches=1)
 
     def stages(self):
         return read_table(self.spark, str(self.source), "funnel_stages")
@@ -84,6 +86,16 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, messy_source,
     assert_as_defined(JOBS[name](spark, messy_source, target=str(tmp_path)), name, messy_source)
 
 
+@pytest.mark.parametrize("files", [["lead_changes.parquet"], [f"lead_changes.parquet/{n}.parquet" for n in range(6)]])
+def test_a_file_and_a_folder_are_both_streamed_in_several_batches(spark, tmp_path, files):
+    rows = [log_row(str(day), "1", at(day)) for day in range(12)]
+    for number, file in enumerate(files):
+        write_table(tmp_path / file, "lead_changes", rows[number :: len(files)])
+    table = EditSessions(spark, str(tmp_path / "target"), max_gap=1800)
+    assert feed(spark, str(tmp_path), table, n_batches=3).count() == len(rows)
+    assert rows_of(table.journal.read().select("batch_id").distinct()) == [(0,), (1,), (2,)]
+
+
 def test_a_late_fallback_withdraws_snapshot_rows_of_its_week_only(spark, tmp_path):
     landing = Landing(spark, tmp_path, jobs.stream_funnel_snapshot)
     before = landing.deliver(lead_changes=[log_row("1", "2", at(1)), log_row("2", "1", at(8), created_at_dt=at(8))])

@@ -49,14 +49,14 @@ def frequent_sets(cards: DataFrame, min_percent: float, min_leads: int) -> DataF
     threshold = max(math.ceil(n_all * min_percent / 100), min_leads, 1)
     tags = card_tags(cards)
     singles = dict(tags.groupBy("tag").agg(*named(n="count(DISTINCT id)")).where(F.col("n") >= threshold).collect())
-    baskets = tags.where(F.col("tag").isin(list(singles))).groupBy("id").agg(*named(items="collect_set(tag)"))
-    # The miner takes its share of the tagged leads only, so it errs on the low side; the exact bound follows.
-    miner = FPGrowth(minSupport=min((threshold - 0.5) / max(n_all, 1), 1.0))
+    frequent = tags.where(F.col("tag").isin(list(singles)))
+    baskets = materialise(frequent.groupBy("id").agg(*named(items="collect_set(tag)")).drop("id"))
+    # The miner wants a share of the baskets. Half a lead less keeps the division from raising the threshold.
+    miner = FPGrowth(minSupport=(threshold - 0.5) / max(baskets.count(), threshold))
+    sets = miner.fit(baskets).freqItemsets
     supports = F.from_json(F.lit(json.dumps({tag: n / n_all for tag, n in singles.items()})), "map<string, double>")
     return (
-        miner.fit(materialise(baskets.select("items")))
-        .freqItemsets.where(F.col("freq") >= threshold)
-        .withColumns({"items": F.sort_array("items"), "support": F.col("freq") / n_all, "supports": supports})
+        sets.withColumns({"items": F.sort_array("items"), "support": F.col("freq") / n_all, "supports": supports})
         .selectExpr(
             "array_join(items, ',') AS tag_set",
             "size(items) AS n_tags",

@@ -13,15 +13,16 @@ with empty texts. Stages find the cards that name them by the id as a number, so
 every other match is by the id as text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
 from funnelworks.functions.tags import TagRule, website_tag_count
 from funnelworks.operators.joins import crowded_keys, left_join_crowds_apart
 
-# The lead's id for matching as text: null unless the logs spell it just as the number is written.
-_EXACT_ID = "IF(id = CAST(lead_id AS string), lead_id, NULL)"
+# Whether the card id in `card_key` matches the lead's id as text, and as a number.
+_AS_TEXT = "id = CAST(card_key AS string)"
+_AS_NUMBER = "lead_id IS NOT NULL"
 _IS_NEW_STAGES = "(is_new AND NOT is_loss)"
 
 
@@ -39,12 +40,12 @@ def with_card_texts(movements: DataFrame, cards: DataFrame, rule: TagRule) -> Da
         .groupBy(*named(admitting_id="card_id"), "for_loss", "admitting_text")
         .agg(*named(fewest_tags="min(website_tags)", n_admitting="IF(for_loss, count(*), 1)"))
     )
-    in_funnel = "is_new OR is_loss OR pipeline_id = CAST(card_funnel AS string)"
-    names_it = _finds(f"IF(is_loss, {_EXACT_ID}, lead_id)", "card_id", in_funnel)
-    admits_it = _finds(_EXACT_ID, "admitting_id", "IF(is_loss, for_loss, NOT for_loss AND NOT is_new)")
-    with_names = left_join_crowds_apart(movements, naming, names_it, ("lead_id", "card_id"), crowded)
+    names_stages = f"{_AS_NUMBER} AND (is_new OR pipeline_id = CAST(card_funnel AS string))"
+    names_it = F.expr(f"card_key = card_id AND IF(is_loss, {_AS_TEXT}, {names_stages})")
+    admits_it = F.expr(f"card_key = admitting_id AND is_loss = for_loss AND {_AS_TEXT} AND NOT {_IS_NEW_STAGES}")
+    with_names = left_join_crowds_apart(_with_card_key(movements), naming, names_it, ("card_key", "card_id"), crowded)
     return (
-        left_join_crowds_apart(with_names, admitting, admits_it, ("lead_id", "admitting_id"), crowded)
+        left_join_crowds_apart(with_names, admitting, admits_it, ("card_key", "admitting_id"), crowded)
         .where(f"coalesce(IF({_IS_NEW_STAGES}, website_tags, fewest_tags), 0) < {rule.value}")
         .selectExpr(
             *movements.columns,
@@ -76,29 +77,30 @@ def with_card_counts(movements: DataFrame, cards: DataFrame, rule: TagRule, funn
             )
         )
     )
-    matches_as_text = "id = CAST(card_id AS string)"
     n_rows = f"""
-        CASE WHEN is_loss THEN IF({matches_as_text}, cards * admitting_cards, 1)
-             WHEN is_new THEN coalesce(admitting_cards, 1)
-             ELSE IF({matches_as_text}, admitting_names, 1) * greatest(cards_in_funnel, 1) END
+        CASE WHEN cards IS NULL THEN 1
+             WHEN is_loss THEN IF({_AS_TEXT}, cards * admitting_cards, 1)
+             WHEN is_new THEN IF({_AS_NUMBER}, admitting_cards, 1)
+             ELSE IF({_AS_TEXT}, admitting_names, 1) * IF({_AS_NUMBER}, greatest(cards_in_funnel, 1), 1) END
     """
+    can_admit = f"cards IS NOT NULL AND IF({_IS_NEW_STAGES}, {_AS_NUMBER}, {_AS_TEXT})"
     return (
-        movements.alias("movement")
-        # Matching as text gives the counts a shuffle of their own, without which a hot lead couldn't be split.
-        .join(counts, F.expr("coalesce(CAST(lead_id AS string), id) = CAST(card_id AS string)"), "left")
+        _with_card_key(movements)
+        # Comparing texts gives the counts a shuffle of their own, without which a hot lead couldn't be split.
+        .join(counts, F.expr("CAST(card_key AS string) = CAST(card_id AS string)"), "left")
         .selectExpr(
-            "movement.*",
+            *movements.columns,
             f"{n_rows} AS n_rows",
             "coalesce(cards, 0) AS n_cards",
-            f"coalesce(IF({_IS_NEW_STAGES} OR {matches_as_text}, fewest_tags, 0), 0) AS website_tags",
+            f"IF({can_admit}, fewest_tags, 0) AS website_tags",
         )
         .where(admits)
     )
 
 
-def _finds(number: str, card_id: str, condition: str) -> Column:
-    """Whether a card has this id and meets the condition. A hash stands in for a null id, which would be a hot key."""
-    return F.expr(f"coalesce({number}, xxhash64(id)) = {card_id} AND {number} IS NOT NULL AND ({condition})")
+def _with_card_key(movements: DataFrame) -> DataFrame:
+    """Add the only card id that could match the lead. If there is none, a hash keeps null from being a hot key."""
+    return movements.selectExpr("*", "coalesce(try_cast(id AS bigint), xxhash64(id)) AS card_key")
 
 
 def _with_blanks(cards: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ WITH variants(variant, excluding_tags, on_time_only) AS (
     FROM (SELECT *, true AS is_change FROM lead_changes
           UNION ALL BY NAME SELECT *, false AS is_change FROM status_transitions) log
     JOIN variants ON NOT on_time_only OR ts_captured < date_trunc('week', updated_at_dt) + INTERVAL 7 DAYS
-    WHERE pipeline_id IN (SELECT id::VARCHAR FROM funnel_stages)
+    WHERE pipeline_id = try_cast(pipeline_id AS BIGINT)::VARCHAR
       AND CASE WHEN is_change THEN date_trunc('week', created_at_dt) = date_trunc('week', updated_at_dt)
                ELSE created_at_dt < date_trunc('week', updated_at_dt) END
 ), new_leads AS (

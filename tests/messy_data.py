@@ -17,7 +17,8 @@ _LADDERS = {
     55: {"9": "none"},
     56: {"1": "1", "142": "10000"},
 }
-_LEADS = [*map(str, range(1, 26)), "007", "03", "", "tmp-1", " 4", "5\n", "1234567890123456789"]
+_LEADS = [*map(str, range(1, 26)), "007", "03", "", "tmp-1", " 4", "5\n", "-3", "1234567890123456789"]
+_ODD_CARDS = [card(7, "twin", "demo")] * 2 + [card(-3, "a"), card(-3, "b"), card(1234567890123456789, tags=BOTH_TAGS)]
 _FUNNELS = [MAIN] * 12 + ["987"] * 4 + ["55", "404", "", None, f"0{MAIN}"]
 _STATUSES = ["1", "1", "1", "2", "2", "10", "x", "3", "4", "5", "6", "9", "77", "", "142", "143", "143", "143"]
 _NAMES = [None, "", "plain", "plain", ' "quoted", tab\t\\n \\', "line\r\nbreak 🚀", "\\N", "Ёлка", "ёлка", "￮"]
@@ -55,7 +56,7 @@ def messy_tables(seed: int, n_rows: int = 900) -> dict[str, list[dict]]:
     return {
         "lead_changes": _log(draw, n_rows),
         "status_transitions": _log(draw, n_rows),
-        "lead_cards": [_card(draw) for _ in range(40)] + [card(7, "twin", "demo")] * 2,
+        "lead_cards": [_card(draw) for _ in range(40)] + _ODD_CARDS,
         "funnel_stages": [
             {"id": funnel, "status_id": status, "status_name": f"{status} of {funnel}", "status_sort": sort}
             for funnel, ladder in _LADDERS.items()

@@ -94,6 +94,13 @@ def test_a_card_in_another_funnel_names_a_new_lead_but_not_an_older_one(snapshot
     assert rows_of(rows, "lead_id", "name_lead", "tags") == [(1, "moved", "x"), (2, "", "")]
 
 
+def test_stages_find_their_cards_by_number_and_losses_by_text(snapshot):
+    changes = [log_row(lead, status, at(1)) for lead in ("007", "-3") for status in ("1", "143")]
+    rows = snapshot(lead_changes=changes, lead_cards=[card(7, "seven"), card(-3, "minus")])
+    expected = [(None, 1, ""), (None, 143, "minus"), (7, 1, "seven"), (7, 143, "")]
+    assert rows_of(rows, "lead_id", "voronka", "name_lead") == expected
+
+
 @pytest.mark.parametrize("rule", TagRule)
 def test_the_tally_counts_exactly_the_snapshot_rows(spark, messy_source, rule):
     crm, scope = Crm.read(spark, messy_source), Scope(tag_rule=rule)

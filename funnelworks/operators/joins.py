@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.sources.folders import materialise
 
-SMALL_BYTES = 8 * 2**20
+SMALL_BYTES = 2 * 2**20
 
 # At most this many keys get special treatment. Any other holds less than one part in this many of the rows.
 HOT_KEYS = 10_000

@@ -17,23 +17,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
-from funnelworks.functions.tags import TagRule, website_tag_count
-from funnelworks.operators.joins import crowded_keys, left_join_crowds_apart
+from funnelworks.functions.tags import website_tag_count
+from funnelworks.operators.joins import crowded_keys, is_small, left_join_crowds_apart
+from funnelworks.plans.snapshot.movements import Scope
+from funnelworks.sources.folders import materialise
 
 # Whether the card id in `card_key` matches the lead's id as text, and as a number.
 _AS_TEXT = "id = CAST(card_key AS string)"
 _AS_NUMBER = "lead_id IS NOT NULL"
+
 _IS_NEW_STAGES = "(is_new AND NOT is_loss)"
 
+# Within this many weeks most leads don't move.
+_FEW_WEEKS = 4
+
 
-def with_card_texts(movements: DataFrame, cards: DataFrame, rule: TagRule) -> DataFrame:
+def with_card_texts(movements: DataFrame, cards: DataFrame, scope: Scope) -> DataFrame:
     """The admitted movements with `name_lead` and `tags`, each standing for `name_copies` × `admitted_copies` rows.
 
     Equal cards are counted before they are joined, and a lead with very many cards is salted. Both sides of each
     join come straight from a shuffle, which lets adaptive execution split a lead with very many movements.
     """
-    crowded = crowded_keys(cards, "id")
-    cards = _with_blanks(cards)
+    keyed, cards = _with_card_key(movements), _with_blanks(cards)
+    if scope.weeks is not None and len(scope.weeks) <= _FEW_WEEKS and not is_small(cards):
+        # Dropping the cards of leads that didn't move takes one shuffle and spares them four.
+        keyed = materialise(keyed)
+        cards = materialise(cards.join(keyed, F.expr("card_id = card_key"), "left_semi"))
+    crowded = crowded_keys(cards, "card_id")
     naming = cards.groupBy(cards.columns).agg(*named(n_naming="count(*)"))
     admitting = (
         cards.selectExpr("*", "stack(2, true, card_tags, false, card_name) AS (for_loss, admitting_text)")
@@ -43,10 +53,10 @@ def with_card_texts(movements: DataFrame, cards: DataFrame, rule: TagRule) -> Da
     names_stages = f"{_AS_NUMBER} AND (is_new OR pipeline_id = CAST(card_funnel AS string))"
     names_it = F.expr(f"card_key = card_id AND IF(is_loss, {_AS_TEXT}, {names_stages})")
     admits_it = F.expr(f"card_key = admitting_id AND is_loss = for_loss AND {_AS_TEXT} AND NOT {_IS_NEW_STAGES}")
-    with_names = left_join_crowds_apart(_with_card_key(movements), naming, names_it, ("card_key", "card_id"), crowded)
+    with_names = left_join_crowds_apart(keyed, naming, names_it, ("card_key", "card_id"), crowded)
     return (
         left_join_crowds_apart(with_names, admitting, admits_it, ("card_key", "admitting_id"), crowded)
-        .where(f"coalesce(IF({_IS_NEW_STAGES}, website_tags, fewest_tags), 0) < {rule.value}")
+        .where(f"coalesce(IF({_IS_NEW_STAGES}, website_tags, fewest_tags), 0) < {scope.tag_rule.value}")
         .selectExpr(
             *movements.columns,
             "coalesce(card_name, '') AS name_lead",
@@ -57,20 +67,20 @@ def with_card_texts(movements: DataFrame, cards: DataFrame, rule: TagRule) -> Da
     )
 
 
-def with_card_counts(movements: DataFrame, cards: DataFrame, rule: TagRule, funnel_id: int) -> DataFrame:
+def with_card_counts(movements: DataFrame, cards: DataFrame, scope: Scope) -> DataFrame:
     """The admitted movements of one funnel, once each, without ever pairing cards.
 
     `n_rows` is how often the snapshot repeats each of the movement's rows, `n_cards` the lead's number of
     cards, and `website_tags` the fewest website tags on a card that could admit it, 0 without one.
     """
-    admits = f"website_tags < {rule.value}"
+    admits = f"website_tags < {scope.tag_rule.value}"
     counts = (
         _with_blanks(cards)
         .groupBy("card_id")
         .agg(
             *named(
                 cards="count(*)",
-                cards_in_funnel=f"count_if(card_funnel = {funnel_id:d})",
+                cards_in_funnel=f"count_if(card_funnel = {scope.funnel_id:d})",
                 admitting_cards=f"count_if({admits})",
                 admitting_names=f"count(DISTINCT CASE WHEN {admits} THEN card_name END)",
                 fewest_tags="min(website_tags)",

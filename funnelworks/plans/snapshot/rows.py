@@ -45,7 +45,7 @@ def snapshot_rows(crm: Crm, scope: Scope) -> DataFrame:
 
 def rows_of_candidates(candidates: DataFrame, cards: DataFrame, stages: DataFrame, scope: Scope) -> DataFrame:
     """The snapshot rows that candidates give. They multiply by stages and by equal cards only after the last join."""
-    named_movements = with_card_texts(movements(candidates, stages), cards, scope.tag_rule)
+    named_movements = with_card_texts(movements(candidates, stages), cards, scope)
     return (
         _per_stage(named_movements, stages)
         .selectExpr("*", "explode(sequence(1, name_copies)) AS name_copy")
@@ -64,7 +64,7 @@ def snapshot_tally(crm: Crm, scope: Scope, with_texts: bool = True, per: Sequenc
     if scope.funnel_id is None:
         raise ValueError("a tally covers one funnel; the scope must name it")
     moved = movements(candidates_in_scope(crm.logs, crm.stages, scope, with_texts, per), crm.stages)
-    return _per_stage(with_card_counts(moved, crm.cards, scope.tag_rule, scope.funnel_id), crm.stages).selectExpr(
+    return _per_stage(with_card_counts(moved, crm.cards, scope), crm.stages).selectExpr(
         "dt",
         "type_funnel",
         "voronka",

@@ -1,11 +1,14 @@
 """The weekly snapshot table, kept current."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.plans.snapshot.movements import Scope, candidates_in_scope
 from funnelworks.plans.snapshot.rows import rows_of_candidates
 from funnelworks.plans.snapshot.store import snapshot_table
 from funnelworks.sources.crm import LOGS
+from funnelworks.sources.folders import scratch_folder
 from funnelworks.sources.table import Table
 from funnelworks.streaming.live_table import LiveTable, record
 
@@ -35,8 +38,10 @@ class LiveSnapshot(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if weeks := record(self.journal, batch.distinct(), batch_id):
-            rows = rows_of_candidates(self.journal.read(weeks), self.cards, self.stages, self.scope)
-            self.snapshot.replace(rows, weeks)
+            touched = replace(self.scope, weeks=weeks)
+            with scratch_folder(batch.sparkSession):
+                rows = rows_of_candidates(self.journal.read(weeks), self.cards, self.stages, touched)
+                self.snapshot.replace(rows, weeks)
 
     def result(self) -> DataFrame:
         return self.snapshot.read()

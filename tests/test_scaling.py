@@ -115,6 +115,12 @@ def test_salting_leads_with_many_cards_changes_no_snapshot_row(spark, messy_sour
     assert_as_defined(rows, "snapshot_backfill", messy_source)
 
 
+@pytest.mark.parametrize("name", ["snapshot_all_funnels", "stream_funnel_snapshot"])
+def test_the_plans_for_large_tables_give_the_same_snapshot(spark, messy_source, monkeypatch, name):
+    monkeypatch.setattr(joins, "SMALL_BYTES", 0)
+    assert_as_defined(JOBS[name](spark, messy_source), name, messy_source)
+
+
 def test_counting_reports_never_pair_the_cards_of_a_lead(spark, tmp_path):
     cards = [card(1, f"name {n}", f"tag {n}") for n in range(100_000)]
     source = write_source(tmp_path, lead_changes=[log_row("1", "143", at(1))], lead_cards=cards)

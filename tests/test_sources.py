@@ -86,6 +86,14 @@ def test_a_scratch_folder_takes_only_its_own_results_with_it(spark):
     assert earlier.count() == 5
 
 
+def test_a_single_machine_gets_a_folder_of_its_own_if_none_is_named():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_root(session) == shared_root(session) == chosen[1]
+    assert Path(chosen[1]).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -71,7 +71,7 @@ def test_restarts_redelivery_compaction_and_order_do_not_matter(spark, tmp_path,
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, messy_source, tmp_path, monkeypatch, name):
+def test_crashes_within_a_batch_lose_and_double_nothing(spark, messy_source, tmp_path, monkeypatch, name):
     publish = Folder.publish_text
 
     def publish_and_crash(folder, *arguments):

@@ -16,12 +16,16 @@ from funnelworks.functions.times import DAY_SECONDS, midnight, seconds_between
 from funnelworks.operators.ladders import on_ladder
 from funnelworks.operators.tags import card_tags
 from funnelworks.plans.models.traits import category_traits, level_traits, profile_fields, trait_hasher
+from funnelworks.sources.folders import materialise
 
 _FEATURES = 2**13
 
 # More iterations than this didn't improve the predictions for held-out leads.
 _ITERATIONS = 15
 
+# With fewer leads than this to learn from, the weights are held closer to zero.
+_AMPLE_HISTORY = 1_000
+
 # Parallel sums differ in their last bits from run to run. Predictions are cut off well above that.
 _DECIMALS = 6
 
@@ -126,5 +130,8 @@ def _fit(regression: LogisticRegression | LinearRegression, cases: DataFrame) ->
     """Fit to cases that each stand for a `count` of like leads, so that iterations don't grow with the history."""
     # Add-one smoothing: a traitless case of label 0 and one of 1 keep the fit defined for a short or empty history.
     prior = cases.sparkSession.range(2, numPartitions=1).selectExpr("array() AS traits", "id AS label", "1 AS count")
-    regression.setParams(weightCol="count", standardization=False, maxIter=_ITERATIONS)
-    return Pipeline(stages=[trait_hasher(_FEATURES), regression]).fit(cases.unionByName(prior))
+    cases = materialise(cases.unionByName(prior))
+    (n_leads,) = cases.agg(F.sum("count")).first()
+    penalty = regression.getRegParam() * max(_AMPLE_HISTORY / n_leads, 1)
+    regression.setParams(weightCol="count", regParam=penalty, standardization=False, maxIter=_ITERATIONS)
+    return Pipeline(stages=[trait_hasher(_FEATURES), regression]).fit(cases)

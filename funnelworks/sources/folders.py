@@ -5,25 +5,33 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
+# The subfolders that this process has named for itself. Nothing else is ever removed from a `Folder`.
+_own_folders: set[str] = set()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a folder that lasts as long as the process.
     """
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="funnelworks-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder().name
+
+
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="funnelworks-", ignore_cleanup_errors=True)
 
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:
@@ -65,6 +73,11 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._files, self._location = _open(spark, self.path)
 
+    @property
+    def uri(self) -> str:
+        """The full address of the path, as the catalog needs it."""
+        return self._files.makeQualified(self._location).toString()
+
     def _at(self, name: str) -> JavaObject:
         return self._location.suffix(f"/{name}")
 
@@ -115,6 +128,17 @@ class Folder:
         """Create a subfolder unless it exists."""
         self._files.mkdirs(self._at(subfolder))
 
+    def fresh_name(self, prefix: str) -> str:
+        """An unused name for a subfolder that the caller is about to write, and may later `discard`."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        _own_folders.add(f"{self.path}/{name}")
+        return name
+
+    def discard(self, subfolder: str) -> None:
+        """Remove a subfolder if this process made it under a `fresh_name`, or inside one. Any other stays."""
+        if f"{self.path}/{subfolder.partition('/')[0]}" in _own_folders:
+            self._files.delete(self._at(subfolder), True)
+
 
 def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system for a path, and the path in Hadoop's form."""

@@ -1,52 +1,31 @@
 """Connected components of a graph of any size and diameter."""
 
-import sys
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelworks.operators.joins import HOT_KEYS
 from funnelworks.sources.folders import materialise
 
-# Tasks are sent this module's code, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# This many edges take 4 MB.
-SINGLE_TASK_EDGES = 250_000
-
-
-def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` linked to another by edges (`a`, `b`) a `component`, which is one of that component's nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
     2020). In each pass every node merges into whichever of itself and its neighbours has the smallest
     hash. That shrinks chains and stars alike by a constant factor, so the passes are logarithmically many
-    and ever cheaper. Once a count shows at most `single_task_edges` edges to be left, one task finishes them.
+    and ever cheaper. They go on until no edge is left. Nodes are 64-bit integers.
     """
     merges = []
     edges = _simplified(edges)
-    while edges.count() > single_task_edges:
-        merges.append(materialise(_leaders(edges, seed=len(merges))))
-        edges = _simplified(_contracted(edges, merges[-1]))
-    labels = materialise(edges.groupBy().applyInArrow(label_small_graph, "node bigint, component bigint"))
-    for leaders in reversed(merges):
-        inherited = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = materialise(inherited.selectExpr("node", "coalesce(component, leader) AS component"))
-    return labels
-
-
-def label_small_graph(edges: pa.Table) -> pa.Table:
-    """Label each node with the smallest in its component, by hooking roots together and flattening the trees."""
-    nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    return pa.table({"node": nodes, "component": nodes[root]})
+    while not edges.isEmpty():
+        leaders = materialise(_leaders(edges, seed=len(merges)))
+        merges.append(leaders.selectExpr("node", "leader AS component"))
+        edges = _simplified(_contracted(edges, leaders))
+    if not merges:
+        return edges.toDF("node", "component")
+    return materialise(reduce(_inherited, reversed(merges)))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -59,13 +38,25 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return (
         edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
         .groupBy("node")
-        .agg(F.min_by("candidate", rank).alias("leader"))
+        .agg(F.min_by("candidate", rank).alias("leader"), F.count("*").alias("n_candidates"))
     )
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    return (
-        edges.join(leaders.toDF("a", "a_leader"), "a")
-        .join(leaders.toDF("b", "b_leader"), "b")
-        .selectExpr("a_leader AS a", "b_leader AS b")
-    )
+    """The edges between their ends' leaders. Hubs get theirs from a broadcast of at most `HOT_KEYS` integer pairs."""
+    hubs = F.broadcast(leaders.orderBy(F.desc("n_candidates"), "node").limit(HOT_KEYS).select("node", "leader"))
+    for end in "ab":
+        edges = (
+            edges.join(hubs.toDF(end, "hub_leader"), end, "left")
+            # A hub's edges need nothing from the second join, so they pass through it under scattered keys.
+            .withColumn("node", F.expr(f"if(hub_leader IS NULL, {end}, xxhash64(a, b))"))
+            .join(leaders, "node", "left")
+            .selectExpr(*edges.columns, f"coalesce(hub_leader, leader) AS {end}_leader")
+        )
+    return edges.selectExpr("a_leader AS a", "b_leader AS b")
+
+
+def _inherited(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Follow the nodes of an earlier pass through the merges that came after it."""
+    joined = earlier.join(later.toDF("component", "final"), "component", "left")
+    return joined.selectExpr("node", "coalesce(final, component) AS component")

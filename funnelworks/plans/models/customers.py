@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelworks.functions.columns import named
 from funnelworks.functions.custom_fields import MAIL, PHONES, compact_fields, field_entries, only_fields
 from funnelworks.functions.text import as_label, as_number
-from funnelworks.operators.components import SINGLE_TASK_EDGES, connected_components
+from funnelworks.operators.components import connected_components
 from funnelworks.operators.joins import join_hot_keys_apart
 from funnelworks.sources.folders import materialise
 
@@ -30,7 +30,7 @@ def lead_contacts(changes: DataFrame) -> DataFrame:
     )
 
 
-def lead_groups(changes: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) -> DataFrame:
+def lead_groups(changes: DataFrame) -> DataFrame:
     """Each lead with the smallest id and the size of the group that chains of shared contacts join it to.
 
     The leads of a contact are linked to its smallest lead and not to each other, so a phone number that
@@ -39,7 +39,7 @@ def lead_groups(changes: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES)
     contacts = materialise(lead_contacts(changes))
     usage = contacts.dropna().groupBy("contact").agg(*named(a="min(lead_id)", n_rows="count(*)"))
     links = join_hot_keys_apart(contacts, usage.where("n_rows > 1"), "contact", "n_rows")
-    members = connected_components(links.selectExpr("a", "lead_id AS b"), single_task_edges)
+    members = connected_components(links.selectExpr("a", "lead_id AS b"))
     groups = members.groupBy("component").agg(*named(first_lead="min(node)", n_leads="count(*)"))
     grouped = join_hot_keys_apart(members, groups, "component", "n_leads").withColumnRenamed("node", "lead_id")
     return (

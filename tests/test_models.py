@@ -162,8 +162,9 @@ def test_leads_are_chained_by_contacts_in_any_spelling_but_not_by_fillers(spark,
     assert rows_of(groups) == [(1, 1, 1), (3, 3, 3), (5, 3, 3), (9, 3, 3)]
 
 
-def test_groups_are_the_same_when_no_single_task_finishes_the_graph(spark, sample_source):
-    groups = customers.lead_groups(read_table(spark, sample_source, "lead_changes"), single_task_edges=0)
+def test_groups_are_the_same_when_few_leads_count_as_hubs(spark, monkeypatch, sample_source):
+    monkeypatch.setattr("funnelworks.operators.components.HOT_KEYS", 2)
+    groups = customers.lead_groups(read_table(spark, sample_source, "lead_changes"))
     assert_as_defined(groups, "duplicate_lead_groups", sample_source)
 
 

@@ -5,13 +5,12 @@ import random
 from collections import Counter, defaultdict
 from itertools import groupby
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from funnelworks.operators.components import connected_components, label_small_graph
+from funnelworks.operators.components import connected_components
 from funnelworks.operators.percentiles import histogram_percentiles
 from funnelworks.operators.rankings import top_shares
 from funnelworks.operators.spans import merge_spans
@@ -112,19 +111,20 @@ def grouped_by_label(labels):
     return set(map(frozenset, members.values()))
 
 
-@settings(database=None, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), min_size=1))
-def test_small_graphs_are_labelled_by_component(edges):
-    labels = label_small_graph(pa.table(list(map(list, zip(*edges))), names=["a", "b"]))
-    assert grouped_by_label(rows_of(labels)) == components_of(edges)
+@settings(database=None, deadline=None, max_examples=4, derandomize=True)
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40))))
+def test_small_graphs_are_labelled_by_component(spark, edges):
+    labels = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    assert grouped_by_label(labels.collect()) == components_of([(a, b) for a, b in edges if a != b])
 
 
-@pytest.mark.parametrize("single_task_edges", [0, 100, 10_000])
-def test_chains_stars_and_tangles_contract_to_their_components(spark, single_task_edges):
+@pytest.mark.parametrize("n_hubs", [1, 10_000])
+def test_chains_stars_and_tangles_contract_to_their_components(spark, monkeypatch, n_hubs):
+    monkeypatch.setattr("funnelworks.operators.components.HOT_KEYS", n_hubs)
     draw = random.Random(7)
     chain = [(node, node + 1) for node in range(300)]
     star = [(1000, node) for node in range(1001, 1200)]
     tangle = [tuple(draw.sample(range(2000, 2200), 2)) for _ in range(120)]
     edges = chain + star + tangle + chain[:5]
-    labels = connected_components(spark.createDataFrame(edges, "a long, b long"), single_task_edges)
+    labels = connected_components(spark.createDataFrame(edges, "a long, b long"))
     assert grouped_by_label(labels.collect()) == components_of(edges)

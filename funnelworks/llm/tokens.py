@@ -4,7 +4,7 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +25,9 @@ _ROW_BYTES = 64
 _CACHE_BYTES = 96 * 2**20
 _CACHE_ENTRY_BYTES = 130
 _SPACING_PROBE = " One two,  three\tfour\n\nfive\r\n6\x0b7\x0c's  "
+# New words are encoded this many to a text, with a divider between them, which halves the tokenizer's overhead.
+_WORDS_PER_TEXT = 16
+_DIVIDER = " ~ "
 
 
 class Vocabulary:
@@ -89,8 +92,8 @@ class _Encoder:
         self._dtype, self._end = dtype, np.array(end_id, dtype).tobytes()
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
-        whole, *words = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._drops_white_space = whole == b"".join(words)
+        self._divider, whole, *words = self._ids([_DIVIDER, _SPACING_PROBE, *_SPACING_PROBE.split()])
+        self._drops_white_space = whole == b"".join(words) and len(self._divider) == dtype.itemsize
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, then the end id."""
@@ -102,11 +105,19 @@ class _Encoder:
             self._known, self._known_bytes = {}, 0
         split = [text.split() for text in texts.cast(pa.large_binary()).to_pylist()]
         unknown = list(set(chain.from_iterable(split)).difference(self._known))
-        ids = self._ids([word.decode() for word in unknown])
+        groups = batched(map(bytes.decode, unknown), _WORDS_PER_TEXT)
+        ids = list(chain.from_iterable(map(self._ids_of_words, groups)))
         self._known.update(zip(unknown, ids))
         self._known_bytes += sum(map(len, unknown + ids)) + _CACHE_ENTRY_BYTES * len(unknown)
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
+    def _ids_of_words(self, words: tuple[str, ...]) -> list[bytes]:
+        parts = self._ids([_DIVIDER.join(words)])[0].split(self._divider)
+        if len(parts) != len(words) or any(len(part) % self._dtype.itemsize for part in parts):
+            # One of the words holds the divider's bytes itself.
+            return self._ids(list(words))
+        return parts
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, self._dtype).tobytes() for encoding in encodings]

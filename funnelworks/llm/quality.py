@@ -41,7 +41,7 @@ class Training:
 
     max_examples: int = 8_000
     max_ngrams: int = 12_000_000
-    cost: float = 0.1
+    cost: float = 0.5
     max_passes: int = 15
     tolerance: float = 0.05
 

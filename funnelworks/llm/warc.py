@@ -7,6 +7,7 @@ for the same address, provided that the validators agree; the rules are those fo
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelworks.operators.joins import join_hot_keys_apart
 from funnelworks.sources.folders import materialise
 
 # Headers that a 304 answer may not update: those of one connection, and those that describe the stored bytes.
@@ -18,6 +19,9 @@ FIXED_HEADERS = """
 # Query parameters that track visitors and don't select content.
 TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
 
+# A response that has more revisits than this is handed out by several tasks.
+REVISITS_PER_SALT = 2_000
+
 _URL = r"^<?(?:([A-Za-z][A-Za-z0-9+.-]*)://)?(?:[^/?#@]*@)?([^/?#>]*)([^?#>]*)(?:\?([^#>]*))?"
 _END_OF_HEADERS = "\r\n\r\n"
 
@@ -94,7 +98,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Of responses at the same time the greatest `record_id` counts; one without id, address or time is never chosen.
     Repeats of a response count once, and each repeat of a revisit gets its row. Empty and long payloads pass through
-    whole, and are shuffled once. Other columns are ignored, and an empty table gives an empty one.
+    whole. Other columns are ignored, and an empty table gives an empty one.
     """
     is_response = F.expr("record_type = 'response' AND status = 200 AND record_id IS NOT NULL")
     is_revisit = F.expr("record_type = 'revisit' AND profile LIKE '%/revisit/server-not-modified%'")
@@ -105,29 +109,23 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             canonical_url(F.col("url")).alias("canonical_url"),
         )
     )
-    revisits, responses = heads.where(is_revisit), heads.where(is_response)
-    stored = responses.groupBy(F.col("record_id").alias("response_id")).agg(
-        F.max(F.struct("headers", "payload_digest")).alias("stored")
-    )
-    checked = (
-        revisits.join(_latest_earlier(revisits, responses), ["canonical_url", "captured_at"], "left")
-        .join(stored, "response_id", "left")
-        .withColumn("outcome", _outcome())
-    )
+    revisits = heads.where(is_revisit)
+    latest = _latest_earlier(revisits, heads.where(is_response))
     # An expression instead of a filter keeps Spark from parsing every record again for each condition.
-    payloads = (
-        records.select(F.inline(F.when(is_response, F.array(F.struct("record_id", "payload")))))
+    content = F.struct("headers", "payload_digest", "payload").alias("stored")
+    responses = (
+        records.select(F.inline(F.when(is_response, F.array(F.struct("record_id", content)))))
         .groupBy(F.col("record_id").alias("response_id"))
-        .agg(F.max("payload").alias("payload"))
+        .agg(F.max("stored").alias("stored"))
     )
     resolved = F.col("outcome") == "resolved"
     return (
-        materialise(checked)
-        .join(payloads, "response_id", "left")
+        _with_responses(materialise(revisits.join(latest, ["canonical_url", "captured_at"], "left")), responses)
+        .withColumn("outcome", _outcome())
         .select(
             *"record_id url canonical_url captured_at response_id response_at outcome".split(),
-            F.when(resolved, _updated(F.col("stored.headers"), F.col("headers"))).alias("headers"),
-            F.when(resolved, F.col("payload")).alias("payload"),
+            F.when(resolved, _updated(F.coalesce("stored.headers", F.array()), F.col("headers"))).alias("headers"),
+            F.when(resolved, F.col("stored.payload")).alias("payload"),
         )
     )
 
@@ -173,6 +171,22 @@ def _latest_earlier(revisits: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def _with_responses(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    """Left join on `response_id`. Only a response with very many revisits is shuffled again, once for each salt."""
+    demand = revisits.dropna(subset="response_id").groupBy("response_id")
+    demand = materialise(demand.agg(F.ceil(F.count("*") / REVISITS_PER_SALT).alias("n_salts")))
+    counted = join_hot_keys_apart(revisits, demand, "response_id", "n_salts")
+    salts = F.expr("explode(sequence(0, n_salts - 1))")
+    popular = responses.join(demand.where("n_salts > 1"), "response_id").withColumn("salt", salts)
+    salted = counted.where("n_salts > 1").withColumn("salt", F.pmod(F.xxhash64("record_id", "captured_at"), "n_salts"))
+    return (
+        counted.where("n_salts = 1")
+        .join(responses, "response_id")
+        .unionByName(salted.join(popular, ["response_id", "n_salts", "salt"]).drop("salt"))
+        .unionByName(revisits.where("response_id IS NULL"), allowMissingColumns=True)
+    )
+
+
 def _outcome() -> Column:
     tag, stored_tag = (header(F.col(side), "etag") for side in ("headers", "stored.headers"))
     # A strong tag needs the same strong tag. A weak one is content with the same value, weak or strong.
@@ -189,5 +203,6 @@ def _outcome() -> Column:
 
 def _updated(stored: Column, fresh: Column) -> Column:
     connection = F.split(F.lower(F.coalesce(header(fresh, "connection"), F.lit(""))), r"\s*,\s*")
-    updates = F.filter(fresh, lambda new: ~(new["name"].isin(FIXED_HEADERS) | F.array_contains(connection, new["name"])))
+    fixed = F.concat(F.lit(FIXED_HEADERS), connection)
+    updates = F.filter(fresh, lambda new: ~F.array_contains(fixed, new["name"]))
     return F.concat(F.filter(stored, lambda old: ~F.array_contains(updates["name"], old["name"])), updates)

@@ -56,7 +56,8 @@ def test_spellings_of_an_address_meet(spark):
     assert dict(urls.select("url", canonical_url(F.col("url"))).collect()) == spellings
 
 
-def test_each_revisit_meets_the_latest_strictly_earlier_full_response(parsed):
+def test_each_revisit_meets_the_latest_strictly_earlier_full_response(parsed, monkeypatch):
+    monkeypatch.setattr("funnelworks.llm.warc.REVISITS_PER_SALT", 3)
     draw = random.Random(2)
     captures = [
         (f"r{n}", draw.choice([None, *range(0, 400_000, 1_800)]), draw.choice([200, 304, 304, 404]), url)

@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 the documents' own columns.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.llm.balanced_packing import pack_by_cost
@@ -13,7 +15,8 @@ from funnelworks.llm.jobs import END_ID, MIN_QUALITY, TOKENIZER, standard_mix, s
 from funnelworks.llm.line_dedup import drop_repeated_lines
 from funnelworks.llm.near_dedup import drop_near_duplicates
 from funnelworks.llm.tokens import Vocabulary
-from funnelworks.sources.folders import materialise
+from funnelworks.session import build_session
+from funnelworks.sources.folders import materialise, scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,9 +30,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each line only in the first document that has it, and bring `n_chars` up to date.
 
-    Every row stays, repeated ones too. A null text, and one that loses all its lines, comes out empty.
+    A document goes if that leaves it blank. All other rows stay, repeated ones too; a null text comes out empty.
     """
-    cleaned = drop_repeated_lines(docs, LevelledIndex(spark), batches=2)
+    cleaned = drop_repeated_lines(docs, LevelledIndex(spark), batches=2).where(r"n_dropped = 0 OR text RLIKE r'\S'")
     return cleaned.selectExpr("doc_id", "text", "lang", "source", "bigint(length(text)) AS n_chars")
 
 
@@ -76,3 +79,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and remove its intermediate results at the end."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with scratch_folder(spark):
+        run(spark, options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,7 +1,7 @@
 """Reading the JSON text in which the CRM stores a lead's custom fields.
 
-The text is readable if it is an array of entries with an integer `id`, a `name` and a list of `values`, each
-an object with a `value`. Parsing it for every log row would be most of the work of the jobs that need it.
+The text is readable if it is an array of entries with an integer `id`, a text `name` and a list of `values`, each
+an object with a text `value`. Parsing it for every log row would be most of the work of the jobs that need it.
 They therefore go through `compact_fields`, which brings all readable texts into one spelling. Nearly all texts
 have that spelling already, and checking it and picking values out of it is several times cheaper than parsing.
 """
@@ -24,12 +24,13 @@ BUDGET = 507
 REASON_PIECE = 54
 
 _ENTRIES = "array<struct<id: bigint, name: string, values: array<struct<value: string>>>>"
+_JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 # The compact spelling: no white space, members in order, and no other member than a numeric `enum`.
 # All repetitions are possessive, so matching takes linear time and no stack however long the text is.
 _PLAIN = r'[^"\\\x00-\x1f]*+'
 _STRING = rf'"{_PLAIN}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_PLAIN})*+"'
-_INTEGER = "(?:0|[1-9][0-9]{0,17})"
+_INTEGER = "(?:0|-?[1-9][0-9]{0,17})"
 _VALUE = rf'\{{"value":{_STRING}(?:,"enum":{_INTEGER})?+\}}'
 _AFTER_ID = rf',"name":{_STRING},"values":\[(?:{_VALUE}(?:,{_VALUE})*+)?+\]\}}'
 _ENTRY = rf'\{{"id":{_INTEGER}{_AFTER_ID}'
@@ -41,14 +42,13 @@ def compact_fields(text: ColumnOrName = "custom_fields") -> Column:
     text = as_column(text)
     trimmed = F.btrim(text, F.lit(" \t\r\n"))
     # On its own, `from_json` would take a lone object for an array and overlook what follows the array.
-    respelled = F.to_json(field_entries(F.when(trimmed.like("[%]"), trimmed)))
-    # What was missing or of the wrong type is missing from the respelled text too, which then doesn't match.
-    return F.when(text.rlike(_COMPACT), text).otherwise(F.get(F.regexp_extract_all(respelled, F.lit(_COMPACT), 0), 0))
+    readable = trimmed.like("[%]") & _has_right_types(trimmed)
+    return F.when(text.rlike(_COMPACT), text).when(readable, F.to_json(field_entries(trimmed)))
 
 
 def field_entries(text: ColumnOrName) -> Column:
     """The array of entries `(id, name, values)` of a readable text."""
-    return F.from_json(text, _ENTRIES, {"allowSingleQuotes": "false"})
+    return F.from_json(text, _ENTRIES, _JSON_OPTIONS)
 
 
 def field_value(compact: str, field_id: int) -> Column:
@@ -75,3 +75,16 @@ def cut_reason(text: ColumnOrName = "custom_fields") -> Column:
     # Cheaper than `split_part`, which cuts out every piece. The added quotes supply the missing, empty ones.
     padded = F.concat(text, F.lit('"' * REASON_PIECE))
     return F.substring_index(F.substring_index(padded, '"', REASON_PIECE), '"', -1)
+
+
+def _has_right_types(text: Column) -> Column:
+    """Whether every member is there and of its type. Parsed as text, a number or an object would pass for one."""
+
+    def is_text(value: Column) -> Column:
+        return F.schema_of_variant(value) == "STRING"
+
+    def is_entry(entry: Column) -> Column:
+        has_texts = F.forall(entry["values"], lambda item: is_text(item["value"]))
+        return entry["id"].isNotNull() & is_text(entry["name"]) & has_texts
+
+    return F.forall(F.from_json(text, _ENTRIES.replace("string", "variant"), _JSON_OPTIONS), is_entry)

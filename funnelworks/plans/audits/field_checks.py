@@ -8,6 +8,7 @@ from funnelworks.functions.custom_fields import REFUSAL_REASON, compact_fields,
 from funnelworks.functions.statuses import is_lost
 from funnelworks.functions.times import week_start
 from funnelworks.operators.timelines import with_neighbours
+from funnelworks.sources.folders import materialise
 
 
 def reason_verdicts(transitions: DataFrame) -> DataFrame:
@@ -40,18 +41,19 @@ def reason_verdicts(transitions: DataFrame) -> DataFrame:
 def field_edits(changes: DataFrame) -> DataFrame:
     """Every field that was set, changed or cleared from one readable copy of a lead to the next.
 
-    Of several copies in one second the greatest text counts. Only copies whose text changed are compared by field.
+    Of several copies in one second the greatest text counts. Copies are put in order and compared by digests, and
+    only those that differ from the one before get their texts back and are compared by field.
     """
-    versions = (
-        changes.where(compact_fields().isNotNull())
-        .groupBy("id", "updated_at_dt")
-        .agg(*named(custom_fields="max(custom_fields)"))
-    )
-    text_changed = F.expr("custom_fields <> previous.custom_fields")
+    digest = F.expr("unhex(sha2(concat(length(id), ':', id, custom_fields), 256)) AS digest")
+    texts = materialise(changes.select("id", "custom_fields").distinct().select(digest, "custom_fields"))
+    versions = _versions(changes.where(compact_fields().isNotNull()).select("id", "updated_at_dt", digest), texts)
     edit_kind = "CASE WHEN old_value IS NULL THEN 'set' WHEN new_value IS NULL THEN 'cleared' ELSE 'changed' END"
     return (
-        with_neighbours(versions, ["id"], "updated_at_dt", ["custom_fields"], keep=text_changed)
-        .withColumns({"old": field_entries("previous.custom_fields"), "new": field_entries("custom_fields")})
+        with_neighbours(versions, ["id"], "updated_at_dt", ["digest"], keep=F.expr("digest <> previous.digest"))
+        .selectExpr("id", "updated_at_dt", "previous.digest AS old_digest", "digest AS new_digest")
+        .join(texts.toDF("old_digest", "old_text"), "old_digest")
+        .join(texts.toDF("new_digest", "new_text"), "new_digest")
+        .withColumns({"old": field_entries("old_text"), "new": field_entries("new_text")})
         .selectExpr("id", "updated_at_dt", "old", "new", "explode(array_union(old.id, new.id)) AS field_id")
         .select("id", "updated_at_dt", "field_id", *named(old_value=_value_in("old"), new_value=_value_in("new")))
         .where("NOT old_value <=> new_value")
@@ -59,5 +61,18 @@ def field_edits(changes: DataFrame) -> DataFrame:
     )
 
 
+def _versions(copies: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `digest` of the greatest text per lead and second. Texts are looked at only where a second has several."""
+    seconds = materialise(copies.groupBy("id", "updated_at_dt").agg(*named(digests="collect_set(digest)")))
+    rivals = seconds.selectExpr("id", "updated_at_dt", "explode(digests) AS digest", "size(digests) > 1 AS contested")
+    winners = (
+        rivals.where("contested")
+        .join(texts, "digest")
+        .groupBy("id", "updated_at_dt")
+        .agg(*named(digest="max_by(digest, custom_fields)"))
+    )
+    return rivals.where("NOT contested").drop("contested").union(winners)
+
+
 def _value_in(entries: str) -> str:
     return f"get(get({entries}, CAST(array_position({entries}.id, field_id) AS int) - 1).values, 0).value"

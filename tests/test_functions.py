@@ -98,6 +98,14 @@ def test_anything_but_a_whole_array_of_entries_is_unreadable(spark):
     assert evaluate(spark, custom_fields.compact_fields("x"), texts) == [None] * len(texts)
 
 
+def test_members_must_have_their_json_types_and_ids_may_be_signed(spark):
+    wrong = [fields((501, value)) for value in (100, True, None, {"a": 1}, ["a"])]
+    wrong += [fields((field, "web")) for field in ("501", 1.5, None)] + ['[{"id":501,"name":5,"values":[]}]']
+    right = [fields((field, "100"), (501, "web")) for field in (-1, -(2**63))]
+    assert evaluate(spark, F.isnotnull("compact"), wrong + right) == [False] * len(wrong) + [True] * len(right)
+    assert evaluate(spark, custom_fields.field_value("compact", 501), right) == ["web", "web"]
+
+
 def test_very_long_fields_are_read_whole(spark):
     note = 'a "quoted" \\ note\n' * 20_000
     text = fields(*[(508, "x", "y")] * 5_000, (504, note))

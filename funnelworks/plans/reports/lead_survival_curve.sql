@@ -1,4 +1,4 @@
--- The Kaplan-Meier curve of leads staying open, and the cumulative incidence of winning.
+-- The Kaplan-Meier curve of leads staying open, and the cumulative incidence of winning and of losing.
 WITH leads AS (
     SELECT min(created_at_dt) AS started_at,
            coalesce(min(updated_at_dt) FILTER (status_id IN ('142', '143')),
@@ -17,5 +17,6 @@ WITH leads AS (
 ), curve AS (
     SELECT *, product(1 - (n_won + n_lost) / n_at_risk) OVER (ORDER BY age_days) AS still_open FROM ages
 )
-SELECT * EXCLUDE (open_before), sum(n_won / n_at_risk * open_before) OVER (ORDER BY age_days) AS won_by_then
+SELECT * EXCLUDE (open_before), sum(n_won / n_at_risk * open_before) OVER (ORDER BY age_days) AS won_by_then,
+       sum(n_lost / n_at_risk * open_before) OVER (ORDER BY age_days) AS lost_by_then
 FROM (SELECT *, lag(still_open, 1, 1) OVER (ORDER BY age_days) AS open_before FROM curve)

@@ -33,7 +33,7 @@ def cohorts(changes: DataFrame) -> DataFrame:
 
 
 def survival_curve(changes: DataFrame) -> DataFrame:
-    """The Kaplan-Meier share of leads still open by age in days, and the cumulative share won.
+    """The Kaplan-Meier share of leads still open by age in days, and the cumulative shares won and lost.
 
     A lead that hasn't closed counts as at risk until the log ends. A loss beats a win in the same second.
     """
@@ -51,7 +51,8 @@ def survival_curve(changes: DataFrame) -> DataFrame:
         .withColumn("still_open", F.product(F.expr("1 - n_closed / n_at_risk")).over(by_age))
         .withColumn("open_before", F.lag("still_open", default=1.0).over(by_age))
         .withColumn("won_by_then", F.sum(F.expr("n_won / n_at_risk * open_before")).over(by_age))
-        .select("age_days", "n_at_risk", "n_won", "n_lost", "n_censored", "still_open", "won_by_then")
+        .withColumn("lost_by_then", F.sum(F.expr("n_lost / n_at_risk * open_before")).over(by_age))
+        .select("age_days", "n_at_risk", "n_won", "n_lost", "n_censored", "still_open", "won_by_then", "lost_by_then")
     )
 
 

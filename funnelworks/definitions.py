@@ -1,7 +1,7 @@
 """Plain SQL definitions of the jobs' results.
 
 Next to the code of each job with an exactly defined result lies a `.sql` file of the job's name. It states
-that result as simply as possible, in DuckDB's dialect over the five CRM tables, and the tests hold the job
+that result as simply as possible, in DuckDB's dialect over the source tables, and the tests hold the job
 to it. A line such as `-- uses: ladder, states` names other `.sql` files that the statement reads as tables.
 """
 

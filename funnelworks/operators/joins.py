@@ -1,70 +1,34 @@
 """Joins for sides that are small, and for keys that are hot."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.sources.folders import materialise
 
 SMALL_BYTES = 2 * 2**20
 
-# At most this many keys get special treatment. Any other holds less than one part in this many of the rows.
+# This many of the largest keys are joined by broadcast. Any other holds less than one part in this many of the rows.
 HOT_KEYS = 10_000
-
-# A key with more entries than this is crowded, and its entries are spread over `_SALTS` tasks.
-CROWD = 1_000
-_SALTS = 256
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the size of the files behind the rows shows them to be small. An unknown size counts as large."""
-    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= SMALL_BYTES
+_KEY_BYTES = 256
 
 
 def broadcast_if_small(settings: DataFrame) -> DataFrame:
     """Mark rows derived from a table of settings for broadcasting if they are small; else Spark chooses the join.
 
     Such a table has so few keys that shuffling a log by them would leave most executors idle, so this doesn't
-    depend on the session's own threshold.
+    depend on the session's own threshold. The size is that of the files behind the rows; an unknown one is large.
     """
-    return F.broadcast(settings) if is_small(settings) else settings
+    size = int(str(settings._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    return F.broadcast(settings) if size <= SMALL_BYTES else settings
 
 
 def join_hot_keys_apart(rows: DataFrame, entries: DataFrame, key: str, n_rows: str) -> DataFrame:
     """Join rows to the one entry of their key, where an entry's column `n_rows` tells how many rows that is.
 
-    The entries of the `HOT_KEYS` largest keys are broadcast, so their rows stay where they are.
+    The entries of the `HOT_KEYS` largest keys are broadcast, so their rows stay where they are. Besides its key an
+    entry must hold only numbers, and overlong keys take the shuffle, which bounds the broadcast at a few megabytes.
     """
     entries = materialise(entries)
-    hot = F.broadcast(entries.orderBy(F.desc(n_rows), key).limit(HOT_KEYS))
+    short = entries.where(F.octet_length(F.col(key).cast("string")) <= _KEY_BYTES)
+    hot = F.broadcast(short.orderBy(F.desc(n_rows), key).limit(HOT_KEYS))
     return rows.join(hot, key).union(rows.join(hot, key, "left_anti").join(entries, key))
-
-
-def crowded_keys(entries: DataFrame, key: str) -> list:
-    """The keys of a lookup table that have more than `CROWD` entries. A small table isn't searched."""
-    if is_small(entries):
-        return []
-    crowds = entries.groupBy(key).count().where(F.col("count") > CROWD)
-    return [row[key] for row in crowds.orderBy(F.desc("count"), key).take(HOT_KEYS)]
-
-
-def left_join_crowds_apart(
-    rows: DataFrame, entries: DataFrame, condition: Column, keys: tuple[str, str], crowded: list
-) -> DataFrame:
-    """Left join distinct rows to entries on a condition that implies equal `keys`, salting the `crowded` ones.
-
-    Adaptive execution can split only the left side of a left join. Here the rows of crowded keys meet their
-    entries in a salted inner join instead, and those that meet none are added back.
-    """
-    if not crowded:
-        return rows.join(entries, condition, "left")
-    rows = materialise(rows)
-    row_in_crowd, entry_in_crowd = (F.col(key).isin(crowded).eqNullSafe(True) for key in keys)
-    others = rows.where(~row_in_crowd).join(entries.where(~entry_in_crowd), condition, "left")
-    matched = (
-        rows.where(row_in_crowd)
-        .withColumn("salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-        .join(entries.where(entry_in_crowd), condition & (F.col("salt") == F.pmod(F.hash(*entries.columns), _SALTS)))
-        .drop("salt")
-    )
-    unmatched = rows.where(row_in_crowd).subtract(matched.select(rows.columns).distinct())
-    return others.union(matched).unionByName(unmatched, allowMissingColumns=True)

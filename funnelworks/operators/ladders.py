@@ -55,10 +55,20 @@ def stage_names(stages: DataFrame) -> DataFrame:
     return stages.selectExpr("CAST(id AS string) AS pipeline_id", "status_id", "id AS funnel_id", "status_name")
 
 
+def progress_statuses(stages: DataFrame) -> DataFrame:
+    """Each `status_id` that marks progress in any funnel, its highest `sort` there, and a `progress_no` in that order."""
+    return (
+        _with_sorts(stages)
+        .where(f"sort <= {LAST_PROGRESS_SORT}")
+        .groupBy("status_id")
+        .agg(*named(sort="max(sort)"))
+        .selectExpr("*", "row_number() OVER (ORDER BY sort, status_id) AS progress_no")
+    )
+
+
 def with_progress_sort(log: DataFrame, stages: DataFrame, how: str = "inner") -> DataFrame:
-    """Join log rows to the highest `sort` at which their status marks progress in any funnel."""
-    progress = _with_sorts(stages).where(f"sort <= {LAST_PROGRESS_SORT}")
-    return log.join(broadcast_if_small(progress.groupBy("status_id").agg(*named(sort="max(sort)"))), "status_id", how)
+    """Join log rows to their status among the `progress_statuses`."""
+    return log.join(broadcast_if_small(progress_statuses(stages)), "status_id", how)
 
 
 def _with_sorts(stages: DataFrame) -> DataFrame:

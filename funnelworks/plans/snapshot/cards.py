@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
 from funnelworks.functions.tags import website_tag_count
-from funnelworks.operators.joins import crowded_keys, is_small, left_join_crowds_apart
+from funnelworks.operators.joins import broadcast_if_small
 from funnelworks.plans.snapshot.movements import Scope
 from funnelworks.sources.folders import materialise
 
@@ -28,42 +28,57 @@ _AS_NUMBER = "lead_id IS NOT NULL"
 
 _IS_NEW_STAGES = "(is_new AND NOT is_loss)"
 
-# Within this many weeks most leads don't move.
-_FEW_WEEKS = 4
+# Comparing texts gives an aggregated side a shuffle of its own, without which a hot lead couldn't be split.
+_SAME_CARD_ID = "CAST(card_key AS string) = CAST(card_id AS string)"
+
+# A lead with more distinct cards than this has them dealt over several salts, about this many to each.
+CARDS_PER_SALT = 200
 
 
 def with_card_texts(movements: DataFrame, cards: DataFrame, scope: Scope) -> DataFrame:
-    """The admitted movements with `name_lead` and `tags`, each standing for `name_copies` × `admitted_copies` rows.
+    """The admitted movements with `name_lead` and `tags`, each standing for a number of `copies`.
 
-    Equal cards are counted before they are joined, and a lead with very many cards is salted. Both sides of each
-    join come straight from a shuffle, which lets adaptive execution split a lead with very many movements.
+    Only the cards of leads that moved are kept, equal ones are counted before they are joined, and every lead with
+    very many is salted. Both sides of each join come straight from a shuffle, which lets adaptive execution split a
+    lead with very many movements.
     """
-    keyed, cards = _with_card_key(movements), _with_blanks(cards)
-    if scope.weeks is not None and len(scope.weeks) <= _FEW_WEEKS and not is_small(cards):
-        # Dropping the cards of leads that didn't move takes one shuffle and spares them four.
-        keyed = materialise(keyed)
-        cards = materialise(cards.join(keyed, F.expr("card_id = card_key"), "left_semi"))
-    crowded = crowded_keys(cards, "card_id")
-    naming = cards.groupBy(cards.columns).agg(*named(n_naming="count(*)"))
-    admitting = (
-        cards.selectExpr("*", "stack(2, true, card_tags, false, card_name) AS (for_loss, admitting_text)")
-        .groupBy(*named(admitting_id="card_id"), "for_loss", "admitting_text")
-        .agg(*named(fewest_tags="min(website_tags)", n_admitting="IF(for_loss, count(*), 1)"))
+    keyed = materialise(_with_card_key(movements))
+    variants = materialise(
+        _with_blanks(cards)
+        .join(keyed.select("card_key").distinct(), F.expr(_SAME_CARD_ID), "left_semi")
+        .groupBy("card_id", "card_funnel", "card_name", "card_tags", "website_tags")
+        .agg(*named(n_cards="count(*)"))
     )
-    names_stages = f"{_AS_NUMBER} AND (is_new OR pipeline_id = CAST(card_funnel AS string))"
-    names_it = F.expr(f"card_key = card_id AND IF(is_loss, {_AS_TEXT}, {names_stages})")
-    admits_it = F.expr(f"card_key = admitting_id AND is_loss = for_loss AND {_AS_TEXT} AND NOT {_IS_NEW_STAGES}")
-    with_names = left_join_crowds_apart(keyed, naming, names_it, ("card_key", "card_id"), crowded)
-    return (
-        left_join_crowds_apart(with_names, admitting, admits_it, ("card_key", "admitting_id"), crowded)
-        .where(f"coalesce(IF({_IS_NEW_STAGES}, website_tags, fewest_tags), 0) < {scope.tag_rule.value}")
-        .selectExpr(
-            *movements.columns,
-            "coalesce(card_name, '') AS name_lead",
-            "coalesce(CASE WHEN is_loss THEN admitting_text WHEN is_new THEN card_tags END, '') AS tags",
-            "coalesce(n_naming, 1) AS name_copies",
-            "coalesce(n_admitting, 1) AS admitted_copies",
+    crowds = (
+        variants.groupBy(*named(crowd_id="card_id"))
+        .agg(*named(n_salts=f"ceil(count(*) / {CARDS_PER_SALT})", funnels="collect_set(CAST(card_funnel AS string))"))
+        .where("n_salts > 1")
+    )
+    crowds = broadcast_if_small(materialise(crowds))
+    rows = keyed.join(crowds, F.expr("card_key = crowd_id"), "left")
+    variants = variants.join(crowds, F.expr("card_id = crowd_id"), "left").drop("crowd_id", "funnels")
+
+    def names_it(in_funnel: str) -> str:
+        return f"IF(is_loss, {_AS_TEXT}, {_AS_NUMBER} AND (is_new OR {in_funnel}))"
+
+    this_card, any_card = "pipeline_id = CAST(card_funnel AS string)", "array_contains(funnels, pipeline_id)"
+    rows = _look_up(rows, variants, names_it(this_card), names_it(any_card))
+    if scope.is_new and scope.is_loss is False:
+        rows = rows.withColumns(dict.fromkeys(["admitting_text", "fewest_tags", "n_admitting"], F.lit(None)))
+    else:
+        admitting = (
+            variants.selectExpr("*", "stack(2, true, card_tags, false, card_name) AS (for_loss, admitting_text)")
+            .groupBy("card_id", "n_salts", "for_loss", "admitting_text")
+            .agg(*named(fewest_tags="min(website_tags)", n_admitting="IF(for_loss, sum(n_cards), 1)"))
         )
+        can_admit = f"{_AS_TEXT} AND NOT {_IS_NEW_STAGES}"
+        rows = _look_up(rows, admitting, f"is_loss = for_loss AND {can_admit}", can_admit)
+    admitted = f"coalesce(IF({_IS_NEW_STAGES}, website_tags, fewest_tags), 0) < {scope.tag_rule.value}"
+    return rows.where(admitted).selectExpr(
+        *movements.columns,
+        "coalesce(card_name, '') AS name_lead",
+        "coalesce(CASE WHEN is_loss THEN admitting_text WHEN is_new THEN card_tags END, '') AS tags",
+        "coalesce(n_cards, 1) * coalesce(n_admitting, 1) AS copies",
     )
 
 
@@ -96,8 +111,7 @@ def with_card_counts(movements: DataFrame, cards: DataFrame, scope: Scope) -> Da
     can_admit = f"cards IS NOT NULL AND IF({_IS_NEW_STAGES}, {_AS_NUMBER}, {_AS_TEXT})"
     return (
         _with_card_key(movements)
-        # Comparing texts gives the counts a shuffle of their own, without which a hot lead couldn't be split.
-        .join(counts, F.expr("CAST(card_key AS string) = CAST(card_id AS string)"), "left")
+        .join(counts, F.expr(_SAME_CARD_ID), "left")
         .selectExpr(
             *movements.columns,
             f"{n_rows} AS n_rows",
@@ -108,6 +122,23 @@ def with_card_counts(movements: DataFrame, cards: DataFrame, scope: Scope) -> Da
     )
 
 
+def _look_up(rows: DataFrame, entries: DataFrame, matches: str, has_match: str) -> DataFrame:
+    """Left join rows to the matching entries of their card id. Both sides have `n_salts`, null unless it is crowded.
+
+    Adaptive execution can split only the left side of a left join. A row of a crowded id therefore visits every salt
+    if `has_match` says that it will find something, and else just one, so that it stays exactly once.
+    """
+    salt = f"pmod(xxhash64({', '.join(entries.columns)}), coalesce(n_salts, 1)) AS entry_salt"
+    entries = entries.selectExpr("* EXCEPT (n_salts)", salt)
+    return (
+        rows.selectExpr("*", f"IF({has_match}, coalesce(n_salts, 1), 1) AS n_visits")
+        .selectExpr("*", "explode(sequence(0L, n_visits - 1)) AS salt")
+        .join(entries, F.expr(f"card_key = card_id AND salt = entry_salt AND {matches}"), "left")
+        .where("card_id IS NOT NULL OR n_visits = 1")
+        .drop("n_visits", "salt", "entry_salt", "card_id")
+    )
+
+
 def _with_card_key(movements: DataFrame) -> DataFrame:
     """Add the only card id that could match the lead. If there is none, a hash keeps null from being a hot key."""
     return movements.selectExpr("*", "coalesce(try_cast(id AS bigint), xxhash64(id)) AS card_key")

@@ -1,4 +1,7 @@
-"""Snapshot jobs on a source folder. Those that store rows take the table's path as `target`."""
+"""Snapshot jobs on a source. Those that store rows take the table's path, or `catalog:<name>`, as `target`."""
+
+import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +12,10 @@ from funnelworks.operators.states import collapse_seconds
 from funnelworks.plans.snapshot.movements import MAIN_FUNNEL, Scope, first_week_states, weekly_advances
 from funnelworks.plans.snapshot.rows import snapshot_rows
 from funnelworks.plans.snapshot.schedule import append_runs, run_weeks
-from funnelworks.plans.snapshot.store import backfill, replace_weeks, snapshot_table
-from funnelworks.sources.crm import Crm, read_table, read_tables
+from funnelworks.plans.snapshot.store import SNAPSHOT_SCHEMA, backfill, replace_weeks, snapshot_table
+from funnelworks.sources.crm import CATALOG, LOGS, Crm, read_table, read_tables
+from funnelworks.sources.folders import fresh_path
+from funnelworks.sources.named_table import NamedTable
 
 DEFAULT_RUN_DATE = "2024-01-15"
 
@@ -22,16 +27,20 @@ def weekly_funnel_snapshot(
     run_date: str = DEFAULT_RUN_DATE,
     funnel_id: int | None = MAIN_FUNNEL,
     tag_rule: TagRule = TagRule.BOTH,
+    landed_logs: str | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """Append last week's funnel rows to the snapshot table; this is the job that the scheduler runs.
 
     The week is the Monday to Sunday before that of `run_date`. Returns the whole table. Running a week twice stores
-    it twice; `snapshot_week_replace` swaps a week instead.
+    it twice; `snapshot_week_rerun` swaps a week instead. Given the target of `log_landing_by_date` as `landed_logs`,
+    it reads only that week's seven dates from there, and just the cards and stages from the source.
     """
-    scope = Scope(funnel_id, [reported_week(run_date)], tag_rule=tag_rule)
+    week = reported_week(run_date)
+    days = [week + timedelta(days=day) for day in range(7)]
+    crm = Crm.read_landed(spark, source, landed_logs, days) if landed_logs else Crm.read(spark, source)
     table = snapshot_table(spark, target)
-    table.append(snapshot_rows(Crm.read(spark, source), scope))
+    table.append(snapshot_rows(crm, Scope(funnel_id, [week], tag_rule=tag_rule)))
     return table.read()
 
 
@@ -45,6 +54,24 @@ def snapshot_all_funnels(
     return weekly_funnel_snapshot(spark, source, run_date=run_date, funnel_id=None, target=target)
 
 
+def snapshot_week_rerun(
+    spark: SparkSession,
+    source: str,
+    *,
+    run_date: str = DEFAULT_RUN_DATE,
+    funnel_id: int = MAIN_FUNNEL,
+    target: str | None = None,
+) -> DataFrame:
+    """Compute one funnel's week again and swap it into the snapshot table, writing nothing else.
+
+    The swap happens whole or not at all, and other weeks and funnels stay. Returns the whole table.
+    """
+    scope = Scope(funnel_id, [reported_week(run_date)])
+    table = snapshot_table(spark, target)
+    replace_weeks(table, Crm.read(spark, source), scope)
+    return table.read()
+
+
 def snapshot_week_replace(
     spark: SparkSession,
     source: str,
@@ -53,10 +80,9 @@ def snapshot_week_replace(
     funnel_id: int = MAIN_FUNNEL,
     target: str | None = None,
 ) -> DataFrame:
-    """Correct one stored week for the log rows that came after it was reported.
+    """Start a table with two weeks as they were first reported, and correct the later for the rows that came since.
 
-    The week is swapped whole or not at all, and no other is touched. An empty table is first given that week and
-    the one before as they were first reported, from the log rows that had arrived when each closed.
+    A table that already has rows gets only the correction, which is `snapshot_week_rerun`.
     """
     week = reported_week(run_date)
     crm = Crm.read(spark, source)
@@ -67,6 +93,34 @@ def snapshot_week_replace(
     return table.read()
 
 
+def snapshot_catalog_publish(
+    spark: SparkSession,
+    source: str,
+    *,
+    run_date: str = DEFAULT_RUN_DATE,
+    funnel_id: int = MAIN_FUNNEL,
+    target: str | None = None,
+) -> DataFrame:
+    """Publish the snapshot of all funnels under the name `target` in the catalog, for any SQL client to read.
+
+    An empty table is filled with every week as it was first reported. Then one funnel's week is run again on the
+    whole logs, and the data that this run replaced is cleared out. The tables of a source folder are first given
+    temporary names. Returns what plain SQL on the name gives.
+    """
+    scope, unique = Scope(funnel_id, [reported_week(run_date)]), f"crm_{uuid.uuid4().hex}_"
+    if not source.startswith(CATALOG):
+        for name in (*LOGS, "lead_cards", "funnel_stages"):
+            read_table(spark, source, name).createTempView(unique + name)
+        source = CATALOG + unique
+    name, path = (target.removeprefix(CATALOG), None) if target else (f"{unique}snapshot", fresh_path(spark, "snapshot"))
+    crm, table = Crm.read(spark, source), NamedTable(spark, name, SNAPSHOT_SCHEMA, "dt", path)
+    if not table.partitions():
+        table.append(snapshot_rows(crm.where_logged(arrived_in_week()), Scope(funnel_id=None)))
+    replace_weeks(table, crm, scope)
+    table.clear_retired()
+    return spark.sql(f"SELECT * FROM {name}")
+
+
 def snapshot_backfill(
     spark: SparkSession,
     source: str,

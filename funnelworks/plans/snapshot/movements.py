@@ -17,21 +17,26 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
 from funnelworks.functions.statuses import LOST
 from funnelworks.functions.tags import TagRule
 from funnelworks.functions.text import as_number
-from funnelworks.functions.times import week_start
+from funnelworks.functions.times import epoch_seconds, week_start
 from funnelworks.operators.calendars import in_weeks
 from funnelworks.operators.joins import broadcast_if_small
-from funnelworks.operators.ladders import STAGE_KEY, ladders, stage_names, with_progress_sort
+from funnelworks.operators.ladders import STAGE_KEY, ladders, progress_statuses, stage_names, with_progress_sort
 from funnelworks.operators.moves import OLD_STAGE_KEY, with_positions
+from funnelworks.operators.states import stage_of, state_order
 from funnelworks.sources.crm import stack_logs
 
 # The account's main sales funnel.
 MAIN_FUNNEL = 2289430
 
+# More than twice the seconds between 1970 and any time.
+_ALL_SECONDS = 10**12
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -93,22 +98,35 @@ def deciding_rows(rows: DataFrame, stages: DataFrame) -> DataFrame:
 
     Candidates compete if they agree in all columns but their status and times. Within one second the stage
     that is further on wins. For a new lead that is judged in any funnel, and statuses that are progress in none
-    don't compete; for an older lead it is judged on its own ladder, off which the position is 0.
+    don't compete; for an older lead it is judged on its own ladder, off which the position is 0. The
+    winner's `status_id` is given for new leads and losses.
+
+    Times and stages compete as numbers, so this is a hash aggregate and no text is ever sorted.
     """
     movement = [name for name in rows.columns if name not in ("status_id", "upd", "created_at_dt")]
+    order = state_order("upd", "rank")
+    creation = F.coalesce(epoch_seconds("created_at_dt") + _ALL_SECONDS // 2, F.lit(0))
+    statuses = broadcast_if_small(progress_statuses(stages).select("progress_no", "status_id"))
     return (
         with_progress_sort(with_positions(rows, stages), stages, "left")
-        .where("is_loss OR NOT is_new OR sort IS NOT NULL")
+        .where("is_loss OR NOT is_new OR progress_no IS NOT NULL")
+        .selectExpr("*", "coalesce(IF(is_new, progress_no, position), 0) AS rank")
         .groupBy(*movement, *named(old_position="coalesce(old_position, 0)"))
-        .agg(*named(latest="max(struct(upd, IF(is_new, sort, position), status_id, created_at_dt, position))"))
+        .agg(
+            F.max("upd").alias("upd"),
+            stage_of(F.max(order)).alias("rank"),
+            F.max_by("position", order).alias("position"),
+            F.max_by("created_at_dt", order.cast("decimal(20)") * _ALL_SECONDS + creation).alias("created_at_dt"),
+        )
+        .join(statuses, F.expr("is_new AND rank = progress_no"), "left")
         .selectExpr(
             *movement,
-            "latest.status_id",
-            "latest.upd",
-            "latest.created_at_dt",
+            f"IF(is_loss, '{LOST}', status_id) AS status_id",
+            "upd",
+            "created_at_dt",
             "old_position",
             f"IF(old_status_id = '{LOST}', 0, old_position) AS above",
-            "IF(is_loss, 0, coalesce(latest.position, 0)) AS through",
+            "IF(is_loss, 0, coalesce(position, 0)) AS through",
         )
     )
 
@@ -130,15 +148,17 @@ def weekly_advances(transitions: DataFrame, stages: DataFrame) -> DataFrame:
     """The moves for which older leads count, in any funnel and week, with both positions and the stages held before."""
     rows = candidates(stack_logs({"status_transitions": transitions}), with_texts=False)
     held = ladders(stages, *STAGE_KEY, "stages_passed").toDF(*OLD_STAGE_KEY, "stages_passed")
+    reached = ladders(stages, "pipeline_id", "position", "status_id").toDF("pipeline_id", "through", "new_status_id")
     return (
         movements(rows.where("NOT is_loss").fillna("", "old_status_id"), stages)
         .join(broadcast_if_small(held), OLD_STAGE_KEY, "left")
+        .join(broadcast_if_small(reached), ["pipeline_id", "through"])
         .selectExpr(
             "dt",
             "id",
             "pipeline_id",
             "old_status_id",
-            "status_id AS new_status_id",
+            "new_status_id",
             "upd",
             "old_position AS ind_old",
             "through AS ind_new",

@@ -11,6 +11,7 @@ from funnelworks.functions.statuses import LOST
 from funnelworks.functions.text import as_number
 from funnelworks.operators.joins import broadcast_if_small
 from funnelworks.operators.ladders import STAGE_KEY, ladders
+from funnelworks.operators.repeats import repeated
 from funnelworks.plans.snapshot.cards import with_card_counts, with_card_texts
 from funnelworks.plans.snapshot.movements import Scope, candidates_in_scope, movements
 from funnelworks.sources.crm import Crm
@@ -40,18 +41,14 @@ OLDER_LEADS = "up_funnel"
 
 def snapshot_rows(crm: Crm, scope: Scope) -> DataFrame:
     """The snapshot of the scope's funnels and weeks, with `SNAPSHOT_COLUMNS`."""
-    return rows_of_candidates(candidates_in_scope(crm.logs, crm.stages, scope), crm.cards, crm.stages, scope)
+    candidates = candidates_in_scope(crm.logs, crm.stages, scope)
+    return repeated(counted_rows(candidates, crm.cards, crm.stages, scope), "copies")
 
 
-def rows_of_candidates(candidates: DataFrame, cards: DataFrame, stages: DataFrame, scope: Scope) -> DataFrame:
-    """The snapshot rows that candidates give. They multiply by stages and by equal cards only after the last join."""
+def counted_rows(candidates: DataFrame, cards: DataFrame, stages: DataFrame, scope: Scope) -> DataFrame:
+    """The snapshot rows that candidates give, each with its `copies`. They multiply by stages after the last join."""
     named_movements = with_card_texts(movements(candidates, stages), cards, scope)
-    return (
-        _per_stage(named_movements, stages)
-        .selectExpr("*", "explode(sequence(1, name_copies)) AS name_copy")
-        .selectExpr("*", "explode(sequence(1, admitted_copies)) AS admitted_copy")
-        .selectExpr(*SNAPSHOT_COLUMNS)
-    )
+    return _per_stage(named_movements, stages).selectExpr(*SNAPSHOT_COLUMNS, "copies")
 
 
 def snapshot_tally(crm: Crm, scope: Scope, with_texts: bool = True, per: Sequence[str] = ()) -> DataFrame:

@@ -2,39 +2,46 @@
 
 from dataclasses import replace
 from datetime import date
+from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from funnelworks.operators.calendars import logged_weeks
 from funnelworks.plans.snapshot.movements import Scope
 from funnelworks.plans.snapshot.rows import SNAPSHOT_COLUMNS, snapshot_rows
-from funnelworks.sources.crm import Crm
+from funnelworks.sources.crm import CATALOG, Crm
 from funnelworks.sources.folders import fresh_path
+from funnelworks.sources.named_table import NamedTable
 from funnelworks.sources.table import Table
 
+SNAPSHOT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in SNAPSHOT_COLUMNS.items())
 
-def snapshot_table(spark: SparkSession, path: str | None = None) -> Table:
-    """The snapshot table at a path, or a new one in the shared folder."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in SNAPSHOT_COLUMNS.items())
-    return Table(spark, path or fresh_path(spark, "snapshot"), schema, partition_by="dt")
 
+def snapshot_table(spark: SparkSession, target: str | None = None) -> Table:
+    """The snapshot table at a path or under `catalog:<name>`, or a new one in the shared folder."""
+    if target and target.startswith(CATALOG):
+        return NamedTable(spark, target.removeprefix(CATALOG), SNAPSHOT_SCHEMA, partition_by="dt")
+    return Table(spark, target or fresh_path(spark, "snapshot"), SNAPSHOT_SCHEMA, partition_by="dt")
 
-def replace_weeks(table: Table, crm: Crm, scope: Scope) -> None:
-    """Compute the weeks of the scope again and swap them in. If that fails, the stored weeks stay."""
-    table.replace(snapshot_rows(crm, scope), scope.weeks)
+
+def replace_weeks(table: Table, crm: Crm, scope: Scope, progress: Any = None) -> None:
+    """Compute the scope's weeks again and swap them in for its funnel alone. If that fails, the stored rows stay."""
+    in_scope = F.lit(True) if scope.funnel_id is None else F.col("pipeline_id") == scope.funnel_id
+    table.replace_where(in_scope, snapshot_rows(crm, scope), scope.weeks, progress)
 
 
 def backfill(table: Table, crm: Crm, scope: Scope, weeks_per_write: int) -> list[date]:
-    """Store every week of the scope that no earlier backfill has finished, oldest first, and return those weeks.
+    """Store every week of the scope that no earlier backfill of its funnel has finished, and return those weeks.
 
     Each write takes one pass over the logs and records its weeks, empty ones included, so a stop loses
     at most `weeks_per_write` weeks of work. The logs' latest week may still grow and never counts as finished.
     """
-    logged = logged_weeks(crm.logs)
-    finished = {date.fromisoformat(week) for week in table.progress or []}
+    logged, funnel, progress = logged_weeks(crm.logs), str(scope.funnel_id), table.progress or {}
+    finished = {date.fromisoformat(week) for week in progress.get(funnel, [])}
     missing = [week for week in logged if week not in finished and (scope.weeks is None or week in scope.weeks)]
     for start in range(0, len(missing), weeks_per_write):
         weeks = missing[start : start + weeks_per_write]
         finished.update(week for week in weeks if week != logged[-1])
-        table.replace(snapshot_rows(crm, replace(scope, weeks=weeks)), weeks, progress=sorted(map(str, finished)))
+        replace_weeks(table, crm, replace(scope, weeks=weeks), progress | {funnel: sorted(map(str, finished))})
     return missing

@@ -1,15 +1,23 @@
-"""The five CRM tables: their declared schemas and their readers.
+"""The CRM tables: their declared schemas and their readers.
 
 A source is a folder that holds each table as a Parquet file or folder named `<table>.parquet`. A log's
 folder may be divided by the date of the change, as in `change_date=2024-01-08`; jobs for some weeks then
-read only those days.
+read only those days. A source such as `catalog:crm.` stands for the session's tables `crm.<table>` instead.
 """
 
+from collections.abc import Container
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from funnelworks.sources.table import Table
+
+# What a source or target begins with if the rest is a name in the session's catalog.
+CATALOG = "catalog:"
 
 LOGS = ("lead_changes", "status_transitions")
 
@@ -31,6 +39,10 @@ SCHEMAS = {
     "funnel_stages": "id bigint, status_id string, status_name string, status_sort string",
     # The scheduler's starts of the weekly job.
     "job_runs": "run_id bigint, ds string, started_at timestamp_ntz",
+    # Account settings: the standard refusal reasons.
+    "refusal_reasons": "reason_id bigint, reason_name string",
+    # Typed reasons that staff filed by hand. A null or unlisted `reason_id` means none of the standard ones.
+    "reason_examples": "example_id bigint, wording string, reason_id bigint, filed_at timestamp_ntz",
 }
 
 # Rows of the change log that agree in these columns are deliveries of one change.
@@ -39,6 +51,9 @@ CHANGE_COLUMNS = "id pipeline_id status_id updated_at updated_at_dt created_at_d
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read one of the CRM tables with its declared schema."""
+    if source.startswith(CATALOG):
+        rows = spark.table(source.removeprefix(CATALOG) + name)
+        return rows.to(StructType.fromDDL(SCHEMAS[name] + ", change_date date" * ("change_date" in rows.columns)))
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
 
 
@@ -47,6 +62,11 @@ def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame
     return [read_table(spark, source, name) for name in names]
 
 
+def landed_log(spark: SparkSession, folder: str, log: str) -> Table:
+    """The stored table in a folder that holds one log unchanged, divided by `change_date`."""
+    return Table(spark, f"{folder}/{log}", f"{SCHEMAS[log]}, change_date date", partition_by="change_date")
+
+
 def stack_logs(logs: dict[str, DataFrame]) -> DataFrame:
     """The rows of several logs, batch or streaming, each with its log's name in `log_name`."""
     labelled = [rows.withColumn("log_name", F.lit(name)) for name, rows in logs.items()]
@@ -68,10 +88,19 @@ class Crm:
 
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> "Crm":
-        """Read the four tables from a source folder."""
+        """Read the four tables from a source."""
         changes, transitions, cards, stages = read_tables(spark, source, *LOGS, "lead_cards", "funnel_stages")
         return cls(both_logs(changes, transitions), cards, stages)
 
+    @classmethod
+    def read_landed(cls, spark: SparkSession, source: str, folder: str, days: Container[date] | None = None) -> "Crm":
+        """Read the cards and stages from a source, and all or some days of the logs from where they were landed."""
+        tables = {log: landed_log(spark, folder, log) for log in LOGS}
+        if all(table.progress is None for table in tables.values()):
+            raise FileNotFoundError(f"no logs have been landed in {folder}")
+        logs = stack_logs({log: table.read(days) for log, table in tables.items()})
+        return cls(logs, *read_tables(spark, source, "lead_cards", "funnel_stages"))
+
     def where_logged(self, condition: Column) -> "Crm":
         """The same cards and stages with only those log rows that meet a condition."""
         return replace(self, logs=self.logs.where(condition))

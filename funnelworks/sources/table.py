@@ -1,13 +1,12 @@
 """Result tables whose changes become visible all at once."""
 
 import json
-import uuid
 from collections.abc import Container
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from funnelworks.sources.folders import Folder
@@ -29,7 +28,7 @@ class Table:
     Overwriting Parquet in place loses the old rows if the job dies half way, and can't empty a
     partition. Here every write goes to a new folder and takes effect when a small numbered file under
     `_versions` names it. That file also holds the writer's `progress`, so rows and the record of having
-    written them can't part. Nothing is ever deleted; see `retired_folders`. A table has one writer at a time.
+    written them can't part. Replaced folders stay until `clear_retired`. A table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: str | None = None):
@@ -78,6 +77,13 @@ class Table:
             kept = [folder for folder in current["folders"] if _partition_of(folder) not in partitions]
         self._publish(current, kept, added, progress)
 
+    def replace_where(
+        self, condition: Column, rows: DataFrame, partitions: Container[date] | None = None, progress: Any = None
+    ) -> None:
+        """Put rows in the place of those in some partitions that meet a condition. All others stay."""
+        others = self.read(partitions).where(~condition.eqNullSafe(True))
+        self.replace(rows.selectExpr(*self.schema.names).union(others), partitions, progress)
+
     def last_written(self) -> list[date]:
         """The partitions that the latest write put rows into."""
         return [_partition_of(folder) for folder in self._current()["added"]] if self.partition_by else []
@@ -88,8 +94,17 @@ class Table:
         writes = [name for name in self._root.names() if name.startswith("write=")]
         return [f"{self._root.path}/{f}" for write in writes for f in self._folders_of(write) if f not in current]
 
+    def clear_retired(self) -> list[str]:
+        """Remove the `retired_folders` that this process wrote, and return the paths of the others.
+
+        Results read from the table before its rows were replaced can't be used afterwards.
+        """
+        for path in self.retired_folders():
+            self._root.discard(path.removeprefix(f"{self._root.path}/"))
+        return self.retired_folders()
+
     def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write=w{uuid.uuid4().hex}"
+        write = self._root.fresh_name("write=w")
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
         if self.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.

@@ -1,5 +1,5 @@
 """Tables that are kept current while the logs stream in.
 
 Log rows can arrive weeks late and must still count, so no job here sets a watermark, which would drop them.
-A batch instead corrects the stored weeks that it touches.
+A batch instead corrects the stored rows of the leads, hours or events that it holds.
 """

@@ -9,6 +9,7 @@ from funnelworks.functions.columns import named
 from funnelworks.functions.times import DAY_SECONDS, monday_of, week_start
 from funnelworks.operators.spans import merge_spans
 from funnelworks.sources.table import Since, Table
+from funnelworks.streaming.ledger import Ledger, with_keys
 from funnelworks.streaming.live_table import LiveTable, record
 
 _JOURNAL_SCHEMA = "id string, updated_at_dt timestamp_ntz, status_id string, batch_id bigint, week date"
@@ -18,7 +19,7 @@ _SESSION_SCHEMA = """
 
 
 class EditSessions(LiveTable):
-    """Merges the changes that a batch brings for the first time into the stored sessions.
+    """Merges the changes that a batch brings for the first time into the stored sessions of their leads.
 
     A pause of more than `max_gap` seconds ends a session. Sessions are divided by the week in which they end;
     those that ended well before the batch's earliest change can't be reached by it and aren't read.
@@ -28,15 +29,16 @@ class EditSessions(LiveTable):
         super().__init__(target)
         self.max_gap = max_gap
         self.journal = Table(spark, f"{target}/journal", _JOURNAL_SCHEMA, partition_by="week")
-        self.sessions = Table(spark, f"{target}/sessions", _SESSION_SCHEMA, partition_by="end_week")
+        self.sessions = Ledger(spark, f"{target}/sessions", _SESSION_SCHEMA, partition_by="end_week")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changes = batch.distinct().withColumns({"batch_id": F.lit(batch_id), "week": week_start("updated_at_dt")})
         weeks = record(self.journal, changes, batch_id)
-        if not weeks or self.sessions.progress == batch_id:
+        if not weeks or self.sessions.entries.progress == batch_id:
             return
+        leads = self.journal.read(weeks).where(F.col("batch_id") == batch_id).select("id")
         unseen = (
-            self.journal.read(weeks)
+            with_keys(self.journal.read(weeks), leads)
             .groupBy(*self.columns)
             .agg(*named(first_batch="min(batch_id)"))
             .where(F.col("first_batch") == batch_id)
@@ -46,12 +48,13 @@ class EditSessions(LiveTable):
             )
         )
         reachable = Since(monday_of(min(weeks) - timedelta(days=self.max_gap // DAY_SECONDS + 1)))
+        stored = self.sessions.read(reachable, leads)
         merged = merge_spans(
-            self.sessions.read(reachable).drop("end_week").unionByName(unseen),
+            stored.select(unseen.columns).union(unseen),
             self.max_gap,
             *named(n_changes="sum(n_changes)", statuses="array_distinct(flatten(collect_set(statuses)))"),
         )
-        self.sessions.replace(merged.withColumn("end_week", week_start("last_at")), reachable, progress=batch_id)
+        self.sessions.revise(stored, merged.withColumn("end_week", week_start("last_at")), progress=batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read().select(

@@ -1,23 +1,26 @@
 """The two ways of feeding a live table: from folders in which log files land, or by replaying stored logs."""
 
-import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.sources.crm import SCHEMAS, read_table, stack_logs
+from funnelworks.sources.crm import CATALOG, SCHEMAS, read_table, stack_logs
 from funnelworks.sources.folders import Folder
 from funnelworks.streaming.live_table import LiveTable
 
+# The most bytes of a log's files that one batch takes, unless a single file is larger.
+BATCH_BYTES = 4 * 2**30
 
-def feed(spark: SparkSession, source: str, table: LiveTable, n_batches: int) -> DataFrame:
+
+def feed(spark: SparkSession, source: str, table: LiveTable, n_batches: int, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the source's logs into the table until they are exhausted, and return its result.
 
-    Logs that are folders are read where they lie. A single file can't be streamed in parts, so it is replayed.
+    Logs that are folders are read where they lie, `batch_bytes` at a time. A single file or a table in the catalog
+    can't be streamed in parts, so it is replayed in `n_batches`.
     """
-    if all(Folder(spark, source).is_folder(f"{log}.parquet") for log in table.logs):
-        catch_up(spark, source, table, n_batches)
+    if not source.startswith(CATALOG) and all(Folder(spark, source).is_folder(f"{log}.parquet") for log in table.logs):
+        catch_up(spark, source, table, batch_bytes)
     else:
         replay(spark, source, table, n_batches)
     return table.result()
@@ -28,44 +31,50 @@ def read_feed(spark: SparkSession, log: str, path: str, **options) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[log]).options(**options).parquet(path)
 
 
-def catch_up(spark: SparkSession, source: str, table: LiveTable, n_batches: int) -> None:
-    """Apply the files that have landed in the source's log folders since the last run, oldest first.
-
-    A batch takes at most one part in `n_batches` of a log's files.
-    """
-    folder, feeds = Folder(spark, source), {}
-    for log in table.logs:
-        per_batch = max(math.ceil(folder.count_files(f"{log}.parquet") / n_batches), 1)
-        feeds[log] = read_feed(spark, log, f"{source}/{log}.parquet", maxFilesPerTrigger=per_batch)
+def catch_up(spark: SparkSession, source: str, table: LiveTable, batch_bytes: int) -> None:
+    """Apply the files that have landed in the source's log folders since the last run, oldest first."""
+    feeds = {log: read_feed(spark, log, f"{source}/{log}.parquet", maxBytesPerTrigger=batch_bytes) for log in table.logs}
     table.writer(stack_logs(feeds)).trigger(availableNow=True).start().awaitTermination()
 
 
 def replay(spark: SparkSession, source: str, table: LiveTable, n_batches: int) -> None:
     """Stream the source's stored logs into the table in the order of their arrival, in batches of similar size.
 
-    The batches are written once, below the table's folder, and handed over one by one. A stopped replay
-    carries on with those that are left.
+    The rows that no earlier replay took are cut into batches below the table's folder and handed over one by one,
+    after any that a stopped replay left waiting.
     """
     folder = Folder(spark, f"{table.target}/replay")
-    if not folder.has("waiting"):
-        draft = f"draft-{uuid.uuid4().hex}"
-        logs = stack_logs({log: read_table(spark, source, log) for log in table.logs})
-        batches = _with_batch_numbers(logs, n_batches).select("batch", "log_name", *table.columns)
-        batches.write.partitionBy("batch", "log_name").parquet(f"{folder.path}/{draft}")
-        folder.make("arrived")
-        folder.rename(draft, "waiting")
-    feeds = {log: read_feed(spark, log, f"{folder.path}/arrived/*/log_name={log}") for log in table.logs}
+    _cut_batches(stack_logs({log: read_table(spark, source, log) for log in table.logs}), table, folder, n_batches)
+    feeds = {log: read_feed(spark, log, f"{folder.path}/arrived/*/*/log_name={log}") for log in table.logs}
     query = table.writer(stack_logs(feeds)).start()
     try:
         query.processAllAvailable()
-        for batch in folder.names("waiting"):
-            if batch.startswith("batch="):
-                folder.rename(f"waiting/{batch}", f"arrived/{batch}")
-                query.processAllAvailable()
+        for batch in _batches_in(folder, "waiting"):
+            folder.make(f"arrived/{batch.partition('/')[0]}")
+            folder.rename(f"waiting/{batch}", f"arrived/{batch}")
+            query.processAllAvailable()
     finally:
         query.stop()
 
 
+def _cut_batches(logs: DataFrame, table: LiveTable, folder: Folder, n_batches: int) -> None:
+    """Add a numbered cut to the waiting ones. A copy of an earlier row is left out, as no live table counts copies."""
+    logs = logs.select(*dict.fromkeys(["log_name", "ts_captured", *table.columns]))
+    for place in ("waiting", "arrived"):
+        folder.make(place)
+        if _batches_in(folder, place):
+            taken = logs.sparkSession.read.schema(logs.schema).parquet(f"{folder.path}/{place}")
+            logs = logs.subtract(taken.select(logs.columns))
+    draft = f"draft-{uuid.uuid4().hex}"
+    _with_batch_numbers(logs, n_batches).write.partitionBy("batch", "log_name").parquet(f"{folder.path}/{draft}")
+    folder.rename(draft, f"waiting/cut={len(folder.names('waiting')):06d}")
+
+
+def _batches_in(folder: Folder, place: str) -> list[str]:
+    names = [f"{cut}/{name}" for cut in folder.names(place) for name in folder.names(f"{place}/{cut}")]
+    return [name for name in names if "/batch=" in name]
+
+
 def _with_batch_numbers(logs: DataFrame, n_batches: int) -> DataFrame:
     ends = F.percentile_approx("ts_captured", [(batch + 1) / n_batches for batch in range(n_batches)], 100)
     number = "lpad(size(filter(batch_ends, batch_end -> batch_end < ts_captured)), 6, '0')"

@@ -1,15 +1,16 @@
 """The weekly snapshot table, kept current."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelworks.functions.text import as_number
+from funnelworks.operators.repeats import repeated
 from funnelworks.plans.snapshot.movements import Scope, candidates_in_scope
-from funnelworks.plans.snapshot.rows import rows_of_candidates
-from funnelworks.plans.snapshot.store import snapshot_table
+from funnelworks.plans.snapshot.rows import counted_rows
+from funnelworks.plans.snapshot.store import SNAPSHOT_SCHEMA
 from funnelworks.sources.crm import LOGS
 from funnelworks.sources.folders import scratch_folder
 from funnelworks.sources.table import Table
+from funnelworks.streaming.ledger import Ledger, with_keys
 from funnelworks.streaming.live_table import LiveTable, record
 
 _JOURNAL_SCHEMA = """
@@ -19,9 +20,9 @@ _JOURNAL_SCHEMA = """
 
 
 class LiveSnapshot(LiveTable):
-    """Journals the log rows that can affect the snapshot, and computes the weeks that a batch touches again.
+    """Journals the log rows that can affect the snapshot, and revises the leads and weeks that a batch holds.
 
-    A week's rows depend only on log rows of that week, so all other weeks keep their files.
+    A lead's rows of a week depend only on its log rows of that week, so all others stay as they are stored.
     """
 
     logs = LOGS
@@ -31,17 +32,19 @@ class LiveSnapshot(LiveTable):
         super().__init__(target)
         self.cards, self.stages, self.scope = cards, stages, scope
         self.journal = Table(spark, f"{target}/journal", _JOURNAL_SCHEMA, partition_by="dt")
-        self.snapshot = snapshot_table(spark, f"{target}/snapshot")
+        self.snapshot = Ledger(spark, f"{target}/snapshot", SNAPSHOT_SCHEMA, partition_by="dt")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return candidates_in_scope(rows, self.stages, self.scope)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if weeks := record(self.journal, batch.distinct(), batch_id):
-            touched = replace(self.scope, weeks=weeks)
+            lead_id = as_number("id").alias("lead_id")
+            touched = batch.select("dt", lead_id)
+            candidates = with_keys(self.journal.read(weeks).select("*", lead_id), touched).drop("lead_id")
             with scratch_folder(batch.sparkSession):
-                rows = rows_of_candidates(self.journal.read(weeks), self.cards, self.stages, touched)
-                self.snapshot.replace(rows, weeks)
+                rows = counted_rows(candidates, self.cards, self.stages, self.scope)
+                self.snapshot.revise(self.snapshot.read(weeks, touched), rows)
 
     def result(self) -> DataFrame:
-        return self.snapshot.read()
+        return repeated(self.snapshot.read(), "copies")

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelworks.functions.columns import named
 from funnelworks.functions.times import hour_start, seconds_between, week_start
 from funnelworks.operators.ladders import STAGE_KEY, stage_names
+from funnelworks.sources.folders import materialise, scratch_folder
 from funnelworks.sources.table import Table
+from funnelworks.streaming.ledger import Ledger, with_keys
 from funnelworks.streaming.live_table import LiveTable, record
 
 _ENTRY_SCHEMA = """
@@ -21,7 +23,7 @@ class HourlyEntries(LiveTable):
     """Counts each distinct entry once, as late if its first delivery took more than `max_delay` seconds.
 
     Late entries are also listed in a table of their own. Lateness is judged from the two times in the
-    data, so it doesn't depend on how the rows fall into batches.
+    data, so it doesn't depend on how the rows fall into batches. A batch recounts only its own hours and stages.
     """
 
     logs = ("status_transitions",)
@@ -31,26 +33,31 @@ class HourlyEntries(LiveTable):
         super().__init__(target)
         self.stages, self.max_delay = stages, max_delay
         self.journal = Table(spark, f"{target}/journal", _ENTRY_SCHEMA, partition_by="week")
-        self.counts = Table(spark, f"{target}/counts", _COUNT_SCHEMA, partition_by="week")
-        self.late = Table(spark, f"{target}/late", _ENTRY_SCHEMA, partition_by="week")
+        self.counts = Ledger(spark, f"{target}/counts", _COUNT_SCHEMA, partition_by="week")
+        self.late = Ledger(spark, f"{target}/late", _ENTRY_SCHEMA, partition_by="week")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = record(self.journal, _first_deliveries(batch.fillna("", "pipeline_id")), batch_id)
+        batch = batch.fillna("", "pipeline_id")
+        weeks = record(self.journal, _first_deliveries(batch), batch_id)
         if not weeks:
             return
+        hour, entry = hour_start("updated_at_dt").alias("hour_start"), ["id", *STAGE_KEY, "updated_at_dt"]
+        cells = batch.select(hour, *STAGE_KEY)
         is_late = seconds_between("updated_at_dt", "ts_captured") > self.max_delay
-        entries = _first_deliveries(self.journal.read(weeks)).withColumn("is_late", is_late)
-        counts = (
-            entries.groupBy("week", hour_start("updated_at_dt").alias("hour_start"), *STAGE_KEY)
-            .agg(*named(n_on_time="count_if(NOT is_late)", n_late="count_if(is_late)"))
-            .join(stage_names(self.stages), STAGE_KEY, "left")
-            .fillna("", "status_name")
-        )
-        self.counts.replace(counts, weeks)
-        self.late.replace(entries.where("is_late"), weeks)
+        with scratch_folder(batch.sparkSession):
+            deliveries = with_keys(self.journal.read(weeks).select("*", hour), cells)
+            entries = materialise(_first_deliveries(deliveries).withColumn("is_late", is_late))
+            counts = (
+                entries.groupBy("week", hour, *STAGE_KEY)
+                .agg(*named(n_on_time="count_if(NOT is_late)", n_late="count_if(is_late)"))
+                .join(stage_names(self.stages), STAGE_KEY, "left")
+                .fillna("", "status_name")
+            )
+            self.counts.revise(self.counts.read(weeks, cells), counts)
+            self.late.revise(self.late.read(weeks, entries.select(entry)), entries.where("is_late"))
 
     def result(self) -> DataFrame:
-        return self.counts.read().drop("week")
+        return self.counts.read().drop("week", "copies")
 
 
 def _first_deliveries(rows: DataFrame) -> DataFrame:

@@ -9,13 +9,15 @@ from funnelworks.functions.columns import named
 from funnelworks.functions.statuses import is_closed
 from funnelworks.functions.times import DAY_SECONDS, epoch_seconds, week_start
 from funnelworks.operators.spans import merge_spans
-from funnelworks.sources.table import Since, Table
+from funnelworks.sources.table import Since
+from funnelworks.streaming.ledger import Ledger
 from funnelworks.streaming.live_table import LiveTable
 
 _SPELL_SCHEMA = """
     id string, first_at timestamp_ntz, last_at timestamp_ntz, closed_at timestamp_ntz,
-    alert_at timestamp_ntz, resumed_at timestamp_ntz, is_raised boolean, settled_week date
+    resumed_at timestamp_ntz, settled_week date
 """
+_LEFT_OPEN = "NOT closed_at <=> last_at"
 
 
 class IdleAlerts(LiveTable):
@@ -24,14 +26,14 @@ class IdleAlerts(LiveTable):
     No pause within a spell exceeds `idle_days`. An alert is raised once the latest change of any lead has
     passed its time, closed when the next spell begins, and withdrawn when a late row joins the two spells.
 
-    Spells are divided by the last week whose changes can still affect them, so a batch rewrites only the
-    weeks from its earliest change on, and the leads that are still waiting for someone to resume work.
+    Spells are divided by the last week whose changes can still affect them, and a batch revises only those
+    of its own leads. It also stores the clock, which raises the alerts of all other leads without touching them.
     """
 
     def __init__(self, spark: SparkSession, target: str, idle_days: int):
         super().__init__(target)
         self.idle_days = idle_days
-        self.spells = Table(spark, f"{target}/spells", _SPELL_SCHEMA, partition_by="settled_week")
+        self.spells = Ledger(spark, f"{target}/spells", _SPELL_SCHEMA, partition_by="settled_week")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         closed_at = F.when(is_closed(), F.col("updated_at_dt")).alias("closed_at")
@@ -41,22 +43,22 @@ class IdleAlerts(LiveTable):
         first_week, latest = batch.agg(week_start(F.min("first_at")), epoch_seconds(F.max("last_at"))).first()
         if first_week is None:
             return
-        clock = max(second for second in (latest, self.spells.progress) if second is not None)
-        reachable = Since(first_week)
+        clock = max(second for second in (latest, self.spells.entries.progress) if second is not None)
+        stored = self.spells.read(Since(first_week), batch.select("id"))
         spells = merge_spans(
-            self.spells.read(reachable).select(*batch.columns).union(batch),
+            stored.select(*batch.columns).union(batch),
             self.idle_days * DAY_SECONDS,
             *named(closed_at="max(closed_at)"),
         )
-        left_open = F.expr("NOT closed_at <=> last_at")
-        settled_at = F.when(left_open, F.col("resumed_at")).otherwise(F.col("last_at"))
-        alerts = (
-            spells.withColumn("alert_at", F.col("last_at") + F.make_dt_interval(F.lit(self.idle_days)))
-            .withColumn("resumed_at", F.expr("lead(first_at) OVER (PARTITION BY id ORDER BY first_at)"))
-            .withColumn("is_raised", left_open & (epoch_seconds("alert_at") < clock))
-            .withColumn("settled_week", F.coalesce(week_start(settled_at), F.lit(date.max)))
-        )
-        self.spells.replace(alerts, reachable, progress=clock)
+        settled_at = F.expr(f"IF({_LEFT_OPEN}, resumed_at, last_at)")
+        spells = spells.withColumn("resumed_at", F.expr("lead(first_at) OVER (PARTITION BY id ORDER BY first_at)"))
+        spells = spells.withColumn("settled_week", F.coalesce(week_start(settled_at), F.lit(date.max)))
+        self.spells.revise(stored, spells, progress=clock)
 
     def result(self) -> DataFrame:
-        return self.spells.read().where("is_raised").selectExpr("id", "last_at AS idle_since", "alert_at", "resumed_at")
+        return (
+            self.spells.read()
+            .withColumn("alert_at", F.col("last_at") + F.make_dt_interval(F.lit(self.idle_days)))
+            .where(F.expr(_LEFT_OPEN) & (epoch_seconds("alert_at") < F.lit(self.spells.entries.progress)))
+            .selectExpr("id", "last_at AS idle_since", "alert_at", "resumed_at")
+        )

@@ -1,8 +1,8 @@
 """Streaming jobs on a source folder.
 
 Each keeps its tables and its checkpoint at `target`, by default a new place in the shared folder, runs until its
-input is exhausted, in about `batches` batches, and returns the result. Given the same `target` again, it carries
-on where it stopped and takes only the files that have landed in the source's log folders since.
+input is exhausted, and returns the result. A log that is a single file is cut into `batches` batches. Given the same
+`target` again, a job carries on where it stopped and takes only what the logs have gained since.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -56,6 +56,7 @@ class LeadProgress(LiveTable):
             return
         if len(self.updates.folders()) >= MAX_FOLDERS:
             self.updates.replace(self._latest_updates())
+            self.updates.clear_retired()
         self.updates.append(batch.withColumn("batch_id", F.lit(batch_id)), progress=batch_id)
 
     def result(self) -> DataFrame:

@@ -51,7 +51,13 @@ class LiveTable(ABC):
 def record(journal: Table, rows: DataFrame, batch_id: int) -> list[date]:
     """Append a batch's rows to a table divided by week, once, and return the weeks that they touch."""
     if journal.progress != batch_id:
-        if crowded := [week for week, n in Counter(journal.partitions()).items() if n >= MAX_FOLDERS]:
+        if crowded := crowded_partitions(journal):
             journal.replace(journal.read(crowded), crowded)
+            journal.clear_retired()
         journal.append(rows, progress=batch_id)
     return journal.last_written()
+
+
+def crowded_partitions(table: Table) -> list[date]:
+    """The partitions that are due to be rewritten as one folder."""
+    return [partition for partition, n_folders in Counter(table.partitions()).items() if n_folders >= MAX_FOLDERS]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from funnelworks.functions.times import week_start
 from funnelworks.sources.crm import LOGS
 from funnelworks.sources.table import Table
+from funnelworks.streaming.ledger import Ledger, with_keys
 from funnelworks.streaming.live_table import LiveTable, record
 
 _DELIVERY = "id string, updated_at_dt timestamp_ntz, status_id string, ts_captured timestamp_ntz"
@@ -14,8 +15,9 @@ _DELIVERY = "id string, updated_at_dt timestamp_ntz, status_id string, ts_captur
 class LogMatching(LiveTable):
     """Confirms each delivered transition by the first equal change that arrived within `tolerance` seconds of it.
 
-    Rows are filed by the week of their arrival, changes near its border in both weeks, so a batch touches
-    little more than the current week. A transition is stored at once, unconfirmed until its change comes.
+    Rows are filed by the week of their arrival, changes near its border in both weeks, so a batch reads
+    little more than the current week, and it matches only its own events again. A transition is stored at once,
+    unconfirmed until its change comes.
     """
 
     logs = LOGS
@@ -26,7 +28,7 @@ class LogMatching(LiveTable):
         self.tolerance = F.make_dt_interval(secs=F.lit(tolerance))
         verdict = "confirmed boolean, confirmed_at timestamp_ntz"
         self.journal = Table(spark, f"{target}/journal", f"{_DELIVERY}, is_change boolean, week date", "week")
-        self.deliveries = Table(spark, f"{target}/deliveries", f"{_DELIVERY}, {verdict}, week date", "week")
+        self.deliveries = Ledger(spark, f"{target}/deliveries", f"{_DELIVERY}, {verdict}, week date", "week")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         arrival, is_change = F.col("ts_captured"), F.col("log_name") == "lead_changes"
@@ -37,10 +39,12 @@ class LogMatching(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if weeks := record(self.journal, batch.distinct(), batch_id):
-            self.deliveries.replace(self._match(self.journal.read(weeks)), weeks)
+            events = batch.select("id", "updated_at_dt", "status_id", "week")
+            matched = self._match(with_keys(self.journal.read(weeks), events))
+            self.deliveries.revise(self.deliveries.read(weeks, events), matched)
 
     def result(self) -> DataFrame:
-        return self.deliveries.read().drop("week")
+        return self.deliveries.read().drop("week", "copies")
 
     def _match(self, rows: DataFrame) -> DataFrame:
         """An as-of lookup instead of a join, which would pair every delivery of an event with every other.

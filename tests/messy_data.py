@@ -51,7 +51,7 @@ _SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30)
 
 
 def messy_tables(seed: int, n_rows: int = 900) -> dict[str, list[dict]]:
-    """The rows of all five tables."""
+    """The rows of the logs, cards, stages and runs."""
     draw = random.Random(seed)
     return {
         "lead_changes": _log(draw, n_rows),

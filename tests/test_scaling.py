@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from funnelworks.catalog import JOBS
 from funnelworks.operators import joins
 from funnelworks.operators.timelines import runs, with_neighbours
-from funnelworks.plans.snapshot.movements import Scope
+from funnelworks.plans.snapshot.movements import Scope, candidates_in_scope, movements
 from funnelworks.plans.snapshot.rows import snapshot_rows, snapshot_tally
 from funnelworks.sources.crm import Crm
 from tests.support import assert_as_defined, at, card, log_row, rows_of, write_source
@@ -107,18 +107,32 @@ def test_card_joins_split_a_lead_with_very_many_losses(spark, tmp_path, plan_of,
         assert len(re.findall(r"\) SortMergeJoin\(skew=true\)", plan_of(rows))) == n_joins
 
 
-def test_salting_leads_with_many_cards_changes_no_snapshot_row(spark, messy_source, monkeypatch, plan_of):
-    monkeypatch.setattr(joins, "SMALL_BYTES", 0)
-    monkeypatch.setattr(joins, "CROWD", 1)
-    rows = snapshot_rows(Crm.read(spark, messy_source), Scope())
-    assert "salt" in plan_of(rows)
-    assert_as_defined(rows, "snapshot_backfill", messy_source)
+def test_salting_leads_with_many_cards_changes_no_snapshot_row(spark, messy_source, monkeypatch):
+    monkeypatch.setattr("funnelworks.plans.snapshot.cards.CARDS_PER_SALT", 1)
+    assert_as_defined(snapshot_rows(Crm.read(spark, messy_source), Scope()), "snapshot_backfill", messy_source)
 
 
-@pytest.mark.parametrize("name", ["snapshot_all_funnels", "stream_funnel_snapshot"])
-def test_the_plans_for_large_tables_give_the_same_snapshot(spark, messy_source, monkeypatch, name):
+def test_the_snapshot_is_the_same_without_any_broadcast(spark, messy_source, monkeypatch):
     monkeypatch.setattr(joins, "SMALL_BYTES", 0)
-    assert_as_defined(JOBS[name](spark, messy_source), name, messy_source)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_as_defined(JOBS["snapshot_all_funnels"](spark, messy_source), "snapshot_all_funnels", messy_source)
+
+
+def test_the_pairs_of_very_many_equal_cards_come_from_many_tasks(spark, tmp_path):
+    source = write_source(tmp_path, lead_changes=[log_row("1", "143", at(1))], lead_cards=[card(1)] * 1_500)
+    rows = snapshot_rows(Crm.read(spark, source), Scope())
+    per_task = [n_rows for _, n_rows in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_500**2 and max(per_task) < 0.25 * sum(per_task)
+
+
+def test_new_leads_stages_look_their_cards_up_once(spark, messy_source, plan_of):
+    plan = plan_of(JOBS["new_lead_stages"](spark, messy_source))
+    assert len(re.findall(r"Left keys \[\d\]: \[card_key#\w+, salt", plan)) == 1
+
+
+def test_movements_are_found_without_sorting_the_logs(spark, messy_source, plan_of):
+    crm = Crm.read(spark, messy_source)
+    assert "SortAggregate" not in plan_of(movements(candidates_in_scope(crm.logs, crm.stages, Scope()), crm.stages))
 
 
 def test_counting_reports_never_pair_the_cards_of_a_lead(spark, tmp_path):

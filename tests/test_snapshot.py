@@ -130,6 +130,29 @@ def test_replacing_a_week_again_changes_nothing_and_can_empty_it(spark, messy_so
     assert_same(emptied, first.where(F.col("dt") != WEEK))
 
 
+@pytest.mark.parametrize("rerun", [jobs.snapshot_week_rerun, jobs.snapshot_week_replace])
+def test_running_one_funnel_again_keeps_the_others(spark, messy_source, tmp_path, rerun):
+    target = str(tmp_path / "table")
+    others = jobs.snapshot_all_funnels(spark, messy_source, target=target).where("pipeline_id <> 2289430")
+    assert others.count() > 0
+    assert_same(rerun(spark, write_source(tmp_path / "empty"), target=target), others)
+
+
+def test_backfills_of_two_funnels_share_a_table(spark, messy_source, tmp_path):
+    first = jobs.snapshot_backfill(spark, messy_source, target=str(tmp_path))
+    both = jobs.snapshot_backfill(spark, messy_source, funnel_id=987, target=str(tmp_path))
+    assert_same(both, first.union(jobs.snapshot_backfill(spark, messy_source, funnel_id=987)))
+
+
+def test_sources_and_target_may_be_names_in_the_catalog(spark, messy_source):
+    spark.sql("CREATE DATABASE sales")
+    for name in (*LOGS, "lead_cards", "funnel_stages"):
+        spark.catalog.createTable(f"sales.{name}", f"{messy_source}/{name}.parquet")
+    for job in (jobs.weekly_funnel_snapshot, jobs.snapshot_week_rerun):
+        job(spark, "catalog:sales.", target="catalog:sales.snapshot")
+        assert_as_defined(spark.sql("SELECT * FROM sales.snapshot"), "weekly_funnel_snapshot", messy_source)
+
+
 def breaking_from(crm, week):
     """The same tables, except that using a log row's title from this week on fails."""
     title = F.when(F.to_date("updated_at_dt") < week, F.col("name")).otherwise(F.raise_error("disk gone"))

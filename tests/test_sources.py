@@ -8,9 +8,11 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from funnelworks.sources.delimited import BROKEN_LINE, read_delimited, write_delimited
 from funnelworks.sources.folders import materialise, scratch_folder, shared_root
+from funnelworks.sources.named_table import NamedTable
 from funnelworks.sources.table import Since, Table
 from tests.support import at, rows_of
 
@@ -72,6 +74,33 @@ def test_replaced_rows_stay_readable_until_someone_removes_them(table, frame):
     assert table.retired_folders() == old_folders[1:]
 
 
+def test_clearing_removes_only_retired_folders_that_this_process_wrote(table, frame, tmp_path):
+    strangers = [tmp_path / "write=wearlier" / "dt=2024-01-08", tmp_path / "notes"]
+    for folder in strangers:
+        folder.mkdir(parents=True)
+    replaced = table.folders()[1]
+    table.replace_where(F.col("n") > 1, frame((3, SECOND)), [SECOND])
+    assert table.clear_retired() == [str(strangers[0])]
+    assert not Path(replaced).exists() and all(folder.exists() for folder in strangers)
+    assert rows_of(table.read()) == [(1, FIRST), (3, SECOND)]
+
+
+def test_a_named_table_shows_exactly_its_current_rows_to_plain_sql(spark, frame):
+    def published():
+        return rows_of(spark.sql("SELECT * FROM named_numbers"))
+
+    table = NamedTable(spark, "named_numbers", SCHEMA, "dt")
+    assert published() == []
+    table.append(frame((1, FIRST), (2, SECOND)))
+    with pytest.raises(Exception, match="out of order"):
+        table.replace(frame((3, SECOND)).where("raise_error('out of order') IS NULL"), [SECOND])
+    assert published() == [(1, FIRST), (2, SECOND)]
+    reopened = NamedTable(spark, "named_numbers", SCHEMA, "dt")
+    reopened.replace(frame((4, SECOND), (4, SECOND)), [FIRST, SECOND])
+    assert published() == [(4, SECOND), (4, SECOND)]
+    assert reopened.clear_retired() == [] and published() == rows_of(reopened.read())
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     root = shared_root(spark).removeprefix("file:")
     assert all(root in path for path in materialise(spark.range(5)).inputFiles())
@@ -87,11 +116,10 @@ def test_a_scratch_folder_takes_only_its_own_results_with_it(spark):
 
 
 def test_a_single_machine_gets_a_folder_of_its_own_if_none_is_named():
-    chosen = [None]
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={})
-    assert shared_root(session) == shared_root(session) == chosen[1]
-    assert Path(chosen[1]).is_dir()
+    assert shared_root(session) == shared_root(session)
+    assert Path(shared_root(session)).is_dir()
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -2,6 +2,7 @@
 
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
 from funnelworks.catalog import JOBS
@@ -92,7 +93,8 @@ def test_a_file_and_a_folder_are_both_streamed_in_several_batches(spark, tmp_pat
     for number, file in enumerate(files):
         write_table(tmp_path / file, "lead_changes", rows[number :: len(files)])
     table = EditSessions(spark, str(tmp_path / "target"), max_gap=1800)
-    assert feed(spark, str(tmp_path), table, n_batches=3).count() == len(rows)
+    two_files = int(2.5 * (tmp_path / files[0]).stat().st_size)
+    assert feed(spark, str(tmp_path), table, n_batches=3, batch_bytes=two_files).count() == len(rows)
     assert rows_of(table.journal.read().select("batch_id").distinct()) == [(0,), (1,), (2,)]
 
 
@@ -102,8 +104,35 @@ def test_a_late_fallback_withdraws_snapshot_rows_of_its_week_only(spark, tmp_pat
     after = landing.deliver(lead_changes=[log_row("1", "1", at(2), ts_captured=at(40))])
     assert rows_of(before, "lead_id", "voronka") == [(1, 1), (1, 2), (2, 1)]
     assert rows_of(after, "lead_id", "voronka") == [(1, 1), (2, 1)]
-    (untouched,) = set(before.inputFiles()) & set(after.inputFiles())
-    assert "dt=2024-01-15" in untouched
+    (added,) = set(before.inputFiles()) ^ set(after.inputFiles())
+    assert "dt=2024-01-08" in added
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_one_very_late_row_writes_only_a_few_rows_however_long_the_history(spark, tmp_path, name):
+    def stored_files():
+        return set((tmp_path / "target").rglob("*.parquet"))
+
+    history = [
+        log_row(str(lead), "2", at(day, 3600 * (lead % 24)), old_status_id="1")
+        for lead in range(100)
+        for day in range(0, 80, 8)
+    ]
+    late = [log_row("7", "3", at(1), old_status_id="2", ts_captured=at(99))]
+    landing = Landing(spark, tmp_path, JOBS[name])
+    landing.deliver(lead_changes=history, status_transitions=history)
+    before = stored_files()
+    landing.deliver(lead_changes=late, status_transitions=late)
+    assert before < stored_files()
+    assert sum(pq.read_metadata(file).num_rows for file in stored_files() - before) <= 6
+
+
+def test_rows_added_to_a_single_file_are_taken_by_the_next_run(spark, tmp_path):
+    rows = [log_row("1", "1", at(5)), log_row("2", "1", at(0))]
+    for n_rows in (1, 2, 2):
+        source = write_source(tmp_path / "source", lead_changes=rows[:n_rows])
+        assert jobs.stream_edit_sessions(spark, source, target=str(tmp_path / "target")).count() == n_rows
+    assert EditSessions(spark, str(tmp_path / "target"), max_gap=1800).journal.read().count() == 2
 
 
 def test_only_changed_leads_are_published(spark, tmp_path):

@@ -32,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("source", help="folder that holds the CRM tables")
+        command.add_argument("source", help="folder that holds the CRM tables, or catalog:<prefix of their names>")
         command.add_argument("--output", help="new folder for the result; without it the first rows are shown")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
@@ -45,7 +45,9 @@ def _option(parameter: inspect.Parameter) -> dict:
     if parameter.name == "run_date":
         return {"type": _run_date, "required": True, "help": "year-month-day; the week before it is reported"}
     if parameter.name == "target":
-        return {"required": True, "help": "folder in which the job keeps what it stores"}
+        return {"required": True, "help": "where the job keeps what it stores"}
+    if parameter.name == "phones":
+        return {"required": True, "help": "the phones to erase, separated by commas"}
     default = parameter.default
     shown = default.name.lower() if isinstance(default, Enum) else default
     return {"type": _reader(parameter.annotation), "default": default, "help": f"default: {shown}"}

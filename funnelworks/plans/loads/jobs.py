@@ -2,12 +2,52 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.plans.loads import card_merge, change_log, lead_facts, lead_state, transition_export
-from funnelworks.sources.crm import SCHEMAS, read_table, read_tables
+from funnelworks.plans.loads import card_merge, change_log, erasure, landing, lead_facts, lead_state, transition_export
+from funnelworks.plans.snapshot.movements import MAIN_FUNNEL
+from funnelworks.sources.crm import LOGS, SCHEMAS, Crm, landed_log, read_table, read_tables, stack_logs
 from funnelworks.sources.delimited import read_delimited, write_delimited
-from funnelworks.sources.folders import fresh_path
+from funnelworks.sources.folders import fresh_path, materialise
 from funnelworks.sources.table import Table
 
+# A number that no customer can have.
+SAMPLE_PHONE = "+0 (000) 000-10-00"
+
+
+def log_landing_by_date(
+    spark: SparkSession, source: str, *, days_per_batch: int = 45, target: str | None = None
+) -> DataFrame:
+    """Keep both raw logs in tables divided by change date, so that the weekly job reads one week and not all history.
+
+    Rows are landed unchanged, in order of arrival, and a later run adds only what the source has gained. Returns both
+    tables. Give `target` to `weekly_funnel_snapshot` as its `landed_logs`.
+    """
+    target = target or fresh_path(spark, "landed-logs")
+    tables = {log: landed_log(spark, target, log) for log in LOGS}
+    for log, table in tables.items():
+        landing.land(table, read_table(spark, source, log), days_per_batch)
+    columns = [name for name in tables["status_transitions"].schema.names if name != "change_date"]
+    return stack_logs({log: table.read() for log, table in tables.items()}).select("log_name", "change_date", *columns)
+
+
+def contact_erasure(
+    spark: SparkSession,
+    source: str,
+    *,
+    phones: str = SAMPLE_PHONE,
+    funnel_id: int = MAIN_FUNNEL,
+    target: str | None = None,
+) -> DataFrame:
+    """Erase customers on request: remove every lead with one of the `phones` from the stored logs, cards and snapshot.
+
+    Phones are separated by commas. Tables that `target` lacks are first stored from the source, which itself stays as
+    it is. One row per table, with its rows before and after.
+    """
+    crm, store = Crm.read(spark, source), erasure.CustomerStore(spark, target or fresh_path(spark, "store"), funnel_id)
+    store.fill(crm)
+    before = materialise(store.row_counts().toDF("table_name", "rows_before"))
+    store.erase(phones.split(","), crm.stages)
+    return before.join(store.row_counts().toDF("table_name", "rows_after"), "table_name")
+
 
 def change_log_validated_load(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Type and clean the change log, so that its readers needn't.
@@ -47,7 +87,7 @@ def lead_state_upsert(spark: SparkSession, source: str, *, target: str | None =
     """
     table = Table(spark, target or fresh_path(spark, "lead-state"), lead_state.STATE_SCHEMA)
     lead_state.merge_by_month(table, *read_tables(spark, source, "lead_changes", "funnel_stages"))
-    return table.read().drop("sort", "ts_captured")
+    return lead_state.current_states(table).drop("sort", "ts_captured")
 
 
 def lead_card_merge(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
@@ -57,8 +97,12 @@ def lead_card_merge(spark: SparkSession, source: str, *, target: str | None = No
     """
     cards, changes = read_tables(spark, source, "lead_cards", "lead_changes")
     table = Table(spark, target or fresh_path(spark, "lead-cards"), card_merge.CARD_SCHEMA)
-    table.replace(card_merge.single_cards(cards))
-    table.replace(card_merge.merge_cards(table.read(), changes))
+    single = card_merge.single_cards(cards)
+    # A table that holds an earlier repair is never set back to the unrepaired cards, not even for a moment.
+    if not table.folders():
+        table.replace(single)
+        single = table.read()
+    table.replace(card_merge.merge_cards(single, changes))
     return table.read()
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
 from funnelworks.operators.ladders import on_ladder
+from funnelworks.sources.arrivals import unseen_arrivals
 from funnelworks.sources.folders import materialise
 from funnelworks.sources.table import Table
 
@@ -14,6 +15,9 @@ STATE_SCHEMA = """
     updated_at_dt timestamp_ntz, first_change_at timestamp_ntz, sort bigint, ts_captured timestamp_ntz
 """
 
+# How many batches the table may gather before they are folded into one.
+MAX_BATCHES = 12
+
 _PRECEDENCE = ["updated_at_dt", "sort", "ts_captured", "status_id", "pipeline_id", "name", "custom_fields"]
 
 
@@ -24,28 +28,30 @@ def as_states(changes: DataFrame, stages: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def merge_states(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """One state per lead. Only maxima and minima are taken, so the order and repetition of merges don't matter."""
-    return _reduce(stored.unionByName(arriving), "id")
+def current_states(table: Table) -> DataFrame:
+    """One state per lead from the state table, in which a batch's states lie beside those that they supersede."""
+    return _reduce(table.read(), "id").select(table.schema.names)
 
 
 def merge_by_month(table: Table, changes: DataFrame, stages: DataFrame) -> list[str]:
     """Merge the log one month of arrivals at a time, oldest first, and return the months merged.
 
-    Each merge records its month's row count. A month is skipped if it still has that count, so a stopped
-    load carries on where it was, and a month that was merged before it was over is merged again.
+    A merge writes a state for each lead of its batch and for no other; now and then the table is folded to a row per
+    lead. Each merge records a digest of its month's rows. A month is skipped only if it still has that digest, so a
+    stopped load carries on where it was, and a month with any other rows is merged again.
     """
-    changes = changes.withColumn("month", F.trunc(F.to_date("ts_captured"), "month"))
-    merged = dict(table.progress or {})
-    sizes = dict(changes.groupBy("month").count().collect())
-    due = sorted(month for month, n_rows in sizes.items() if merged.get(f"{month:%Y-%m}") != n_rows)
+    month = F.trunc(F.to_date("ts_captured"), "month")
+    merged = table.progress or {}
+    due = unseen_arrivals(changes, month, merged)
     # One scan of the log cuts all the batches, each already reduced to a row per lead.
-    states = as_states(changes.where(F.col("month").isin(due)), stages, "month")
+    states = as_states(changes.where(month.isin(list(due))).withColumn("month", month), stages, "month")
     batches = materialise(_reduce(states, "month", "id"), partition_by="month")
-    for month in due:
-        merged[f"{month:%Y-%m}"] = sizes[month]
-        table.replace(merge_states(table.read(), batches.where(F.col("month") == month).drop("month")), progress=merged)
-    return [f"{month:%Y-%m}" for month in due]
+    for start, digest in due.items():
+        if len(table.folders()) >= MAX_BATCHES:
+            table.replace(current_states(table))
+        merged[str(start)] = digest
+        table.append(batches.where(F.col("month") == start), progress=merged)
+    return [f"{start:%Y-%m}" for start in due]
 
 
 def _reduce(states: DataFrame, *keys: str) -> DataFrame:

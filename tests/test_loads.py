@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from funnelworks.plans.loads import card_merge, change_log, jobs, lead_state, transition_export
+from funnelworks.plans.snapshot.jobs import weekly_funnel_snapshot
 from funnelworks.sources.crm import read_table, read_tables
+from funnelworks.sources.folders import Folder
 from funnelworks.sources.table import Table
 from tests.support import assert_as_defined, assert_same, at, log_row, rows_of, write_source
 
@@ -44,13 +46,68 @@ def test_the_state_table_carries_on_with_the_months_not_fully_merged(spark, mess
     assert_as_defined(result, "lead_state_upsert", messy_source)
 
 
-def test_states_merge_alike_in_any_order_and_any_number_of_times(spark, messy_source):
-    states = lead_state.as_states(*read_tables(spark, messy_source, "lead_changes", "funnel_stages"))
-    merged = states.limit(0)
+def test_states_merge_alike_in_any_order_and_any_number_of_times(spark, messy_source, tmp_path, monkeypatch):
+    monkeypatch.setattr(lead_state, "MAX_BATCHES", 4)
+    changes, stages = read_tables(spark, messy_source, "lead_changes", "funnel_stages")
+    table = Table(spark, str(tmp_path), lead_state.STATE_SCHEMA)
     for third in (2, 0, 2, 1):
-        merged = lead_state.merge_states(merged, states.where(F.pmod(F.hash("ts_captured", "name"), 3) == third))
-    columns = ["id", "pipeline_id", "status_id", "name", "custom_fields", "updated_at_dt", "first_change_at"]
-    assert_as_defined(merged.select(columns), "lead_state_upsert", messy_source)
+        lead_state.merge_by_month(table, changes.where(F.pmod(F.hash("ts_captured", "name"), 3) == third), stages)
+    assert len(table.folders()) <= 4
+    assert_as_defined(lead_state.current_states(table).drop("sort", "ts_captured"), "lead_state_upsert", messy_source)
+
+
+def test_another_batch_of_the_same_size_and_month_is_merged_and_writes_only_its_leads(spark, tmp_path):
+    def merge(*changes):
+        source = write_source(tmp_path / "source", lead_changes=list(changes))
+        return rows_of(jobs.lead_state_upsert(spark, source, target=str(tmp_path / "state")), "id", "status_id")
+
+    assert merge(log_row("1", "1", at(0)), log_row("2", "1", at(-20))) == [("1", "1"), ("2", "1")]
+    assert merge(log_row("1", "2", at(1))) == [("1", "2"), ("2", "1")]
+    last_write = Table(spark, str(tmp_path / "state"), lead_state.STATE_SCHEMA).folders()[-1]
+    assert rows_of(spark.read.parquet(last_write), "id") == [("1",)]
+
+
+def test_a_failed_rerun_leaves_the_repaired_cards(spark, messy_source, tmp_path, monkeypatch):
+    repaired = jobs.lead_card_merge(spark, messy_source, target=str(tmp_path))
+    monkeypatch.setattr(card_merge, "merge_cards", lambda single, _: single.where("raise_error('disk gone') IS NULL"))
+    with pytest.raises(Exception, match="disk gone"):
+        jobs.lead_card_merge(spark, messy_source, target=str(tmp_path))
+    assert_same(Table(spark, str(tmp_path), card_merge.CARD_SCHEMA).read(), repaired)
+
+
+def test_a_later_landing_adds_just_the_rows_and_copies_gained(spark, tmp_path):
+    def land(*changes):
+        source = write_source(tmp_path / "source", lead_changes=list(changes))
+        return jobs.log_landing_by_date(spark, source, target=str(tmp_path / "landed"))
+
+    row, late = log_row("1", "1", at(0), name=None), log_row("2", "1", at(-9), ts_captured=at(3))
+    first = land(row, late)
+    assert set(land(late, row).inputFiles()) == set(first.inputFiles())
+    assert rows_of(land(row | {"name": ""}, late), "name") == [(None,), ("",), ("lead 2",)]
+    grown = land(row, row, row | {"name": ""}, late)
+    assert rows_of(grown, "id", "change_date") == [("1", at(0).date())] * 3 + [("2", at(-9).date())]
+    assert set(first.inputFiles()) < set(grown.inputFiles())
+
+
+def test_a_stopped_landing_resumes_and_the_weekly_job_reads_seven_dates(spark, messy_source, tmp_path, monkeypatch):
+    publish = Folder.publish_text
+
+    def publish_and_crash(folder, *arguments):
+        publish(folder, *arguments)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "publish_text", publish_and_crash)
+        jobs.log_landing_by_date(spark, messy_source, days_per_batch=9, target=str(tmp_path))
+    landed = jobs.log_landing_by_date(spark, messy_source, target=str(tmp_path))
+    assert_as_defined(landed, "log_landing_by_date", messy_source)
+
+    for file in tmp_path.rglob("*.parquet"):
+        if not "change_date=2024-01-08" <= file.parent.name <= "change_date=2024-01-14":
+            # Deliberately no longer Parquet, so that reading it would fail.
+            file.write_text("made up for the test")
+    weekly = weekly_funnel_snapshot(spark, messy_source, landed_logs=str(tmp_path))
+    assert_as_defined(weekly, "weekly_funnel_snapshot", messy_source)
 
 
 def test_merging_cards_again_changes_none(spark, messy_source):

@@ -36,7 +36,7 @@ def lead_groups(changes: DataFrame) -> DataFrame:
     The leads of a contact are linked to its smallest lead and not to each other, so a phone number that
     millions share makes one link for each of them.
     """
-    contacts = materialise(lead_contacts(changes))
+    contacts = materialise(lead_contacts(changes).withColumn("contact", F.unhex(F.sha2("contact", 256))))
     usage = contacts.dropna().groupBy("contact").agg(*named(a="min(lead_id)", n_rows="count(*)"))
     links = join_hot_keys_apart(contacts, usage.where("n_rows > 1"), "contact", "n_rows")
     members = connected_components(links.selectExpr("a", "lead_id AS b"))

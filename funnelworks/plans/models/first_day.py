@@ -20,11 +20,8 @@ from funnelworks.sources.folders import materialise
 
 _FEATURES = 2**13
 
-# More iterations than this didn't improve the predictions for held-out leads.
-_ITERATIONS = 15
-
-# With fewer leads than this to learn from, the weights are held closer to zero.
-_AMPLE_HISTORY = 1_000
+# The solvers' default limit. More iterations didn't improve the predictions for held-out leads.
+ITERATIONS = 15
 
 # Parallel sums differ in their last bits from run to run. Predictions are cut off well above that.
 _DECIMALS = 6
@@ -76,12 +73,12 @@ def first_day_leads(changes: DataFrame, cards: DataFrame, stages: DataFrame) ->
     return first_days.join(tags, "id", "left").select("id", "started_at", "won_at", "closed_at", traits.alias("traits"))
 
 
-def train_win_model(leads: DataFrame, cutoff: date, days: int) -> PipelineModel:
+def train_win_model(leads: DataFrame, cutoff: date, days: int, iterations: int = ITERATIONS) -> PipelineModel:
     """A logistic regression for winning within `days`, from the leads for which that time was up before the cut-off."""
     deadline = _deadline(days)
     history = leads.where(deadline < midnight(cutoff))
     cases = history.groupBy("traits", _won_by(deadline).cast("double").alias("label")).count()
-    return _fit(LogisticRegression(regParam=0.005, family="binomial"), cases)
+    return _fit(LogisticRegression(family="binomial", maxIter=iterations), cases, prior_precision=5)
 
 
 def score_wins(model: PipelineModel, leads: DataFrame, cutoff: date, days: int, now: Column) -> DataFrame:
@@ -95,20 +92,20 @@ def score_wins(model: PipelineModel, leads: DataFrame, cutoff: date, days: int,
     )
 
 
-def train_duration_model(leads: DataFrame, cutoff: date) -> PipelineModel:
+def train_duration_model(leads: DataFrame, cutoff: date, iterations: int = ITERATIONS) -> PipelineModel:
     """A linear regression for the logarithm of the days to closing, from the leads closed before the cut-off.
 
     Durations have a long tail. Fitting their logarithm aims at the typical lead, and so at a small absolute error.
     """
     history = leads.where(F.col("closed_at") < midnight(cutoff))
     cases = history.groupBy("traits").agg(F.avg(F.log(_days_open())).alias("label"), F.count("*").alias("count"))
-    return _fit(LinearRegression(regParam=0.01), cases)
+    return _fit(LinearRegression(maxIter=iterations), cases, prior_precision=10)
 
 
 def estimate_durations(model: PipelineModel, leads: DataFrame, cutoff: date) -> DataFrame:
     """The `predicted_days` to closing of each lead started since the cut-off, beside the `actual_days` if it closed."""
-    # Between the first day, which these leads have outlasted, and a century.
-    days = F.expr("exp(least(greatest(prediction, 0), ln(36500)))")
+    # These leads have outlasted their first day.
+    days = F.expr("exp(greatest(prediction, 0))")
     return model.transform(leads.where(F.col("started_at") >= midnight(cutoff))).select(
         "id", "started_at", _days_open().alias("actual_days"), F.round(days, _DECIMALS).alias("predicted_days")
     )
@@ -126,12 +123,14 @@ def _days_open() -> Column:
     return seconds_between("started_at", "closed_at") / DAY_SECONDS
 
 
-def _fit(regression: LogisticRegression | LinearRegression, cases: DataFrame) -> PipelineModel:
-    """Fit to cases that each stand for a `count` of like leads, so that iterations don't grow with the history."""
+def _fit(regression: LogisticRegression | LinearRegression, cases: DataFrame, prior_precision: float) -> PipelineModel:
+    """Fit to cases that each stand for a `count` of like leads, so that iterations don't grow with the history.
+
+    The weights have a normal prior around zero. Spark averages its loss, so the prior is divided among the leads.
+    """
     # Add-one smoothing: a traitless case of label 0 and one of 1 keep the fit defined for a short or empty history.
     prior = cases.sparkSession.range(2, numPartitions=1).selectExpr("array() AS traits", "id AS label", "1 AS count")
     cases = materialise(cases.unionByName(prior))
     (n_leads,) = cases.agg(F.sum("count")).first()
-    penalty = regression.getRegParam() * max(_AMPLE_HISTORY / n_leads, 1)
-    regression.setParams(weightCol="count", regParam=penalty, standardization=False, maxIter=_ITERATIONS)
+    regression.setParams(weightCol="count", regParam=prior_precision / n_leads, standardization=False)
     return Pipeline(stages=[trait_hasher(_FEATURES), regression]).fit(cases)

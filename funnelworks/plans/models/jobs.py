@@ -9,7 +9,7 @@ from funnelworks.operators.calendars import log_end
 from funnelworks.plans.models import customers, first_day, markov, reason_groups, refusals, segments
 from funnelworks.plans.snapshot.movements import MAIN_FUNNEL, Scope
 from funnelworks.plans.snapshot.rows import snapshot_tally
-from funnelworks.sources.crm import LOGS, Crm, read_table, read_tables
+from funnelworks.sources.crm import LOGS, Crm, both_logs, read_table, read_tables
 from funnelworks.sources.folders import fresh_path, materialise
 
 DEFAULT_CUTOFF = date(2024, 1, 1)
@@ -57,28 +57,36 @@ def stage_stock_forecast(spark: SparkSession, source: str, *, weeks: int = 8) ->
 
 
 def lead_win_scoring(
-    spark: SparkSession, source: str, *, cutoff: date = DEFAULT_CUTOFF, days: int = 21, target: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    cutoff: date = DEFAULT_CUTOFF,
+    days: int = 21,
+    iterations: int = first_day.ITERATIONS,
+    target: str | None = None,
 ) -> DataFrame:
     """Tell staff, a day into each lead, how likely it is to be won within `days`.
 
     One row per lead started since `cutoff` and still open after a day. The model is saved at `target`, which must
-    not exist yet, and the saved model does the scoring.
+    not exist yet, and the saved model does the scoring. The solver stops after at most `iterations`.
     """
     changes, cards, stages = read_tables(spark, source, "lead_changes", "lead_cards", "funnel_stages")
     leads = materialise(first_day.first_day_leads(changes, cards, stages))
     target = target or fresh_path(spark, "win-model")
-    first_day.train_win_model(leads, cutoff, days).save(target)
+    first_day.train_win_model(leads, cutoff, days, iterations).save(target)
     return first_day.score_wins(PipelineModel.load(target), leads, cutoff, days, log_end(changes))
 
 
-def days_to_close_estimate(spark: SparkSession, source: str, *, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def days_to_close_estimate(
+    spark: SparkSession, source: str, *, cutoff: date = DEFAULT_CUTOFF, iterations: int = first_day.ITERATIONS
+) -> DataFrame:
     """Tell staff, a day into each lead, when to expect its decision.
 
-    One row per lead started since `cutoff` and still open after a day.
+    One row per lead started since `cutoff` and still open after a day. The solver stops after at most `iterations`.
     """
     changes, cards, stages = read_tables(spark, source, "lead_changes", "lead_cards", "funnel_stages")
     leads = materialise(first_day.first_day_leads(changes, cards, stages))
-    return first_day.estimate_durations(first_day.train_duration_model(leads, cutoff), leads, cutoff)
+    return first_day.estimate_durations(first_day.train_duration_model(leads, cutoff, iterations), leads, cutoff)
 
 
 def refusal_reason_prediction(spark: SparkSession, source: str, *, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -89,19 +97,21 @@ def refusal_reason_prediction(spark: SparkSession, source: str, *, cutoff: date
     return refusals.predict_reasons(*read_tables(spark, source, "status_transitions", "funnel_stages"), cutoff)
 
 
-def refusal_reason_grouping(
-    spark: SparkSession, source: str, *, standard_percent: float = 2.5, min_confidence: float = 0.5
-) -> DataFrame:
-    """Map what staff typed as a refusal reason to the standard reason that they meant.
+def refusal_reason_grouping(spark: SparkSession, source: str, *, min_confidence: float = 0.5) -> DataFrame:
+    """Map what staff typed as a refusal reason to the one on the account's list that they meant.
 
-    One row per distinct wording, with how it was matched and how sure that is.
+    One row per distinct wording, with how it was matched and how sure that is. Learns from the hand-filed examples.
     """
-    return reason_groups.group_reasons(*read_tables(spark, source, *LOGS), standard_percent, min_confidence)
+    changes, transitions, listed, examples = read_tables(spark, source, *LOGS, "refusal_reasons", "reason_examples")
+    return reason_groups.group_reasons(both_logs(changes, transitions), listed, examples, min_confidence)
 
 
-def lead_activity_segments(spark: SparkSession, source: str, *, n_segments: int = 5) -> DataFrame:
+def lead_activity_segments(
+    spark: SparkSession, source: str, *, n_segments: int = 5, max_starts: int = 4, good_enough: float = 0.25
+) -> DataFrame:
     """Divide the leads into a few kinds, from touched once to worked on for weeks.
 
-    One row per lead, with four measures of its activity and its segment.
+    One row per lead, with four measures of its activity and its segment. The search is started up to `max_starts`
+    times, until it leaves at most the share `good_enough` of the variance within the segments.
     """
-    return segments.activity_segments(read_table(spark, source, "lead_changes"), n_segments)
+    return segments.activity_segments(read_table(spark, source, "lead_changes"), n_segments, max_starts, good_enough)

@@ -1,91 +1,78 @@
-"""Grouping freely typed refusal reasons under the standard ones, without a dictionary.
+"""Grouping freely typed refusal reasons under the account's standard ones.
 
-The standard reasons are the wordings that many leads have. Any other wording is a typo of one if few edits
-turn it into that. Otherwise it is a paraphrase, and two kinds of evidence are added up, as in naive Bayes:
-the parts of words that it shares with a standard reason, and how well its leads' circumstances (the stage
-from which they were lost, their channel and their size) fit those of that reason's leads. Circumstances
-are what tells that "spam" means "mistaken enquiry" though the two have no letters in common.
+A wording is a standard reason itself, or a typo of one if few edits turn it into that. Otherwise it is a paraphrase.
+Its runs of letters then vote for the reasons in whose names and hand-filed examples they occur, or for none of them.
+How well its leads' circumstances (the stage from which they were lost, their channel and their size) fit a reason
+tilts that vote. Circumstances count as an average per lead, so more leads of the same kind change no answer.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
 from funnelworks.functions.custom_fields import REFUSAL_REASON, compact_fields, stated_reason
 from funnelworks.functions.statuses import is_lost
+from funnelworks.functions.text import as_label
+from funnelworks.operators.joins import broadcast_if_small
 from funnelworks.plans.models.traits import category_traits, profile_fields
-from funnelworks.sources.crm import both_logs
 from funnelworks.sources.folders import materialise
 
 # A typo differs from its standard reason in at most one character of this many.
 _CHARACTERS_PER_TYPO = 5
 
-# The log-odds that each shared run of four letters adds.
-_GRAM_EVIDENCE = 3.0
+# A reason's circumstances are blended with this share of the average lead's, so that none rules a reason out.
+_AVERAGE_SHARE = 0.2
 
-# A reason's circumstances are blended with those of this many average leads, so that rare ones count for little.
-_SMOOTHING_LEADS = 20
+# The part of a vote that goes to "none of them" for a run of letters that no example has.
+_UNKNOWN_VOTE = 0.15
 
-# Every run of four characters within a word or at its start, except in words too short to carry meaning.
-_GRAMS = r"array_distinct(regexp_extract_all(' ' || reason, r'(?=(\p{L}{4}|\s\p{L}{3}(?=\p{L})))'))"
+# Stands for "none of them" among the standard reasons.
+_NONE = "''"
 
+# Every run of four characters within a word, the blanks at its ends included.
+_GRAMS = r"""array_distinct(regexp_extract_all(
+    ' ' || regexp_replace(reason, r'\P{L}+', ' ') || ' ', r'(?=(.\p{L}\p{L}.))'))"""
 
-def group_reasons(
-    changes: DataFrame, transitions: DataFrame, standard_percent: float, min_confidence: float
-) -> DataFrame:
+
+def group_reasons(logs: DataFrame, listed: DataFrame, examples: DataFrame, min_confidence: float) -> DataFrame:
     """Each distinct `reason`, as a label, with its `n_leads`, its `standard_reason`, the `method` and a `confidence`.
 
-    A wording is standard if it has `standard_percent` of all mentions and isn't a typo of a commoner one, so
-    every wording is compared with at most 100 / `standard_percent` others. Below `min_confidence` a wording
-    stays 'unmatched', without a standard reason.
+    Every `listed` reason can be chosen, however rare it is. A wording whose best has less than `min_confidence` of
+    the vote is 'unmatched': it stands alone, without a standard reason.
     """
-    usage = materialise(_usage(changes, transitions)).where("reason <> ''")
-    wordings = usage.where("trait IS NULL").select("reason", "n_leads", *named(grams=_GRAMS))
-    standards = materialise(_standards(wordings, standard_percent))
-    candidates = (
-        wordings.withColumn("standards", standards.agg(F.collect_list(F.struct("*"))).scalar())
-        .selectExpr("reason", "n_leads", "grams", "inline_outer(standards)")
+    usage = materialise(_usage(logs)).where("reason <> ''")
+    wordings = usage.where("trait IS NULL").select("reason", "n_leads")
+    standards = listed.select("reason_id", as_label("reason_name").alias("standard"))
+    # The words alone tell whether any reason is meant; circumstances help to tell which.
+    share = "sum(IF(odds IS NULL, 0, votes)) / sum(votes) * try_divide(max(odds), sum(odds))"
+    likeliest = (
+        _votes(wordings, standards, examples)
         .join(_circumstance_fit(usage, standards), ["reason", "standard"], "left")
-        .select(
-            "reason",
-            "n_leads",
-            "standard",
-            *named(
-                edits=f"CASE WHEN {_is_typo('reason', 'standard')} THEN levenshtein(reason, standard) END",
-                shared_grams="size(array_intersect(grams, standard_grams))",
-                evidence=f"ln(standard_leads) + coalesce(fit, 0) + shared_grams * {_GRAM_EVIDENCE}",
-            ),
-        )
+        .selectExpr("*", f"CASE WHEN standard <> {_NONE} THEN round(votes * exp(coalesce(fit, 0)), 9) END AS odds")
+        .groupBy("reason")
+        .agg(*named(likeliest="max(struct(odds, standard)).standard", share=share))
     )
     method = f"""
-        CASE WHEN edits = 0 THEN 'standard'
-             WHEN edits > 0 THEN 'spelling'
-             WHEN standard IS NULL OR confidence < {min_confidence} THEN 'unmatched'
-             WHEN shared_grams > 0 THEN 'wording'
-             ELSE 'circumstances' END
+        CASE WHEN nearest.edits = 0 THEN 'standard'
+             WHEN nearest.edits > 0 THEN 'spelling'
+             WHEN share >= {min_confidence} THEN 'wording'
+             ELSE 'unmatched' END
     """
+    confidence = "coalesce(1 - nearest.edits / length(nearest.standard), share, 0)"
     return (
-        candidates.withColumn("odds", F.expr("exp(evidence - max(evidence) OVER (PARTITION BY reason))"))
-        .select(
-            "*",
-            *named(
-                place="row_number() OVER (PARTITION BY reason ORDER BY edits NULLS LAST, evidence DESC, standard)",
-                confidence="coalesce(1 - edits / length(standard), odds / sum(odds) OVER (PARTITION BY reason), 0)",
-            ),
-        )
-        .where("place = 1")
+        _with_nearest_spelling(wordings, standards)
+        .join(likeliest, "reason", "left")
         .withColumn("method", F.expr(method))
-        .withColumn("standard_reason", F.expr("CASE WHEN method <> 'unmatched' THEN standard END"))
-        .select("reason", "n_leads", "standard_reason", "method", F.round("confidence", 4).alias("confidence"))
+        .withColumn("standard_reason", F.expr("IF(method = 'wording', likeliest, nearest.standard)"))
+        .select("reason", "n_leads", "standard_reason", "method", *named(confidence=f"round({confidence}, 4)"))
     )
 
 
-def _usage(changes: DataFrame, transitions: DataFrame) -> DataFrame:
+def _usage(logs: DataFrame) -> DataFrame:
     """The `n_leads` of each `reason` that have each `trait`; under a null trait, all its leads."""
     traits = F.array_append(category_traits("lost_from", "channel", "staff_size"), F.lit(None).cast("string"))
     return (
-        both_logs(changes, transitions)
-        .where(F.col("custom_fields").contains(str(REFUSAL_REASON)))
+        logs.where(F.col("custom_fields").contains(str(REFUSAL_REASON)))
         .withColumns({"fields": compact_fields(), "lost_from": F.when(is_lost(), F.col("old_status_id"))})
         .withColumns({"reason": stated_reason("fields"), **profile_fields("fields")})
         .groupBy("id", "reason")
@@ -96,32 +83,57 @@ def _usage(changes: DataFrame, transitions: DataFrame) -> DataFrame:
     )
 
 
-def _standards(wordings: DataFrame, percent: float) -> DataFrame:
-    mentions = wordings.agg(F.sum("n_leads")).scalar()
-    common = wordings.withColumn("mentions", mentions).where(F.col("n_leads") * 100 >= F.col("mentions") * percent)
-    commoner = Window.orderBy(F.desc("n_leads"), "reason").rowsBetween(Window.unboundedPreceding, -1)
+def _with_nearest_spelling(wordings: DataFrame, standards: DataFrame) -> DataFrame:
+    """Add the `standard` reason that a wording is a typo of, if any, and the `edits`, as the struct `nearest`."""
+    allowed = f"length(standard) DIV {_CHARACTERS_PER_TYPO}"
+    is_typo = f"abs(length(reason) - length(standard)) <= {allowed} AND levenshtein(reason, standard) <= {allowed}"
+    with_edits = "named_struct('edits', levenshtein(reason, standard), 'standard', standard)"
+    nearest = f"array_min(transform(filter(standards, standard -> {is_typo}), standard -> {with_edits}))"
+    listed = standards.agg(F.collect_set("standard")).scalar()
+    return wordings.withColumn("standards", listed).select(*wordings.columns, *named(nearest=nearest))
+
+
+def _votes(wordings: DataFrame, standards: DataFrame, examples: DataFrame) -> DataFrame:
+    """The `votes` of each wording's runs of letters for each `standard` reason.
+
+    A run gives a reason the square of that reason's share of its examples, so one that all reasons have says little.
+    """
+    filed = examples.join(broadcast_if_small(standards), "reason_id", "left")
+    taught = (
+        filed.select(as_label("wording").alias("reason"), *named(standard=f"coalesce(standard, {_NONE})"))
+        .union(standards.select("standard", "standard"))
+        .distinct()
+        .selectExpr("standard", f"explode({_GRAMS}) AS gram")
+        .groupBy("gram", "standard")
+        .agg(*named(n="count(*)"))
+        .selectExpr("gram", "standard", "power(n / (sum(n) OVER (PARTITION BY gram) + 0.5D), 2) AS vote")
+    )
     return (
-        common.withColumn("commoner", F.collect_list("reason").over(commoner))
-        .where(f"NOT exists(commoner, other -> {_is_typo('reason', 'other')})")
-        .select("mentions", *named(standard="reason", standard_leads="n_leads", standard_grams="grams"))
+        wordings.selectExpr("reason", f"explode({_GRAMS}) AS gram")
+        .join(broadcast_if_small(materialise(taught)), "gram", "left")
+        .groupBy("reason", *named(standard=f"coalesce(standard, {_NONE})"))
+        .agg(*named(votes=f"sum(coalesce(vote, {_UNKNOWN_VOTE}))"))
     )
 
 
 def _circumstance_fit(usage: DataFrame, standards: DataFrame) -> DataFrame:
-    """Per wording and standard reason, the log of how much likelier the wording's traits are under it than overall."""
+    """Per wording and standard reason, the mean log of how much likelier its traits are under that than under any.
+
+    A trait that no lead with a standard reason has says nothing.
+    """
     traits = usage.dropna(subset="trait")
-    overall = traits.groupBy("trait").agg(*named(trait_leads="sum(n_leads)"))
-    implied_leads = "coalesce(n_with_trait, 0) / trait_leads * mentions"
-    lift = f"({implied_leads} + {_SMOOTHING_LEADS}) / (standard_leads + {_SMOOTHING_LEADS})"
+    of_standards = usage.join(broadcast_if_small(standards), F.expr("reason = standard"), "left_semi")
+    totals = of_standards.where("trait IS NULL")
+    listed = totals.agg(F.expr("collect_list(struct(reason AS standard, n_leads AS standard_leads))")).scalar()
+    lift = "coalesce(n_with_trait, 0) / standard_leads / (trait_leads / all_leads)"
     lifts = (
-        overall.withColumn("standards", standards.agg(F.collect_list(F.struct("*"))).scalar())
-        .selectExpr("trait", "trait_leads", "inline(standards)")
+        of_standards.dropna(subset="trait")
+        .groupBy("trait")
+        .agg(*named(trait_leads="sum(n_leads)"))
+        .withColumns({"standards": listed, "all_leads": totals.agg(F.sum("n_leads")).scalar()})
+        .selectExpr("trait", "trait_leads", "all_leads", "inline(standards)")
         .join(traits.toDF("standard", "trait", "n_with_trait"), ["standard", "trait"], "left")
-        .select("trait", "standard", *named(lift=lift))
+        .select("trait", "standard", *named(log_lift=f"ln({_AVERAGE_SHARE} + {1 - _AVERAGE_SHARE} * {lift})"))
     )
-    return traits.join(lifts, "trait").groupBy("reason", "standard").agg(*named(fit="sum(n_leads * ln(lift))"))
-
-
-def _is_typo(text: str, original: str) -> str:
-    allowed = f"length({original}) DIV {_CHARACTERS_PER_TYPO}"
-    return f"abs(length({text}) - length({original})) <= {allowed} AND levenshtein({text}, {original}) <= {allowed}"
+    fit = "sum(n_leads * log_lift) / sum(n_leads)"
+    return traits.join(lifts, "trait").groupBy("reason", "standard").agg(*named(fit=fit))

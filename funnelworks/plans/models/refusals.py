@@ -2,8 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,39 +9,35 @@ from funnelworks.functions.columns import named
 from funnelworks.functions.custom_fields import compact_fields, stated_reason
 from funnelworks.functions.statuses import is_lost
 from funnelworks.functions.times import midnight
+from funnelworks.operators.joins import broadcast_if_small
 from funnelworks.operators.ladders import on_ladder
-from funnelworks.plans.models.traits import category_traits, level_traits, profile_fields, trait_hasher
+from funnelworks.plans.models.traits import category_traits, profile_fields
 from funnelworks.sources.folders import materialise
 
-_FEATURES = 2**11
-
-# Rarer wordings are hardly ever the best guess. Leaving them out bounds the classes at 100 / this.
-_MIN_CLASS_PERCENT = 1
+# Each reason's traits are blended with those of this many average losses, so that a rare one claims little.
+_SMOOTHING_LOSSES = 10
 
 
 def predict_reasons(transitions: DataFrame, stages: DataFrame, cutoff: date) -> DataFrame:
     """Each loss since the cut-off with its `stated_reason`, if any, and the one that earlier losses suggest.
 
-    The model sees how far the lead had got and what kind of customer it was, never the reason field.
+    The model is naive Bayes over all earlier reasons, however many and however rare. It sees how far the lead had
+    got and what kind of customer it was, never the reason field. Without a known trait, the commonest reason wins.
     """
     losses = materialise(_losses(transitions, stages))
     is_history = F.col("updated_at_dt") < midnight(cutoff)
     history, recent = losses.where(is_history).dropna(subset="stated_reason"), losses.where(~is_history)
-    reasons = _common_reasons(history)
-    if len(reasons) > 1:
-        label = F.array_position(F.lit(reasons), F.col("stated_reason")) - 1
-        cases = history.groupBy("traits", label.alias("label")).count().where("label >= 0")
-        regression = LogisticRegression(weightCol="count", regParam=0.003, standardization=False, maxIter=20)
-        model = Pipeline(stages=[trait_hasher(_FEATURES), regression]).fit(cases)
-        recent, predicted = model.transform(recent), F.get(F.lit(reasons), F.col("prediction").cast("int"))
-    else:
-        predicted = F.lit(reasons[0] if reasons else None).cast("string")
-    return recent.select("id", "updated_at_dt", "stated_reason", predicted.alias("predicted_reason"))
+    reasons = history.groupBy(*named(reason="stated_reason")).agg(*named(n_reason="count(*)"))
+    commonest = reasons.agg(F.expr("max(struct(n_reason, reason)).reason")).scalar()
+    likeliest = materialise(_likeliest_reasons(recent.select("traits").distinct(), history, reasons))
+    return recent.join(broadcast_if_small(likeliest), "traits", "left").select(
+        "id", "updated_at_dt", "stated_reason", F.coalesce("reason", commonest).alias("predicted_reason")
+    )
 
 
 def _losses(transitions: DataFrame, stages: DataFrame) -> DataFrame:
     at_stage_left = transitions.where(is_lost()).withColumn("status_id", F.col("old_status_id"))
-    traits = F.concat(category_traits("channel", "staff_size"), level_traits("position"), level_traits("tenth"))
+    traits = category_traits("channel", "staff_size", "stage")
     return (
         on_ladder(at_stage_left, stages, "position", "ladder_size", how="left")
         .withColumn("fields", compact_fields())
@@ -51,17 +45,29 @@ def _losses(transitions: DataFrame, stages: DataFrame) -> DataFrame:
         .groupBy("id", "updated_at_dt")
         .agg(
             *named(stated_reason="nullif(max(reason), '')", channel="max(channel)", staff_size="max(staff_size)"),
-            *named(position="max(position)", tenth="max(10 * (position - 1) DIV ladder_size)"),
+            *named(stage="max(concat(position, ' of ', ladder_size))"),
         )
         .select("id", "updated_at_dt", "stated_reason", traits.alias("traits"))
     )
 
 
-def _common_reasons(history: DataFrame) -> list[str]:
-    """The reasons worth predicting, commonest first. The commonest is among them however rare it is."""
-    counts = history.rollup("stated_reason").agg(*named(n="count(*)"))
-    ranked = counts.orderBy(F.desc("n"), F.desc_nulls_first("stated_reason")).take(100 // _MIN_CLASS_PERCENT + 1)
-    if len(ranked) < 2:
-        return []
-    total, commonest, *others = ranked
-    return [commonest.stated_reason, *(r.stated_reason for r in others if r.n * 100 >= total.n * _MIN_CLASS_PERCENT)]
+def _likeliest_reasons(profiles: DataFrame, history: DataFrame, reasons: DataFrame) -> DataFrame:
+    """The best `reason` for each distinct list of `traits`, among those that were ever seen with one of them."""
+    pairs = history.select(F.explode("traits").alias("trait"), *named(reason="stated_reason"))
+    pairs = pairs.groupBy("trait", "reason").agg(*named(n_both="count(*)"))
+    # What a trait adds to a reason that was seen with it, over one that wasn't. Decimals add up alike in any order.
+    gain = f"CAST(log1p(n_both / n_trait * n_losses / {_SMOOTHING_LOSSES}) AS decimal(12, 8))"
+    gains = (
+        pairs.join(pairs.groupBy("trait").agg(*named(n_trait="sum(n_both)")), "trait")
+        .withColumn("n_losses", reasons.agg(F.sum("n_reason")).scalar())
+        .join(reasons, "reason")
+        .select("trait", "reason", "n_reason", *named(gain=gain))
+    )
+    return (
+        profiles.withColumn("trait", F.explode("traits"))
+        .join(gains, "trait")
+        .groupBy("traits", "reason", "n_reason")
+        .agg(*named(score=f"ln(n_reason) + sum(gain) - size(traits) * ln(n_reason + {_SMOOTHING_LOSSES})"))
+        .groupBy("traits")
+        .agg(*named(reason="max(struct(score, reason)).reason"))
+    )

@@ -11,10 +11,6 @@ from funnelworks.sources.folders import materialise
 
 MEASURES = ["n_times", "n_statuses", "n_days", "span_days"]
 
-# K-means can settle in a poor optimum. It is started anew until it leaves at most this share of the variance.
-_GOOD_ENOUGH = 0.25
-_MAX_STARTS = 4
-
 
 def activity(changes: DataFrame) -> DataFrame:
     """Each lead's distinct change times, statuses and dates, and the days from its first date to its last."""
@@ -32,11 +28,12 @@ def activity(changes: DataFrame) -> DataFrame:
     )
 
 
-def activity_segments(changes: DataFrame, n_segments: int) -> DataFrame:
+def activity_segments(changes: DataFrame, n_segments: int, max_starts: int, good_enough: float) -> DataFrame:
     """Each lead's `activity` with its `segment` by k-means on the standardised logarithms; 0 is the least active.
 
     The measures are small whole numbers, so billions of leads fall on comparatively few points. K-means
-    iterates over those, weighted by their numbers of leads.
+    iterates over those, weighted by their numbers of leads. It can settle in a poor optimum, so it is started up to
+    `max_starts` times, until it leaves at most the share `good_enough` of the variance.
     """
     leads = materialise(activity(changes))
     logarithms = [F.log1p(measure) for measure in MEASURES]
@@ -49,22 +46,22 @@ def activity_segments(changes: DataFrame, n_segments: int) -> DataFrame:
 
     features = array_to_vector(F.array(*scaled))
     points = leads.groupBy(*MEASURES).count().orderBy(*MEASURES).withColumn("features", features)
-    model = _cluster(materialise(points), n_segments, total_variance=n_leads * len(scaled))
+    model = _cluster(materialise(points), n_segments, max_starts, enough_cost=good_enough * n_leads * len(scaled))
     ranks = np.sum(model.clusterCenters(), axis=1).argsort().argsort().tolist()
     segment = F.get(F.lit(ranks), F.col("prediction"))
     return model.transform(leads.withColumn("features", features)).select("id", *MEASURES, segment.alias("segment"))
 
 
-def _cluster(points: DataFrame, n_segments: int, total_variance: float) -> KMeansModel:
+def _cluster(points: DataFrame, n_segments: int, max_starts: int, enough_cost: float) -> KMeansModel:
     def flaws(model: KMeansModel) -> tuple[int, float]:
-        return n_segments - np.count_nonzero(model.summary.clusterSizes), model.summary.trainingCost / total_variance
+        return n_segments - np.count_nonzero(model.summary.clusterSizes), model.summary.trainingCost
 
     # The row solver also copes with fewer points than segments.
     k_means = KMeans(k=n_segments, weightCol="count", solver="row", maxIter=100, tol=0.01)
     models = []
-    for seed in range(_MAX_STARTS):
+    for seed in range(max_starts):
         models.append(k_means.setSeed(seed).fit(points))
-        unused_segments, variance_left = flaws(models[-1])
-        if not unused_segments and variance_left <= _GOOD_ENOUGH:
+        unused_segments, cost = flaws(models[-1])
+        if not unused_segments and cost <= enough_cost:
             break
     return min(models, key=flaws)

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.custom_fields import CHANNEL, STAFF_SIZE, field_value
 
-# Greater numbers all look alike to the models.
-_LEVELS = 32
-
 
 def trait_hasher(size: int) -> HashingTF:
     """The step that turns the column `traits` into `features`."""
@@ -32,5 +29,5 @@ def category_traits(*columns: str) -> Column:
 
 def level_traits(column: str) -> Column:
     """One trait for each level from 0 that a small whole number reaches, so that near values share most of them."""
-    levels = ", ".join(f"'{column}>={level}'" for level in range(_LEVELS))
-    return F.expr(f"slice(array({levels}), 1, CAST(coalesce({column} + 1, 0) AS int))")
+    levels = f"transform(sequence(0, {column}), level -> concat('{column}>=', level))"
+    return F.expr(f"IF({column} >= 0, {levels}, array())")

@@ -8,9 +8,11 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from funnelworks.plans.models import customers, jobs
 from funnelworks.plans.models.markov import absorption
+from funnelworks.plans.models.traits import level_traits
 from funnelworks.sources.crm import SCHEMAS, read_table
 from tests import model_scores
 from tests.support import assert_as_defined, assert_same, at, fields, log_row, rows_of, run_sql, write_source
@@ -110,20 +112,47 @@ def test_free_wordings_go_to_the_reason_that_they_mean(spark, sample_source):
     assert model_scores.grouping_accuracy(grouped) >= 0.85
 
 
-def test_wordings_are_matched_by_spelling_words_or_circumstances(spark, tmp_path):
-    standard = [("price too high", "fair")] * 60 + [("no answer", "call")] * 60 + [("built in house", "web")] * 60
-    free = [("prise too high", "call"), ("never answers", "mail"), ("unheard of", "mail"), *[("costly", "fair")] * 3]
-    changes = [
-        log_row(str(lead), "143", at(1), custom_fields=fields((501, channel), (504, reason)))
-        for lead, (reason, channel) in enumerate(standard + free)
-    ]
-    grouped = jobs.refusal_reason_grouping(spark, write_source(tmp_path, lead_changes=changes))
-    assert rows_of(grouped.where("method <> 'standard'"), "reason", "standard_reason", "method") == [
-        ("costly", "price too high", "circumstances"),
-        ("never answers", "no answer", "wording"),
-        ("prise too high", "price too high", "spelling"),
-        ("unheard of", None, "unmatched"),
+@pytest.mark.parametrize("repeats", [1, 100])
+def test_wordings_are_matched_alike_at_any_size(spark, tmp_path, repeats):
+    names = ["Price too high", "No answer", "Built in house", "Firm closed"]
+    filed = [("costly plan", 0), ("they declined", 0), ("they declined", 1), ("do not remember", None), ("asdf", 77)]
+    standard = [("price too high", "fair"), ("no answer", "call"), ("built in house", "web")] * 30
+    expected = {
+        ("do not remember", "call"): (None, "unmatched"),
+        ("firm closed", "web"): ("firm closed", "standard"),
+        ("prise too high", "call"): ("price too high", "spelling"),
+        ("qwerty", "fair"): (None, "unmatched"),
+        ("rather costly", "mail"): ("price too high", "wording"),
+        ("the price is far too high for us", "call"): ("price too high", "wording"),
+        ("they declined", "call"): ("no answer", "wording"),
+    }
+    source = write_source(
+        tmp_path,
+        lead_changes=[
+            log_row(str(lead), "143", at(1), custom_fields=fields((501, channel), (504, reason)))
+            for lead, (reason, channel) in enumerate([*standard, *expected] * repeats)
+        ],
+        refusal_reasons=[{"reason_id": n, "reason_name": name} for n, name in enumerate(names)],
+        reason_examples=[{"wording": wording, "reason_id": reason_id} for wording, reason_id in filed],
+    )
+    rows = jobs.refusal_reason_grouping(spark, source).collect()
+    grouped = {row.reason: (row.standard_reason, row.method) for row in rows}
+    assert [grouped[reason] for reason, _ in expected] == list(expected.values())
+
+
+def test_very_many_rare_reasons_are_all_learned(spark, tmp_path):
+    losses = [
+        log_row(f"{day}-{n}", "143", at(day), custom_fields=fields((501, f"channel {n}"), (504, f"reason {n}")))
+        for n in range(120)
+        for day in (-30, -20, 0)
     ]
+    predicted = jobs.refusal_reason_prediction(spark, write_source(tmp_path, status_transitions=losses))
+    assert predicted.where("predicted_reason = stated_reason").count() == 120
+
+
+def test_every_position_of_a_long_ladder_has_its_own_traits(spark):
+    positions = spark.createDataFrame([(None,), (0,), (39,), (40,)], "position int")
+    assert rows_of(positions.select(F.size(level_traits("position")))) == [(0,), (1,), (40,), (41,)]
 
 
 def test_segments_are_compact_and_ordered_by_activity(spark, source):

@@ -16,7 +16,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     junk = [(n, prose(n).upper().replace(" ", "!! "), "a") for n in range(60, 80)]
     footed = [(n, f"{prose(n)}\nsubscribe to our letter", "a") for n in (80, 81)]
     near_copy = (82, edited(prose(1, 150), 70), "b")
-    rows = [*clean, *junk, *footed, near_copy]
+    rows = [*clean, *junk, *footed, near_copy, (83, prose(2, 150), "c")]
     source = write_corpus(tmp_path, [document(*row) for row in rows], [(n, int(n < 60), 0) for n in range(0, 80, 2)])
 
     docs, after = frame(spark, rows), {}
@@ -24,7 +24,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         docs = after[name] = materialise(stage(spark, docs, source))
     ids = {name: Counter(doc_id for (doc_id,) in rows_of(kept, "doc_id")) for name, kept in after.items()}
 
-    assert sorted(ids["quality_classifier"].elements()) == sorted(ids["line_dedup"]) == [*range(60), 80, 81, 82]
+    assert sorted(ids["quality_classifier"].elements()) == [*range(60), 80, 81, 82, 83]
+    assert sorted(ids["line_dedup"].elements()) == [*range(60), 80, 81, 82]
     cleaned = rows_of(after["line_dedup"].where("doc_id IN (80, 81)"), "doc_id", "text", "n_chars")
     assert cleaned == [(80, footed[0][1], len(footed[0][1])), (81, prose(81), len(prose(81)))]
     assert sorted(ids["near_dedup"].elements()) == [*range(60), 80, 81]

@@ -56,8 +56,8 @@ def test_estimates_are_unbiased_and_no_worse_than_minhash(shared, own, other):
     similarity, estimates, agreements = shared / (shared + own + other), [], []
     for start in range(0, 200_000, 1_000):
         sets = [hashes(start, start + own + shared), hashes(start + own, start + own + shared + other)]
-        registers = set_sketch.sketch(sets, 272)
-        estimates += [*set_sketch.estimate_similarity(registers[0], len(sets[0]), registers[1:], np.array([len(sets[1])]))]
+        registers, sizes = set_sketch.sketch(sets, 272), np.array([own, other]) + shared
+        estimates.extend(set_sketch.estimate_similarity(registers[0], sizes[0], registers[1:], sizes[1:]))
         agreements.append((registers[0] == registers[1]).mean())
     assert np.mean(estimates) == pytest.approx(similarity, abs=0.01)
     assert np.std(estimates) <= 1.1 * (max(similarity * (1 - similarity), 0.02) / 272) ** 0.5
@@ -84,5 +84,5 @@ def test_chains_crowds_and_shared_passages_give_the_brute_force_classes(spark, b
 def test_a_pair_right_at_the_threshold_loses_its_larger_id(spark, monkeypatch, broadcast_ids):
     monkeypatch.setattr(corpus_tools, "BROADCAST_IDS", broadcast_ids)
     # 80 shingles of 100, and 79 of 100.
-    docs = frame(spark, [(1, prose(1, 104)), (2, prose(1, 84)), (3, prose(2, 104)), (4, prose(2, 83)), (5, ""), (6, "")])
+    docs = frame(spark, enumerate([prose(1, 104), prose(1, 84), prose(2, 104), prose(2, 83), "", ""], 1))
     assert_same(drop_near_duplicates(docs), docs.where("doc_id <> 2"))

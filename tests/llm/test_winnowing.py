@@ -45,7 +45,7 @@ def test_a_shared_passage_of_the_guaranteed_length_is_never_missed(passage, arou
 
 def test_every_row_is_fingerprinted_whole(spark, corpus):
     found = fingerprint_documents(read_corpus(spark, corpus)).select("doc_id", "fingerprint.*")
-    expected = [(row["doc_id"], *(kept.tolist() for kept in winnow(row["text"], K, WINDOW))) for row in read_rows(corpus)]
+    expected = [(row["doc_id"], *map(list, winnow(row["text"], K, WINDOW))) for row in read_rows(corpus)]
     assert rows_of(found) == sorted(expected)
 
 

@@ -56,7 +56,7 @@ def stage_names(stages: DataFrame) -> DataFrame:
 
 
 def progress_statuses(stages: DataFrame) -> DataFrame:
-    """Each `status_id` that marks progress in any funnel, its highest `sort` there, and a `progress_no` in that order."""
+    """Each `status_id` that marks progress in any funnel, its highest `sort`, and a `progress_no` in that order."""
     return (
         _with_sorts(stages)
         .where(f"sort <= {LAST_PROGRESS_SORT}")

@@ -58,7 +58,7 @@ class CustomerStore:
         return reduce(DataFrame.union, counts)
 
     def erase(self, phones: Iterable[str], stages: DataFrame) -> None:
-        """Remove the log rows that have one of the phones, and all rows and cards of their leads, and mend the snapshot.
+        """Remove the log rows with one of the phones and all rows and cards of their leads, and mend the snapshot.
 
         The leads are noted first, as erasing one log destroys the evidence for the other; a stopped erasure is finished
         by running it again. Only the dates and weeks concerned are rewritten. Replaced folders are cleared out, and

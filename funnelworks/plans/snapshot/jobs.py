@@ -112,7 +112,8 @@ def snapshot_catalog_publish(
         for name in (*LOGS, "lead_cards", "funnel_stages"):
             read_table(spark, source, name).createTempView(unique + name)
         source = CATALOG + unique
-    name, path = (target.removeprefix(CATALOG), None) if target else (f"{unique}snapshot", fresh_path(spark, "snapshot"))
+    name = target.removeprefix(CATALOG) if target else f"{unique}snapshot"
+    path = None if target else fresh_path(spark, "snapshot")
     crm, table = Crm.read(spark, source), NamedTable(spark, name, SNAPSHOT_SCHEMA, "dt", path)
     if not table.partitions():
         table.append(snapshot_rows(crm.where_logged(arrived_in_week()), Scope(funnel_id=None)))

@@ -13,7 +13,9 @@ from funnelworks.streaming.live_table import LiveTable
 BATCH_BYTES = 4 * 2**30
 
 
-def feed(spark: SparkSession, source: str, table: LiveTable, n_batches: int, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def feed(
+    spark: SparkSession, source: str, table: LiveTable, n_batches: int, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the source's logs into the table until they are exhausted, and return its result.
 
     Logs that are folders are read where they lie, `batch_bytes` at a time. A single file or a table in the catalog
@@ -33,7 +35,8 @@ def read_feed(spark: SparkSession, log: str, path: str, **options) -> DataFrame:
 
 def catch_up(spark: SparkSession, source: str, table: LiveTable, batch_bytes: int) -> None:
     """Apply the files that have landed in the source's log folders since the last run, oldest first."""
-    feeds = {log: read_feed(spark, log, f"{source}/{log}.parquet", maxBytesPerTrigger=batch_bytes) for log in table.logs}
+    paths = {log: f"{source}/{log}.parquet" for log in table.logs}
+    feeds = {log: read_feed(spark, log, path, maxBytesPerTrigger=batch_bytes) for log, path in paths.items()}
     table.writer(stack_logs(feeds)).trigger(availableNow=True).start().awaitTermination()
 
 

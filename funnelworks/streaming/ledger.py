@@ -23,7 +23,7 @@ class Ledger:
         self._columns = self.entries.schema.names[:-1]
 
     def read(self, partitions: Container[date] | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The distinct current rows with their `copies`: all, or those in some partitions that match a row of `keys`."""
+        """The distinct current rows with their `copies`: all, or those in some partitions that match the `keys`."""
         entries = self.entries.read(partitions)
         return self._summed(entries if keys is None else with_keys(entries, keys))
 

@@ -131,7 +131,8 @@ def test_tied_stages_go_by_their_ids_as_text(run):
 
 
 def test_a_sunday_run_repeats_its_mondays_and_a_malformed_one_writes_nothing(run):
-    runs = [{"run_id": n, "ds": ds, "started_at": at()} for n, ds in enumerate(["2024-01-15", "2024-1-21", "2024-2-30"])]
+    run_dates = ["2024-01-15", "2024-1-21", "2024-2-30"]
+    runs = [{"run_id": n, "ds": ds, "started_at": at()} for n, ds in enumerate(run_dates)]
     bounds = run("run_week_bounds", job_runs=runs)
     assert rows_of(bounds, "run_id", "week_start", "is_rerun") == [(0, WEEK, False), (1, WEEK, True), (2, None, False)]
     written = run("snapshot_scheduled_appends", job_runs=runs, lead_changes=history("1", ("3", 0)))

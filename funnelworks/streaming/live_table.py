@@ -53,8 +53,10 @@ def record(journal: Table, rows: DataFrame, batch_id: int) -> list[date]:
     if journal.progress != batch_id:
         if crowded := crowded_partitions(journal):
             journal.replace(journal.read(crowded), crowded)
-            journal.clear_retired()
         journal.append(rows, progress=batch_id)
+        # The rows may have been worked out from the folders that were just replaced, so these go only now.
+        if crowded:
+            journal.clear_retired()
     return journal.last_written()
 
 

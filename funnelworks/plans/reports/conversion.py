@@ -35,13 +35,18 @@ def dashboard_totals(snapshot: DataFrame) -> DataFrame:
     A column `n_rows`, if there is one, tells how many snapshot rows each input row stands for.
     """
     dimensions = ["report_month", "type_funnel", "stage"]
-    subsets = [["lead_id", *subset] for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
+    subsets = [subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
+    cells = [F.struct(*(F.expr(f"IF({d in subset}, {d}, NULL) AS {d}") for d in dimensions)) for subset in subsets]
     n_rows = "sum(n_rows)" if "n_rows" in snapshot.columns else "count(*)"
     return (
         snapshot.where("voronka IS NOT NULL")
-        .select("*", *named(report_month="trunc(dt, 'month')", stage="voronka"))
-        .groupingSets(subsets, "lead_id", *dimensions)
-        .agg(*named(n_rows=n_rows, won=f"bool_or(voronka = {WON})", lost=f"bool_or(voronka = {LOST})"))
+        .groupBy("lead_id", "type_funnel", *named(report_month="trunc(dt, 'month')", stage="voronka"))
+        .agg(*named(n_rows=n_rows))
+        # With a lead's few rows in one task, their eightfold expansion is folded there and never shuffled.
+        .repartition("lead_id")
+        .select("lead_id", "n_rows", *named(voronka="stage"), F.inline(F.array(*cells)))
+        .groupBy("lead_id", *dimensions)
+        .agg(*named(n_rows="sum(n_rows)", won=f"bool_or(voronka = {WON})", lost=f"bool_or(voronka = {LOST})"))
         .groupBy(*dimensions)
         .agg(
             *named(

@@ -1,5 +1,6 @@
 """What the loads store, and what happens when they are run again or resumed."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from funnelworks.plans.loads import card_merge, change_log, jobs, lead_state, transition_export

@@ -13,6 +13,7 @@ from funnelworks.operators.timelines import runs, with_neighbours
 from funnelworks.plans.snapshot.movements import Scope, candidates_in_scope, movements
 from funnelworks.plans.snapshot.rows import snapshot_rows, snapshot_tally
 from funnelworks.sources.crm import Crm
+from funnelworks.sources.folders import materialise
 from tests.support import assert_as_defined, at, card, log_row, rows_of, write_source
 
 REPORTS = [name for name, job in JOBS.items() if job.__module__.split(".")[-2] in ("audits", "reports")]
@@ -39,6 +40,12 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def one_plan(monkeypatch):
+    """Leave the snapshot's lineage uncut, so that its plan shows how the logs are read."""
+    monkeypatch.setattr("funnelworks.plans.snapshot.cards.materialise", lambda rows: rows)
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_use_neither_cross_joins_nor_python(spark, messy_source, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(JOBS[name](spark, messy_source)))
@@ -47,13 +54,21 @@ def test_reports_use_neither_cross_joins_nor_python(spark, messy_source, plan_of
 @pytest.mark.parametrize(
     "name", ["new_lead_stages", "latest_transitions", "weekly_stage_conversion", "tag_rule_impact"]
 )
-def test_the_wide_texts_are_read_only_where_they_matter(spark, messy_source, plan_of, name):
+def test_the_wide_texts_are_read_only_where_they_matter(spark, messy_source, plan_of, one_plan, name):
     read_schemas = re.findall("ReadSchema: .*", plan_of(JOBS[name](spark, messy_source)))
     assert read_schemas and not any("custom_fields" in schema for schema in read_schemas)
 
 
-def test_the_snapshot_scans_each_log_once_for_its_funnel(spark, messy_source, plan_of):
-    plan = plan_of(snapshot_rows(Crm.read(spark, messy_source), Scope()))
+def test_the_snapshot_scans_each_log_once_for_its_funnel(spark, messy_source, plan_of, monkeypatch):
+    steps = []
+
+    def noting_materialise(rows):
+        steps.append(rows)
+        return materialise(rows)
+
+    monkeypatch.setattr("funnelworks.plans.snapshot.cards.materialise", noting_materialise)
+    steps.append(snapshot_rows(Crm.read(spark, messy_source), Scope()))
+    plan = "".join(map(plan_of, steps))
     assert (plan.count("lead_changes.parquet"), plan.count("status_transitions.parquet")) == (1, 1)
     assert plan.count("EqualTo(pipeline_id,2289430)") == 2
 

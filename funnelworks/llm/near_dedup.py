@@ -25,6 +25,7 @@ from funnelworks.llm.corpus import filter_by_ids, identified
 from funnelworks.llm.set_sketch import agreement, estimate_similarity, sketch
 from funnelworks.llm.words import Words, text_chunks
 from funnelworks.operators.components import connected_components
+from funnelworks.operators.joins import join_hot_keys_apart
 from funnelworks.sources.folders import materialise
 
 # Eight one-byte registers make a band, which is thus one 64-bit integer.
@@ -62,23 +63,15 @@ def near_duplicate_classes(
     originals = materialise(
         sketches.where("n_shingles > 0")
         .groupBy("digest", "n_shingles", "registers")
-        .agg(F.min("doc_id").alias("doc_id"))
+        .agg(*named(doc_id="min(doc_id)", n_rows="count(*)"))
     )
     buckets = materialise(_shared_buckets(originals, rule.n_bands))
     members = materialise(_families(buckets, originals, block_shingles))
     contents = materialise(filter_by_ids(texts, members).join(originals.select("doc_id", "registers"), "doc_id"))
     labelled = materialise(_label_within_blocks(members, contents, rule, block_shingles))
     merged = connected_components(_links_between_blocks(labelled, buckets, contents, rule))
-
-    classes = labelled.join(merged.toDF("label", "root"), "label", "left")
-    classes = classes.selectExpr("doc_id", "coalesce(root, label) AS root")
-    classes = classes.join(classes.groupBy("root").agg(F.min("doc_id").alias("least")), "root")
-    by_digest = originals.join(classes, "doc_id", "left").selectExpr("digest", "coalesce(least, doc_id) AS least")
-    return (
-        sketches.join(by_digest, "digest", "left")
-        .selectExpr("doc_id", "n_shingles", "coalesce(least, doc_id) AS component_id")
-        .withColumn("kept", F.expr("doc_id = component_id"))
-    )
+    roots = labelled.join(merged.toDF("label", "root"), "label", "left")
+    return _classes(sketches, originals, roots.selectExpr("doc_id", "coalesce(root, label) AS root"))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -162,7 +155,7 @@ def _shared_buckets(originals: DataFrame, n_bands: int) -> DataFrame:
     keys = ", ".join(f"xxhash64({band}, substring(registers, {band * _BAND + 1}, {_BAND}))" for band in range(n_bands))
     banded = originals.selectExpr("doc_id", f"explode(array({keys})) AS bucket")
     totals = banded.groupBy("bucket").agg(*named(n_members="count(*)", pivot="min_by(doc_id, xxhash64(doc_id))"))
-    return banded.join(totals.where("n_members > 1").hint("shuffle_hash"), "bucket")
+    return join_hot_keys_apart(banded, totals.where("n_members > 1"), "bucket", "n_members")
 
 
 def _families(buckets: DataFrame, originals: DataFrame, block_shingles: int) -> DataFrame:
@@ -176,7 +169,7 @@ def _families(buckets: DataFrame, originals: DataFrame, block_shingles: int) ->
     families = members.groupBy("family").agg(
         *named(anchor="max(struct(centrality, doc_id)).doc_id", n_parts=f"ceil(sum(weight) / {block_shingles})")
     )
-    return members.join(families, "family")
+    return join_hot_keys_apart(members, families, "family", "n_parts")
 
 
 def _part(count: str) -> Column:
@@ -193,10 +186,12 @@ def _label_within_blocks(members: DataFrame, contents: DataFrame, rule: _LinkRul
         .applyInArrow(lambda block: rule.label_block(block), "doc_id bigint, label bigint")
         .distinct()
     )
-    labelled = materialise(members.join(labels, "doc_id").withColumn("settled", F.expr("label = anchor")))
-    sides = labelled.groupBy("family", "settled").agg(F.ceil(F.sum("weight") / block_shingles).alias("n_blocks"))
-    block = F.xxhash64("family", "settled", _part("n_blocks"))
-    return labelled.join(sides, ["family", "settled"]).withColumn("block", block)
+    labelled = materialise(
+        members.join(labels, "doc_id").selectExpr("*", "label = anchor AS settled", "xxhash64(family, settled) AS side")
+    )
+    sides = labelled.groupBy("side").agg(F.ceil(F.sum("weight") / block_shingles).alias("n_blocks"))
+    block = F.xxhash64("side", _part("n_blocks"))
+    return join_hot_keys_apart(labelled, sides, "side", "n_blocks").withColumn("block", block)
 
 
 def _links_between_blocks(labelled: DataFrame, buckets: DataFrame, contents: DataFrame, rule: _LinkRule) -> DataFrame:
@@ -219,3 +214,17 @@ def _links_between_blocks(labelled: DataFrame, buckets: DataFrame, contents: Dat
         .groupBy("low", "high")
         .applyInArrow(lambda pair: rule.link_blocks(pair), "a bigint, b bigint")
     )
+
+
+def _classes(sketches: DataFrame, originals: DataFrame, roots: DataFrame) -> DataFrame:
+    """Name each class after the least id under its `root`, and pass that on to all rows with the same shingles."""
+    rooted = originals.drop("registers").join(roots, "doc_id", "left")
+    rooted = materialise(rooted.withColumn("root", F.coalesce("root", "doc_id")))
+    names = rooted.groupBy("root").agg(*named(component_id="min(doc_id)", n_originals="count(*)"))
+    by_digest = join_hot_keys_apart(rooted, names, "root", "n_originals").select("digest", "n_rows", "component_id")
+    return (
+        join_hot_keys_apart(sketches.where("n_shingles > 0"), by_digest, "digest", "n_rows")
+        .select("doc_id", "n_shingles", "component_id")
+        .union(sketches.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id"))
+        .withColumn("kept", F.expr("doc_id = component_id"))
+    )

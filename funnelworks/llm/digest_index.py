@@ -116,7 +116,8 @@ class LevelledIndex(DigestIndex):
 
     def _compact(self, level: int) -> None:
         runs = [run for run, its_level in self.run_levels.items() if its_level == level]
-        merged = self._write(self._read(runs).repartition(self.buckets, "digest"))
+        # Grouping by digest makes Spark read the runs a bucket to a task, so that each bucket becomes one file.
+        merged = self._write(self._read(runs).dropDuplicates(["digest"]))
         others = {run: its_level for run, its_level in self.run_levels.items() if its_level != level}
         self._publish(others | {merged: level + 1})
         for run in runs:

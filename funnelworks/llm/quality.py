@@ -100,10 +100,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training = T
 def ngram_sets(texts: pa.Array) -> list[np.ndarray]:
     """The sorted numbers of the indicators that each text sets: those of words first, then those of shapes."""
     words = Words(texts)
-    repeats = ~(run_starts(words.hashes) | run_starts(words.rows))
+    spellings = words.hashes()
+    repeats = ~(run_starts(spellings) | run_starts(words.rows))
     shapes = scramble(_BYTE_KINDS[words.first_bytes] << 16 | _BYTE_KINDS[words.last_bytes] << 8 | repeats)
     keys = []
-    for family, ngrams in enumerate([words.ngrams(words.hashes, 2), words.ngrams(shapes, 4)]):
+    for family, ngrams in enumerate([words.ngrams(spellings, 2), words.ngrams(shapes, 4)]):
         base = (2 * words.rows + family) << _FAMILY_BITS
         keys += [base + ((hashes * GOLDEN) >> (64 - _FAMILY_BITS)).view(np.int64) for hashes in ngrams]
     keys = sorted_distinct(np.concatenate(keys))

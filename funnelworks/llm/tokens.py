@@ -2,9 +2,10 @@
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,19 +16,24 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from funnelworks.llm.corpus import identified
-from funnelworks.llm.words import text_chunks
+from funnelworks.llm.words import Words, ranks_within, run_starts, text_chunks
 
 SHARD_BYTES = 4 * 2**20
 
 # What a row counts in a shard besides its text, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 64
-# A task forgets the words that it has encoded when they take more memory than this.
-_CACHE_BYTES = 96 * 2**20
-_CACHE_ENTRY_BYTES = 130
+# A worker forgets the words that it has encoded when they take more memory than this.
+_CACHE_BYTES = 80 * 2**20
+_CHUNK_BYTES = 2**20
 _SPACING_PROBE = " One two,  three\tfour\n\nfive\r\n6\x0b7\x0c's  "
-# New words are encoded this many to a text, with a divider between them, which halves the tokenizer's overhead.
-_WORDS_PER_TEXT = 16
-_DIVIDER = " ~ "
+
+# A plain word is Latin or Cyrillic letters, then perhaps punctuation.
+_LETTER, _MARK = "[A-Za-zÀ-ÖØ-öø-ÿЁА-яё]", "[!-&(-/:;?]"
+_PLAIN_WORD = re.compile(f"({_LETTER}+)({_MARK}*)")
+
+# The characters by which byte-level vocabularies spell bytes: its own if it is printable, else the next from 256 on.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_CHARACTERS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 class Vocabulary:
@@ -55,12 +61,14 @@ def token_shards(docs: DataFrame, vocabulary: Vocabulary, max_length: int, shard
         raise ValueError("max_length must be positive")
     texts = identified(docs)
     total_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-    definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition)
+    # Each worker process unpacks the broadcast once, so its tasks share one encoder and the words that it knows.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition})
     dtype, end_id = np.dtype(vocabulary.dtype), vocabulary.end_id
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = _Encoder(definition.value, dtype, end_id), Counter()
-        for chunk in text_chunks(batches):
+        encoder = shared.value.pop("encoder", None) or _Encoder(shared.value["definition"], dtype, end_id)
+        seen = Counter()
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             pieces = []
             for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
                 salt = seen[doc_id] and (TaskContext.get().partitionId() << 32) + seen[doc_id]
@@ -69,6 +77,7 @@ def token_shards(docs: DataFrame, vocabulary: Vocabulary, max_length: int, shard
                     piece = ids[start : start + max_length]
                     pieces.append((doc_id, start, len(piece), len(ids), piece.tobytes(), salt))
             yield pa.record_batch(list(zip(*pieces)), ["doc_id", "start", "length", "doc_tokens", "ids", "salt"])
+        shared.value["encoder"] = encoder
 
     shard = F.pmod(F.xxhash64("doc_id", "start", "salt"), F.lit(math.ceil(total_bytes / shard_bytes)))
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, salt bigint"
@@ -81,7 +90,11 @@ def longest_first(pieces: pa.Table) -> pa.Table:
 
 
 class _Encoder:
-    """Encodes texts inside one task. If the tokenizer drops white space, it sees each distinct word only once."""
+    """Encodes texts inside tasks, with two shortcuts that are taken only if probes show them to change nothing.
+
+    A tokenizer that drops white space sees each distinct word only once. If it merely lower-cases a plain word and
+    splits off its punctuation, such words go straight to its model, which is three times as fast.
+    """
 
     def __init__(self, definition: str, dtype: np.dtype, end_id: int):
         # Spark already runs one task on each core.
@@ -89,35 +102,92 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._dtype, self._end = dtype, np.array(end_id, dtype).tobytes()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-        self._divider, whole, *words = self._ids([_DIVIDER, _SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._drops_white_space = whole == b"".join(words) and len(self._divider) == dtype.itemsize
+        self._model = self._tokenizer.model
+        self._dtype, self._end = dtype, np.array([end_id], dtype)
+        self._known = _KnownWords(dtype)
+        by_word = chain.from_iterable(map(self._ids, _SPACING_PROBE.split()))
+        self._drops_white_space = self._ids(_SPACING_PROBE) == list(by_word)
+        self._takes_plain_words = all(self._plain_ids(word) == self._ids(word) for word in self._plain_probes())
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, then the end id."""
-        encoded = self._ids_by_word(texts) if self._drops_white_space else self._ids(texts.to_pylist())
-        return [np.frombuffer(ids + self._end, self._dtype) for ids in encoded]
-
-    def _ids_by_word(self, texts: pa.Array) -> list[bytes]:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        split = [text.split() for text in texts.cast(pa.large_binary()).to_pylist()]
-        unknown = list(set(chain.from_iterable(split)).difference(self._known))
-        groups = batched(map(bytes.decode, unknown), _WORDS_PER_TEXT)
-        ids = list(chain.from_iterable(map(self._ids_of_words, groups)))
-        self._known.update(zip(unknown, ids))
-        self._known_bytes += sum(map(len, unknown + ids)) + _CACHE_ENTRY_BYTES * len(unknown)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _ids_of_words(self, words: tuple[str, ...]) -> list[bytes]:
-        parts = self._ids([_DIVIDER.join(words)])[0].split(self._divider)
-        if len(parts) != len(words) or any(len(part) % self._dtype.itemsize for part in parts):
-            # One of the words holds the divider's bytes itself.
-            return self._ids(list(words))
-        return parts
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, self._dtype).tobytes() for encoding in encodings]
+        encoded = self._ids_by_word(Words(texts)) if self._drops_white_space else None
+        if encoded is None:
+            encoded = [np.array(self._ids(text), self._dtype) for text in texts.to_pylist()]
+        return [np.concatenate([ids, self._end]) for ids in encoded]
+
+    def _ids_by_word(self, words: Words) -> list[np.ndarray] | None:
+        """Each text's ids from those of its words; None if a second hash shows that two words share their first."""
+        if self._known.n_bytes > _CACHE_BYTES:
+            self._known = _KnownWords(self._dtype)
+        known = self._known
+        hashes, checks = words.exact_hashes()
+        order = np.argsort(hashes)
+        is_first = run_starts(hashes[order])
+        distinct = order[is_first]
+        found = known.find(hashes[distinct])
+        new = distinct[found < 0]
+        ids = list(map(self._plain_ids if self._takes_plain_words else self._ids, words.spelled(new)))
+        found[found < 0] = known.add(hashes[new], checks[new], ids)
+        entries = np.empty_like(order)
+        entries[order] = found[np.cumsum(is_first) - 1]
+        return known.ids_of(entries, words.counts) if (known.checks[entries] == checks).all() else None
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _plain_ids(self, word: str) -> list[int]:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._ids(word)
+        letters, marks = plain.groups()
+        tokens = self._model.tokenize(letters.lower().encode().decode("latin-1").translate(_BYTE_CHARACTERS))
+        return [token.id for token in (tokens + self._model.tokenize(marks) if marks else tokens)]
+
+    def _plain_probes(self) -> list[str]:
+        """Words with every letter, every two marks, and the tokens that bypass the model."""
+        characters = "".join(map(chr, range(0x500)))
+        letters, marks = re.findall(_LETTER, characters), re.findall(_MARK, characters)
+        return [
+            *(f"{letter}a{letter}{letter}" for letter in letters),
+            *(f"Word{first}{second}" for first in marks for second in marks),
+            *(f"a{token.content}" for token in self._tokenizer.get_added_tokens_decoder().values()),
+        ]
+
+
+class _KnownWords:
+    """The ids of words, in a few flat arrays. Those are far smaller than a dictionary, and faster to search in bulk."""
+
+    def __init__(self, dtype: np.dtype):
+        self._sorted_hashes, self._their_entries = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.checks, self._bounds, self._ids = np.empty(0, np.uint64), np.zeros(1, np.int64), np.empty(0, dtype)
+
+    @property
+    def n_bytes(self) -> int:
+        """The memory taken."""
+        return 4 * self.checks.nbytes + self._ids.nbytes
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The entry of each hash, or -1."""
+        if not len(self.checks):
+            return np.full(len(hashes), -1)
+        places = np.searchsorted(self._sorted_hashes, hashes).clip(max=len(self.checks) - 1)
+        return np.where(self._sorted_hashes[places] == hashes, self._their_entries[places], -1)
+
+    def add(self, sorted_hashes: np.ndarray, checks: np.ndarray, ids: list[list[int]]) -> np.ndarray:
+        """Give new words the next entries, and return those."""
+        entries = len(self.checks) + np.arange(len(ids))
+        places = np.searchsorted(self._sorted_hashes, sorted_hashes)
+        lengths = np.fromiter(map(len, ids), np.int64)
+        self._sorted_hashes = np.insert(self._sorted_hashes, places, sorted_hashes)
+        self._their_entries = np.insert(self._their_entries, places, entries)
+        self.checks = np.concatenate([self.checks, checks])
+        self._bounds = np.concatenate([self._bounds, len(self._ids) + np.cumsum(lengths)])
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), self._ids.dtype)])
+        return entries
+
+    def ids_of(self, entries: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+        """The ids of the entries one after another, cut into texts of `counts` words."""
+        starts = self._bounds[entries]
+        lengths = self._bounds[entries + 1] - starts
+        cuts = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)[:-1]]
+        return np.split(self._ids[np.repeat(starts, lengths) + ranks_within(lengths)], cuts)

@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CHUNK_BYTES = 2**18
 # What a row counts besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 512
 
@@ -17,11 +16,11 @@ _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = 2**18) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that working memory follows the longest `text` and not the batch size."""
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES, dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // _CHUNK_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(ends // chunk_bytes)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
 
@@ -57,8 +56,7 @@ def ranks_within(counts: np.ndarray) -> np.ndarray:
 class Words:
     """The words of some texts, cut at ASCII white space.
 
-    `counts` has an entry per text. `rows` (the word's text), `hashes` (blind to the case of A to Z), `first_bytes`
-    and `last_bytes` have one per word.
+    `counts` has an entry per text. `rows` (the word's text), `first_bytes` and `last_bytes` have one per word.
     """
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray):
@@ -70,8 +68,22 @@ class Words:
         text_ends = np.cumsum([len(text) + 1 for text in encoded])
         self.counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
         self.rows = np.repeat(np.arange(len(encoded)), self.counts)
-        self.hashes = _span_hashes(joined.lower(), starts, ends - starts)
         self.first_bytes, self.last_bytes = data[starts], data[ends - 1]
+        self._joined, self._starts, self._ends = joined, starts, ends
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each word that is blind to the case of A to Z."""
+        return _run_sums(*self._hashed_parts(self._joined.lower()))
+
+    def exact_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Two hashes of each word as it is spelled."""
+        parts, lasts = self._hashed_parts(self._joined)
+        return _run_sums(parts, lasts), _run_sums(scramble(parts), lasts) + (self._ends - self._starts).view(np.uint64)
+
+    def spelled(self, chosen: np.ndarray) -> list[str]:
+        """The words at some places."""
+        spans = zip(self._starts[chosen].tolist(), self._ends[chosen].tolist())
+        return [self._joined[start:end].decode() for start, end in spans]
 
     def ngrams(self, symbols: np.ndarray, longest: int) -> list[np.ndarray]:
         """For each n up to `longest`, a hash of the n symbols from every word on, or as many as its text has left."""
@@ -86,17 +98,20 @@ class Words:
     def shingle_sets(self, length: int) -> list[np.ndarray]:
         """Each text's distinct runs of `length` words, as sorted hashes. Fewer words make one shingle, none none."""
         n_shingles = np.minimum(self.counts, np.maximum(self.counts - length + 1, 1))
-        grams = self.ngrams(self.hashes, length)[-1]
+        grams = self.ngrams(self.hashes(), length)[-1]
         firsts = np.cumsum(self.counts) - self.counts
         return [sorted_distinct(grams[first : first + n]) for first, n in zip(firsts, n_shingles)]
 
+    def _hashed_parts(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of every eight bytes of a word and their distance from its end, and where each word's last one is."""
+        octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+        lengths = self._ends - self._starts
+        n_parts = (lengths + 7) >> 3
+        offsets = 8 * ranks_within(n_parts)
+        bytes_left = (np.repeat(lengths, n_parts) - offsets).view(np.uint64)
+        parts = octets[np.repeat(self._starts, n_parts) + offsets] << (64 - 8 * np.minimum(bytes_left, 8))
+        return scramble(parts + GOLDEN * bytes_left), np.cumsum(n_parts) - 1
+
 
-def _span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash spans of any length eight bytes at a time. The data must go on for seven bytes after the last."""
-    octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    n_parts = (lengths + 7) >> 3
-    offsets = 8 * ranks_within(n_parts)
-    bytes_left = (np.repeat(lengths, n_parts) - offsets).view(np.uint64)
-    parts = octets[np.repeat(starts, n_parts) + offsets] << (64 - 8 * np.minimum(bytes_left, 8))
-    sums = np.cumsum(scramble(parts + GOLDEN * bytes_left))[np.cumsum(n_parts) - 1]
-    return np.diff(sums, prepend=np.uint64(0))
+def _run_sums(values: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    return np.diff(np.cumsum(values)[lasts], prepend=np.uint64(0))

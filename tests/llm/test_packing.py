@@ -4,16 +4,18 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from funnelworks.llm import jobs
+from funnelworks.llm import jobs, tokens
 from funnelworks.llm.balanced_packing import balance, pack_by_cost
 from funnelworks.llm.corpus import read_corpus
 from funnelworks.llm.token_matrices import as_matrices, best_fit, write_token_matrices
 from funnelworks.llm.tokens import Vocabulary, token_shards
+from funnelworks.llm.words import Words
 from tests.llm.corpora import frame, prose, read_rows
 from tests.support import assert_same, rows_of
 
@@ -102,6 +104,34 @@ def test_the_longest_item_goes_to_the_cheapest_sequence_with_room(lengths):
     assert not any(left) and max(used, default=0) <= 20
 
 
+@pytest.mark.parametrize("trouble", ["no memory", "colliding hashes"])
+def test_remembering_words_never_changes_their_ids(vocabulary, monkeypatch, trouble):
+    hashes = Words.exact_hashes
+    if trouble == "no memory":
+        monkeypatch.setattr(tokens, "_CACHE_BYTES", 0)
+    else:
+        monkeypatch.setattr(Words, "exact_hashes", lambda words: (hashes(words)[0] >> 60, hashes(words)[1]))
+    encoder = tokens._Encoder(vocabulary.definition, np.dtype("<u2"), end_id=1)
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    for texts in (["", " "], ["one"], [prose(1), "", prose(2)], [f"{prose(2)} \xa0 ~ One"]):
+        expected = [[*tokenizer.encode(text).ids, 1] for text in texts]
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+
+
+def test_the_shortcuts_give_the_tokenizers_ids_for_any_text(vocabulary):
+    encoder = tokens._Encoder(vocabulary.definition, np.dtype("<u2"), end_id=1)
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    assert encoder._drops_white_space and encoder._takes_plain_words
+
+    @settings(database=None, deadline=None, max_examples=400)
+    @given(st.lists(st.text() | st.text("aZsÉßÿЁя×İΣ\u0301\x1c\x85 \n.,!'\"1<|"), min_size=1))
+    def agree(texts):
+        expected = [[*tokenizer.encode(text).ids, 1] for text in texts]
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+
+    agree()
+
+
 def test_packing_does_not_depend_on_partitions_or_other_columns(spark, vocabulary):
     docs = frame(spark, [(n, prose(n % 7, 30)) for n in range(40)])
     packed = pack_by_cost(docs, vocabulary, 128, shard_bytes=3_000)

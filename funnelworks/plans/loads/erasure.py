@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from funnelworks.functions.custom_fields import PHONES, compact_fields, field_entries, only_fields
 from funnelworks.functions.times import monday_of
 from funnelworks.operators.joins import broadcast_if_small
+from funnelworks.plans.loads.landing import land
 from funnelworks.plans.snapshot.movements import Scope
 from funnelworks.plans.snapshot.rows import snapshot_rows
 from funnelworks.plans.snapshot.store import replace_weeks, snapshot_table
@@ -41,8 +42,8 @@ class CustomerStore:
         """Store each table that was never stored. One that was stays as it is, so erased rows don't come back."""
         for log, table in self.logs.items():
             if table.progress is None:
-                rows = crm.logs.where(F.col("log_name") == log)
-                table.replace(rows.withColumn("change_date", F.to_date("updated_at_dt")), progress={})
+                columns = [name for name in table.schema.names if name != "change_date"]
+                land(table, crm.logs.where(F.col("log_name") == log).select(columns))
         if self.cards.progress is None:
             self.cards.replace(crm.cards, progress={})
         if self.snapshot.progress is None:

@@ -11,8 +11,8 @@ from funnelworks.sources.arrivals import unseen_arrivals
 from funnelworks.sources.table import Table
 
 
-def land(table: Table, log: DataFrame, days_per_batch: int) -> list[date]:
-    """Append what the log has gained, `days_per_batch` days of arrivals at a time, and return those days.
+def land(table: Table, log: DataFrame, days_per_batch: int | None = None) -> list[date]:
+    """Append what the log has gained, at once or `days_per_batch` days of arrivals at a time, and return those days.
 
     Each batch is stored together with the digests of its days, so a stopped load carries on where it was. Of a day
     that was landed before and has changed since, only the rows and copies that the table lacks are added. No stored
@@ -21,7 +21,7 @@ def land(table: Table, log: DataFrame, days_per_batch: int) -> list[date]:
     log, arrival = log.withColumn("change_date", F.to_date("updated_at_dt")), F.to_date("ts_captured")
     landed = table.progress or {}
     due = unseen_arrivals(log, arrival, landed)
-    for days in batched(due, days_per_batch):
+    for days in batched(due, days_per_batch or len(due) or 1):
         revisited = [day for day in days if str(day) in landed]
         rows = log.where(arrival.isin([day for day in days if day not in revisited]))
         if revisited:

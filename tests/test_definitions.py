@@ -25,5 +25,7 @@ def test_on_empty_logs_and_cards(spark, tmp_path, name):
     result = JOBS[name](spark, source)
     if name in DEFINED:
         assert_as_defined(result, name, source)
+    elif name == "contact_erasure":
+        assert [(row.rows_before, row.rows_after) for row in result.collect()] == [(0, 0)] * 4
     else:
         assert result.collect() == []

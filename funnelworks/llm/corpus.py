@@ -1,5 +1,6 @@
 """The tables of a corpus, and the expressions and joins that several operators share."""
 
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,8 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 # This many 64-bit ids take 32 MB. More aren't broadcast.
 BROADCAST_IDS = 4_000_000
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus(spark: SparkSession, source: str, table: str = "documents") -> DataFrame:
     """Read a table from the Parquet file or folder `<source>/<table>.parquet`."""
@@ -28,6 +31,16 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
 
 
+def map_texts(texts: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """`mapInArrow` for rows with a `text`. If the session sets no limit on the bytes of an Arrow batch, this sets one.
+
+    Spark's own limit suits narrow rows. Batches of texts that large take hundreds of megabytes outside the heap.
+    """
+    if texts.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        texts.sparkSession.conf.set(_BATCH_SETTING, "4m")
+    return texts.mapInArrow(function, schema)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else. For pure ASCII the much faster built-in does the same."""
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

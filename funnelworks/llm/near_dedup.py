@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
-from funnelworks.llm.corpus import filter_by_ids, identified
+from funnelworks.llm.corpus import filter_by_ids, identified, map_texts
 from funnelworks.llm.set_sketch import agreement, estimate_similarity, sketch
 from funnelworks.llm.words import Words, text_chunks
 from funnelworks.operators.components import connected_components
@@ -58,7 +58,7 @@ def near_duplicate_classes(
     rule = _LinkRule(threshold, shingle_words, miss_rate)
     texts = identified(docs)
     sketches = materialise(
-        texts.mapInArrow(rule.sketches, "doc_id bigint, n_shingles bigint, digest binary, registers binary")
+        map_texts(texts, rule.sketches, "doc_id bigint, n_shingles bigint, digest binary, registers binary")
     )
     originals = materialise(
         sketches.where("n_shingles > 0")

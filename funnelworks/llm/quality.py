@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelworks.llm.corpus import filter_by_ids, identified
+from funnelworks.llm.corpus import filter_by_ids, identified, map_texts
 from funnelworks.llm.words import GOLDEN, Words, run_starts, scramble, sorted_distinct, text_chunks
 from funnelworks.sources.folders import materialise
 
@@ -65,7 +65,7 @@ class QualityModel:
                 margins = [weights.value[ngrams] @ _unit_values(ngrams) for ngrams in ngram_sets(chunk["text"])]
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "score": _logistic(np.array(margins) + intercept)})
 
-        return identified(docs).mapInArrow(scores, "doc_id bigint, score double")
+        return map_texts(identified(docs), scores, "doc_id bigint, score double")
 
     def keep_good(self, docs: DataFrame, min_score: float) -> DataFrame:
         """The rows, with all their columns, of the documents that score at least `min_score`."""
@@ -165,12 +165,8 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Tabl
         .orderBy(draw)
         .limit(training.max_examples)
     )
-    examples = materialise(
-        texts.join(F.broadcast(sample), "doc_id")
-        .groupBy("doc_id", "quality")
-        .agg(F.max("text").alias("text"))
-        .mapInArrow(ngram_rows, "doc_id bigint, quality double, ngrams array<int>")
-    )
+    drawn = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "quality").agg(F.max("text").alias("text"))
+    examples = materialise(map_texts(drawn, ngram_rows, "doc_id bigint, quality double, ngrams array<int>"))
     fitting = (
         examples.select("doc_id", F.sum(F.size("ngrams")).over(Window.orderBy(draw)).alias("n_so_far"))
         .where(F.col("n_so_far") <= training.max_ngrams)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from funnelworks.llm.corpus import identified
+from funnelworks.llm.corpus import identified, map_texts
 from funnelworks.llm.words import Words, ranks_within, run_starts, text_chunks
 
 SHARD_BYTES = 4 * 2**20
@@ -81,7 +81,7 @@ def token_shards(docs: DataFrame, vocabulary: Vocabulary, max_length: int, shard
 
     shard = F.pmod(F.xxhash64("doc_id", "start", "salt"), F.lit(math.ceil(total_bytes / shard_bytes)))
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, salt bigint"
-    return texts.mapInArrow(cut, schema).withColumn("shard", shard).drop("salt")
+    return map_texts(texts, cut, schema).withColumn("shard", shard).drop("salt")
 
 
 def longest_first(pieces: pa.Table) -> pa.Table:

@@ -22,6 +22,8 @@ SHARD_BYTES = 4 * 2**20
 
 # What a row counts in a shard besides its text, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 64
+# Repeats of a row are told apart by their number, and beyond this many also by their partition.
+_FEW_REPEATS = 16
 # A worker forgets the words that it has encoded when they take more memory than this.
 _CACHE_BYTES = 80 * 2**20
 _CHUNK_BYTES = 2**20
@@ -55,7 +57,8 @@ def token_shards(docs: DataFrame, vocabulary: Vocabulary, max_length: int, shard
 
     A piece has `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens`, its `ids` as bytes of the
     vocabulary's `dtype`, and a `shard`. Pieces are dealt to shards by hash, about `shard_bytes` of text to each, so
-    that neither a source, nor a long document, nor many repeats of a row crowd one.
+    that neither a source, nor a long document, nor many repeats of a row crowd one. Only the shards of repeats can
+    depend on how the input is partitioned.
     """
     if max_length < 1:
         raise ValueError("max_length must be positive")
@@ -67,11 +70,11 @@ def token_shards(docs: DataFrame, vocabulary: Vocabulary, max_length: int, shard
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value.pop("encoder", None) or _Encoder(shared.value["definition"], dtype, end_id)
-        seen = Counter()
+        seen, partition = Counter(), TaskContext.get().partitionId()
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             pieces = []
             for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
-                salt = seen[doc_id] and (TaskContext.get().partitionId() << 32) + seen[doc_id]
+                salt = seen[doc_id] + (partition << 32 if seen[doc_id] >= _FEW_REPEATS else 0)
                 seen[doc_id] += 1
                 for start in range(0, len(ids), max_length):
                     piece = ids[start : start + max_length]

@@ -1,6 +1,7 @@
 """Building small CRM tables, and comparing results. All rows built here are made up for the tests."""
 
 import json
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -105,3 +106,16 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 def assert_as_defined(result: DataFrame, name: str, source: str) -> None:
     """Assert that a result is what the SQL definition of that name gives on a source folder."""
     assert_same(result, run_sql(source, definition(name)))
+
+
+@contextmanager
+def configured(spark, settings):
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,23 +13,11 @@ from funnelworks.plans.snapshot.movements import Scope, candidates_in_scope, mov
 from funnelworks.plans.snapshot.rows import snapshot_rows, snapshot_tally
 from funnelworks.sources.crm import Crm
 from funnelworks.sources.folders import materialise
-from tests.support import assert_as_defined, at, card, log_row, rows_of, write_source
+from tests.support import assert_as_defined, at, card, configured, log_row, rows_of, write_source
 
 REPORTS = [name for name, job in JOBS.items() if job.__module__.split(".")[-2] in ("audits", "reports")]
 
 
-@contextmanager
-def configured(spark, settings):
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @pytest.fixture
 def plan_of(capsys):
     def explain(result):

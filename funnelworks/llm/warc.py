@@ -30,7 +30,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     """Take apart uncompressed WARC records, one to a row, in the binary column `record`.
 
     The result has `record_id`, `record_type`, `url`, `captured_at`, `profile`, `payload_digest`, the HTTP `status`,
-    the HTTP `headers` as a list of lower-case `name` and `value`, and the `payload` bytes. Whatever a null, empty or
+    the HTTP `headers` as a list of lower-case `name` and `value`, and the `payload` bytes. A record is `partial` if
+    the crawler marked it as truncated or as a segment, or if it is shorter than it declares. Whatever a null, empty or
     damaged record lacks is null or empty; its row stays.
     """
 
@@ -43,7 +44,9 @@ def parse_records(records: DataFrame) -> DataFrame:
     def field(name: str) -> Column:
         return header(F.col("fields"), name)
 
-    block_length = F.coalesce(field("content-length").try_cast("int"), F.length("record"))
+    declared_length = field("content-length").try_cast("int")
+    block_length = F.coalesce(declared_length, F.length("record"))
+    marked_partial = F.coalesce(field("warc-truncated"), field("warc-segment-number")).isNotNull()
     return (
         records.select("record", head_of("record").alias("head"))
         .withColumn("fields", _header_list(F.col("head")))
@@ -59,6 +62,7 @@ def parse_records(records: DataFrame) -> DataFrame:
             F.regexp_extract("head", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status"),
             _header_list(F.col("head")).alias("headers"),
             after_head("block", F.length("block")).alias("payload"),
+            (marked_partial | (F.length("block") < declared_length).eqNullSafe(True)).alias("partial"),
         )
     )
 
@@ -72,21 +76,23 @@ def canonical_url(url: Column) -> Column:
     """One spelling for an address; null if it has no host.
 
     Scheme and host are lower-cased. Credentials, the default port, the fragment and tracking parameters go, an empty
-    path becomes "/", and the other parameters are sorted.
+    path becomes "/", and the other parameters are sorted. Percent escapes and the segments "." and ".." are normalised
+    as in RFC 3986, 6.2.2.
     """
     scheme, host, path, query = (F.regexp_extract(F.trim(url), _URL, group) for group in range(1, 5))
     origin = F.lower(F.concat(F.coalesce(F.nullif(scheme, F.lit("")), F.lit("http")), F.lit("://"), host))
     origin = F.regexp_replace(origin, r"^(?:(http://.*):80|(https://.*):443)$", "$1$2")
+    path, query = _without_dot_segments(_plainly_escaped(path)), _plainly_escaped(query)
     parameters = F.filter(F.split(query, "&"), lambda given: (given != "") & ~given.rlike(TRACKING_PARAMETER))
     query = F.regexp_replace(F.array_join(F.sort_array(parameters), "&"), "^(?=.)", "?")
-    return F.when(host != "", F.concat(origin, F.regexp_replace(path, "^$", "/"), query))
+    return F.when(host != "", F.concat(origin, path, query))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per revisit of the server-not-modified profile among records as `parse_records` gives them.
 
     A row has `record_id`, `url`, `canonical_url`, `captured_at`, the `response_id` and `response_at` of the latest
-    strictly earlier response with status 200 for that canonical address, and an `outcome`:
+    strictly earlier full response (status 200, not `partial`) for that canonical address, and an `outcome`:
 
     - `resolved`: the validators agree. Only then does the row have the response's `payload`, and its `headers` as
       updated by the revisit's, except for `FIXED_HEADERS` and those that the revisit's Connection header names.
@@ -100,11 +106,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Repeats of a response count once, and each repeat of a revisit gets its row. Empty and long payloads pass through
     whole. Other columns are ignored, and an empty table gives an empty one.
     """
-    is_response = F.expr("record_type = 'response' AND status = 200 AND record_id IS NOT NULL")
+    is_response = F.expr("record_type = 'response' AND status = 200 AND NOT partial AND record_id IS NOT NULL")
     is_revisit = F.expr("record_type = 'revisit' AND profile LIKE '%/revisit/server-not-modified%'")
     heads = materialise(
         records.select(
-            *"record_id record_type url captured_at profile payload_digest status".split(),
+            *"record_id record_type url captured_at profile payload_digest status partial".split(),
             F.coalesce("headers", F.array()).alias("headers"),
             canonical_url(F.col("url")).alias("canonical_url"),
         )
@@ -120,7 +126,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     resolved = F.col("outcome") == "resolved"
     return (
-        _with_responses(materialise(revisits.join(latest, ["canonical_url", "captured_at"], "left")), responses)
+        _with_responses(revisits.join(latest, ["canonical_url", "captured_at"], "left"), responses)
         .withColumn("outcome", _outcome())
         .select(
             *"record_id url canonical_url captured_at response_id response_at outcome".split(),
@@ -130,6 +136,28 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
 
 
+def _plainly_escaped(text: Column) -> Column:
+    """Decode the escapes of letters, digits and "-._~", and write all others in capitals."""
+
+    def plain(piece: Column) -> Column:
+        unreserved = piece.rlike("(?i)^%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)")
+        escape = F.when(unreserved, F.unhex(piece.substr(2, 2)).cast("string")).otherwise(F.upper(piece))
+        return F.when(piece.startswith("%"), escape).otherwise(piece)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit("%[0-9A-Fa-f]{2}|%|[^%]+"), 0), plain), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """Follow the steps "." and ".." in a path that is empty or starts with a slash. None leads above the root."""
+
+    def step(so_far: Column, segment: Column) -> Column:
+        parent, child = F.regexp_replace(so_far, "/[^/]*$", ""), F.concat(so_far, F.lit("/"), segment)
+        return F.when(segment == "..", parent).when(segment == ".", so_far).otherwise(child)
+
+    closed = F.regexp_replace(path, r"/\.\.?$", "$0/")
+    return F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.lit(""), step)
+
+
 def _header_list(head: Column) -> Column:
     unfolded = F.regexp_replace(head, r"\r\n[ \t]+", " ")
     lines = F.regexp_extract_all(unfolded, F.lit(r"\r\n([^:\r\n]+:[^\r\n]*)"), 1)
@@ -173,12 +201,14 @@ def _latest_earlier(revisits: DataFrame, responses: DataFrame) -> DataFrame:
 
 def _with_responses(revisits: DataFrame, responses: DataFrame) -> DataFrame:
     """Left join on `response_id`. Only a response with very many revisits is shuffled again, once for each salt."""
+    # Numbers tell even the repeats of a revisit apart. They are stored, so a task that runs again finds the same.
+    revisits = materialise(revisits.withColumn("row_no", F.monotonically_increasing_id()))
     demand = revisits.dropna(subset="response_id").groupBy("response_id")
     demand = materialise(demand.agg(F.ceil(F.count("*") / REVISITS_PER_SALT).alias("n_salts")))
     counted = join_hot_keys_apart(revisits, demand, "response_id", "n_salts")
     salts = F.expr("explode(sequence(0, n_salts - 1))")
     popular = responses.join(demand.where("n_salts > 1"), "response_id").withColumn("salt", salts)
-    salted = counted.where("n_salts > 1").withColumn("salt", F.pmod(F.xxhash64("record_id", "captured_at"), "n_salts"))
+    salted = counted.where("n_salts > 1").withColumn("salt", F.pmod(F.xxhash64("row_no"), "n_salts"))
     return (
         counted.where("n_salts = 1")
         .join(responses, "response_id")

@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelworks.llm.warc import canonical_url, parse_records, resolve_revisits
-from tests.support import rows_of
+from tests.support import configured, rows_of
 
 START = datetime(2024, 3, 10, 6, tzinfo=UTC)
 URL = "https://a.example/"
 
 
-def record(name, seconds, status, *headers, url=URL, body=b"", profile="server-not-modified", digest=None):
+def record(name, seconds, status, *headers, url=URL, body=b"", profile="server-not-modified", digest=None, marks=()):
     """A raw record: a revisit if the status is 304, else a response."""
     block = "\r\n".join([f"HTTP/1.1 {status} Reason", *headers, "", ""]).encode() + body
     fields = {
@@ -24,6 +24,7 @@ def record(name, seconds, status, *headers, url=URL, body=b"", profile="server-n
         "WARC-Profile": f"http://netpreserve.org/warc/1.1/revisit/{profile}" if status == 304 else None,
         "WARC-Payload-Digest": digest,
         "Content-Length": len(block),
+        **dict(marks),
     }
     lines = ["WARC/1.1", *(f"{field}: {value}" for field, value in fields.items() if value is not None), "", ""]
     return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
@@ -49,6 +50,10 @@ def test_spellings_of_an_address_meet(spark):
         "<http://a.example:80/Path?>": "http://a.example/Path",
         "http://a.example:443/x/": "http://a.example:443/x/",
         "a.example/x?gclid=1": "http://a.example/x",
+        "http://a.example/%7euser/%41%2fb%c3%a9?%71=%3d%": "http://a.example/~user/A%2Fb%C3%A9?q=%3D%",
+        "http://a.example/100%/%zz%2541": "http://a.example/100%/%zz%2541",
+        "http://a.example/a/./b/../../../c//d/%2E%2e": "http://a.example/c//",
+        "http://a.example/..a/b../.?to=/../": "http://a.example/..a/b../?to=/../",
         "": None,
         None: None,
     }
@@ -106,6 +111,28 @@ def test_validators_decide_and_no_older_response_stands_in(parsed):
     assert rows_of(resolved, "record_id", "outcome", "payload") == [(n, *end) for n, end in zip("abcdefghij", expected)]
 
 
+def test_a_partial_response_is_never_the_content(parsed):
+    tag = 'ETag: "1"'
+    records = parsed(
+        record("whole", 0, 200, tag, body=b"all of the page"),
+        record("marked", 1, 200, tag, body=b"all of", marks={"WARC-Truncated": "length"}),
+        record("segment", 2, 200, tag, body=b"all", marks={"WARC-Segment-Number": 1}),
+        record("cut", 3, 200, tag, body=b"all of the page")[:-5],
+        record("revisit", 4, 304, tag),
+    )
+    assert rows_of(records.where("partial"), "record_id") == [("cut",), ("marked",), ("segment",)]
+    assert rows_of(resolve_revisits(records), "response_id", "payload") == [("whole", b"all of the page")]
+
+
+def test_the_repeats_of_one_revisit_are_served_by_many_tasks(spark, parsed, monkeypatch):
+    monkeypatch.setattr("funnelworks.llm.warc.REVISITS_PER_SALT", 10)
+    records = parsed(record("r", 0, 200, 'ETag: "1"'), *[record("v", 1, 304, 'ETag: "1"')] * 1_000)
+    unmerged = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, unmerged):
+        per_task = [n_rows for _, n_rows in resolve_revisits(records).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_000 and max(per_task) < 333
+
+
 def test_only_permitted_headers_are_updated(parsed):
     stored = ["Content-Length: 2", "X-Hop: 1", "Link: a", "Link: b", "Server: s", 'ETag: "1"']
     fresh = ["Content-Length: 0", "Connection: close, X-Hop", "X-Hop: 2", "LINK: c", "Link: d", 'ETag: "1"', "Age: 3"]

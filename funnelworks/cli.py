@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from enum import Enum
 from typing import get_args
@@ -14,30 +14,37 @@ from funnelworks.sources.folders import scratch_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and write its result as Parquet or show its first rows."""
-    options = vars(_parser().parse_args(arguments))
+    """Run one of the jobs on CRM tables."""
+    parser = argparse.ArgumentParser(prog="funnelworks", description="Sales-funnel analytics on CRM change logs.")
+    run_job(parser, JOBS, "folder that holds the CRM tables, or catalog:<prefix of their names>", arguments)
+
+
+def run_job(
+    parser: argparse.ArgumentParser, jobs: Mapping[str, Callable], source_help: str, arguments: Sequence[str] | None
+) -> None:
+    """Run the job that the arguments name, and write its result as Parquet or show its first rows."""
+    _add_commands(parser, jobs, source_help)
+    options = vars(parser.parse_args(arguments))
     name, source, output = options.pop("job"), options.pop("source"), options.pop("output")
     spark = build_session(f"funnelworks {name}")
     with scratch_folder(spark):
-        result = JOBS[name](spark, source, **options)
+        result = jobs[name](spark, source, **options)
         if output:
             result.write.parquet(output)
         else:
             result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="funnelworks", description="Sales-funnel analytics on CRM change logs.")
+def _add_commands(parser: argparse.ArgumentParser, jobs: Mapping[str, Callable], source_help: str) -> None:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("source", help="folder that holds the CRM tables, or catalog:<prefix of their names>")
+        command.add_argument("source", help=source_help)
         command.add_argument("--output", help="new folder for the result; without it the first rows are shown")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
-    return parser
 
 
 def _option(parameter: inspect.Parameter) -> dict:

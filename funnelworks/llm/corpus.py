@@ -11,6 +11,7 @@ from funnelworks.sources.folders import materialise
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
+    "records": "record binary",
 }
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"

@@ -14,6 +14,8 @@ from funnelworks.llm.near_dedup import near_duplicate_classes
 from funnelworks.llm.quality import QualityModel, fit_quality_model
 from funnelworks.llm.token_matrices import write_token_matrices
 from funnelworks.llm.tokens import Vocabulary
+from funnelworks.llm.warc import parse_records, resolve_revisits
+from funnelworks.llm.winnowing import WINDOW, K, fingerprint_documents
 from funnelworks.sources.folders import fresh_path
 
 MIN_QUALITY = 0.3
@@ -63,6 +65,11 @@ def line_dedup(spark: SparkSession, source: str, *, index: str | None = None, ba
     return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
 
 
+def fingerprints(spark: SparkSession, source: str, *, k: int = K, window: int = WINDOW) -> DataFrame:
+    """Give each document the hashes and positions by which the passages that it shares with others can be found."""
+    return fingerprint_documents(read_corpus(spark, source), k, window)
+
+
 def quality_scores(spark: SparkSession, source: str, *, min_score: float = MIN_QUALITY) -> DataFrame:
     """Score every document's quality. The fifth that is `held_out` was never learned from, and shows the accuracy."""
     docs = read_corpus(spark, source)
@@ -76,6 +83,11 @@ def near_dedup(spark: SparkSession, source: str, *, threshold: float = 0.85) ->
     return near_duplicate_classes(read_corpus(spark, source), threshold)
 
 
+def revisit_contents(spark: SparkSession, source: str) -> DataFrame:
+    """Restore the headers and content of the "not modified" captures among the raw WARC records in `records`."""
+    return resolve_revisits(parse_records(read_corpus(spark, source, "records")))
+
+
 def balanced_packing(
     spark: SparkSession, source: str, *, tokenizer: str = TOKENIZER, end_id: int = END_ID
 ) -> DataFrame:

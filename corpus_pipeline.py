@@ -5,6 +5,7 @@ the documents' own columns.
 """
 
 import argparse
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from funnelworks.llm.line_dedup import drop_repeated_lines
 from funnelworks.llm.near_dedup import drop_near_duplicates
 from funnelworks.llm.tokens import Vocabulary
 from funnelworks.session import build_session
-from funnelworks.sources.folders import materialise, scratch_folder
+from funnelworks.sources.folders import Folder, fresh_path, scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,26 +71,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each on the Parquet that the one before wrote to the shared folder.
+def run(spark: SparkSession, sf_dir: str, *, work: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, each on the Parquet that the one before wrote.
+
+    The stages' results go to `work`, by default a new place in the shared folder. Given the `work` of an earlier run
+    on the same, unchanged corpus, this goes on after the last stage that finished; that of another folder is refused.
 
     Rows without a `doc_id` are left out, and an empty table gives no sequences.
     """
+    results, source = Folder(spark, work or fresh_path(spark, "pipeline")), Folder(spark, sf_dir).uri
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not results.has(f"{name}.json"):
+            folder = results.fresh_name(f"{name}-")
+            with scratch_folder(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{results.path}/{folder}")
+            results.publish_text(f"{name}.json", json.dumps({"source": source, "folder": folder}))
+        finished = json.loads(results.read_text(f"{name}.json"))
+        if finished["source"] != source:
+            raise ValueError(f"{results.path} holds the results for {finished['source']}")
+        docs = spark.read.parquet(f"{results.path}/{finished['folder']}")
     return docs
 
 
 def main() -> None:
-    """Run the pipeline from the command line, and remove its intermediate results at the end."""
+    """Run the pipeline from the command line, and remove its intermediate results unless `--work` keeps them."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source", help="folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("--work", help="shared folder that keeps each stage's result, so that a stopped run can go on")
     options = parser.parse_args()
     spark = build_session("corpus pipeline")
     with scratch_folder(spark):
-        run(spark, options.source).write.parquet(options.output)
+        run(spark, options.source, work=options.work).write.parquet(options.output)
 
 
 if __name__ == "__main__":

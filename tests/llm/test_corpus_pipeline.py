@@ -44,3 +44,24 @@ def test_any_corpus_ends_in_gapless_sequences(spark, corpus):
         filled[piece.sequence_id] += piece.length
     assert max(filled.values(), default=0) <= 2048 and bool(pieces) != read_corpus(spark, corpus).isEmpty()
     assert {piece.doc_id for piece in pieces} <= {row["doc_id"] for row in read_rows(corpus)}
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, odd_corpus, monkeypatch):
+    source, work, calls = write_corpus(tmp_path, [document(n, prose(n), "a") for n in range(4)], []), tmp_path / "w", []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return materialise(docs.where("doc_id > 0"))
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where("doc_id < 3" if len(calls) > 2 else "assert_true(doc_id < 3, 'stopped') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, source, work=str(work))
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run(spark, source, work=str(work)), "doc_id") == [(1,), (2,)]
+    assert calls == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run(spark, odd_corpus, work=str(work))

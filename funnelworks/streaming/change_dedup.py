@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import named
-from funnelworks.functions.times import week_start
-from funnelworks.operators.calendars import logged_weeks
 from funnelworks.sources.crm import CHANGE_COLUMNS, SCHEMAS
 from funnelworks.sources.table import Table
 from funnelworks.streaming.live_table import LiveTable, record
@@ -15,24 +13,26 @@ class LandedChanges(LiveTable):
     """Appends the changes of a batch that the table doesn't hold yet.
 
     The table is its own memory, so no state grows in the executors and a copy is known however late it
-    comes. Copies share their change time; only the SHA-256 digests of the batch's weeks are read back.
+    comes. Copies share their change time; only the SHA-256 digests of the batch's dates are read back.
     """
 
     columns = (*CHANGE_COLUMNS, "ts_captured")
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(target)
-        schema = f"{SCHEMAS['lead_changes']}, digest binary, week date"
-        self.changes = Table(spark, f"{target}/changes", schema, partition_by="week")
+        schema = f"{SCHEMAS['lead_changes']}, digest binary, change_date date"
+        self.changes = Table(spark, f"{target}/changes", schema, partition_by="change_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # JSON names each value, so null, '' and text that runs over into the next column all stay apart.
         digest = F.unhex(F.sha2(F.to_json(F.struct(*CHANGE_COLUMNS)), 256))
+        change_date = F.to_date("updated_at_dt")
+        dates = {day for (day,) in batch.select(change_date).distinct().collect()}
         unseen = (
             batch.groupBy(*CHANGE_COLUMNS)
             .agg(*named(ts_captured="min(ts_captured)"))
-            .withColumns({"digest": digest, "week": week_start("updated_at_dt")})
-            .join(self.changes.read(logged_weeks(batch)), "digest", "left_anti")
+            .withColumns({"digest": digest, "change_date": change_date})
+            .join(self.changes.read(dates), "digest", "left_anti")
         )
         record(self.changes, unseen, batch_id)
 

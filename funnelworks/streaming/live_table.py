@@ -49,7 +49,7 @@ class LiveTable(ABC):
 
 
 def record(journal: Table, rows: DataFrame, batch_id: int) -> list[date]:
-    """Append a batch's rows to a table divided by week, once, and return the weeks that they touch."""
+    """Append a batch's rows to a table divided by week or date, once, and return the partitions that they touch."""
     if journal.progress != batch_id:
         if crowded := crowded_partitions(journal):
             journal.replace(journal.read(crowded), crowded)

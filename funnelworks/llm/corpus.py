@@ -32,13 +32,18 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
 
 
-def map_texts(texts: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """`mapInArrow` for rows with a `text`. If the session sets no limit on the bytes of an Arrow batch, this sets one.
+def limit_text_batches(spark: SparkSession) -> None:
+    """If the session sets no limit on the bytes of an Arrow batch, set one.
 
     Spark's own limit suits narrow rows. Batches of texts that large take hundreds of megabytes outside the heap.
     """
-    if texts.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        texts.sparkSession.conf.set(_BATCH_SETTING, "4m")
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
+
+def map_texts(texts: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """`mapInArrow` for rows with a `text`, in batches of limited size."""
+    limit_text_batches(texts.sparkSession)
     return texts.mapInArrow(function, schema)
 
 

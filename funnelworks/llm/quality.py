@@ -14,10 +14,10 @@ from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelworks.llm.corpus import filter_by_ids, identified, map_texts
+from funnelworks.llm.corpus import identified, limit_text_batches, map_texts
 from funnelworks.llm.words import GOLDEN, Words, run_starts, scramble, sorted_distinct, text_chunks
 from funnelworks.sources.folders import materialise
 
@@ -58,18 +58,26 @@ class QualityModel:
 
         Null and empty texts share one score, repeated rows each get theirs, and an empty table gives an empty one.
         """
-        weights, intercept = docs.sparkSession.sparkContext.broadcast(self.weights), self.intercept
-
-        def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in text_chunks(batches):
-                margins = [weights.value[ngrams] @ _unit_values(ngrams) for ngrams in ngram_sets(chunk["text"])]
-                yield pa.record_batch({"doc_id": chunk["doc_id"], "score": _logistic(np.array(margins) + intercept)})
-
-        return map_texts(identified(docs), scores, "doc_id bigint, score double")
+        return identified(docs).select("doc_id", self._text_score(docs.sparkSession).alias("score"))
 
     def keep_good(self, docs: DataFrame, min_score: float) -> DataFrame:
-        """The rows, with all their columns, of the documents that score at least `min_score`."""
-        return filter_by_ids(docs, self.score(docs).where(F.col("score") < min_score), keep=False)
+        """The rows, with all their columns, that score at least `min_score`. Texts are read once and never shuffled."""
+        return docs.where("doc_id IS NOT NULL").where(self._text_score(docs.sparkSession) >= min_score)
+
+    def _text_score(self, spark: SparkSession) -> Column:
+        limit_text_batches(spark)
+        weights, intercept = spark.sparkContext.broadcast(self.weights), self.intercept
+
+        @F.arrow_udf("double")
+        def scores(texts: pa.Array) -> pa.Array:
+            margins = [
+                weights.value[ngrams] @ _unit_values(ngrams)
+                for chunk in text_chunks([pa.record_batch({"text": texts})])
+                for ngrams in ngram_sets(chunk["text"])
+            ]
+            return pa.array(_logistic(np.array(margins) + intercept))
+
+        return scores(F.coalesce("text", F.lit("")))
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:

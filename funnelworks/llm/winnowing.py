@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.columns import ColumnOrName, as_column
-from funnelworks.llm.corpus import identified
+from funnelworks.llm.corpus import identified, limit_text_batches
 from funnelworks.llm.words import GOLDEN, run_starts, scramble
 
 K = 16
@@ -24,6 +24,7 @@ _LOW_HALF = np.uint64(2**32 - 1)
 
 def fingerprint_documents(docs: DataFrame, k: int = K, window: int = WINDOW) -> DataFrame:
     """`doc_id` and `fingerprint` for each row, without a shuffle. Repeated rows repeat; no rows give none."""
+    limit_text_batches(docs.sparkSession)
     return identified(docs).select("doc_id", fingerprint("text", k, window).alias("fingerprint"))
 
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from funnelworks.llm import jobs
+from funnelworks.llm.corpus import read_corpus
 from funnelworks.llm.quality import Training, fit_hinge, fit_quality_model, log_count_ratios
 from tests.llm.corpora import frame, prose, read_rows, write_corpus
 from tests.support import assert_same, rows_of
@@ -79,3 +80,15 @@ def test_no_nearby_weights_have_a_smaller_hinge_objective():
         return line @ line / 2 + 0.7 * np.maximum(1 - signs * (points @ line[:3] + line[3]), 0).sum()
 
     assert all(objective(fitted) <= objective(fitted + step) for step in draw.normal(0, 0.01, (500, 4)))
+
+
+def test_filtering_follows_the_scores_in_one_pass_without_a_shuffle(spark, odd_corpus, capsys):
+    docs = read_corpus(spark, odd_corpus)
+    model = fit_quality_model(docs, read_corpus(spark, odd_corpus, "labels"))
+    scores = model.score(docs).collect()
+    middle = sorted(score for _, score in scores)[len(scores) // 2]
+    kept = model.keep_good(docs, middle)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(doc_id for doc_id, score in scores if score >= middle)
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan

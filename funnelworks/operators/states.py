@@ -10,7 +10,8 @@ from funnelworks.operators.ladders import on_ladder, with_progress_sort
 from funnelworks.operators.timelines import runs
 
 # Leaves room for 16 million stages, and for every second up to the year 9999 above them.
-_STAGE_RANGE = 2**24
+_STAGE_BITS = 24
+_STAGE_RANGE = 2**_STAGE_BITS
 
 
 def state_order(time: str = "updated_at_dt", stage_no: str = "stage_no") -> Column:
@@ -45,6 +46,27 @@ def stays(changes: DataFrame, stages: DataFrame) -> DataFrame:
     return runs(lead_states(changes, stages), "id", "updated_at_dt", "stage_no")
 
 
+def present_stays(changes: DataFrame, stages: DataFrame) -> DataFrame:
+    """The `stage_no`, `first_at` and `last_at` of each `id`'s last stay, in two shuffles and without building others.
+
+    Each day of a lead is reduced to the three states that can bound that stay, and then those of all its days are.
+    """
+    return (
+        on_ladder(changes, stages, "stage_no")
+        .groupBy("id", F.to_date("updated_at_dt"))
+        .agg(_last_stay(state_order()).alias("stay"))
+        .selectExpr("id", "explode(array(stay.before, stay.first, stay.last)) AS state")
+        .groupBy("id")
+        .agg(_last_stay(F.col("state")).alias("stay"))
+        .select(
+            "id",
+            stage_of(F.col("stay.last")).alias("stage_no"),
+            _time_of(F.col("stay.first")).alias("first_at"),
+            _time_of(F.col("stay.last")).alias("last_at"),
+        )
+    )
+
+
 def collapse_seconds(changes: DataFrame, stages: DataFrame) -> DataFrame:
     """Reduce a lead's changes within one second to the one that shows the most progress.
 
@@ -64,3 +86,27 @@ def collapse_seconds(changes: DataFrame, stages: DataFrame) -> DataFrame:
             *named(n_statuses="CAST(size(competing) AS bigint)"),
         )
     )
+
+
+def _last_stay(order: Column) -> Column:
+    """Aggregate values of `state_order` to the `first` and `last` of their last stay, and the state `before` it."""
+
+    def step_back(stay: Column, state: Column) -> Column:
+        outranked = _second_of(state) == _second_of(stay["first"])
+        return (
+            F.when(stay["last"].isNull(), stay.withField("first", state).withField("last", state))
+            .when(stay["before"].isNotNull() | outranked, stay)
+            .when(stage_of(state) == stage_of(stay["last"]), stay.withField("first", state))
+            .otherwise(stay.withField("before", state))
+        )
+
+    unknown = F.struct(*[F.lit(None).cast("bigint").alias(name) for name in ("before", "first", "last")])
+    return F.aggregate(F.sort_array(F.collect_set(order), asc=False), unknown, step_back)
+
+
+def _second_of(order: Column) -> Column:
+    return F.shiftright(order, _STAGE_BITS)
+
+
+def _time_of(order: Column) -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + _second_of(order) * F.expr("INTERVAL 1 SECOND")

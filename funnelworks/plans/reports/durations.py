@@ -9,7 +9,7 @@ from funnelworks.functions.times import DAY_SECONDS, seconds_between
 from funnelworks.operators.calendars import log_end
 from funnelworks.operators.ladders import STAGE_KEY, with_stage
 from funnelworks.operators.percentiles import histogram_percentiles
-from funnelworks.operators.states import lead_states, stays
+from funnelworks.operators.states import lead_states, present_stays, stays
 from funnelworks.operators.timelines import with_neighbours
 from funnelworks.sources.folders import materialise
 
@@ -48,7 +48,7 @@ def stalled(changes: DataFrame, stages: DataFrame, cards: DataFrame, days: int)
     """Open leads whose present stay began more than `days` before the end of the log, with a name from their cards."""
     names = cards.groupBy(*named(id="CAST(id AS string)")).agg(*named(name_lead="max(name)"))
     return (
-        with_stage(stays(changes, stages).where("next_at IS NULL"), stages, "status_name")
+        with_stage(present_stays(changes, stages), stages, "status_name")
         .where(~is_closed())
         .withColumn("seconds", seconds_between("first_at", log_end(changes)))
         .where(F.col("seconds") > days * DAY_SECONDS)

@@ -35,6 +35,18 @@ def test_a_lead_is_stalled_only_after_more_than_fourteen_days_however_often_it_i
     assert rows_of(stalled, "id", "last_saved_at", "days_in_stage", "name_lead") == [("1", at(14), 14, "card")]
 
 
+def test_a_stay_begins_at_the_last_return_and_an_outranked_save_does_not_end_it(run):
+    returned = history("a", ("2", 0), ("1", 1), ("2", 1.25), ("2", 1.5), ("2", 3))
+    outranked = history("b", ("2", 0), ("1", 1), ("2", 1), ("2", 2), ("1", 2))
+    overtaken = history("c", ("2", 0), ("2", 0.5), ("3", 0.5), ("2", 1))
+    stalled = run("stalled_leads", lead_changes=returned + outranked + overtaken + history("d", ("1", 30)))
+    assert rows_of(stalled, "id", "status_id", "entered_at", "last_saved_at") == [
+        ("a", "2", at(1.25), at(3)),
+        ("b", "2", at(0), at(2)),
+        ("c", "2", at(1), at(1)),
+    ]
+
+
 def test_each_reopening_has_its_own_loss_and_outcome(run):
     changes = history("a", ("143", 0), ("143", 9), ("1", 20), ("2", 21), ("143", 40), ("142", 41))
     reopenings = run("reopened_leads", lead_changes=changes + history("b", ("143", 0), ("3", 1)))

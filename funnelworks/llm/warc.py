@@ -95,7 +95,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     strictly earlier full response (status 200, not `partial`) for that canonical address, and an `outcome`:
 
     - `resolved`: the validators agree. Only then does the row have the response's `payload`, and its `headers` as
-      updated by the revisit's, except for `FIXED_HEADERS` and those that the revisit's Connection header names.
+      updated by the revisit's, except for `FIXED_HEADERS` and those that the revisit's Connection headers name.
     - `validator_mismatch`: they differ. An older response is never used instead.
     - `unverifiable`: the two records have no kind of validator in common.
     - `no_earlier_response`, also for a revisit without address or time.
@@ -232,7 +232,7 @@ def _outcome() -> Column:
 
 
 def _updated(stored: Column, fresh: Column) -> Column:
-    connection = F.split(F.lower(F.coalesce(header(fresh, "connection"), F.lit(""))), r"\s*,\s*")
-    fixed = F.concat(F.lit(FIXED_HEADERS), connection)
+    connection = F.array_join(F.filter(fresh, lambda new: new["name"] == "connection")["value"], ",")
+    fixed = F.concat(F.lit(FIXED_HEADERS), F.split(F.lower(connection), r"\s*,\s*"))
     updates = F.filter(fresh, lambda new: ~F.array_contains(fixed, new["name"]))
     return F.concat(F.filter(stored, lambda old: ~F.array_contains(updates["name"], old["name"])), updates)

@@ -141,5 +141,11 @@ def test_only_permitted_headers_are_updated(parsed):
     assert [f"{name}: {value}" for name, value in row.headers] == merged
 
 
+def test_every_connection_header_names_headers_that_are_not_updated(parsed):
+    fresh = ["Connection: X-First", "X-First: 2", "Connection: close, X-Second", "X-Second: 2", 'ETag: "1"']
+    records = parsed(record("r", 0, 200, "X-Second: 1", 'ETag: "1"'), record("v", 1, 304, *fresh))
+    assert resolve_revisits(records).first().headers == [("x-second", "1"), ("etag", '"1"')]
+
+
 def test_no_records_give_no_revisits(parsed):
     assert resolve_revisits(parsed()).collect() == []

@@ -54,16 +54,28 @@ def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
 
 
 def shared_places(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """For each hash that two fingerprints share, its earliest `position` in the first text and `other_position`."""
+    """For each hash that two fingerprints share, its earliest `position` in the first text and `other_position`.
+
+    The list is in the order of the first text. It takes one sort of both fingerprints, however long they are.
+    """
     first, second = as_column(first), as_column(second)
 
-    def position(kept: Column, value: Column) -> Column:
-        return F.element_at(kept["positions"], F.array_position(kept["hashes"], value).cast("int"))
+    # The first text's places count down from -1, so a hash's earliest places in the two texts sort next to each other.
+    places = F.concat(F.transform(first["positions"], lambda position: -1 - position), second["positions"])
+    hashes = F.concat(first["hashes"], second["hashes"])
+    merged = F.sort_array(F.arrays_zip(hashes.alias("hash"), places.alias("place")))
+
+    def meetings(entries: Column) -> Column:
+        def meeting(entry: Column, index: Column) -> Column:
+            after = F.get(entries, index + 1)
+            meets = (entry["hash"] == after["hash"]) & (entry["place"] < 0) & (after["place"] >= 0)
+            position = -1 - entry["place"]
+            return F.when(meets, F.struct(position.alias("position"), after["place"].alias("other_position")))
 
-    def places(value: Column) -> Column:
-        return F.struct(position(first, value).alias("position"), position(second, value).alias("other_position"))
+        return F.sort_array(F.array_compact(F.transform(entries, meeting)))
 
-    return F.transform(F.array_intersect(first["hashes"], second["hashes"]), places)
+    # As a lambda's argument the merged list is computed once, instead of once for each entry.
+    return F.transform(F.array(merged), meetings)[0]
 
 
 def winnow(text: str, k: int, window: int) -> tuple[np.ndarray, np.ndarray]:

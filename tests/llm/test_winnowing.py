@@ -3,6 +3,7 @@
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from funnelworks.llm.corpus import read_corpus
 from funnelworks.llm.winnowing import (
@@ -58,3 +59,15 @@ def test_likeness_and_shared_places_point_at_the_common_passage(spark):
     _, likenesses, places = zip(*sorted(compared))
     assert likenesses[0] == likenesses[4] == 1 and 0.2 < likenesses[1] < 0.45 and likenesses[2] == likenesses[3] == 0
     assert places[1] and all(text[here : here + K] == others[1][there : there + K] for here, there in places[1])
+
+
+def test_shared_places_are_the_earliest_of_each_hash_even_in_very_long_fingerprints(spark):
+    def made_up(hashes):
+        return F.expr(f"named_struct('hashes', {hashes}, 'positions', transform({hashes}, (value, index) -> index))")
+
+    def places(first, second):
+        return spark.range(1).select(shared_places(made_up(first), made_up(second))).first()[0]
+
+    assert places("array(7L, -3L, 7L, 5L, -3L)", "array(9L, -3L, -3L, 7L, 7L)") == [(0, 3), (1, 1)]
+    assert places("array(1L, 1L)", "array(2L, 2L)") == []
+    assert places("sequence(0L, 200000L)", "sequence(200000L, 0L)") == [(n, 200_000 - n) for n in range(200_001)]

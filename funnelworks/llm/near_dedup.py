@@ -6,6 +6,8 @@ gathered into families, which are cut into blocks of bounded size, and compared
 1. Each block is compared with itself and with its family's most central document, the anchor. That settles an
    ordinary group in one task, and a huge group of near copies in linear time.
 2. Every two blocks that still share a band without being known to lie in one class are compared with each other.
+   Only the documents of the lighter block that have such a band go to the heavier one, which takes the guests from
+   all its partners together. Many small families around a large one therefore don't each cost a copy of it.
 
 Families and anchors only save work: the second step covers every proposed pair that the first left open.
 """
@@ -65,11 +67,11 @@ def near_duplicate_classes(
         .groupBy("digest", "n_shingles", "registers")
         .agg(*named(doc_id="min(doc_id)", n_rows="count(*)"))
     )
-    buckets = materialise(_shared_buckets(originals, rule.n_bands))
-    members = materialise(_families(buckets, originals, block_shingles))
+    homes = materialise(_homes(_shared_buckets(originals, rule.n_bands)))
+    members = materialise(_families(homes.drop("buckets"), originals, block_shingles))
     contents = materialise(filter_by_ids(texts, members).join(originals.select("doc_id", "registers"), "doc_id"))
     labelled = materialise(_label_within_blocks(members, contents, rule, block_shingles))
-    merged = connected_components(_links_between_blocks(labelled, buckets, contents, rule))
+    merged = connected_components(_links_between_blocks(_meetings(labelled, homes, block_shingles), contents, rule))
     roots = labelled.join(merged.toDF("label", "root"), "label", "left")
     return _classes(sketches, originals, roots.selectExpr("doc_id", "coalesce(root, label) AS root"))
 
@@ -114,9 +116,9 @@ class _LinkRule:
         return pa.table({"doc_id": block["doc_id"], "label": block["doc_id"].take(roots)})
 
     def link_blocks(self, blocks: pa.Table) -> pa.Table:
-        """A spanning forest of the labels that links join between two blocks, or within a single one."""
-        blocks = blocks.sort_by([("block", "ascending"), ("centrality", "descending")])
-        sides = blocks["block"].to_numpy()
+        """A spanning forest of the labels that links join between a block and its guests, or within one without any."""
+        blocks = blocks.sort_by([("is_host", "ascending"), ("centrality", "descending")])
+        sides = blocks["is_host"].to_numpy()
         alone = sides[0] == sides[-1]
         first_partners = np.arange(1, len(sides) + 1) if alone else np.searchsorted(sides, sides, "right")
         labels, firsts, classes = np.unique(blocks["label"].to_numpy(), return_index=True, return_inverse=True)
@@ -158,9 +160,15 @@ def _shared_buckets(originals: DataFrame, n_bands: int) -> DataFrame:
     return join_hot_keys_apart(banded, totals.where("n_members > 1"), "bucket", "n_members")
 
 
-def _families(buckets: DataFrame, originals: DataFrame, block_shingles: int) -> DataFrame:
+def _homes(buckets: DataFrame) -> DataFrame:
+    """One row per document: its shared `buckets`, at most one to a band, its first pivot and its `centrality`."""
+    return buckets.groupBy("doc_id").agg(
+        *named(buckets="collect_list(bucket)", home="min_by(pivot, xxhash64(pivot))", centrality="sum(n_members)")
+    )
+
+
+def _families(homes: DataFrame, originals: DataFrame, block_shingles: int) -> DataFrame:
     """Each document's `family`, found by two steps to the first of its pivots, with its `anchor` and `n_parts`."""
-    homes = buckets.groupBy("doc_id").agg(*named(home="min_by(pivot, xxhash64(pivot))", centrality="sum(n_members)"))
     members = materialise(
         homes.join(homes.selectExpr("doc_id AS home", "home AS family"), "home")
         .join(originals.selectExpr("doc_id", f"n_shingles + {_ROW_WEIGHT} AS weight"), "doc_id")
@@ -194,25 +202,54 @@ def _label_within_blocks(members: DataFrame, contents: DataFrame, rule: _LinkRul
     return join_hot_keys_apart(labelled, sides, "side", "n_blocks").withColumn("block", block)
 
 
-def _links_between_blocks(labelled: DataFrame, buckets: DataFrame, contents: DataFrame, rule: _LinkRule) -> DataFrame:
-    """Edges (`a`, `b`) between labels, from every two blocks that may hold a link that the first step didn't see."""
-    blocks = buckets.join(labelled, "doc_id").select("bucket", "block", "family", "n_parts", "settled").distinct()
+def _open_block_pairs(placed: DataFrame) -> DataFrame:
+    """Every two blocks that may hold a link that the first step didn't see, with the buckets `shared` between them.
+
+    The heavier one is the `host` of the other `block`. One that must be compared with itself is its own.
+    """
+    # Near copies have nearly the same buckets, so these are folded within each block before they become rows.
+    blocks = (
+        placed.groupBy("block", "family", "n_parts", "settled")
+        .agg(*named(buckets="array_distinct(flatten(collect_list(buckets)))", weight="sum(weight)"))
+        .selectExpr("explode(buckets) AS bucket", "struct(weight, block) AS rank", "family", "n_parts", "settled")
+    )
     largest = F.max(F.struct("n_parts", "family")).over(Window.partitionBy("bucket"))["family"]
     # The settled blocks of a bucket's largest family stay off one side, so the join never even tries their pairs.
     unsettled = blocks.withColumn("largest", largest).where("NOT (settled AND family = largest)")
-    tiles = (
+    return (
         unsettled.alias("x")
         .join(blocks.alias("y"), "bucket")
         .where("x.family <> y.family OR (x.n_parts > 1 AND NOT (x.settled AND y.settled))")
-        .selectExpr("least(x.block, y.block) AS low", "greatest(x.block, y.block) AS high")
-        .distinct()
+        .groupBy(*named(host="greatest(x.rank, y.rank).block", block="least(x.rank, y.rank).block"))
+        .agg(*named(shared="collect_set(bucket)"))
     )
+
+
+def _meetings(labelled: DataFrame, homes: DataFrame, block_shingles: int) -> DataFrame:
+    """The documents of each task of the second step: a `host` block, and about a block of its guests in each `turn`.
+
+    A document is a guest only of blocks with which it shares a bucket itself. Turn -1 compares a host with itself.
+    """
+    placed = materialise(labelled.join(homes.select("doc_id", "buckets"), "doc_id"))
+    pairs, columns = materialise(_open_block_pairs(placed)), ["doc_id", "label", "centrality"]
+    guests = pairs.where("host <> block").join(placed, "block").where("arrays_overlap(buckets, shared)")
+    guests = materialise(guests.select("host", "weight", *columns))
+    hosts = guests.groupBy("host").agg(*named(n_turns=f"ceil(sum(weight) / {block_shingles})"))
+    turns = hosts.selectExpr("host", "explode(sequence(0, n_turns - 1)) AS turn")
+    turns = turns.union(pairs.where("host = block").selectExpr("host", "-1"))
+    return (
+        join_hot_keys_apart(guests, hosts, "host", "n_turns")
+        .selectExpr("host", "pmod(xxhash64(doc_id, host), n_turns) AS turn", "false AS is_host", *columns)
+        .union(turns.join(labelled, F.expr("host = block")).selectExpr("host", "turn", "true", *columns))
+    )
+
+
+def _links_between_blocks(meetings: DataFrame, contents: DataFrame, rule: _LinkRule) -> DataFrame:
+    """Edges (`a`, `b`) between the labels of documents that meet and are linked."""
     return (
-        tiles.selectExpr("low", "high", "explode(array_distinct(array(low, high))) AS block")
-        .join(labelled.select("block", "doc_id", "label", "centrality"), "block")
-        .join(contents, "doc_id")
-        .groupBy("low", "high")
-        .applyInArrow(lambda pair: rule.link_blocks(pair), "a bigint, b bigint")
+        meetings.join(contents, "doc_id")
+        .groupBy("host", "turn")
+        .applyInArrow(lambda meeting: rule.link_blocks(meeting), "a bigint, b bigint")
     )
 
 

@@ -8,9 +8,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 
 from funnelworks.llm import corpus as corpus_tools
-from funnelworks.llm import jobs, set_sketch
+from funnelworks.llm import jobs, near_dedup, set_sketch
 from funnelworks.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from funnelworks.llm.words import Words, scramble
 from tests.llm.corpora import defined, edited, frame, prose
@@ -80,6 +82,27 @@ def test_chains_crowds_and_shared_passages_give_the_brute_force_classes(spark, b
     assert rows_of(classes, "doc_id", "component_id") == brute_force_classes(texts, 85)
 
 
+def test_a_crowd_is_not_copied_for_each_small_family_around_it(spark, monkeypatch):
+    crowd = [edited(prose(2, 200), place) for place in range(200)]
+    fringe = [f"{prose(2, 200)} {prose(1000 + n, 150)}" for n in range(60)]
+    texts = crowd + fringe + [edited(text, 300) for text in fringe]
+    families, apply, sent = near_dedup._families, GroupedData.applyInArrow, []
+
+    def counting_apply(groups, *arguments):
+        sent.append(sum(row["count"] for row in groups.count().collect()))
+        return apply(groups, *arguments)
+
+    def a_family_for_each_pair(*arguments):
+        family = F.expr("IF(doc_id < 200, 0, 200 + (doc_id - 200) % 60)")
+        return families(*arguments).withColumns({"family": family, "anchor": family})
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting_apply)
+    monkeypatch.setattr(near_dedup, "_families", a_family_for_each_pair)
+    classes = near_duplicate_classes(frame(spark, enumerate(texts)))
+    assert rows_of(classes, "doc_id", "component_id") == brute_force_classes(texts, 80)
+    assert len(texts) < sum(sent) < 10 * len(texts)
+
+
 @pytest.mark.parametrize("broadcast_ids", [0, 100])
 def test_a_pair_right_at_the_threshold_loses_its_larger_id(spark, monkeypatch, broadcast_ids):
     monkeypatch.setattr(corpus_tools, "BROADCAST_IDS", broadcast_ids)

@@ -16,6 +16,7 @@ from funnelworks.plans.snapshot.rows import snapshot_rows
 from funnelworks.plans.snapshot.store import replace_weeks, snapshot_table
 from funnelworks.sources.crm import LOGS, SCHEMAS, Crm, landed_log, stack_logs
 from funnelworks.sources.folders import scratch_folder
+from funnelworks.sources.sizing import tasks_sized_for
 from funnelworks.sources.table import Table
 
 
@@ -62,14 +63,16 @@ class CustomerStore:
         """Remove the log rows with one of the phones and all rows and cards of their leads, and mend the snapshot.
 
         The leads are noted first, as erasing one log destroys the evidence for the other; a stopped erasure is finished
-        by running it again. Only the dates and weeks concerned are rewritten. Replaced folders are cleared out, and
-        `ErasureUnfinished` names those that this process may not remove because it didn't write them.
+        by running it again. Only the dates and weeks concerned are rewritten, and in the snapshot only the leads
+        concerned are computed again. Replaced folders are cleared out, and `ErasureUnfinished` names those that this
+        process may not remove because it didn't write them.
         """
         matches = has_phone(phones)
-        found = stack_logs({log: table.read() for log, table in self.logs.items()}).where(matches)
-        self._pending.append(found.where("id <> ''").select("id").distinct())
+        stored = stack_logs({log: table.read() for log, table in self.logs.items()})
+        self._pending.append(stored.where(matches).where("id <> ''").select("id").distinct())
         leads = broadcast_if_small(self._pending.read().distinct().withColumnRenamed("id", "erased_id"))
-        is_erased = matches | F.isnotnull("erased_id")
+        # Every matching row that has an id now has its lead noted, so only the others' fields are parsed again.
+        is_erased = F.when(F.col("id") != "", F.isnotnull("erased_id")).otherwise(matches)
 
         def marked(rows: DataFrame) -> DataFrame:
             return rows.join(leads, F.expr("CAST(id AS string) = erased_id"), "left")
@@ -79,12 +82,13 @@ class CustomerStore:
         # A lead that stays, such as '007', may have been named by the card of one that goes.
         named_by_erased = marked(self.snapshot.read().withColumnRenamed("lead_id", "id")).where("erased_id IS NOT NULL")
         if weeks := _dates(named_by_erased, "dt") | set(map(monday_of, set().union(*days.values()))):
-            logs = marked(stack_logs({log: table.read() for log, table in self.logs.items()})).where(~is_erased)
-            with scratch_folder(self._spark):
-                replace_weeks(self.snapshot, Crm(logs, cards, stages), Scope(self._funnel_id, weeks))
+            remaining = Crm(marked(stored).where(~is_erased), cards, stages)
+            with scratch_folder(self._spark), tasks_sized_for(self.snapshot.read(weeks)):
+                replace_weeks(self.snapshot, remaining, Scope(self._funnel_id, weeks), leads=self._pending.read())
         self.cards.replace(cards)
-        for log, table in self.logs.items():
-            table.replace(marked(table.read(days[log])).where(~is_erased), days[log])
+        with tasks_sized_for(stored):
+            for log, table in self.logs.items():
+                table.replace(marked(table.read(days[log])).where(~is_erased), days[log], copied=True)
         self._pending.replace(self._pending.read().limit(0))
         if left := [folder for table in (*self.tables.values(), self._pending) for folder in table.clear_retired()]:
             raise ErasureUnfinished(left)

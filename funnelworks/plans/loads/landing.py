@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.operators.repeats import repeated
 from funnelworks.sources.arrivals import unseen_arrivals
+from funnelworks.sources.sizing import tasks_sized_for
 from funnelworks.sources.table import Table
 
 
@@ -29,7 +30,8 @@ def land(table: Table, log: DataFrame, days_per_batch: int | None = None) -> lis
             dates = {day for (day,) in offered.select("change_date").distinct().collect()}
             rows = rows.unionByName(_surplus(offered, table.read(dates).where(arrival.isin(revisited))))
         landed |= {str(day): due[day] for day in days}
-        table.append(rows, progress=landed)
+        with tasks_sized_for(log):
+            table.append(rows, progress=landed, copied=not revisited)
     return list(due)
 
 

@@ -4,14 +4,16 @@ from dataclasses import replace
 from datetime import date
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelworks.functions.text import as_number
 from funnelworks.operators.calendars import logged_weeks
+from funnelworks.operators.joins import broadcast_if_small
 from funnelworks.plans.snapshot.movements import Scope
 from funnelworks.plans.snapshot.rows import SNAPSHOT_COLUMNS, snapshot_rows
 from funnelworks.sources.crm import CATALOG, Crm
-from funnelworks.sources.folders import fresh_path
+from funnelworks.sources.folders import fresh_path, materialise
 from funnelworks.sources.named_table import NamedTable
 from funnelworks.sources.table import Table
 
@@ -25,10 +27,26 @@ def snapshot_table(spark: SparkSession, target: str | None = None) -> Table:
     return Table(spark, target or fresh_path(spark, "snapshot"), SNAPSHOT_SCHEMA, partition_by="dt")
 
 
-def replace_weeks(table: Table, crm: Crm, scope: Scope, progress: Any = None) -> None:
-    """Compute the scope's weeks again and swap them in for its funnel alone. If that fails, the stored rows stay."""
+def replace_weeks(table: Table, crm: Crm, scope: Scope, progress: Any = None, leads: DataFrame | None = None) -> None:
+    """Compute the scope's weeks again and swap them in for its funnel alone. If that fails, the stored rows stay.
+
+    If only the log rows and cards of some `leads`, given by `id`, have changed, the others' rows are carried over.
+    The snapshot knows a lead by its number, so all ids with those numbers, and all without any, are computed again.
+    """
     in_scope = F.lit(True) if scope.funnel_id is None else F.col("pipeline_id") == scope.funnel_id
-    table.replace_where(in_scope, snapshot_rows(crm, scope), scope.weeks, progress)
+    if leads is None:
+        table.replace_where(in_scope, snapshot_rows(crm, scope), scope.weeks, progress)
+        return
+    numbers = broadcast_if_small(leads.select(as_number("id").alias("changed_no")).distinct())
+
+    def marked(rows: DataFrame, number: Column) -> DataFrame:
+        joined = rows.join(numbers, number == F.col("changed_no"), "left")
+        return joined.withColumn("changed", number.isNull() | F.isnotnull("changed_no"))
+
+    changed = replace(crm, logs=marked(crm.logs, as_number("id")).where("changed"))
+    fresh = materialise(snapshot_rows(changed, scope).hint("rebalance", "dt"))
+    others = marked(table.read(scope.weeks), F.col("lead_id")).where(~(in_scope & F.col("changed")).eqNullSafe(True))
+    table.replace(fresh.union(others.select(*SNAPSHOT_COLUMNS)), scope.weeks, progress, copied=True)
 
 
 def backfill(table: Table, crm: Crm, scope: Scope, weeks_per_write: int) -> list[date]:

@@ -7,10 +7,16 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelworks.sources.folders import Folder
 
+# Copied rows are written without a shuffle if that gives files of at least this many rows on average.
+MIN_FILE_ROWS = 2_000
+
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 @dataclass(frozen=True)
 class Since:
@@ -29,6 +35,9 @@ class Table:
     partition. Here every write goes to a new folder and takes effect when a small numbered file under
     `_versions` names it. That file also holds the writer's `progress`, so rows and the record of having
     written them can't part. Replaced folders stay until `clear_retired`. A table has one writer at a time.
+
+    Rows are shuffled to their partitions before they are written. A write may say that they are `copied` from files,
+    and so cheap to look at first; they then stay in their tasks unless that would scatter them over tiny files.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: str | None = None):
@@ -60,15 +69,17 @@ class Table:
         rows = self._spark.read.schema(self.schema).option("basePath", self._root.path).parquet(*paths)
         return rows.selectExpr(*self.schema.names)
 
-    def append(self, rows: DataFrame, progress: Any = None) -> None:
+    def append(self, rows: DataFrame, progress: Any = None, copied: bool = False) -> None:
         """Add rows, leaving the stored ones untouched."""
-        added = self._write(rows)
+        added = self._write(rows, copied)
         current = self._current()
         self._publish(current, current["folders"], added, progress)
 
-    def replace(self, rows: DataFrame, partitions: Container[date] | None = None, progress: Any = None) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Container[date] | None = None, progress: Any = None, copied: bool = False
+    ) -> None:
         """Put rows in the place of the whole table or of some partitions. A partition without new rows ends empty."""
-        added = self._write(rows)
+        added = self._write(rows, copied)
         current = self._current()
         kept = []
         if partitions is not None:
@@ -103,17 +114,19 @@ class Table:
             self._root.discard(path.removeprefix(f"{self._root.path}/"))
         return self.retired_folders()
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, copied: bool) -> list[str]:
         write = self._root.fresh_name("write=w")
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        if self.partition_by:
+        if self.partition_by and not (copied and self._fills_files(rows)):
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        writer.parquet(f"{self._root.path}/{write}")
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.options(**_COMPRESSION).parquet(f"{self._root.path}/{write}", partitionBy=self.partition_by)
         return self._folders_of(write)
 
+    def _fills_files(self, rows: DataFrame) -> bool:
+        files = rows.groupBy(F.spark_partition_id(), self.partition_by).count()
+        return (files.agg(F.avg("count")).first()[0] or 0) >= MIN_FILE_ROWS
+
     def _folders_of(self, write: str) -> list[str]:
         if not self.partition_by:
             return [write]

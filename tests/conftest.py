@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from funnelworks.session import build_session
 from tests.messy_data import write_messy_source
@@ -37,3 +38,17 @@ def sample_source():
 def messy_source(tmp_path_factory):
     """Small tables dense with ties, repeats, nulls and malformed values."""
     return write_messy_source(tmp_path_factory.mktemp("messy"), seed=1)
+
+
+@pytest.fixture
+def write_plans(monkeypatch, capsys):
+    """The path and the plan of everything that the test writes as Parquet, in order."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_write(writer, path, **options):
+        writer._df.explain()
+        plans.append((path, capsys.readouterr().out))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    return plans

@@ -8,6 +8,7 @@ import pytest
 
 from funnelworks.plans.loads import jobs
 from funnelworks.plans.loads.erasure import CustomerStore, ErasureUnfinished
+from funnelworks.plans.snapshot.rows import snapshot_rows
 from funnelworks.sources import folders
 from funnelworks.sources.crm import Crm, read_table
 from tests.support import MAIN, assert_as_defined, assert_same, at, card, fields, log_row, rows_of, write_source
@@ -88,3 +89,22 @@ def test_folders_of_earlier_jobs_are_named_instead_of_removed(spark, source, tar
     }
     assert holding and holding <= set(unfinished.value.folders)
     assert rows_of(store.cards.read(), "id") == [(8,)]
+
+
+def test_other_leads_are_neither_shuffled_nor_computed_again(spark, tmp_path, target, write_plans, monkeypatch):
+    staying = [log_row(lead, "1", at(1)) for lead in ["007", "tmp-1", *map(str, range(100, 5_100))]]
+    going = [*GOING["lead_changes"], log_row("tmp-2", "2", at(1), custom_fields=fields((505, "01122")))]
+    source = write_source(tmp_path / "source", lead_changes=staying + going, lead_cards=GOING["lead_cards"])
+    computed = []
+
+    def noting_snapshot_rows(crm, scope):
+        computed.extend(rows_of(crm.logs, "id"))
+        return snapshot_rows(crm, scope)
+
+    monkeypatch.setattr("funnelworks.plans.snapshot.store.snapshot_rows", noting_snapshot_rows)
+    jobs.contact_erasure(spark, source, phones=PHONES, target=target)
+    shuffled = ["hashpartitioning(change_date" in plan for path, plan in write_plans if "/lead_changes/" in path]
+    assert shuffled == [False, False]
+    assert computed == [("007",), ("tmp-1",)]
+    remaining = write_source(tmp_path / "remaining", lead_changes=staying)
+    assert_as_defined(CustomerStore(spark, target, int(MAIN)).snapshot.read(), "snapshot_backfill", remaining)

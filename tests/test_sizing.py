@@ -1,10 +1,14 @@
 """Tasks and files keep a sensible size however large the input is."""
 
+import os
+import re
+
 import pytest
 
+from funnelworks.catalog import JOBS
 from funnelworks.sources import sizing
 from funnelworks.sources.table import Table
-from tests.support import configured
+from tests.support import assert_as_defined, configured
 
 
 @pytest.mark.parametrize(("day", "is_shuffled"), [("id DIV 3000", False), ("id % 4", True)])
@@ -25,3 +29,10 @@ def test_splits_are_only_made_smaller_and_only_for_the_block(spark):
             assert spark.conf.get("spark.sql.shuffle.partitions") == before["spark.sql.shuffle.partitions"]
             raise OSError("power cut")
         assert spark.conf.getAll == before
+
+
+def test_a_larger_change_log_is_grouped_in_more_partitions(spark, messy_source, write_plans, monkeypatch):
+    monkeypatch.setattr(sizing, "PARTITION_BYTES", os.path.getsize(f"{messy_source}/lead_changes.parquet") / 19.5)
+    assert_as_defined(JOBS["change_log_validated_load"](spark, messy_source), "change_log_validated_load", messy_source)
+    [plan] = [plan for path, plan in write_plans if "/accepted/" in path]
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan) == ["20", "20"]

@@ -12,7 +12,7 @@ def unseen_arrivals(log: DataFrame, period: Column, seen: dict[str, str]) -> dic
     `period` is a date derived from the time of arrival. A digest covers every column and counts repeats, and the
     order of the rows doesn't matter.
     """
-    # JSON names each value, so null, '' and text that runs over into the next column all stay apart.
-    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)")
+    # The hash takes one value after the other but skips nulls, so it is also told which columns these are in.
+    row_hash = F.xxhash64(*log.columns, *map(F.isnull, log.columns)).cast("decimal(20)")
     digests = log.groupBy(period).agg(F.concat_ws(":", F.count("*"), F.sum(row_hash))).collect()
     return {start: digest for start, digest in sorted(digests) if seen.get(str(start)) != digest}

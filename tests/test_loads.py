@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from funnelworks.plans.loads import card_merge, change_log, jobs, lead_state, transition_export
 from funnelworks.plans.snapshot.jobs import weekly_funnel_snapshot
-from funnelworks.sources.crm import read_table, read_tables
+from funnelworks.sources.arrivals import unseen_arrivals
+from funnelworks.sources.crm import landed_log, read_table, read_tables
 from funnelworks.sources.folders import Folder
 from funnelworks.sources.table import Table
 from tests.support import assert_as_defined, assert_same, at, log_row, rows_of, write_source
@@ -90,6 +91,22 @@ def test_a_later_landing_adds_just_the_rows_and_copies_gained(spark, tmp_path):
     assert set(first.inputFiles()) < set(grown.inputFiles())
 
 
+def test_digests_tell_rows_apart_without_spelling_them_out_as_json(spark, monkeypatch):
+    monkeypatch.delattr(F, "to_json")
+    texts = [("ab", None), (None, "ab"), ("ab", ""), ("", "ab"), ("a", "b"), (None, None), ("", None), (None, "")]
+    log = spark.createDataFrame(texts, "first string, second string")
+    own_day = F.expr("DATE '2024-01-08' + 4 * coalesce(length(first), -1) + coalesce(length(second), -1)")
+    assert len(set(unseen_arrivals(log, own_day, {}).values())) == len(texts)
+
+
+def test_days_recorded_under_another_kind_of_digest_are_not_landed_twice(spark, tmp_path):
+    source = write_source(tmp_path / "source", lead_changes=[log_row("1", "1", at(0))] * 2)
+    first = jobs.log_landing_by_date(spark, source, target=str(tmp_path))
+    table = landed_log(spark, str(tmp_path), "lead_changes")
+    table.append(table.read().limit(0), progress=dict.fromkeys(table.progress, "2:0"))
+    assert_same(jobs.log_landing_by_date(spark, source, target=str(tmp_path)), first)
+
+
 def test_a_stopped_landing_resumes_and_the_weekly_job_reads_seven_dates(spark, messy_source, tmp_path, monkeypatch):
     publish = Folder.publish_text
 

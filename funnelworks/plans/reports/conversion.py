@@ -9,6 +9,7 @@ from funnelworks.functions.columns import named
 from funnelworks.functions.statuses import LOST, WON, is_lost
 from funnelworks.functions.text import as_number
 from funnelworks.operators.ladders import ladders
+from funnelworks.sources.sizing import partition_count
 
 
 def stage_conversion(snapshot: DataFrame, stages: DataFrame, funnel_id: int) -> DataFrame:
@@ -43,7 +44,8 @@ def dashboard_totals(snapshot: DataFrame) -> DataFrame:
         .groupBy("lead_id", "type_funnel", *named(report_month="trunc(dt, 'month')", stage="voronka"))
         .agg(*named(n_rows=n_rows))
         # With a lead's few rows in one task, their eightfold expansion is folded there and never shuffled.
-        .repartition("lead_id")
+        # An explicit number keeps adaptive execution from merging partitions that are small only until then.
+        .repartition(partition_count(snapshot), "lead_id")
         .select("lead_id", "n_rows", *named(voronka="stage"), F.inline(F.array(*cells)))
         .groupBy("lead_id", *dimensions)
         .agg(*named(n_rows="sum(n_rows)", won=f"bool_or(voronka = {WON})", lost=f"bool_or(voronka = {LOST})"))

@@ -36,3 +36,12 @@ def test_a_larger_change_log_is_grouped_in_more_partitions(spark, messy_source,
     assert_as_defined(JOBS["change_log_validated_load"](spark, messy_source), "change_log_validated_load", messy_source)
     [plan] = [plan for path, plan in write_plans if "/accepted/" in path]
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan) == ["20", "20"]
+
+
+def test_larger_logs_have_their_subtotals_expanded_in_more_partitions(spark, messy_source, capsys, monkeypatch):
+    monkeypatch.setattr(sizing, "PARTITION_BYTES", os.path.getsize(f"{messy_source}/lead_changes.parquet") / 10)
+    totals = JOBS["snapshot_rollup"](spark, messy_source)
+    totals.explain()
+    [n_partitions] = re.findall(r"\(lead_id#\w+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert int(n_partitions) > 10
+    assert_as_defined(totals, "snapshot_rollup", messy_source)

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.functions.custom_fields import PHONES, compact_fields, field_entries, only_fields
+from funnelworks.functions.text import as_number
 from funnelworks.functions.times import monday_of
 from funnelworks.operators.joins import broadcast_if_small
 from funnelworks.plans.loads.landing import land
 from funnelworks.plans.snapshot.movements import Scope
 from funnelworks.plans.snapshot.rows import snapshot_rows
-from funnelworks.plans.snapshot.store import replace_weeks, snapshot_table
+from funnelworks.plans.snapshot.store import replace_weeks, snapshot_table, with_changed
 from funnelworks.sources.crm import LOGS, SCHEMAS, Crm, landed_log, stack_logs
-from funnelworks.sources.folders import scratch_folder
+from funnelworks.sources.folders import materialise, scratch_folder
 from funnelworks.sources.sizing import tasks_sized_for
 from funnelworks.sources.table import Table
 
@@ -68,28 +69,38 @@ class CustomerStore:
         process may not remove because it didn't write them.
         """
         matches = has_phone(phones)
-        stored = stack_logs({log: table.read() for log, table in self.logs.items()})
+        logs = {log: table.read() for log, table in self.logs.items()}
+        stored = stack_logs(logs)
         self._pending.append(stored.where(matches).where("id <> ''").select("id").distinct())
-        leads = broadcast_if_small(self._pending.read().distinct().withColumnRenamed("id", "erased_id"))
+        pending = self._pending.read()
+        # After a stop a lead may be noted twice, which repeats only rows that go.
+        leads = broadcast_if_small(pending.withColumnRenamed("id", "erased_id"))
         # Every matching row that has an id now has its lead noted, so only the others' fields are parsed again.
         is_erased = F.when(F.col("id") != "", F.isnotnull("erased_id")).otherwise(matches)
 
         def marked(rows: DataFrame) -> DataFrame:
             return rows.join(leads, F.expr("CAST(id AS string) = erased_id"), "left")
 
-        days = {log: _dates(marked(table.read()).where(is_erased), "change_date") for log, table in self.logs.items()}
         cards = marked(self.cards.read()).where("erased_id IS NULL")
         # A lead that stays, such as '007', may have been named by the card of one that goes.
         named_by_erased = marked(self.snapshot.read().withColumnRenamed("lead_id", "id")).where("erased_id IS NOT NULL")
-        if weeks := _dates(named_by_erased, "dt") | set(map(monday_of, set().union(*days.values()))):
-            remaining = Crm(marked(stored).where(~is_erased), cards, stages)
-            with scratch_folder(self._spark), tasks_sized_for(self.snapshot.read(weeks)):
-                replace_weeks(self.snapshot, remaining, Scope(self._funnel_id, weeks), leads=self._pending.read())
+        with scratch_folder(self._spark):
+            # One pass over the logs gives both the dates to rewrite and the rows from which the snapshot is mended.
+            concerned = marked(with_changed(stored, as_number("id"), pending).where("changed"))
+            with tasks_sized_for(stored):
+                concerned = materialise(_blanked(concerned.select(*stored.columns, is_erased.alias("erased"))))
+            erased = concerned.where("erased").select("log_name", "change_date").distinct().collect()
+            days = {log: {day for log_name, day in erased if log_name == log} for log in logs}
+            if weeks := _dates(named_by_erased, "dt") | {monday_of(day) for _, day in erased}:
+                remaining = Crm(concerned.where("NOT erased"), cards, stages)
+                with tasks_sized_for(self.snapshot.read(weeks)):
+                    replace_weeks(self.snapshot, remaining, Scope(self._funnel_id, weeks), leads=pending)
         self.cards.replace(cards)
         with tasks_sized_for(stored):
             for log, table in self.logs.items():
-                table.replace(marked(table.read(days[log])).where(~is_erased), days[log], copied=True)
-        self._pending.replace(self._pending.read().limit(0))
+                rows = logs[log].where(F.col("change_date").isin(days[log]))
+                table.replace(marked(rows).where(~is_erased), days[log], divided=True)
+        self._pending.replace(pending.limit(0))
         if left := [folder for table in (*self.tables.values(), self._pending) for folder in table.clear_retired()]:
             raise ErasureUnfinished(left)
 
@@ -101,5 +112,11 @@ def has_phone(phones: Iterable[str]) -> Column:
     return F.exists(values, lambda item: F.regexp_replace(item["value"], "[^0-9]", "").isin(wanted)).eqNullSafe(True)
 
 
+def _blanked(rows: DataFrame) -> DataFrame:
+    """Leave nothing of an `erased` log row but where it lies, so that no intermediate file holds the customer."""
+    contents = rows.drop("log_name", "change_date", "erased").columns
+    return rows.withColumns({name: F.when(~F.col("erased"), F.col(name)) for name in contents})
+
+
 def _dates(rows: DataFrame, column: str) -> set:
     return {day for (day,) in rows.select(column).distinct().collect()}

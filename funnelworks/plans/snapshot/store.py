@@ -37,16 +37,18 @@ def replace_weeks(table: Table, crm: Crm, scope: Scope, progress: Any = None, le
     if leads is None:
         table.replace_where(in_scope, snapshot_rows(crm, scope), scope.weeks, progress)
         return
-    numbers = broadcast_if_small(leads.select(as_number("id").alias("changed_no")).distinct())
+    changed = replace(crm, logs=with_changed(crm.logs, as_number("id"), leads).where("changed"))
+    fresh = materialise(snapshot_rows(changed, scope).hint("rebalance", "dt"))
+    stored = with_changed(table.read(scope.weeks), F.col("lead_id"), leads)
+    others = stored.where(~(in_scope & F.col("changed")).eqNullSafe(True))
+    table.replace(fresh.union(others.select(*SNAPSHOT_COLUMNS)), scope.weeks, progress, divided=True)
 
-    def marked(rows: DataFrame, number: Column) -> DataFrame:
-        joined = rows.join(numbers, number == F.col("changed_no"), "left")
-        return joined.withColumn("changed", number.isNull() | F.isnotnull("changed_no"))
 
-    changed = replace(crm, logs=marked(crm.logs, as_number("id")).where("changed"))
-    fresh = materialise(snapshot_rows(changed, scope).hint("rebalance", "dt"))
-    others = marked(table.read(scope.weeks), F.col("lead_id")).where(~(in_scope & F.col("changed")).eqNullSafe(True))
-    table.replace(fresh.union(others.select(*SNAPSHOT_COLUMNS)), scope.weeks, progress, copied=True)
+def with_changed(rows: DataFrame, number: Column, leads: DataFrame) -> DataFrame:
+    """Add `changed`: whether a row's lead `number` is missing or is that of one of the `leads`, given by `id`."""
+    numbers = broadcast_if_small(leads.select(as_number("id").alias("changed_no")).distinct())
+    joined = rows.join(numbers, number == F.col("changed_no"), "left")
+    return joined.withColumn("changed", number.isNull() | F.isnotnull("changed_no")).drop("changed_no")
 
 
 def backfill(table: Table, crm: Crm, scope: Scope, weeks_per_write: int) -> list[date]:

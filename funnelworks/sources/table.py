@@ -38,6 +38,7 @@ class Table:
 
     Rows are shuffled to their partitions before they are written. A write may say that they are `copied` from files,
     and so cheap to look at first; they then stay in their tasks unless that would scatter them over tiny files.
+    Rows from files that are `divided` by the table's date already can't scatter, and stay without being looked at.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: str | None = None):
@@ -76,10 +77,15 @@ class Table:
         self._publish(current, current["folders"], added, progress)
 
     def replace(
-        self, rows: DataFrame, partitions: Container[date] | None = None, progress: Any = None, copied: bool = False
+        self,
+        rows: DataFrame,
+        partitions: Container[date] | None = None,
+        progress: Any = None,
+        copied: bool = False,
+        divided: bool = False,
     ) -> None:
         """Put rows in the place of the whole table or of some partitions. A partition without new rows ends empty."""
-        added = self._write(rows, copied)
+        added = self._write(rows, copied, divided)
         current = self._current()
         kept = []
         if partitions is not None:
@@ -114,10 +120,10 @@ class Table:
             self._root.discard(path.removeprefix(f"{self._root.path}/"))
         return self.retired_folders()
 
-    def _write(self, rows: DataFrame, copied: bool) -> list[str]:
+    def _write(self, rows: DataFrame, copied: bool, divided: bool = False) -> list[str]:
         write = self._root.fresh_name("write=w")
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        if self.partition_by and not (copied and self._fills_files(rows)):
+        if self.partition_by and not divided and not (copied and self._fills_files(rows)):
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
         rows.write.options(**_COMPRESSION).parquet(f"{self._root.path}/{write}", partitionBy=self.partition_by)

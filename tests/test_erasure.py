@@ -1,10 +1,12 @@
 """Erasing customers from the stored tables. The phones are made up for the tests."""
 
+from collections import Counter
 from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from funnelworks.plans.loads import jobs
 from funnelworks.plans.loads.erasure import CustomerStore, ErasureUnfinished
@@ -108,3 +110,50 @@ def test_other_leads_are_neither_shuffled_nor_computed_again(spark, tmp_path, ta
     assert computed == [("007",), ("tmp-1",)]
     remaining = write_source(tmp_path / "remaining", lead_changes=staying)
     assert_as_defined(CustomerStore(spark, target, int(MAIN)).snapshot.read(), "snapshot_backfill", remaining)
+
+
+def test_the_stored_logs_are_read_to_find_the_leads_to_gather_their_rows_and_to_be_rewritten(
+    spark, source, target, monkeypatch
+):
+    store, crm = CustomerStore(spark, target, int(MAIN)), Crm.read(spark, source)
+    store.fill(crm)
+    passes, written = Counter(), []
+    collect, write = type(crm.logs).collect, DataFrameWriter.parquet
+
+    def note(rows):
+        passes.update(name for name in store.tables if any(f"/store/{name}/" in file for file in rows.inputFiles()))
+
+    def noting_collect(rows):
+        note(rows)
+        return collect(rows)
+
+    def noting_write(writer, path, **options):
+        note(writer._df)
+        write(writer, path, **options)
+        written.extend(pq.ParquetFile(file).read().to_pylist() for file in Path(path).rglob("*.parquet"))
+
+    monkeypatch.setattr(type(crm.logs), "collect", noting_collect)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    store.erase(["01122"], crm.stages)
+    assert [passes[name] for name in ("lead_changes", "status_transitions", "snapshot")] == [3, 3, 2]
+    assert written and "secret" not in str(written)
+    assert_erased(spark, target)
+
+
+def test_rows_without_ids_or_texts_and_repeats_stay_unless_they_are_the_customers(spark, tmp_path, target):
+    def save(lead, day, **columns):
+        return log_row(lead, "2", at(day), created_at_dt=at(day), **columns)
+
+    phone = fields((505, "01122"))
+    staying = [save(None, 1), save("", 8), save("07", 15), save("tmp", 22), save("8", 1, name=None, custom_fields=None)]
+    going = [save(lead, day, custom_fields=phone) for lead, day in [(None, 1), ("", 8), ("7", 2)]]
+    going.append(save("7", 29, name=None, custom_fields=None, pipeline_id=None))
+    cards = [card(8, None, None, None), card(None)]
+    source = write_source(tmp_path / "source", lead_changes=2 * (staying + going), lead_cards=[*cards, card(7, None)])
+    counts = rows_of(jobs.contact_erasure(spark, source, phones=PHONES, target=target))
+    assert counts[:2] + counts[3:] == [("lead_cards", 3, 2), ("lead_changes", 18, 10), ("status_transitions", 0, 0)]
+    remaining = write_source(tmp_path / "remaining", lead_changes=2 * staying, lead_cards=cards)
+    store = CustomerStore(spark, target, int(MAIN))
+    assert_same(store.logs["lead_changes"].read().drop("change_date"), read_table(spark, remaining, "lead_changes"))
+    assert store.logs["lead_changes"].last_written() == [at(1).date(), at(8).date()]
+    assert_as_defined(store.snapshot.read(), "snapshot_backfill", remaining)

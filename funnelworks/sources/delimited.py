transition_export_load: parse the export once for both tables

Symptom: The text export was read and parsed twice, once for the quarantine and once for the typed table.
Evidence: On 907,551 transitions the job read 3,627,887 rows and 1,064 MB of text, at 798 CPU seconds a GB. The quarantine's pass took 9 of 40 CPU seconds to keep 2,317 rows.
Fix: One pass writes good and bad rows to two folders, with no sort, shuffle or cache. The first becomes the typed table, and only the bad rows are read again, into the quarantine.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 560 -> 648 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.66 -> 6.32 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2858 -> 2967 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 70.11 -> 37.96 GB, longest task 21 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 508 -> 484 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.63 -> 6.29 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,6 +5,8 @@ always one line, so a large file can be split among tasks, which a file with quo
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,14 @@ def read_delimited(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _on_texts(reader.csv(path, columnNameOfCorruptRecord=BROKEN_LINE), _unescape)
 
 
+def has_unreadable_value(rows: DataFrame) -> Column:
+    """Whether a row of `read_delimited` had a value that isn't of its type, not just too few or too many values."""
+    names = rows.drop(BROKEN_LINE).columns
+    texts = F.from_csv(BROKEN_LINE, ", ".join(f"{name} string" for name in names), _FORMAT)
+    lost = [F.isnull(name) & texts[name].isNotNull() for name, kind in rows.dtypes if kind != "string"]
+    return reduce(or_, lost, F.lit(False))
+
+
 def _on_texts(rows: DataFrame, convert: Callable[[Column], Column]) -> DataFrame:
     texts = [name for name, kind in rows.dtypes if kind == "string" and name != BROKEN_LINE]
     return rows.withColumns({name: convert(F.col(name)) for name in texts})

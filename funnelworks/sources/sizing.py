@@ -8,7 +8,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # The most compressed bytes that a task should read, and the bytes of input files to each shuffle partition.
 SPLIT_BYTES = 32 * 2**20
@@ -37,6 +37,14 @@ def tasks_sized_for(rows: DataFrame) -> Iterator[None]:
     as_bytes = getattr(rows.sparkSession._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
     settings = {key: min(as_bytes(conf.get(key)), SPLIT_BYTES) for key in _SPLITS}
     settings[_PARTITIONS] = partition_count(rows)
+    with session_settings(rows.sparkSession, settings):
+        yield
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]:
+    """Change settings of the whole session for the length of a block."""
+    conf = spark.conf
     before = {key: conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():

@@ -8,15 +8,19 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from funnelworks.sources.folders import Folder
+from funnelworks.sources.sizing import session_settings
 
 # Copied rows are written without a shuffle if that gives files of at least this many rows on average.
 MIN_FILE_ROWS = 2_000
 
 _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
+# A task sorts its rows by folder once it has this many files open, so one that writes to two folders never does.
+_TWO_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 3}
+
 
 @dataclass(frozen=True)
 class Since:
@@ -101,6 +105,24 @@ class Table:
         others = self.read(partitions).where(~condition.eqNullSafe(True))
         self.replace(rows.selectExpr(*self.schema.names).union(others), partitions, progress)
 
+    def replace_setting_aside(self, rows: DataFrame, aside: str, others: "Table") -> None:
+        """Replace both this table, which must be undivided, and `others` in one pass over rows that are costly to read.
+
+        Where the struct column `aside` isn't null, it is stored in `others` in the place of the row. The pass writes
+        each kind to a folder of its own: one becomes this table's, and only the other is read again.
+        """
+        draft, write = self._root.fresh_name("write=w"), self._root.fresh_name("write=w")
+        path = f"{self._root.path}/{draft}"
+        rows = rows.to(StructType([*self.schema, StructField(aside, others.schema)]))
+        with session_settings(self._spark, _TWO_OPEN_FILES):
+            writer = rows.withColumn("is_aside", F.isnotnull(aside)).write.options(**_COMPRESSION)
+            writer.parquet(path, partitionBy="is_aside")
+        self._root.make(f"{draft}/is_aside=false")
+        self._root.rename(f"{draft}/is_aside=false", write)
+        others.replace(self._spark.read.schema(rows.schema).parquet(path).select(f"{aside}.*"))
+        self._publish(self._current(), [], [write], None)
+        self._root.discard(draft)
+
     def last_written(self) -> list[date]:
         """The partitions that the latest write put rows into."""
         return [_partition_of(folder) for folder in self._current()["added"]] if self.partition_by else []

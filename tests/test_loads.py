@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelworks.plans.loads import card_merge, change_log, jobs, lead_state, transition_export
 from funnelworks.plans.snapshot.jobs import weekly_funnel_snapshot
 from funnelworks.sources.arrivals import unseen_arrivals
-from funnelworks.sources.crm import landed_log, read_table, read_tables
+from funnelworks.sources.crm import SCHEMAS, landed_log, read_table, read_tables
 from funnelworks.sources.folders import Folder
 from funnelworks.sources.table import Table
 from tests.support import assert_as_defined, assert_same, at, log_row, rows_of, write_source
@@ -35,6 +35,42 @@ def test_every_exported_transition_is_loaded_or_quarantined(spark, messy_source,
     assert set(rows_of(quarantined, "verdict")) == {("bad_id",), ("bad_status",)}
 
 
+def test_the_export_is_parsed_once_and_neither_sorted_nor_shuffled(spark, messy_source, tmp_path, write_plans):
+    settings = spark.conf.getAll
+    typed = jobs.transition_export_load(spark, messy_source, target=str(tmp_path))
+    plans = "".join(plan for _, plan in write_plans)
+    assert [plans.count(step) for step in ("FileScan csv", "Sort", "Exchange")] == [1, 0, 0]
+    assert_as_defined(typed, "transition_export_load", messy_source)
+    assert Table(spark, f"{tmp_path}/typed", transition_export.TYPED_SCHEMA).retired_folders() == []
+    assert spark.conf.getAll == settings
+
+
+def test_each_export_replaces_both_tables_whichever_kinds_of_rows_it_has(spark, tmp_path):
+    good = log_row("007", "1", at(1), pipeline_id="x", name=None, custom_fields="")
+    bad = [good | {"id": None}, good | {"status_id": " 1", "old_status_id": "02"}]
+    target = str(tmp_path / "target")
+    for number, (n_good, bad_rows) in enumerate([(2, 2 * bad), (0, bad), (1, []), (0, [])]):
+        source = write_source(tmp_path / f"source{number}", status_transitions=n_good * [good] + bad_rows)
+        typed = jobs.transition_export_load(spark, source, target=target)
+        assert rows_of(typed, "lead_id", "pipeline_id", "name", "custom_fields") == n_good * [(7, None, None, "")]
+        quarantined = Table(spark, f"{target}/quarantine", transition_export.QUARANTINE_SCHEMA).read()
+        only_bad = write_source(tmp_path / f"bad{number}", status_transitions=bad_rows)
+        assert_same(quarantined.drop("broken_line", "verdict"), read_table(spark, only_bad, "status_transitions"))
+
+
+def test_broken_lines_of_an_export_are_quarantined_whole_and_loaded_too_if_their_values_are_good(spark, tmp_path):
+    # The lines are made up for the test: one is sound, and the others have bad values or too few or many fields.
+    header = "\t".join(column.split()[0] for column in SCHEMAS["status_transitions"].split(","))
+    sound = "\t".join(["1", "2", "3", "4", "5", str(at(1)), str(at(0)), "name", "[]", str(at(1))])
+    undated = sound.replace(str(at(0)), "soon")
+    broken = [f"2{undated}", "31\t2\t3", f"4{sound}\textra", f"5{undated}\textra", "61\t2\t3\t4\t5\t\t\\N", "71\t2"]
+    (tmp_path / "export.csv").write_text("\n".join([header, sound, *broken]))
+    typed = jobs.transition_export_load(spark, "unused", export=str(tmp_path / "export.csv"), target=str(tmp_path))
+    quarantined = Table(spark, f"{tmp_path}/quarantine", transition_export.QUARANTINE_SCHEMA).read()
+    assert rows_of(quarantined, "broken_line", "verdict") == [(line, "broken_line") for line in broken]
+    assert rows_of(typed, "lead_id", "ts_captured") == [(1, at(1)), (31, None), (41, at(1)), (61, None)]
+
+
 def test_the_state_table_carries_on_with_the_months_not_fully_merged(spark, messy_source, tmp_path):
     changes, stages = read_tables(spark, messy_source, "lead_changes", "funnel_stages")
 

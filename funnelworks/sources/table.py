@@ -68,11 +68,14 @@ class Table:
 
     def read(self, partitions: Container[date] | None = None) -> DataFrame:
         """The rows of the whole table or of some partitions. Later writes don't change the result."""
-        paths = [path for path in self.folders() if partitions is None or _partition_of(path) in partitions]
-        if not paths:
-            return self._spark.createDataFrame([], self.schema).limit(0)
-        rows = self._spark.read.schema(self.schema).option("basePath", self._root.path).parquet(*paths)
-        return rows.selectExpr(*self.schema.names)
+        return self._read([path for path in self.folders() if partitions is None or _partition_of(path) in partitions])
+
+    def read_last_written(self) -> tuple[DataFrame, DataFrame]:
+        """The rows of the `last_written` partitions: those that the latest write added, and those from before it."""
+        partitions = set(self.last_written())
+        paths = {path for path in self.folders() if _partition_of(path) in partitions}
+        added = {f"{self._root.path}/{folder}" for folder in self._current()["added"]}
+        return self._read(sorted(added)), self._read(sorted(paths - added))
 
     def append(self, rows: DataFrame, progress: Any = None, copied: bool = False) -> None:
         """Add rows, leaving the stored ones untouched."""
@@ -142,6 +145,12 @@ class Table:
             self._root.discard(path.removeprefix(f"{self._root.path}/"))
         return self.retired_folders()
 
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self._spark.createDataFrame([], self.schema).limit(0)
+        rows = self._spark.read.schema(self.schema).option("basePath", self._root.path).parquet(*paths)
+        return rows.selectExpr(*self.schema.names)
+
     def _write(self, rows: DataFrame, copied: bool, divided: bool = False) -> list[str]:
         write = self._root.fresh_name("write=w")
         rows = rows.selectExpr(*self.schema.names).to(self.schema)

@@ -9,6 +9,7 @@ from funnelworks.plans.snapshot.rows import counted_rows
 from funnelworks.plans.snapshot.store import SNAPSHOT_SCHEMA
 from funnelworks.sources.crm import LOGS
 from funnelworks.sources.folders import scratch_folder
+from funnelworks.sources.sizing import tasks_sized_for
 from funnelworks.sources.table import Table
 from funnelworks.streaming.ledger import Ledger, with_keys
 from funnelworks.streaming.live_table import LiveTable, record
@@ -39,10 +40,13 @@ class LiveSnapshot(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if weeks := record(self.journal, batch.distinct(), batch_id):
+            # Each further use of `batch` would scan both logs again, so its rows are taken from the journal.
+            added, earlier = self.journal.read_last_written()
             lead_id = as_number("id").alias("lead_id")
-            touched = batch.select("dt", lead_id)
-            candidates = with_keys(self.journal.read(weeks).select("*", lead_id), touched).drop("lead_id")
-            with scratch_folder(batch.sparkSession):
+            touched = added.select("dt", lead_id)
+            candidates = added.unionByName(with_keys(earlier.select("*", lead_id), touched).drop("lead_id"))
+            # The added rows are grouped by the tasks that read them, so no task may read too many.
+            with scratch_folder(batch.sparkSession), tasks_sized_for(added):
                 rows = counted_rows(candidates, self.cards, self.stages, self.scope)
                 self.snapshot.revise(self.snapshot.read(weeks, touched), rows)
 

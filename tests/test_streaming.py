@@ -19,6 +19,7 @@ from tests.support import (
     assert_as_defined,
     assert_same,
     at,
+    card,
     log_row,
     rows_of,
     run_sql,
@@ -108,6 +109,27 @@ def test_a_late_fallback_withdraws_snapshot_rows_of_its_week_only(spark, tmp_pat
     assert "dt=2024-01-08" in added
 
 
+def test_a_snapshot_batch_is_scanned_once_and_only_earlier_rows_are_matched_to_it(spark, tmp_path, write_plans):
+    landing = Landing(spark, tmp_path, jobs.stream_funnel_snapshot)
+    for status, n_matches in [("2", 0), ("1", 2)]:
+        write_plans.clear()
+        landing.deliver(lead_changes=[log_row("1", status, at(1))])
+        assert sum(plan.count("Scan ExistingRDD") for _, plan in write_plans) == 1
+        assert sum("wanted_lead_id" in plan for _, plan in write_plans) == n_matches
+
+
+def test_leads_that_share_a_number_or_have_none_keep_their_snapshot_rows_across_batches(spark, tmp_path):
+    cards = 2 * [card(7, None, None)]
+    first = [log_row(lead, "3", at(1)) for lead in ("7", "007", "tmp", "", None)]
+    first.append(log_row("8", "143", at(1), name=None, custom_fields=None))
+    second = 2 * [log_row("7", "1", at(2)), log_row(None, "2", at(2)), first[-1]]
+    landing = Landing(spark, tmp_path, jobs.stream_funnel_snapshot, cards)
+    for rows in (first, [], second):
+        result = landing.deliver(lead_changes=rows)
+    whole = write_source(tmp_path / "whole", lead_changes=first + second, lead_cards=cards)
+    assert_as_defined(result, "stream_funnel_snapshot", whole)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_one_very_late_row_writes_only_a_few_rows_however_long_the_history(spark, tmp_path, name):
     def stored_files():
